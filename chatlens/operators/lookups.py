@@ -1,0 +1,29 @@
+"""Looking values up by key, without an unbounded broadcast and without a hot partition."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A word list or weights table up to this size is a few tens of megabytes at most.
+MAX_BROADCAST_ROWS = 250_000
+
+# With this many keys served by broadcast, no other key can hold 1/HOT_KEYS of the rows.
+HOT_KEYS = 100_000
+
+
+def collect_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
+    """The whole table if it has at most max_rows rows, otherwise None."""
+    rows = table.limit(max_rows + 1).toArrow()
+    return rows.combine_chunks() if len(rows) <= max_rows else None
+
+
+def join_skewed(
+    rows: DataFrame, table: DataFrame, key: str, weight: str, hot_keys: int = HOT_KEYS
+) -> DataFrame:
+    """Inner-join rows to a table with one row per key, however unevenly the rows use the keys.
+
+    The table's `weight` column says how many rows have each key. The heaviest keys are
+    broadcast, so their rows stay where they are, and only the even remainder is shuffled.
+    """
+    hot = F.broadcast(table.orderBy(F.desc(weight), key).limit(hot_keys))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table, key))
