@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Quotes are doubled, as spreadsheets expect, and values keep their white space.
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def scan_stage(spark: SparkSession, path: str) -> DataFrame:
     """Read the Parquet table that an earlier stage stored, nested columns included."""
@@ -19,24 +28,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a folder that write_csv stored. A header that contradicts the schema is an error."""
-    return spark.read.csv(
-        path, schema, header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST"
-    )
+    # A bare empty field is always null. Naming another null marker keeps a quoted one a string.
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue="\0")
+    return reader.csv(path, schema, enforceSchema=False, mode="FAILFAST")
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Replace the folder with RFC 4180 CSV files with headers, and return the stored rows."""
-    df.write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    return scan_csv(df.sparkSession, path, df.schema.toDDL())
+    """Replace the folder with CSV files that have a header, and return the stored rows."""
+    df.write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
+    return scan_csv(df.sparkSession, path, df.schema)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
