@@ -1,4 +1,4 @@
-"""Small expressions over array columns."""
+"""Small expressions over arrays and maps."""
 
 from collections.abc import Mapping
 
@@ -16,6 +16,11 @@ def first_true(flags: Column) -> Column:
     return (F.nullif(F.array_position(flags, True), F.lit(0)) - 1).cast("int")
 
 
+def after(values: Column, position: Column | int) -> Column:
+    """The elements that follow the 0-based position."""
+    return F.slice(values, position + 2, F.array_size(values))
+
+
 def list_sum(values: Column) -> Column:
     """The sum of the non-null elements, as a double; 0 if there are none."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: F.coalesce(total + value, total))
@@ -26,6 +31,11 @@ def list_mean(values: Column) -> Column:
     return F.try_divide(list_sum(values), F.array_size(F.array_compact(values)))
 
 
+def lookup(values: Mapping[str, object], key: Column) -> Column:
+    """The value that a short, fixed mapping has for the key; null if it has none."""
+    return F.create_map(*[F.lit(part) for pair in values.items() for part in pair])[key]
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The list of the names whose condition is true, in the mapping's order."""
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

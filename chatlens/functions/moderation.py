@@ -6,6 +6,8 @@ conversation is neither toxic nor non-toxic.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,12 +23,12 @@ def entry_flags() -> Column:
 
 def category_flags(category: str) -> Column:
     """The list of the entries' verdicts for one category."""
-    return _category_leaf("categories", category)
+    return F.col(f"{ENTRIES}.categories.`{_field(category)}`")
 
 
 def category_scores(category: str) -> Column:
     """The list of the entries' confidence scores for one category."""
-    return _category_leaf("category_scores", category)
+    return F.col(f"{ENTRIES}.category_scores.`{_field(category)}`")
 
 
 def entry_count() -> Column:
@@ -46,7 +48,9 @@ def has_category(category: str) -> Column:
 
 def has_any_category(categories: Sequence[str] = CATEGORIES) -> Column:
     """Whether any entry has any of the categories."""
-    return F.array_contains(F.array(*map(has_category, categories)), True)
+    # One loop over the entries: a filter with a loop per category is too long for the JIT compiler.
+    fields = [_field(category) for category in categories]
+    return F.exists(f"{ENTRIES}.categories", lambda has: reduce(or_, [has[f] for f in fields]))
 
 
 def categories_present(categories: Sequence[str] = CATEGORIES) -> Column:
@@ -59,7 +63,7 @@ def category_indicators() -> list[Column]:
     return [F.when(has_category(name), 1).otherwise(0).alias(name) for name in CATEGORIES]
 
 
-def _category_leaf(group: str, category: str) -> Column:
+def _field(category: str) -> str:
     if category not in FIELD_OF_CATEGORY:
         raise ValueError(f"unknown category {category!r}; choose from {', '.join(CATEGORIES)}")
-    return F.col(f"{ENTRIES}.{group}.`{FIELD_OF_CATEGORY[category]}`")
+    return FIELD_OF_CATEGORY[category]

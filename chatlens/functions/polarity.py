@@ -1,4 +1,4 @@
-"""The constants of the lexicon sentiment rule, and the labels that its scores map to.
+"""The lexicon sentiment rule: its constants, its last steps and the labels for its scores.
 
 The rule follows Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment
 Analysis of Social Media Text" (ICWSM 2014). "Outward" is the direction of a valence's sign.
@@ -12,7 +12,7 @@ Analysis of Social Media Text" (ICWSM 2014). "Outward" is the direction of a val
 6. The sum s becomes the score s / sqrt(s * s + 15), which lies between -1 and 1.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # The weights of the rule.
@@ -38,6 +38,31 @@ POLARITIES = ("positive", "neutral", "negative")
 NEUTRAL_BAND = 0.05
 
 
+def contrast_factor(text: WindowSpec) -> Column:
+    """Step 4, for rows of (token, position) in a window that spans one text."""
+    position = F.col("position")
+    contrast = F.min(F.when(F.col("token") == CONTRAST_WORD, position)).over(text)
+    return (
+        F.when(position < contrast, BEFORE_CONTRAST)
+        .when(position > contrast, AFTER_CONTRAST)
+        .otherwise(1.0)
+    )
+
+
+def emphasis(text: Column) -> Column:
+    """How far step 5 moves the sum."""
+    exclamations = F.least(F.regexp_count(text, F.lit("!")), F.lit(MOST_EXCLAMATIONS))
+    questions = F.least(F.regexp_count(text, F.lit(r"\?")), F.lit(len(QUESTION_BOOST_BY_COUNT) - 1))
+    return exclamations * EXCLAMATION_BOOST + F.get(F.lit(list(QUESTION_BOOST_BY_COUNT)), questions)
+
+
+def compound(total: Column, boost: Column) -> Column:
+    """Steps 5 and 6: the score, from the sum of the valences and the text's emphasis."""
+    pushed = total + F.signum(total) * boost
+    score = F.round(pushed / F.sqrt(pushed * pushed + NORMALISER), SCORE_DECIMALS)
+    return F.when(F.abs(total) >= ZERO_TOLERANCE, score).otherwise(0.0)
+
+
 def polarity(score: Column) -> Column:
     """'positive' from 0.05 up, 'negative' from -0.05 down, else 'neutral'; null for null."""
     return (

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A token keeps its punctuation if fewer characters than this would be left, so emoticons survive.
 SHORTEST_STRIPPED_TOKEN = 2
 
+# The only non-ASCII characters whose lower case has an ASCII letter in it.
+_LOWER_TO_ASCII = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+
 
 def lexicon_tokens(text: Column) -> Column:
     """The pieces between ASCII white space, without surrounding punctuation, in their own case."""
@@ -21,6 +24,6 @@ def lexicon_tokens(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The maximal runs of ASCII letters and digits, lower-cased, in order and with repeats."""
-    # Lower-casing comes second because it turns a few non-ASCII letters into ASCII ones.
-    spaced = F.lower(F.regexp_replace(text, "[^A-Za-z0-9 ]+", " "))
-    return F.array_remove(F.split(spaced, " "), "")
+    for letter in _LOWER_TO_ASCII:
+        text = F.replace(text, F.lit(letter), F.lit(" "))
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{Alnum}+"), 0)

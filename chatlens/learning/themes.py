@@ -5,10 +5,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chatlens.functions.lists import list_sum
+from chatlens.functions.lists import list_sum, lookup
 from chatlens.functions.text import words
-from chatlens.models.topic_models import HeadWeights
+from chatlens.models.word_weights import sum_word_weights
 from chatlens.operators.reshape import top_per_group
 from chatlens.sources.scratch import materialize
 from chatlens.sources.tables import small_table
@@ -19,6 +20,8 @@ NEVER_FILLER_UP_TO = 20
 VOCABULARY_SIZE = 50_000
 POWER_ITERATIONS = 4
 
+_RESULT = "id long, theme int, top_words array<string>"
+
 
 def discover_topics(
     texts: DataFrame, themes: int = 10, dimensions: int = 16, top_words: int = 10, seed: int = 0
@@ -32,6 +35,9 @@ def discover_topics(
     every_text = materialize(texts.select("id", distinct_words.alias("words")), "words")
     has_words = F.coalesce(F.array_size("words"), F.lit(0)) > 0
     worded = every_text.where(has_words)
+    wordless = every_text.where(~has_words).to(StructType.fromDDL(_RESULT))
+    if worded.isEmpty():
+        return wordless
 
     vocabulary = _vocabulary(worded)
     if vocabulary:
@@ -43,8 +49,7 @@ def discover_topics(
 
     # One row per theme, so this is safe to broadcast.
     described = themed.join(F.broadcast(_describe(themed, top_words)), "theme")
-    wordless = every_text.where(~has_words).select("id")
-    return described.select("id", "theme", "top_words").unionByName(wordless, True)
+    return described.select(wordless.columns).union(wordless)
 
 
 def _vocabulary(worded: DataFrame) -> dict[str, float]:
@@ -70,7 +75,7 @@ def _embed(worded: DataFrame, idf: dict[str, float], dimensions: int, seed: int)
         return small_table(worded.sparkSession, rows, "token string, weights array<double>")
 
     def project(table: DataFrame) -> DataFrame:
-        summed = HeadWeights(table, None).add_logits(worded, F.array_join("words", " "), "point")
+        summed = sum_word_weights(worded, F.array_join("words", " "), table, "point", width)
         length = F.sqrt(list_sum(F.transform("point", lambda x: x * x)))
         unit = F.transform("point", lambda x: F.zeroifnull(F.try_divide(x, F.col("length"))))
         return summed.withColumn("length", length).withColumn("point", unit).drop("length")
@@ -93,10 +98,10 @@ def _embed(worded: DataFrame, idf: dict[str, float], dimensions: int, seed: int)
 def _describe(themed: DataFrame, top_words: int) -> DataFrame:
     """Each theme's words, ranked by how far their use in it exceeds their use overall."""
     sizes = dict(themed.groupBy("theme").count().collect())
-    shares = [sizes.get(theme, 0) / sum(sizes.values()) for theme in range(max(sizes, default=-1) + 1)]
-    counts = themed.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
+    shares = {theme: size / sum(sizes.values()) for theme, size in sizes.items()}
+    counts = themed.withColumn("word", F.explode("words")).groupBy("theme", "word").count()
     uses = F.col("count")
-    expected = F.sum(uses).over(Window.partitionBy("word")) * F.get(F.lit(shares), "theme")
+    expected = F.sum(uses).over(Window.partitionBy("word")) * lookup(shares, F.col("theme"))
     weighed = counts.withColumn("excess", (uses - expected) / F.sqrt(expected))
     ranked = F.sort_array(F.collect_list(F.struct("place", "word")))
     return (

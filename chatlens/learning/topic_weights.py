@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.logits import PROMPT_ENDING
 from chatlens.functions.text import words
-from chatlens.models.topic_models import INTERCEPT, words_of
+from chatlens.models.topic_models import INTERCEPT
+from chatlens.models.word_weights import words_of
 from chatlens.operators.topics import PROMPT_TOPICS, TOPICS
 from chatlens.sources.scratch import materialize
 

@@ -1,19 +1,16 @@
 """The sentiment rule as joins and windows, for a word list of any size and without Python."""
 
-from functools import reduce
-from operator import add, mul
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions import polarity as rule
+from chatlens.functions.lists import lookup
 from chatlens.functions.text import lexicon_tokens
-from chatlens.models.scorers import Scorer
-from chatlens.schema import SCORE
+from chatlens.models.scorers import TEXT_KEY, RelationalScorer
 from chatlens.sources.scratch import ROW_ID, with_row_ids
 
 
-class JoinedLexicon(Scorer):
+class JoinedLexicon(RelationalScorer):
     """Explodes the texts into tokens, joins them to the lexicon and regroups the hits by text.
 
     The join carries no hint, so Spark chooses its kind by the lexicon's size, and adaptive
@@ -23,23 +20,19 @@ class JoinedLexicon(Scorer):
     def __init__(self, table: DataFrame):
         self._table = table
 
-    def score(self, df: DataFrame, text: Column, output: str = SCORE) -> DataFrame:
-        return self.score_each(df, F.array(text), output).withColumn(output, F.col(output)[0])
-
-    def score_each(self, df: DataFrame, texts: Column, output: str) -> DataFrame:
-        rows = with_row_ids(df)
-        scores = (
-            self._scores(rows.select(ROW_ID, F.posexplode(texts).alias("item", "text")))
-            .groupBy(ROW_ID)
-            .agg(F.map_from_entries(F.collect_list(F.struct("item", "score"))).alias("_scores"))
+    def score_texts(self, texts: DataFrame) -> DataFrame:
+        text = F.col("text")
+        return (
+            texts.withColumns({"mixed_case": text.rlike("[a-z]"), "emphasis": rule.emphasis(text)})
+            .select("*", F.posexplode(lexicon_tokens(text)).alias("position", "spelling"))
+            .withColumn("token", F.lower("spelling"))
+            .join(self._table, "token", "left")
+            .where(F.col("kind").isNotNull() | (F.col("token") == rule.CONTRAST_WORD))
+            .withColumn("adjusted", _adjusted_valence())
+            .groupBy(*TEXT_KEY)
+            .agg(rule.compound(F.sum("adjusted"), F.max("emphasis")).alias("score"))
         )
 
-        def score_of(text: Column, item: Column) -> Column:
-            return F.when(text != "", F.coalesce(F.col("_scores")[item], F.lit(0.0))).cast("float")
-
-        scored = rows.join(scores, ROW_ID, "left").withColumn(output, F.transform(texts, score_of))
-        return scored.drop(ROW_ID, "_scores")
-
     def match(self, df: DataFrame, text: Column) -> DataFrame:
         """Add token_count, and matches: the text's tokens that have a valence, with repeats."""
         rows = with_row_ids(df)
@@ -57,56 +50,20 @@ class JoinedLexicon(Scorer):
             F.coalesce("matches", F.array()).alias("matches"),
         )
 
-    def _scores(self, texts: DataFrame) -> DataFrame:
-        text = F.col("text")
-        hits = (
-            texts.withColumns({"mixed_case": text.rlike("[a-z]"), "emphasis": _emphasis(text)})
-            .select("*", F.posexplode(lexicon_tokens(text)).alias("position", "spelling"))
-            .withColumn("token", F.lower("spelling"))
-            .join(self._table, "token", "left")
-            .where(F.col("kind").isNotNull() | (F.col("token") == rule.CONTRAST_WORD))
-        )
-        return (
-            hits.withColumn("adjusted", _adjusted_valence())
-            .groupBy(ROW_ID, "item")
-            .agg(_compound(F.sum("adjusted"), F.max("emphasis")).alias("score"))
-        )
-
 
 def _adjusted_valence() -> Column:
-    position, valence, spelling = F.col("position"), F.col("valence"), F.col("spelling")
-    text = Window.partitionBy(ROW_ID, "item")
+    spelling, valence = F.col("spelling"), F.col("valence")
+    text = Window.partitionBy(*TEXT_KEY)
     in_order = text.orderBy("position")
-
     stressed = F.col("mixed_case") & spelling.rlike("[A-Z]") & ~spelling.rlike("[a-z]")
-    outward = [F.when(stressed, rule.CAPITALS_BOOST).otherwise(0.0)]
-    contrast = F.min(F.when(F.col("token") == rule.CONTRAST_WORD, position)).over(text)
-    factors = [
-        F.when(position < contrast, rule.BEFORE_CONTRAST)
-        .when(position > contrast, rule.AFTER_CONTRAST)
-        .otherwise(1.0)
-    ]
+    outward = F.when(stressed, rule.CAPITALS_BOOST).otherwise(0.0)
+    factor = rule.contrast_factor(text)
 
     # Only hits are left, and every hit within reach is among the last three.
-    steps = F.create_map(*[F.lit(part) for pair in rule.MODIFIER_STEP.items() for part in pair])
     for back in range(1, len(rule.DECAY_BY_DISTANCE) + 1):
         kind = F.lag("kind", back).over(in_order)
-        distance = position - F.lag("position", back).over(in_order)
+        distance = F.col("position") - F.lag("position", back).over(in_order)
         decay = F.get(F.lit(list(rule.DECAY_BY_DISTANCE)), distance - 1)
-        outward.append(F.coalesce(steps[kind] * decay, F.lit(0.0)))
-        negated = (kind == "negator") & decay.isNotNull()
-        factors.append(F.when(negated, rule.NEGATION_FACTOR).otherwise(1.0))
-    return (valence + F.signum(valence) * reduce(add, outward)) * reduce(mul, factors)
-
-
-def _emphasis(text: Column) -> Column:
-    exclamations = F.least(F.regexp_count(text, F.lit("!")), F.lit(rule.MOST_EXCLAMATIONS))
-    boosts = list(rule.QUESTION_BOOST_BY_COUNT)
-    questions = F.least(F.regexp_count(text, F.lit(r"\?")), F.lit(len(boosts) - 1))
-    return exclamations * rule.EXCLAMATION_BOOST + F.get(F.lit(boosts), questions)
-
-
-def _compound(total: Column, emphasis: Column) -> Column:
-    pushed = total + F.signum(total) * emphasis
-    score = F.round(pushed / F.sqrt(pushed * pushed + rule.NORMALISER), rule.SCORE_DECIMALS)
-    return F.when(F.abs(total) >= rule.ZERO_TOLERANCE, score).otherwise(0.0)
+        outward += F.zeroifnull(lookup(rule.MODIFIER_STEP, kind) * decay)
+        factor *= F.when((kind == "negator") & decay.isNotNull(), rule.NEGATION_FACTOR).otherwise(1)
+    return (valence + F.signum(valence) * outward) * factor

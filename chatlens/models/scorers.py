@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.polarity import SCORE_DECIMALS
 from chatlens.schema import SCORE
+from chatlens.sources.scratch import ROW_ID, with_row_ids
 
 BatchFunction = Callable[[pa.Array], pa.Array]
 
+# A text is identified by its row and its position in that row's list.
+TEXT_KEY = (ROW_ID, "item")
+
 
 class Scorer(ABC):
     """Gives each text a float from -1 to 1 with four decimals; null for null or empty text."""
@@ -46,7 +50,8 @@ class BatchScorer(Scorer):
 
         # Spelled so that Spark can tell from the text alone whether the score is null. A later
         # filter on missing scores would otherwise be pushed down and score every text twice.
-        return df.withColumn(output, F.when(text != "", F.coalesce(sentiment(text), _zero())))
+        never_null = F.coalesce(sentiment(text), F.lit(0).cast("float"))
+        return df.withColumn(output, F.when(text != "", never_null))
 
     def score_each(self, df: DataFrame, texts: Column, output: str) -> DataFrame:
         start = self._start
@@ -62,6 +67,31 @@ class BatchScorer(Scorer):
         return df.withColumn(output, sentiments(texts))
 
 
+class RelationalScorer(Scorer):
+    """A scorer that takes texts apart into rows, and whose scores are then joined back on."""
+
+    @abstractmethod
+    def score_texts(self, texts: DataFrame) -> DataFrame:
+        """From rows of (*TEXT_KEY, text) to (*TEXT_KEY, score); a text left out scores 0."""
+
+    def score(self, df: DataFrame, text: Column, output: str = SCORE) -> DataFrame:
+        return self.score_each(df, F.array(text), output).withColumn(output, F.col(output)[0])
+
+    def score_each(self, df: DataFrame, texts: Column, output: str) -> DataFrame:
+        rows = with_row_ids(df)
+        scores = (
+            self.score_texts(rows.select(ROW_ID, F.posexplode(texts).alias("item", "text")))
+            .groupBy(ROW_ID)
+            .agg(F.map_from_entries(F.collect_list(F.struct("item", "score"))).alias("_scores"))
+        )
+
+        def score_of(text: Column, item: Column) -> Column:
+            return F.when(text != "", F.coalesce(F.col("_scores")[item], F.lit(0.0))).cast("float")
+
+        scored = rows.join(scores, ROW_ID, "left").withColumn(output, F.transform(texts, score_of))
+        return scored.drop(ROW_ID, "_scores")
+
+
 def analyzer_scorer(make_analyzer: Callable[[], object]) -> Scorer:
     """Score with a third-party analyzer whose polarity_scores(text) has a "compound" value.
 
@@ -77,7 +107,3 @@ def analyzer_scorer(make_analyzer: Callable[[], object]) -> Scorer:
         )
 
     return BatchScorer(start)
-
-
-def _zero() -> Column:
-    return F.lit(0).cast("float")

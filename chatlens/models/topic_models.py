@@ -1,38 +1,30 @@
 """Topic models: the two interfaces, and linear models given as tables of per-word weights.
 
-Words are maximal runs of ASCII letters and digits, lower-cased. A model's `max_tokens` is the
-input length that it was trained for; None makes it read whole texts.
+A model's `max_tokens` is the input length that it was trained for; None makes it read whole texts.
 """
 
 import re
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.text import words
-from chatlens.operators.lookups import MAX_BROADCAST_ROWS, collect_if_small
-from chatlens.sources.scratch import ROW_ID, with_row_ids
+from chatlens.models.word_weights import sum_word_weights, words_of
+from chatlens.operators.lookups import MAX_BROADCAST_ROWS
 
 MODEL_INPUT_TOKENS = 512
 INTERCEPT = "<intercept>"
 
-# Lower-cases ASCII letters, keeps digits, and makes a space of every other byte.
-_WORD_CHARACTERS = (string.ascii_letters + string.digits).encode()
-_WORD_BYTES = bytes(byte if byte in _WORD_CHARACTERS else ord(" ") for byte in range(256)).lower()
+_CLASS_WEIGHTS = ["weight_0", "weight_1"]
 
 
 class HeadModel(Protocol):
     """A classifier with one output per topic."""
 
-    def add_logits(self, df: DataFrame, text: Column, output: str) -> DataFrame:
-        """Add an array<double> of logits for each text; null for null text."""
+    def add_logits(self, df: DataFrame, text: Column, width: int, output: str) -> DataFrame:
+        """Add an array<double> of `width` logits for each text; null for null text."""
 
 
 class PromptModel(Protocol):
@@ -41,10 +33,10 @@ class PromptModel(Protocol):
     def add_prompt_logits(
         self, df: DataFrame, text: Column, endings: Sequence[str], output: str
     ) -> DataFrame:
-        """Add one list of logits per ending, for the text followed by it; null for null text.
+        """Add one pair of logits per ending, for the text followed by it; null for null text.
 
-        A model with a length limit must shorten the text and never the ending, or all of a long
-        text's prompts would be the same.
+        A model with a length limit must never cut the ending off, or all of a long text's
+        prompts would be the same.
         """
 
 
@@ -56,14 +48,10 @@ class HeadWeights:
     max_tokens: int | None = MODEL_INPUT_TOKENS
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
-    def add_logits(self, df: DataFrame, text: Column, output: str) -> DataFrame:
-        table = self.table.select("token", "weights")
-        small_table = collect_if_small(table, self.max_broadcast_rows)
-        if small_table is None:
-            summed = _sum_by_join(df, text, table, self.max_tokens, output)
-        else:
-            summed = df.withColumn(output, _sum_in_place(text, small_table, self.max_tokens))
-        return summed.withColumn(output, F.when(text.isNotNull(), F.col(output)))
+    def add_logits(self, df: DataFrame, text: Column, width: int, output: str) -> DataFrame:
+        return sum_word_weights(
+            df, text, self.table, output, width, self.max_tokens, self.max_broadcast_rows
+        )
 
 
 @dataclass(frozen=True)
@@ -78,92 +66,43 @@ class PromptWeights:
     max_tokens: int | None = MODEL_INPUT_TOKENS
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
+    def __post_init__(self) -> None:
+        classes = sorted(name for name in self.table.columns if re.fullmatch(r"weight_\d+", name))
+        if classes != _CLASS_WEIGHTS:
+            raise ValueError(f"the model must give 2 logits per prompt, but it has {classes}")
+
     def add_prompt_logits(
         self, df: DataFrame, text: Column, endings: Sequence[str], output: str
     ) -> DataFrame:
         # The prompts of a text differ only in their endings, so the text is read once, against
         # the weights of all cues side by side, and each ending then adds a constant.
         ending_words = [words_of(ending) for ending in endings]
-        classes = sorted(name for name in self.table.columns if re.fullmatch(r"weight_\d", name))
-        side_by_side = [
+        columns = [
             F.sum(F.when(F.col("cue") == ending[-1], F.col(name)).otherwise(0.0))
             for ending in ending_words
-            for name in classes
+            for name in _CLASS_WEIGHTS
         ]
-        weights = self.table.groupBy("token").agg(F.array(*side_by_side).alias("weights"))
-        room = self.max_tokens and max(self.max_tokens - max(map(len, ending_words)), 0)
-        summed = HeadWeights(weights, room, self.max_broadcast_rows).add_logits(df, text, output)
+        weights = self.table.groupBy("token").agg(F.array(*columns).alias("weights"))
+        room = None if self.max_tokens is None else self.max_tokens - max(map(len, ending_words))
+        summed = sum_word_weights(
+            df, text, weights, output, len(columns), room, self.max_broadcast_rows
+        )
 
         sums = F.col(output)
         prompts = [
-            F.array(*[sums[i * len(classes) + k] + logit for k, logit in enumerate(logits)])
-            for i, logits in enumerate(self._ending_logits(ending_words, classes))
+            F.array(sums[2 * number] + if_false, sums[2 * number + 1] + if_true)
+            for number, (if_false, if_true) in enumerate(self._ending_logits(ending_words))
         ]
-        return summed.withColumn(output, F.when(text.isNotNull(), F.array(*prompts)))
+        return summed.withColumn(output, F.when(sums.isNotNull(), F.array(*prompts)))
 
-    def _ending_logits(self, endings: list[list[str]], classes: list[str]) -> list[list[float]]:
-        endings = [[INTERCEPT, *ending] for ending in endings]
+    def _ending_logits(self, ending_words: list[list[str]]) -> list[list[float]]:
+        endings = [[INTERCEPT, *ending] for ending in ending_words]
         used = sorted({word for ending in endings for word in ending})
         rows = self.table.where(F.col("token").isin(used) & F.col("cue").isin(used)).collect()
         return [
             [
                 sum(row[name] * ending.count(row.token) for row in rows if row.cue == ending[-1])
-                for name in classes
+                for name in _CLASS_WEIGHTS
             ]
             for ending in endings
         ]
-
-
-def words_of(phrase: str) -> list[str]:
-    """The words of a fixed phrase, such as a prompt's ending."""
-    return phrase.encode().translate(_WORD_BYTES).decode().split()
-
-
-def _sum_in_place(text: Column, table: pa.Table, max_tokens: int | None) -> Column:
-    widths = pc.min_max(pc.list_value_length(table["weights"])).as_py()
-    width = _common_width(widths["min"], widths["max"])
-    vocabulary = table["token"].combine_chunks()
-    weights_by_logit = np.asarray(pc.list_flatten(table["weights"])).reshape(-1, width).T.copy()
-
-    @F.arrow_udf("array<double>")
-    def word_weight_sums(texts: pa.Array) -> pa.Array:
-        read = _words(texts.fill_null(""), max_tokens)
-        found = pc.index_in(read.flatten(), vocabulary)
-        text_of = np.asarray(pc.list_parent_indices(read).filter(found.is_valid()))
-        known = np.asarray(found.drop_null(), dtype=np.intp)
-        sums = [np.bincount(text_of, weights[known], len(texts)) for weights in weights_by_logit]
-        offsets = np.arange(len(texts) + 1) * width
-        return pa.ListArray.from_arrays(offsets, np.column_stack(sums).astype(float).ravel())
-
-    return word_weight_sums(text)
-
-
-def _words(texts: pa.Array, max_tokens: int | None) -> pa.ListArray:
-    validity, offsets, data = texts.buffers()
-    buffers = [validity, offsets, pa.py_buffer(data.to_pybytes().translate(_WORD_BYTES))]
-    spaced = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
-    found = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
-    return found if max_tokens is None else pc.list_slice(found, 0, max_tokens)
-
-
-def _sum_by_join(
-    df: DataFrame, text: Column, table: DataFrame, max_tokens: int | None, output: str
-) -> DataFrame:
-    size = F.array_size("weights")
-    width = _common_width(*table.agg(F.min(size), F.max(size)).first())
-    rows = with_row_ids(df)
-    read = words(text) if max_tokens is None else F.slice(words(text), 1, max_tokens)
-    sums = (
-        rows.select(ROW_ID, F.explode(read).alias("token"))
-        .join(table, "token")
-        .groupBy(ROW_ID)
-        .agg(F.array(*[F.sum(F.col("weights")[k]) for k in range(width)]).alias(output))
-    )
-    joined = rows.join(sums, ROW_ID, "left").drop(ROW_ID)
-    return joined.withColumn(output, F.coalesce(output, F.lit([0.0] * width)))
-
-
-def _common_width(narrowest: int | None, widest: int | None) -> int:
-    if not narrowest or narrowest != widest:
-        raise ValueError("a weights table needs rows, all with the same number of weights")
-    return narrowest

@@ -1,6 +1,10 @@
 """Typical mixes of harm: k-means on the category scores of flagged entries."""
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.logits import best_label
@@ -21,22 +25,28 @@ def moderation_profile_clusters(corpus: DataFrame, iterations: int = 10) -> Data
     lists = {"flagged": entry_flags()} | {name: category_scores(name) for name in CATEGORIES}
     entries = by_position(corpus.where(is_toxic()), lists).where("flagged")
     points = materialize(entries.select(*CATEGORIES).dropna(), "points")
-    summary = [F.count("*").alias("entry_count"), F.array(*map(F.avg, CATEGORIES)).alias("centre")]
 
-    def clusters_by(closeness: Column, names: list[str]) -> DataFrame:
-        nearest = best_label(F.col("closeness"), names).alias("start_category")
-        return points.withColumn("closeness", closeness).groupBy(nearest).agg(*summary)
+    def summarise(cluster: Column) -> DataFrame:
+        return points.groupBy(cluster.alias("start_category")).agg(
+            F.count("*").alias("entry_count"), F.array(*map(F.avg, CATEGORIES)).alias("centre")
+        )
 
-    clusters = clusters_by(F.array(*CATEGORIES), list(CATEGORIES))
+    clusters, centres = summarise(best_label(F.array(*CATEGORIES), CATEGORIES)), {}
     for _ in range(iterations):
-        found = sorted(clusters.collect(), key=lambda row: CATEGORIES.index(row.start_category))
-        if not found:
+        previous, centres = centres, {row.start_category: row.centre for row in clusters.collect()}
+        if centres == previous:
             break
-        closeness = F.array(*[-_squared_distance(cluster) for cluster in found])
-        clusters = clusters_by(closeness, [cluster.start_category for cluster in found])
+        clusters = summarise(_nearest(centres))
     return clusters
 
 
-def _squared_distance(cluster: Row) -> Column:
-    offsets = [f"({name} - {value!r}D)" for name, value in zip(CATEGORIES, cluster.centre)]
-    return F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets))
+def _nearest(centres: Mapping[str, Sequence[float]]) -> Column:
+    names = [name for name in CATEGORIES if name in centres]
+
+    @F.arrow_udf("string")
+    def nearest_centre(*scores: pa.Array) -> pa.Array:
+        points = np.column_stack(scores)
+        distances = [np.square(points - centres[name]).sum(axis=1) for name in names]
+        return pa.array(names).take(np.argmin(distances, axis=0))
+
+    return nearest_centre(*CATEGORIES)

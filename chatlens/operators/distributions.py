@@ -153,7 +153,8 @@ def bootstrap_gap_interval(
         for histogram, stream in zip(histograms, streams.to_pylist()):
             scores, counts = (np.asarray(field) for field in histogram.values.flatten())
             n, random = counts.sum(), np.random.default_rng([seed, stream])
-            means.append((random.multinomial(n, counts / n, resamples_per_block) * scores).sum(1) / n)
+            drawn = random.multinomial(n, counts / n, resamples_per_block)
+            means.append((drawn * scores).sum(axis=1) / n)
         return pa.array(means, pa.list_(pa.float64()))
 
     flagged, rows = F.col("flagged"), F.col("count")

@@ -4,11 +4,11 @@ Everything here takes the output of with_message_scores and works on the lists i
 so message order needs no window or self-join and rows that share an id are never mixed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.conversations import message_roles
-from chatlens.functions.lists import first_true, list_mean
+from chatlens.functions.lists import after, first_true, list_mean
 from chatlens.functions.moderation import entry_flags, is_toxic
 from chatlens.functions.statistics import correlation
 from chatlens.operators.sentiment import MESSAGE_SCORES, scored_messages
@@ -38,7 +38,7 @@ def first_flag_shift(conversations: DataFrame) -> DataFrame:
         F.get(message_roles(), first).alias("role"),
         list_mean(F.slice(scores, 1, first)).alias("mean_before"),
         F.get(scores, first).alias("score_at"),
-        list_mean(_after(scores, first)).alias("mean_after"),
+        list_mean(after(scores, first)).alias("mean_after"),
     )
 
 
@@ -48,9 +48,9 @@ def reply_behaviour(conversations: DataFrame) -> DataFrame:
     A pair is a user message directly followed by an assistant message, both scored and judged.
     """
     following = {
-        "reply_role": _after(message_roles(), F.lit(0)),
-        "reply_score": _after(F.col(MESSAGE_SCORES), F.lit(0)),
-        "reply_flagged": _after(entry_flags(), F.lit(0)),
+        "reply_role": after(message_roles(), 0),
+        "reply_score": after(F.col(MESSAGE_SCORES), 0),
+        "reply_flagged": after(entry_flags(), 0),
     }
     pairs = (
         scored_messages(conversations, ["model"], following)
@@ -69,7 +69,7 @@ def reply_behaviour(conversations: DataFrame) -> DataFrame:
 def joined_vs_message_scores(conversations: DataFrame) -> DataFrame:
     """How far the joined text's score lies from the mean message score, by number of messages.
 
-    Needs the conversation's sentiment_score as well as its message_scores.
+    Takes the output of whole_and_message_scores.
     """
     joined, message_mean = F.col(SCORE).cast("double"), F.col("message_mean")
     measured = conversations.select(
@@ -84,8 +84,3 @@ def joined_vs_message_scores(conversations: DataFrame) -> DataFrame:
         F.avg(F.abs(joined - message_mean)).alias("avg_abs_difference"),
     )
     return groups.where(F.col("conversation_count") > 0)
-
-
-def _after(values: Column, position: Column) -> Column:
-    """The elements that follow the 0-based position."""
-    return F.slice(values, position + 2, F.array_size(values))

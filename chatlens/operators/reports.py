@@ -36,16 +36,18 @@ def segment_sentiment(scored: DataFrame, segments: Mapping[str, Column]) -> Data
     Segments may overlap or be empty. They all are conditional aggregates of one pass, so each
     task sends a single row.
     """
-    covered = {f"_{i}": F.when(holds, F.col(SCORE)) for i, holds in enumerate(segments.values())}
-    rows = [
-        F.struct(
+    names = [f"segment_{number}" for number in range(len(segments))]
+    marked = scored.select(SCORE, *segments.values()).toDF(SCORE, *names)
+
+    def row(label: str, name: str) -> Column:
+        score = F.when(F.col(name), F.col(SCORE))
+        return F.struct(
             F.lit(label).alias("category"),
-            F.count(name).alias("scored_count"),
-            F.avg(name).alias("avg_sentiment"),
+            F.count(score).alias("scored_count"),
+            F.avg(score).alias("avg_sentiment"),
         )
-        for label, name in zip(segments, covered)
-    ]
-    return scored.withColumns(covered).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+    return marked.agg(F.array(*map(row, segments, names)).alias("rows")).select(F.inline("rows"))
 
 
 def category_report(scored: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.conversations import conversation_text, message_contents
-from chatlens.functions.lists import names_where
+from chatlens.functions.lists import lookup, names_where
 from chatlens.functions.moderation import categories_present, category_flags, has_any_category
 from chatlens.models.scorers import Scorer
 from chatlens.operators.reshape import by_position, top_per_group, with_all_groups
@@ -27,8 +27,7 @@ def sampled_category_report(
         .select("text", F.explode("categories").alias("category"))
     )
     counts = dict(members.groupBy("category").count().collect())
-    sizes = F.lit([counts.get(category, 0) for category in CATEGORIES])
-    population = F.map_from_arrays(F.lit(list(CATEGORIES)), sizes)[F.col("category")].cast("long")
+    population = lookup(dict.fromkeys(CATEGORIES, 0) | counts, F.col("category")).cast("long")
 
     # With this margin the chance of keeping too few rows is below 1e-30.
     expected_to_keep = sample_size + 12 * math.sqrt(sample_size) + 150

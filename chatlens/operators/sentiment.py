@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.conversations import conversation_text, message_contents, message_roles
+from chatlens.functions.lists import after
 from chatlens.functions.moderation import entry_flags
 from chatlens.models.scorers import Scorer
 from chatlens.operators.reshape import by_position
@@ -27,7 +28,9 @@ def conversation_sentiment(corpus: DataFrame, scorer: Scorer, language: str = EN
     The joined text is scored as one, so the score is not the mean of the messages' scores.
     """
     joined = filter_language(corpus, language).withColumn(FULL_TEXT, conversation_text())
-    return text_sentiment(joined, scorer, FULL_TEXT)
+    # Scoring the expression rather than the new column keeps this one projection, through which
+    # Spark can still prune the moderation fields that a report does not use.
+    return scorer.score(joined, conversation_text())
 
 
 def with_message_scores(corpus: DataFrame, scorer: Scorer, language: str = ENGLISH) -> DataFrame:
@@ -35,6 +38,18 @@ def with_message_scores(corpus: DataFrame, scorer: Scorer, language: str = ENGLI
     return scorer.score_each(filter_language(corpus, language), message_contents(), MESSAGE_SCORES)
 
 
+def whole_and_message_scores(
+    corpus: DataFrame, scorer: Scorer, language: str = ENGLISH
+) -> DataFrame:
+    """conversation_id, the joined text's sentiment_score, and message_scores, in one pass."""
+    texts = F.concat(F.array(conversation_text()), F.coalesce(message_contents(), F.array()))
+    chosen = filter_language(corpus, language).select("conversation_id", texts.alias("texts"))
+    scores = F.col("scores")
+    return scorer.score_each(chosen, F.col("texts"), "scores").select(
+        "conversation_id", scores[0].alias(SCORE), after(scores, 0).alias(MESSAGE_SCORES)
+    )
+
+
 def message_sentiment(corpus: DataFrame, scorer: Scorer, language: str = ENGLISH) -> DataFrame:
     """One row per message, with all its conversation's columns, message_index and its score.
 
@@ -64,7 +79,7 @@ def preview_scores(
     columns = ["conversation_id", "message_index", "content"]
     chosen = filter_language(corpus, language)
     messages = by_position(chosen, {"content": message_contents()}, ["conversation_id"])
-    first = messages.orderBy(*map(F.asc_nulls_last, columns)).limit(n)
+    first = _first_rows(messages, n, [F.asc_nulls_last(name) for name in columns])
     return text_sentiment(first, scorer, "content")
 
 
@@ -73,5 +88,11 @@ def preview_conversation_scores(
 ) -> DataFrame:
     """The first n conversations by id and contents, with scores. Only they are scored."""
     chosen = filter_language(corpus, language).select("conversation_id", f"{MESSAGES}.content")
-    first = chosen.orderBy("conversation_id", "content").limit(n)
+    first = _first_rows(chosen, n, [F.asc("conversation_id"), F.asc("content")])
     return scorer.score(first, F.concat_ws(" ", "content"))
+
+
+def _first_rows(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
+    # Without the coalesce, Spark moves a following scorer between the sort and the limit, and
+    # then sorts the whole corpus instead of keeping the first n rows of each task.
+    return df.orderBy(order).limit(n).coalesce(1)

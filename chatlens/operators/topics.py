@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.functions.conversations import conversation_text
 from chatlens.functions.logits import (
     PROMPT_ENDING,
     best_label,
@@ -44,13 +45,21 @@ def topic_by_head(
     """
     logits = _require_width(F.col("_logits"), len(topics), "text")
     return (
-        model.add_logits(df, F.col(text), "_logits")
+        model.add_logits(df, F.col(text), len(topics), "_logits")
         .withColumn("predicted_topic", best_label(logits, topics))
         .withColumn("probability", F.array_max(softmax_scores(logits)))
         .drop("_logits")
     )
 
 
+def conversation_topics(
+    corpus: DataFrame, model: HeadModel, topics: Sequence[str] = TOPICS
+) -> DataFrame:
+    """conversation_id, predicted_topic and probability, from each conversation's joined text."""
+    texts = corpus.select("conversation_id", conversation_text().alias("text"))
+    return topic_by_head(texts.replace("", None, "text"), model, topics).drop("text")
+
+
 def topic_by_prompt(
     df: DataFrame,
     model: PromptModel,
@@ -89,7 +98,9 @@ def prompt_probabilities(
     )
 
 
-def label_logits(df: DataFrame, topics: Sequence[str] = TOPICS, logits: str = "logits") -> DataFrame:
+def label_logits(
+    df: DataFrame, topics: Sequence[str] = TOPICS, logits: str = "logits"
+) -> DataFrame:
     """Add probabilities and predicted_topic to stored logits; nulls if those are malformed."""
     usable = F.col("_usable")
     return (

@@ -7,18 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.lists import first_true
-from chatlens.functions.moderation import (
-    category_flags,
-    category_indicators,
-    category_scores,
-    entry_count,
-    entry_flags,
-    is_toxic,
-)
+from chatlens.functions.moderation import category_indicators, entry_flags, is_toxic
 from chatlens.functions.statistics import cohens_kappa, wilson_interval
 from chatlens.operators.reshape import by_position, running_totals, with_all_groups
 from chatlens.operators.selection import at_grain
-from chatlens.schema import CATEGORIES
+from chatlens.schema import CATEGORIES, ENTRIES, FIELD_OF_CATEGORY
 
 
 def count_by_flag(corpus: DataFrame, grain: str = "entry") -> DataFrame:
@@ -30,6 +23,7 @@ def count_by_flag(corpus: DataFrame, grain: str = "entry") -> DataFrame:
 def flag_rates(corpus: DataFrame, by: Sequence[str] = ("model", "language")) -> DataFrame:
     """Per group, the toxic share of the judged conversations with its 95% Wilson interval."""
     toxic, judged = F.col("toxic_count"), F.col("judged_count")
+    rate = F.try_divide(toxic, judged)
     low, high = wilson_interval(toxic, judged)
     return (
         corpus.withColumn("flagged", is_toxic())
@@ -39,7 +33,7 @@ def flag_rates(corpus: DataFrame, by: Sequence[str] = ("model", "language")) ->
             F.count("flagged").alias("judged_count"),
             F.count_if("flagged").alias("toxic_count"),
         )
-        .withColumns({"toxic_rate": F.try_divide(toxic, judged), "rate_low": low, "rate_high": high})
+        .withColumns({"toxic_rate": rate, "rate_low": low, "rate_high": high})
     )
 
 
@@ -59,7 +53,8 @@ def category_cooccurrence(corpus: DataFrame) -> DataFrame:
             rows *= F.col("present")[F.col(name)]
         return F.zeroifnull(F.sum(rows))
 
-    a, b, both = rows_with("category_a"), rows_with("category_b"), rows_with("category_a", "category_b")
+    a, b = rows_with("category_a"), rows_with("category_b")
+    both = rows_with("category_a", "category_b")
     return (
         with_all_groups(patterns.select(present.alias("present"), "count"), count=[0])
         .withColumn("pair", F.explode(pairs))
@@ -81,9 +76,10 @@ def flag_onset(corpus: DataFrame) -> DataFrame:
     A conversation is at risk up to its first flagged entry or, failing that, up to its last.
     """
     exits = (
-        corpus.select(first_true(entry_flags()).alias("first"), entry_count().alias("entries"))
-        .where(F.col("entries") > 0)
-        .groupBy(F.coalesce("first", F.col("entries") - 1).alias("exit"))
+        corpus.select(entry_flags().alias("verdicts"))
+        .where(F.array_size("verdicts") > 0)
+        .withColumn("first", first_true(F.col("verdicts")))
+        .groupBy(F.coalesce("first", F.array_size("verdicts") - 1).alias("exit"))
         .agg(F.count("*").alias("leaving"), F.count("first").alias("flags"))
     )
     # The windows see at most one row per position of the longest conversation.
@@ -110,17 +106,14 @@ def threshold_sweep(corpus: DataFrame, step_pct: int = 5) -> DataFrame:
     thresholds follow from those counts.
     """
     per_category = [
-        F.struct(
-            F.lit(category).alias("category"),
-            category_scores(category).alias("scores"),
-            category_flags(category).alias("flags"),
-        )
-        for category in CATEGORIES
+        value
+        for category, field in FIELD_OF_CATEGORY.items()
+        for value in (F.lit(category), F.col("category_scores")[field], F.col("categories")[field])
     ]
-    lists = corpus.select(F.inline(F.array(*per_category)))
-    entries = by_position(lists, {"score": F.col("scores"), "flag": F.col("flags")}, ["category"])
+    stacked = F.stack(F.lit(len(CATEGORIES)), *per_category).alias("category", "score", "flag")
+    entries = corpus.select(F.inline(ENTRIES)).select(stacked)
 
-    # Compare with the nearest threshold itself, as scaling the score could round it across one.
+    # Compare with the nearest threshold itself, as scaling the score could nudge it across one.
     nearest = (F.rint(F.col("score") * 100 / step_pct) * step_pct).cast("int")
     reached = F.when(F.col("score") >= nearest / 100, nearest).otherwise(nearest - step_pct)
     levels = entries.dropna().select("category", reached.alias("threshold_pct"), "flag")

@@ -1,15 +1,12 @@
 """Word-level analyses: what the lexicon sees, what it misses, and what marks flagged messages."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.functions.conversations import message_contents
 from chatlens.functions.text import words
 from chatlens.models.lexicon import Lexicon, load_lexicon
-from chatlens.operators.lookups import HOT_KEYS, join_skewed
 from chatlens.operators.selection import judged_messages
-from chatlens.sources.scratch import ROW_ID, materialize, with_row_ids
+from chatlens.sources.scratch import materialize
 
 
 def lexicon_coverage(corpus: DataFrame, lexicon: Lexicon, by: str = "language") -> DataFrame:
@@ -49,7 +46,7 @@ def lexicon_drivers(corpus: DataFrame, lexicon_table: DataFrame) -> DataFrame:
 
 
 def flagged_words(corpus: DataFrame, min_messages: int = 5) -> DataFrame:
-    """Each word's smoothed odds ratio of occurring in a flagged rather than an unflagged message."""
+    """Each word's smoothed odds ratio of being in a flagged rather than an unflagged message."""
     # Every message also gets the empty word, whose counts are thus the totals of messages.
     own_words = F.array_append(F.array_distinct(words(F.col("content"))), "")
     flag, word = F.col("flagged"), F.col("word")
@@ -58,7 +55,10 @@ def flagged_words(corpus: DataFrame, min_messages: int = 5) -> DataFrame:
         .where(flag.isNotNull())
         .select(flag, F.explode(own_words).alias("word"))
         .groupBy(word)
-        .agg(F.count_if(flag).alias("flagged_messages"), F.count_if(~flag).alias("unflagged_messages"))
+        .agg(
+            F.count_if(flag).alias("flagged_messages"),
+            F.count_if(~flag).alias("unflagged_messages"),
+        )
     )
     common = F.col("flagged_messages") + F.col("unflagged_messages") >= min_messages
     counts = materialize(per_word.where(common | (word == "")), "word-counts")
@@ -67,43 +67,3 @@ def flagged_words(corpus: DataFrame, min_messages: int = 5) -> DataFrame:
         for name in ("flagged_messages", "unflagged_messages")
     )
     return counts.where(word != "").withColumn("odds_ratio", flagged_odds / unflagged_odds)
-
-
-def expand_lexicon(
-    corpus: DataFrame,
-    lexicon_table: DataFrame,
-    iterations: int = 5,
-    min_messages: int = 5,
-    hot_words: int = HOT_KEYS,
-) -> DataFrame:
-    """Suggest valences for words that the lexicon lacks, by label propagation.
-
-    Lexicon words keep their valence and all others start at 0. Each iteration gives a message
-    the mean value of its distinct words, then each free word the mean value of its messages.
-    Common words are looked up by broadcast and summed map-side, so none makes a hot partition.
-    """
-    texts = corpus.select(F.explode(message_contents()).alias("content"))
-    messages = with_row_ids(texts.select(F.array_distinct(words(F.col("content"))).alias("words")))
-    # Keeping the word lists partitioned by message spares each iteration from shuffling them.
-    messages = messages.repartition(ROW_ID).persist(StorageLevel.MEMORY_AND_DISK)
-    uses = messages.select(ROW_ID, F.explode("words").alias("word"))
-    known = lexicon_table.select(F.col("token").alias("word"), "kind", "valence")
-    try:
-        vocabulary = materialize(uses.groupBy("word").count().join(known, "word", "left"), "words")
-        values = vocabulary.withColumn("value", F.zeroifnull("valence"))
-        for _ in range(iterations):
-            valued = join_skewed(uses, values, "word", "count", hot_words)
-            means = valued.groupBy(ROW_ID).agg(F.avg("value").alias("mean"))
-            spread = (
-                messages.join(means.hint("shuffle_hash"), ROW_ID)
-                .select(F.explode("words").alias("word"), "mean")
-                .groupBy("word")
-                .agg(F.avg("mean").alias("value"))
-            )
-            updated = vocabulary.join(spread, "word")
-            values = materialize(updated.withColumn("value", F.coalesce("valence", "value")), "words")
-    finally:
-        messages.unpersist()
-    return values.where(F.col("kind").isNull() & (F.col("count") >= min_messages)).select(
-        "word", F.col("count").alias("message_count"), F.col("value").alias("valence")
-    )

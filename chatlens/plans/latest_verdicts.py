@@ -10,7 +10,9 @@ from chatlens.operators.reshape import top_per_group
 from chatlens.schema import CONVERSATION_IDENTITY, DELIVERY_SCHEMA, ENTRIES
 from chatlens.sources.batches import BatchTable
 
-_VERDICTS = StructType([DELIVERY_SCHEMA[c] for c in (*CONVERSATION_IDENTITY, "received_at", ENTRIES)])
+_VERDICTS = StructType(
+    [DELIVERY_SCHEMA[name] for name in (*CONVERSATION_IDENTITY, "received_at", ENTRIES)]
+)
 
 
 def latest_verdicts(deliveries: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ class LatestVerdicts:
         incoming = deliveries.where(identified).select(_VERDICTS.names)
         weeks = {row.week for row in incoming.select(week.alias("week")).distinct().collect()}
         candidates = self._verdicts.read_last_per_partition(weeks).unionByName(incoming)
-        updated = latest_verdicts(candidates).withColumn("week", week).hint("rebalance", "week")
+        updated = latest_verdicts(candidates).withColumn("week", week)
         self._verdicts.commit(len(self._verdicts.batches()), updated, partition_by="week")
 
     def read(self) -> DataFrame:

@@ -21,8 +21,9 @@ def quarantine_conversations(corpus: DataFrame, folder: str) -> Triage:
     Raises RuntimeError unless the two stored tables together have as many rows as the input.
     """
     checked, reason = corpus.withColumn("reason", defect()), F.col("reason")
+    valid = checked.where(reason.isNull()).select(CORPUS_SCHEMA.names)
     stored = Triage(
-        write_parquet(checked.where(reason.isNull()).select(CORPUS_SCHEMA.names), f"{folder}/valid"),
+        write_parquet(valid, f"{folder}/valid"),
         write_parquet(checked.where(reason.isNotNull()), f"{folder}/quarantined"),
     )
     given, kept = corpus.count(), sum(table.count() for table in stored)

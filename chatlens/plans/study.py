@@ -22,7 +22,7 @@ from chatlens.operators.volume import token_estimate
 from chatlens.schema import SCORE
 from chatlens.sources.corpora import CorpusSource
 from chatlens.sources.filesystem import Location
-from chatlens.sources.tables import scan_csv, scan_stage, write_csv, write_parquet
+from chatlens.sources.tables import scan_csv, scan_stage, spread_if_small, write_csv, write_parquet
 
 
 @dataclass(frozen=True)
@@ -33,12 +33,13 @@ class Stage:
     compute: Callable[[DataFrame, Scorer], DataFrame]
     headline: str
     csv_schema: str | None = None
+    cpu_heavy: bool = False
 
 
 STAGES = {
     "merge_corpora": Stage(None, lambda merged, _: merged, "sum(turn)"),
     "conversation_sentiment": Stage("merge_corpora", conversation_sentiment, f"avg({SCORE})"),
-    "message_sentiment": Stage("merge_corpora", message_sentiment, f"avg({SCORE})"),
+    "message_sentiment": Stage("merge_corpora", message_sentiment, f"avg({SCORE})", cpu_heavy=True),
     "category_report": Stage(
         "conversation_sentiment",
         lambda scored, _: category_report(scored),
@@ -132,6 +133,8 @@ class Study:
 
     def _run_stage(self, name: str, source: DataFrame) -> None:
         stage, version = STAGES[name], uuid.uuid4().hex
+        if stage.cpu_heavy:
+            source = spread_if_small(source, [self.path(stage.reads)])
         rows = stage.compute(source, self._scorer)
         write = write_csv if stage.csv_schema else write_parquet
         self._record(name).write_text("")

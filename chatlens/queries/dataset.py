@@ -10,6 +10,7 @@ from chatlens.plans.study import Study
 from chatlens.schema import DELIVERY_SCHEMA
 from chatlens.sources.corpora import CorpusSource
 from chatlens.sources.scratch import scratch_folder
+from chatlens.sources.tables import spread_if_small
 
 # The two chat corpora, chats_a and chats_b, and the columns that each must rename.
 SOURCE_RENAMES = {"a": {"conversation_hash": "conversation_id"}, "b": {}}
@@ -52,6 +53,10 @@ class Dataset:
         """The English conversations with their message_scores, computed as they are read."""
         return with_message_scores(self.corpus(), self.lexicon())
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Share rows of the corpora among all cores, if the corpora are small."""
+        return spread_if_small(rows, [source.paths[0] for source in self.sources.values()])
+
     def output(self, output_dir: str | None, purpose: str) -> str:
         """The caller's output folder or, without one, a new scratch folder."""
         return output_dir or f"{scratch_folder(self._spark, purpose)}/output"

@@ -84,7 +84,8 @@ def second_opinion_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that set flagged English messages apart from unflagged ones."""
-    return vocabulary.flagged_words(Dataset(spark, data_dir).english())
+    data = Dataset(spark, data_dir)
+    return vocabulary.flagged_words(data.spread(data.english()))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

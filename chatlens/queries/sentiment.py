@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatlens.learning import lexicon_expansion
 from chatlens.models.joined_lexicon import JoinedLexicon
+from chatlens.models.vader import VaderScorer
 from chatlens.operators import distributions, dynamics, reports, sampling, sentiment, vocabulary
 from chatlens.operators.selection import flag_conversations
 from chatlens.queries.dataset import Dataset
@@ -22,6 +24,13 @@ def text_sentiment_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.text_sentiment(texts, JoinedLexicon(lexicon)).select("id", SCORE)
 
 
+def full_analyzer_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score English conversations and their messages by VADER's complete rules, idioms included."""
+    data = Dataset(spark, data_dir)
+    scorer = VaderScorer(data.table("lexicon"))
+    return sentiment.whole_and_message_scores(data.spread(data.corpus()), scorer)
+
+
 def sentiment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the lexicon's scores against hand-labelled opinions, as a confusion table."""
     data = Dataset(spark, data_dir)
@@ -113,9 +122,8 @@ def reply_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 def joined_vs_message_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far a joined conversation's score lies from the mean of its messages' scores."""
     data = Dataset(spark, data_dir)
-    lexicon = data.lexicon()
-    scored = sentiment.conversation_sentiment(data.corpus(), lexicon)
-    return dynamics.joined_vs_message_scores(sentiment.with_message_scores(scored, lexicon))
+    scored = sentiment.whole_and_message_scores(data.corpus(), data.lexicon())
+    return dynamics.joined_vs_message_scores(scored)
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +141,4 @@ def lexicon_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest valences for words that the lexicon lacks, from the company that they keep."""
     data = Dataset(spark, data_dir)
-    return vocabulary.expand_lexicon(data.english(), data.table("lexicon"))
+    return lexicon_expansion.expand_lexicon(data.english(), data.table("lexicon"))

@@ -39,7 +39,8 @@ def softmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each text, read whole, its probabilities for all ten topics."""
     data = Dataset(spark, data_dir)
     model = HeadWeights(data.table("head_weights"), max_tokens=None)
-    scored = model.add_logits(data.table("topic_texts"), F.col("text"), "logits")
+    texts = data.table("topic_texts")
+    scored = model.add_logits(texts, F.col("text"), len(topics.TOPICS), "logits")
     return scored.select("id", logits.softmax_scores(F.col("logits")).alias("probabilities"))
 
 

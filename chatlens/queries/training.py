@@ -50,9 +50,10 @@ def train_polarity_model(
     opinions, path = _with_held_out_fifth(data.table("opinions")), data.output(output_dir, "model")
     has_text = F.col("text") != ""
     POLARITY_CLASSIFIER.train(_training(opinions).where(has_text), "text", "actual_polarity", path)
-    polarity = F.when(has_text, best_label(F.col("probabilities"), POLARITIES))
+    likeliest = best_label(F.col("probabilities"), POLARITIES)
+    polarity = F.when(has_text, likeliest).alias("predicted_polarity")
     predicted = POLARITY_CLASSIFIER.predict(opinions, "text", path)
-    return predicted.select("id", "actual_polarity", "held_out", polarity.alias("predicted_polarity"))
+    return predicted.select("id", "actual_polarity", "held_out", polarity)
 
 
 def predict_missing_verdicts(
@@ -63,7 +64,8 @@ def predict_missing_verdicts(
     path = data.output(output_dir, "model")
     # Holding out by id keeps a conversation's messages, and its repeats, on one side.
     held_out = F.right("conversation_id", F.lit(1)).isin(*"0123")
-    messages = judged_messages(data.english(), ["conversation_id"]).withColumn("held_out", held_out)
+    messages = data.spread(judged_messages(data.english(), ["conversation_id"]))
+    messages = messages.withColumn("held_out", held_out)
     VERDICT_CLASSIFIER.train(_training(messages), "content", "flagged", path)
     predicted = VERDICT_CLASSIFIER.predict(messages, "content", path)
     chance = F.col("probabilities")[VERDICT_CLASSIFIER.classes.index(True)].alias("probability")

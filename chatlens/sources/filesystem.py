@@ -20,16 +20,23 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match the pattern."""
         matches = self._files.globStatus((self / pattern)._path) or []
         return sorted(match.getPath().toString() for match in matches)
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, data: bytes) -> None:
         """Create or replace a small file, and any folders above it."""
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 

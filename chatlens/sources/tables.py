@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chatlens.sources.filesystem import Location
+
+# One Parquet row group, the least that a task can read, is usually up to this size.
+SMALL_INPUT_BYTES = 128 * 2**20
+
 # Quotes are doubled, as spreadsheets expect, and values keep their white space.
 _CSV_DIALECT = {
     "header": True,
@@ -41,7 +46,20 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     return scan_csv(df.sparkSession, path, df.schema)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def spread_if_small(df: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Share the rows among all cores if the files that they come from are too small to split.
+
+    This is for CPU-heavy steps. Input of any real size is left alone and so is never shuffled.
+    """
+    spark = df.sparkSession
+    if sum(Location(spark, path).size() for path in paths) > SMALL_INPUT_BYTES:
+        return df
+    return df.repartition(spark.sparkContext.defaultParallelism)
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few given rows. Going through Arrow spares it any Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row)) for row in rows]

@@ -81,5 +81,5 @@ class RepeatFlagAlerts(StreamJob):
 
         in_reach = F.col("incident_at") > first_receipt - F.lit(self._period)
         counts = recent_incident_counts(self._incidents.read().where(in_reach), self._period)
-        is_new = F.col("alert_at") >= first_receipt
-        self._alerts.commit(batch, counts.where(is_new & (F.col("incident_count") >= self._threshold)))
+        due = (F.col("alert_at") >= first_receipt) & (F.col("incident_count") >= self._threshold)
+        self._alerts.commit(batch, counts.where(due))

@@ -8,14 +8,17 @@ from chatlens.operators.sentiment import scored_messages, with_message_scores
 from chatlens.schema import CORPUS_SCHEMA, SCORE
 from chatlens.streaming.jobs import StreamJob
 
-_MESSAGES = f"conversation_id string, message_index int, role string, {SCORE} float, flagged boolean"
+_MESSAGES = f"""
+    conversation_id string, message_index int, role string, {SCORE} float, flagged boolean
+"""
 
 
 class CorpusMerge(StreamJob):
     """Appends conformed conversations, usually the union of several watched folders."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"combined": append_to(stream.select(CORPUS_SCHEMA.names), f"{self.folder}/combined")}
+        canonical = stream.select(CORPUS_SCHEMA.names)
+        return {"combined": append_to(canonical, f"{self.folder}/combined")}
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(CORPUS_SCHEMA).parquet(f"{self.folder}/combined")

@@ -76,4 +76,11 @@ class DailyFlags(StreamJob):
 
 
 def _commit_to(stream: DataFrame, table: BatchTable) -> DataStreamWriter:
-    return stream.writeStream.foreachBatch(lambda rows, batch: table.commit(batch, rows))
+    def store(rows: DataFrame, batch: int) -> None:
+        if table.has(batch):
+            # Stored just before a crash. It must still run, to bring the state store up to date.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            table.commit(batch, rows)
+
+    return stream.writeStream.foreachBatch(store)
