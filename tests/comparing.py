@@ -26,7 +26,7 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
 def assert_rows(df: DataFrame, expected: list) -> None:
     actual_rows = sorted(map(_plain, df.collect()), key=_order)
     expected_rows = sorted(map(_plain, expected), key=_order)
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)}"
     for actual, wanted in zip(actual_rows, expected_rows):
         assert _same(actual, wanted), f"{actual!r:.600} != {wanted!r:.600}"
 
