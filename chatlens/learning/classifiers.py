@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.polarity import POLARITIES
 from chatlens.functions.text import words
+from chatlens.operators.reshape import with_all_groups
 
 # English negations as words() cuts them; "t" is what is left of "n't".
 NEGATIONS = ("cannot", "neither", "never", "no", "nor", "not", "nothing", "t", "without")
@@ -49,22 +50,20 @@ class TextClassifier:
     max_iterations: int = 25
 
     def train(self, df: DataFrame, text: str, label: str, path: str) -> None:
-        """Fit to the rows that have a text and one of the classes, and store the model."""
-        labelled = df.where(F.col(text).isNotNull() & F.col(label).isin(*self.classes))
+        """Fit to the rows that have a text and one of the classes, and store the model.
+
+        Each class also gets one example without words, so that none is ever ruled out entirely.
+        """
+        usable = df.where(F.col(text).isNotNull() & F.col(label).isin(*self.classes))
+        labelled = with_all_groups(usable.select(text, label), **{label: self.classes})
         number = F.array_position(F.lit(list(self.classes)), F.col(label)) - 1
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
-        examples = self._with_features(labelled, text).select(
-            "_features", number.cast("double").alias("label", metadata=nominal)
-        )
-        rows = labelled.count()
-        if not rows:
-            raise ValueError(f"no row has both {text} and one of {self.classes} as {label}")
+        examples = self._with_features(labelled, text).select("_features", number.alias("label"))
         learner = LogisticRegression(
             featuresCol="_features",
             probabilityCol="_chances",
             rawPredictionCol="",
             predictionCol="",
-            regParam=self.penalty / rows,
+            regParam=self.penalty / labelled.count(),
             standardization=False,
             maxIter=self.max_iterations,
         )

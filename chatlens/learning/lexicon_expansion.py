@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.conversations import message_contents
 from chatlens.functions.text import words
 from chatlens.models.word_weights import sum_word_weights
-from chatlens.operators.lookups import HOT_KEYS
+from chatlens.operators.skew import HOT_KEYS
 from chatlens.sources.scratch import ROW_ID, materialize, with_row_ids
 
 

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 from chatlens.functions.lists import list_sum, lookup
 from chatlens.functions.text import words
 from chatlens.models.word_weights import sum_word_weights
-from chatlens.operators.reshape import top_per_group
+from chatlens.operators.skew import top_per_group
 from chatlens.sources.scratch import materialize
-from chatlens.sources.tables import small_table
+from chatlens.sources.small import small_table
 
 # Words in more than this share of the texts are filler. Small corpora get a floor instead.
 MAX_TEXT_SHARE = 0.06

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from chatlens.models.broadcast_lexicon import BroadcastLexicon
 from chatlens.models.joined_lexicon import JoinedLexicon
-from chatlens.operators.lookups import MAX_BROADCAST_ROWS, collect_if_small
+from chatlens.sources.small import MAX_BROADCAST_ROWS, collect_if_small
 
 Lexicon = BroadcastLexicon | JoinedLexicon
 

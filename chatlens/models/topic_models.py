@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.models.word_weights import sum_word_weights, words_of
-from chatlens.operators.lookups import MAX_BROADCAST_ROWS
+from chatlens.sources.small import MAX_BROADCAST_ROWS
 
 MODEL_INPUT_TOKENS = 512
 INTERCEPT = "<intercept>"

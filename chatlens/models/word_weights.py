@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import words
-from chatlens.operators.lookups import MAX_BROADCAST_ROWS, collect_if_small
 from chatlens.sources.scratch import ROW_ID, with_row_ids
+from chatlens.sources.small import MAX_BROADCAST_ROWS, collect_if_small
 
 # Lower-cases ASCII letters, keeps digits, and makes a space of every other byte.
 _WORD_CHARACTERS = (string.ascii_letters + string.digits).encode()

@@ -12,14 +12,18 @@ from chatlens.operators.conform import union_labelled
 from chatlens.schema import CORPUS_SCHEMA, require_fields
 
 
-def corpus_size(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count rows, messages and moderation entries; null elements count, and no text is read."""
-    sizes = corpus.select(*by, message_count().alias("messages"), entry_count().alias("entries"))
-    return sizes.groupBy(*by).agg(
+def size_measures() -> list[Column]:
+    """Aggregates: row_count, message_count and entry_count. Null list elements count."""
+    return [
         F.count("*").alias("row_count"),
-        F.zeroifnull(F.sum("messages")).alias("message_count"),
-        F.zeroifnull(F.sum("entries")).alias("entry_count"),
-    )
+        F.coalesce(F.sum(message_count()), F.lit(0)).alias("message_count"),
+        F.coalesce(F.sum(entry_count()), F.lit(0)).alias("entry_count"),
+    ]
+
+
+def corpus_size(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count rows, messages and moderation entries, without reading any text."""
+    return corpus.groupBy(*by).agg(*size_measures())
 
 
 def row_count_audit(stages: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,4 +98,8 @@ def _leaf_values(schema: StructType) -> Iterator[tuple[str, Column]]:
             yield path, values
 
     for column in schema:
-        yield from walk(column.name, F.array(f"`{column.name}`"), column.dataType)
+        value = F.col(f"`{column.name}`")
+        if isinstance(column.dataType, ArrayType):
+            yield from walk(column.name, value, column.dataType.elementType)
+        else:
+            yield from walk(column.name, F.array(value), column.dataType)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.operators.lookups import HOT_KEYS, join_skewed
+from chatlens.operators.skew import HOT_KEYS, join_skewed
 from chatlens.sources.scratch import materialize
 
 

@@ -8,11 +8,12 @@ from chatlens.functions.logits import sigmoid
 from chatlens.functions.moderation import category_indicators, category_scores
 from chatlens.functions.statistics import correlation
 from chatlens.operators.comparisons import judged_scores
-from chatlens.operators.reshape import running_totals, with_all_groups
+from chatlens.operators.reshape import with_all_groups
 from chatlens.operators.sentiment import FULL_TEXT, scored_messages
+from chatlens.operators.skew import running_totals
 from chatlens.schema import CATEGORIES, SCORE
 from chatlens.sources.scratch import materialize
-from chatlens.sources.tables import small_table
+from chatlens.sources.small import small_table
 
 _COEFFICIENTS = "term string, row_count long, coefficient double"
 _LOGISTIC_TERMS = ("intercept", "sentiment", "log_length")

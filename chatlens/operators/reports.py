@@ -14,8 +14,9 @@ from chatlens.functions.moderation import (
     is_toxic,
 )
 from chatlens.functions.polarity import POLARITIES, polarity
-from chatlens.operators.reshape import top_per_group, with_all_groups
+from chatlens.operators.reshape import with_all_groups
 from chatlens.operators.sentiment import scored_messages
+from chatlens.operators.skew import top_per_group
 from chatlens.schema import CATEGORIES, SCORE, SPEAKERS
 
 # The labels of the category report's three summary rows.

@@ -9,7 +9,8 @@ from chatlens.functions.conversations import conversation_text, message_contents
 from chatlens.functions.lists import lookup, names_where
 from chatlens.functions.moderation import categories_present, category_flags, has_any_category
 from chatlens.models.scorers import Scorer
-from chatlens.operators.reshape import by_position, top_per_group, with_all_groups
+from chatlens.operators.reshape import by_position, with_all_groups
+from chatlens.operators.skew import top_per_group
 from chatlens.schema import CATEGORIES, SCORE
 
 

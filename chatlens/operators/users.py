@@ -16,8 +16,8 @@ from chatlens.functions.moderation import (
 )
 from chatlens.functions.times import month_of
 from chatlens.operators.graph import connected_components
-from chatlens.operators.lookups import join_skewed
-from chatlens.operators.reshape import by_position, running_totals
+from chatlens.operators.reshape import by_position
+from chatlens.operators.skew import join_skewed, running_totals
 from chatlens.sources.scratch import materialize
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from chatlens.functions.lists import first_true
 from chatlens.functions.moderation import category_indicators, entry_flags, is_toxic
 from chatlens.functions.statistics import cohens_kappa, wilson_interval
-from chatlens.operators.reshape import by_position, running_totals, with_all_groups
+from chatlens.operators.reshape import by_position, with_all_groups
 from chatlens.operators.selection import at_grain
+from chatlens.operators.skew import running_totals
 from chatlens.schema import CATEGORIES, ENTRIES, FIELD_OF_CATEGORY
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from chatlens.functions.lists import count_true
 from chatlens.functions.moderation import entry_count, entry_flags
-from chatlens.operators.reshape import top_per_group
+from chatlens.operators.skew import top_per_group
 from chatlens.schema import CONVERSATION_IDENTITY, DELIVERY_SCHEMA, ENTRIES
 from chatlens.sources.batches import BatchTable
 

@@ -22,7 +22,8 @@ from chatlens.operators.volume import token_estimate
 from chatlens.schema import SCORE
 from chatlens.sources.corpora import CorpusSource
 from chatlens.sources.filesystem import Location
-from chatlens.sources.tables import scan_csv, scan_stage, spread_if_small, write_csv, write_parquet
+from chatlens.sources.small import spread_if_small
+from chatlens.sources.tables import scan_csv, scan_stage, write_csv, write_parquet
 
 
 @dataclass(frozen=True)

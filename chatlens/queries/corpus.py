@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlens.functions import conversations
 from chatlens.functions.moderation import entry_count
 from chatlens.operators import audits, conform, selection, volume
-from chatlens.plans import quarantine
-from chatlens.queries.dataset import SOURCE_RENAMES, SOURCES, Dataset
+from chatlens.plans import merging, quarantine
+from chatlens.queries.dataset import SOURCES, SOURCE_RENAMES, Dataset
 from chatlens.schema import ENTRIES, MESSAGES
 from chatlens.sources import tables
 
@@ -41,6 +41,13 @@ def union_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.merge_corpora(raw, SOURCE_RENAMES["a"])
 
 
+def audited_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the combined corpus and, in the same pass, count what each source contributed."""
+    data = Dataset(spark, data_dir)
+    corpora = {name: source.read(spark) for name, source in data.sources.items()}
+    return merging.audited_merge(corpora, data.output(output_dir, "combined"))
+
+
 def write_parquet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the English conversations as Parquet, and return what was stored."""
     data = Dataset(spark, data_dir)

@@ -10,7 +10,7 @@ from chatlens.plans.study import Study
 from chatlens.schema import DELIVERY_SCHEMA
 from chatlens.sources.corpora import CorpusSource
 from chatlens.sources.scratch import scratch_folder
-from chatlens.sources.tables import spread_if_small
+from chatlens.sources.small import spread_if_small
 
 # The two chat corpora, chats_a and chats_b, and the columns that each must rename.
 SOURCE_RENAMES = {"a": {"conversation_hash": "conversation_id"}, "b": {}}

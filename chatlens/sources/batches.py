@@ -1,12 +1,13 @@
 """A table that grows by whole batches, each of which is either visible in full or not at all."""
 
+import re
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chatlens.sources.filesystem import Location
-from chatlens.sources.tables import small_table
+from chatlens.sources.small import small_table
 
 _MARKER = "_COMMITTED"
 
@@ -60,7 +61,10 @@ class BatchTable:
         return self._scan([p for value, p in newest.items() if values is None or value in values])
 
     def _subfolder(self, batch: str | int) -> Location:
-        return self._folder / (f"{batch:012d}" if isinstance(batch, int) else batch)
+        name = f"{batch:012d}" if isinstance(batch, int) else batch
+        if not re.fullmatch("[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+            raise ValueError(f"the batch name {name!r} is not a plain folder name")
+        return self._folder / name
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chatlens.functions.moderation import is_toxic
 from chatlens.functions.times import time_slot
-from chatlens.operators.reshape import running_totals
+from chatlens.operators.skew import running_totals
 from chatlens.schema import CONVERSATION_IDENTITY
 from chatlens.sources.batches import BatchTable
 from chatlens.streaming.jobs import StreamJob

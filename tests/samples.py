@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from chatlens.operators.topics import TOPICS
 from chatlens.schema import CATEGORY_FIELDS, DELIVERY_SCHEMA
-from chatlens.sources.tables import small_table
+from chatlens.sources.small import small_table
 
 # The day before the clocks go forward in the test session's time zone.
 START = datetime(2025, 3, 8)

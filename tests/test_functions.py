@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatlens.functions import conversations, logits, moderation, text, times
-from chatlens.sources.tables import small_table
+from chatlens.sources.small import small_table
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.samples import CLEAN, HATE, chat, deliveries, entry

@@ -7,9 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chatlens.operators.graph import connected_components
-from chatlens.operators.lookups import collect_if_small, join_skewed
-from chatlens.operators.reshape import running_totals
-from chatlens.sources.tables import small_table
+from chatlens.operators.skew import join_skewed, running_totals
+from chatlens.sources.small import collect_if_small, small_table
 from tests.comparing import assert_rows
 
 

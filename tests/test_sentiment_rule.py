@@ -13,7 +13,7 @@ from chatlens.models.joined_lexicon import JoinedLexicon
 from chatlens.models.lexicon import load_lexicon
 from chatlens.models.scorers import analyzer_scorer
 from chatlens.operators.sentiment import text_sentiment
-from chatlens.sources.tables import small_table
+from chatlens.sources.small import small_table
 from tests import brute_force, samples
 from tests.comparing import assert_rows
 

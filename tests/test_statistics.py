@@ -11,7 +11,7 @@ from chatlens.operators import comparisons, distributions, regression
 from chatlens.operators.reports import category_report
 from chatlens.operators.sentiment import conversation_sentiment
 from chatlens.schema import CATEGORIES, SCORE
-from chatlens.sources.tables import small_table
+from chatlens.sources.small import small_table
 from tests.comparing import assert_rows
 from tests.samples import CLEAN, HATE, chat, deliveries, entry
 

@@ -4,7 +4,8 @@ import pytest
 
 from chatlens.sources.batches import BatchTable
 from chatlens.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
-from chatlens.sources.tables import scan_stage, small_table, write_csv, write_parquet
+from chatlens.sources.small import small_table
+from chatlens.sources.tables import scan_stage, write_csv, write_parquet
 from tests.comparing import assert_rows
 
 
@@ -41,6 +42,12 @@ def test_a_batch_replaces_only_the_partitions_that_it_holds(spark, tmp_path):
     assert_rows(table.read_last_per_partition({"y"}), [(3,)])
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden", "10:30"])
+def test_a_batch_name_cannot_leave_the_table(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="batch name"):
+        BatchTable(spark, f"{tmp_path}/table", "id long").commit(name, spark.range(1))
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

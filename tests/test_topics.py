@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers, processors
 from chatlens.models.neural import NeuralClassifier
 from chatlens.models.topic_models import INTERCEPT, HeadWeights, PromptWeights
 from chatlens.operators.topics import prompt_probabilities, topic_by_head, topic_by_prompt
-from chatlens.sources.tables import small_table
+from chatlens.sources.small import small_table
 from tests.comparing import assert_rows
 
 TOPICS = ["Sports", "Health"]

@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from chatlens.functions.polarity import POLARITIES
+from chatlens.learning.classifiers import VERDICT_CLASSIFIER
 from chatlens.learning.themes import discover_topics
 from chatlens.operators.topics import PROMPT_TOPICS, TOPICS
 from chatlens.queries import training
-from chatlens.sources.tables import small_table
+from chatlens.sources.small import small_table
 from tests import brute_force as brute
 from tests.comparing import assert_rows
 
@@ -99,6 +100,15 @@ def test_every_message_with_content_gets_a_verdict(spark, odd_data_dir):
     assert all(row.held_out == (row.conversation_id[-1] in "0123") for row in rows)
 
 
+@pytest.mark.parametrize("clean_rows", [0, 20])
+def test_a_class_without_examples_stays_possible(spark, tmp_path, clean_rows):
+    rows = [("fine", False)] * clean_rows + [("unjudged", None)]
+    messages = small_table(spark, rows, "content string, flagged boolean")
+    VERDICT_CLASSIFIER.train(messages, "content", "flagged", f"{tmp_path}/model")
+    for row in VERDICT_CLASSIFIER.predict(messages, "content", f"{tmp_path}/model").collect():
+        assert 0 < row.probabilities[1] <= 0.5
+
+
 def test_every_text_with_words_gets_a_described_theme(spark, odd_data_dir):
     rows = training.discover_topics(spark, odd_data_dir).collect()
     themes = outputs_by_text(rows, odd_data_dir, "topic_texts", lambda row: row.theme)

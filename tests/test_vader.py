@@ -7,7 +7,7 @@ import pytest
 from chatlens.models.vader import VaderScorer
 from chatlens.operators.sentiment import text_sentiment
 from chatlens.queries.sentiment import full_analyzer_sentiment
-from chatlens.sources.tables import small_table
+from chatlens.sources.small import small_table
 from tests import brute_force
 
 VALENCES = {
