@@ -77,23 +77,23 @@ class PromptWeights:
         # The prompts of a text differ only in their endings, so the text is read once, against
         # the weights of all cues side by side, and each ending then adds a constant.
         ending_words = [words_of(ending) for ending in endings]
-        columns = [
-            F.sum(F.when(F.col("cue") == ending[-1], F.col(name)).otherwise(0.0))
-            for ending in ending_words
-            for name in _CLASS_WEIGHTS
-        ]
-        weights = self.table.groupBy("token").agg(F.array(*columns).alias("weights"))
+        weights = self._side_by_side([ending[-1] for ending in ending_words])
         room = None if self.max_tokens is None else self.max_tokens - max(map(len, ending_words))
         summed = sum_word_weights(
-            df, text, weights, output, len(columns), room, self.max_broadcast_rows
+            df, text, weights, output, 2 * len(endings), room, self.max_broadcast_rows
         )
 
         sums = F.col(output)
-        prompts = [
-            F.array(sums[2 * number] + if_false, sums[2 * number + 1] + if_true)
-            for number, (if_false, if_true) in enumerate(self._ending_logits(ending_words))
-        ]
-        return summed.withColumn(output, F.when(sums.isNotNull(), F.array(*prompts)))
+        prompts = F.transform(
+            F.lit(self._ending_logits(ending_words)),
+            lambda ending, i: F.array(sums[2 * i] + ending[0], sums[2 * i + 1] + ending[1]),
+        )
+        return summed.withColumn(output, F.when(sums.isNotNull(), prompts))
+
+    def _side_by_side(self, cues: list[str]) -> DataFrame:
+        pairs = F.map_from_entries(F.collect_list(F.struct("cue", F.array(*_CLASS_WEIGHTS))))
+        listed = F.transform(F.lit(cues), lambda cue: F.coalesce(pairs[cue], F.lit([0.0, 0.0])))
+        return self.table.groupBy("token").agg(F.flatten(listed).alias("weights"))
 
     def _ending_logits(self, ending_words: list[list[str]]) -> list[list[float]]:
         endings = [[INTERCEPT, *ending] for ending in ending_words]

@@ -15,6 +15,7 @@ from chatlens.functions.statistics import (
     Moments,
     on_side,
     pooled_std,
+    sample_variance,
     side_moments,
     two_tailed_p,
     welch_t,
@@ -184,6 +185,36 @@ def user_clustered_comparison(scored: DataFrame, user: str = "user_hash") -> Dat
     )
 
 
+def within_user_comparison(scored: DataFrame, user: str = "user_hash") -> DataFrame:
+    """One row: the paired t-test of each user's toxic mean score against their non-toxic one.
+
+    Only users with both kinds count, each once. A gap that vanishes here lies in who writes toxic
+    conversations rather than in the conversations themselves.
+    """
+    toxic, non_toxic = (F.avg(on_side(F.col(SCORE), F.col("flagged"), side)) for side in SIDES)
+    users, gap = F.count("gap"), F.col("gap")
+    t_value = F.try_divide(F.avg(gap) * F.sqrt(users), F.sqrt(sample_variance(gap)))
+    dof = F.nullifzero(F.col("user_count") - 1)
+    return (
+        judged_scores(scored.where(F.col(user).isNotNull()))
+        .groupBy(user)
+        .agg((toxic - non_toxic).alias("gap"))
+        .agg(users.alias("user_count"), F.avg(gap).alias("mean_gap"), t_value.alias("t_value"))
+        .withColumn("p_value", two_tailed_p(F.col("t_value"), dof))
+    )
+
+
+def distinct_text_comparison(scored: DataFrame) -> DataFrame:
+    """One row: the sides compared with each different text counted once per verdict.
+
+    Stock exchanges and repeated deliveries otherwise count as fresh evidence every time. Only
+    digests of the texts are shuffled, and copies are combined map-side.
+    """
+    digest = F.unhex(F.sha2(FULL_TEXT, 256))
+    texts = judged_scores(scored).groupBy(digest, "flagged").agg(F.max(SCORE).alias(SCORE))
+    return compare_sides(texts)
+
+
 def length_adjusted_gap(scored: DataFrame) -> DataFrame:
     """The gap within each power-of-two band of text length, and its mean over the toxic rows.
 

@@ -12,7 +12,7 @@ from chatlens.functions.statistics import cohens_kappa, wilson_interval
 from chatlens.operators.reshape import by_position, with_all_groups
 from chatlens.operators.selection import at_grain
 from chatlens.operators.skew import running_totals
-from chatlens.schema import CATEGORIES, ENTRIES, FIELD_OF_CATEGORY
+from chatlens.schema import CATEGORIES, CONVERSATION_IDENTITY, ENTRIES, FIELD_OF_CATEGORY
 
 
 def count_by_flag(corpus: DataFrame, grain: str = "entry") -> DataFrame:
@@ -136,6 +136,29 @@ def threshold_sweep(corpus: DataFrame, step_pct: int = 5) -> DataFrame:
     ).where(F.col("threshold_pct").between(1, 99))
 
 
+def verdict_revisions(deliveries: DataFrame) -> DataFrame:
+    """Count the conversations delivered at several times by their first and their last flag.
+
+    This shows how stable the service's verdicts are. Among deliveries at the same instant, true
+    outranks false and false outranks null.
+    """
+    flagged, received = F.col("flagged"), F.col("received_at")
+    return (
+        deliveries.dropna(subset=CONVERSATION_IDENTITY)
+        .groupBy(*CONVERSATION_IDENTITY, received)
+        .agg(F.max(is_toxic()).alias("flagged"))
+        .groupBy(*CONVERSATION_IDENTITY)
+        .agg(
+            F.min_by(flagged, received).alias("first_flagged"),
+            F.max_by(flagged, received).alias("last_flagged"),
+            F.count("*").alias("times"),
+        )
+        .where(F.col("times") > 1)
+        .groupBy("first_flagged", "last_flagged")
+        .agg(F.count("*").alias("conversation_count"))
+    )
+
+
 def second_opinion_agreement(
     deliveries: DataFrame, by: str = "language", threshold: float = 0.5
 ) -> DataFrame:

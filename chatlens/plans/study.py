@@ -7,8 +7,10 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,14 +97,12 @@ class Study:
         taken to be unchanged. All sources are validated before anything is written.
         """
         merged = union_corpora(*[source.read(self._spark) for source in self._sources])
-        actions = {}
-        for name in _with_prerequisites(stages):
-            skip = resume and self.is_finished(name)
-            if not skip:
-                reads = STAGES[name].reads
-                self._run_stage(name, self.read(reads) if reads else merged)
-            actions[name] = "skipped" if skip else "ran"
-        return actions
+        needed = _with_prerequisites(stages)
+        due = [name for name in needed if not (resume and self.is_finished(name))]
+        for reads in dict.fromkeys(STAGES[name].reads for name in due):
+            siblings = [name for name in due if STAGES[name].reads == reads]
+            self._run_side_by_side(siblings, self.read(reads) if reads else merged)
+        return {name: "ran" if name in due else "skipped" for name in needed}
 
     def path(self, stage: str) -> str:
         return str(self._folder / stage)
@@ -132,6 +132,16 @@ class Study:
         }
         return union_labelled(figures, "stage")
 
+    def _run_side_by_side(self, names: Sequence[str], source: DataFrame) -> None:
+        """Run stages that read the same table at once, so that one's last tasks idle no cores."""
+        with ThreadPoolExecutor() as pool:
+            runs = [
+                pool.submit(inheritable_thread_target(self._spark)(self._run_stage), name, source)
+                for name in names
+            ]
+        for run in runs:
+            run.result()
+
     def _run_stage(self, name: str, source: DataFrame) -> None:
         stage, version = STAGES[name], uuid.uuid4().hex
         if stage.cpu_heavy:

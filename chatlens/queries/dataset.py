@@ -49,6 +49,10 @@ class Dataset:
         """The English conversations with their sentiment_score, computed as they are read."""
         return conversation_sentiment(self.corpus(), self.lexicon())
 
+    def scored_deliveries(self) -> DataFrame:
+        """Like scored, for the deliveries."""
+        return conversation_sentiment(self.deliveries(), self.lexicon())
+
     def message_scored(self) -> DataFrame:
         """The English conversations with their message_scores, computed as they are read."""
         return with_message_scores(self.corpus(), self.lexicon())

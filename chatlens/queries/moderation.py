@@ -82,6 +82,11 @@ def second_opinion_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.second_opinion_agreement(Dataset(spark, data_dir).deliveries())
 
 
+def verdict_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often a conversation's flag changes when it is delivered and judged again."""
+    return verdicts.verdict_revisions(Dataset(spark, data_dir).deliveries())
+
+
 def flagged_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that set flagged English messages apart from unflagged ones."""
     data = Dataset(spark, data_dir)

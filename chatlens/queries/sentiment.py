@@ -83,8 +83,7 @@ def most_negative_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the toxic share and mean sentiment by day, with trailing seven-day figures."""
-    data = Dataset(spark, data_dir)
-    return reports.daily_trend(sentiment.conversation_sentiment(data.deliveries(), data.lexicon()))
+    return reports.daily_trend(Dataset(spark, data_dir).scored_deliveries())
 
 
 def sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:

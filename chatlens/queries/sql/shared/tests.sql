@@ -1,4 +1,4 @@
--- Needs observations(label, toxic, value). The p-value integrates the t density from |t| upwards.
+-- Needs observations(label, toxic, value).
 moments AS (
     SELECT label,
         count(value) FILTER (toxic) AS n_toxic, count(value) FILTER (NOT toxic) AS n_non_toxic,
@@ -21,9 +21,5 @@ tests AS (
         sqrt(((n_toxic - 1) * n_toxic * a + (n_non_toxic - 1) * n_non_toxic * b)
             / (n_toxic + n_non_toxic - 2)) AS pooled_std,
         (mean_toxic - mean_non_toxic) / pooled_std AS cohen_d
-    FROM (
-        SELECT *, 2 / 16 * list_sum(list_transform(range(-640, 640), lambda i: exp(
-            i / 16 + lgamma((dof + 1) / 2) - lgamma(dof / 2) - ln(dof * pi()) / 2
-            - (dof + 1) / 2 * ln(1 + pow(abs(t_value) + exp(i / 16), 2) / dof)))) AS tail
-        FROM welch)
+    FROM (SELECT *, $both_tails AS tail FROM welch)
 )

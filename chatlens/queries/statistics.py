@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatlens.operators import comparisons, distributions, regression
 from chatlens.operators.selection import flag_conversations
-from chatlens.operators.sentiment import conversation_sentiment, text_sentiment
+from chatlens.operators.sentiment import text_sentiment
 from chatlens.operators.volume import with_sizes
 from chatlens.queries.dataset import SOURCES, Dataset
 from chatlens.schema import CATEGORIES
@@ -50,9 +50,17 @@ def category_vs_clean_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_clustered_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the sentiment gap with a standard error that allows for prolific users."""
-    data = Dataset(spark, data_dir)
-    scored = conversation_sentiment(data.deliveries(), data.lexicon())
-    return comparisons.user_clustered_comparison(scored)
+    return comparisons.user_clustered_comparison(Dataset(spark, data_dir).scored_deliveries())
+
+
+def within_user_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the same users write in another mood when their conversations are toxic."""
+    return comparisons.within_user_comparison(Dataset(spark, data_dir).scored_deliveries())
+
+
+def distinct_text_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether the sentiment gap survives when copies of a conversation count only once."""
+    return comparisons.distinct_text_comparison(Dataset(spark, data_dir).scored())
 
 
 def length_adjusted_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Listings and marker files on any file system that Spark can reach (local, HDFS, S3, ...)."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,6 @@ class Location:
     """A path on a Hadoop-compatible file system. `str()` gives the form that Spark reads."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -15,7 +16,9 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

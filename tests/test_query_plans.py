@@ -18,6 +18,7 @@ LEAF_BUDGETS = {
     "cohens_d": 3,
     "conversation_grain_comparison": 3,
     "daily_trend": 4,
+    "distinct_text_comparison": 3,
     "first_flag_shift": 5,
     "flag_onset": 1,
     "flag_rates": 3,
@@ -37,7 +38,9 @@ LEAF_BUDGETS = {
     "sentiment_histogram": 3,
     "token_budget": 2,
     "topic_sentiment_report": 3,
+    "verdict_revisions": 5,
     "welch_test": 4,
+    "within_user_comparison": 4,
 }
 
 

@@ -44,13 +44,14 @@ def test_p_values_match_closed_forms_far_into_the_tail(spark):
 
 
 def test_statistics_from_millions_of_observations(spark):
+    # Counts and moments recorded from a full-size study, whose t and dof are known.
     moments = {
-        "n_toxic": 312_338,
-        "n_non_toxic": 2_111_932,
-        "mean_toxic": 0.167982518,
-        "mean_non_toxic": 0.242272458,
-        "variance_toxic": 0.414997966,
-        "variance_non_toxic": 0.321699773,
+        "n_toxic": 312338,
+        "n_non_toxic": 2111932,
+        "mean_toxic": 0.16798251813563223,
+        "mean_non_toxic": 0.2422724576509059,
+        "variance_toxic": 0.41499796584208665,
+        "variance_non_toxic": 0.3216997731157445,
     }
     table = spark.range(1).withColumns({name: F.lit(value) for name, value in moments.items()})
     result = comparisons.with_test_statistics(table).first()
