@@ -1,15 +1,18 @@
-"""The command line: run the study on any corpora, or a ready-made job on a data folder."""
+"""Run the study on any corpora, or a ready-made job on a data folder."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chatlens.functions.lists import lookup
 from chatlens.models.lexicon import load_lexicon
 from chatlens.models.vader import VaderScorer
 from chatlens.plans.study import STAGES, Study
 from chatlens.queries.catalog import all_jobs
+from chatlens.schema import SchemaError
 from chatlens.sources.corpora import CorpusSource
 from chatlens.sources.tables import write_parquet
 
@@ -18,8 +21,12 @@ _RULES = {"standard": load_lexicon, "vader": VaderScorer}
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"chatlens {options.command}").getOrCreate()
-    result = options.run(spark, options)
+    builder = SparkSession.builder.appName(f"chatlens {options.command}")
+    spark = builder.config("spark.ui.enabled", options.spark_ui).getOrCreate()
+    try:
+        result = options.run(spark, options)
+    except SchemaError as error:
+        raise SystemExit(f"chatlens: {error}") from error
     if options.save:
         result = write_parquet(result, options.save)
     result.show(options.show, truncate=80)
@@ -29,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--save", metavar="PATH", help="store the result as Parquet")
     shared.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
+    shared.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
 
     parser = argparse.ArgumentParser(prog="chatlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -73,7 +81,8 @@ def _run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     sources = [CorpusSource(paths, dict(options.rename)) for paths in options.source]
     scorer = _RULES[options.rules](spark.read.parquet(options.lexicon))
     study = Study(spark, sources, options.output, scorer)
-    return study.summary(list(study.run(options.stages, options.resume)))
+    actions = study.run(options.stages, options.resume)
+    return study.summary(list(actions)).withColumn("action", lookup(actions, F.col("stage")))
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
