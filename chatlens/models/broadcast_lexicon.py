@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions import polarity as rule
 from chatlens.functions.text import SHORTEST_STRIPPED_TOKEN
-from chatlens.models.scorers import BatchScorer
+from chatlens.models.scorers import BatchScorer, readable
 
 
 class BroadcastLexicon(BatchScorer):
@@ -32,7 +32,7 @@ class BroadcastLexicon(BatchScorer):
 
         @F.arrow_udf("token_count int, matches array<string>")
         def lexicon_matches(texts: pa.Array) -> pa.Array:
-            return _match(entries, texts.fill_null(""))
+            return _match(entries, readable(texts))
 
         return df.withColumn("_found", lexicon_matches(text)).select("*", "_found.*").drop("_found")
 

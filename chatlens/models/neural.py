@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
+from chatlens.models.scorers import readable
 from chatlens.models.topic_models import MODEL_INPUT_TOKENS
 
 # From a matrix of token ids and its attention mask to one row of logits per sequence.
@@ -46,7 +47,7 @@ class NeuralClassifier:
             tokenizer.no_padding()
             for batch in batches:
                 for start in range(0, len(batch), _TEXTS_AT_ONCE):
-                    texts = batch.slice(start, _TEXTS_AT_ONCE).fill_null("").to_pylist()
+                    texts = readable(batch.slice(start, _TEXTS_AT_ONCE)).to_pylist()
                     logits = self._classify(tokenizer, network, texts, list(endings))
                     yield pa.array(logits.tolist(), pa.list_(pa.list_(pa.float64())))
 

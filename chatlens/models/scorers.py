@@ -18,6 +18,17 @@ BatchFunction = Callable[[pa.Array], pa.Array]
 TEXT_KEY = (ROW_ID, "item")
 
 
+def readable(texts: pa.Array) -> pa.Array:
+    """A batch with '' for null and U+FFFD for broken UTF-8, which would otherwise fail the job."""
+    filled = texts.fill_null("")
+    try:
+        filled.validate(full=True)
+    except pa.ArrowInvalid:
+        raw_texts = filled.cast(pa.large_binary()).to_pylist()
+        return pa.array([raw.decode(errors="replace") for raw in raw_texts], texts.type)
+    return filled
+
+
 class Scorer(ABC):
     """Gives each text a float from -1 to 1 with four decimals; null for null or empty text."""
 
@@ -46,7 +57,7 @@ class BatchScorer(Scorer):
         def sentiment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             score_batch = start()
             for texts in batches:
-                yield score_batch(texts.fill_null(""))
+                yield score_batch(readable(texts))
 
         # Spelled so that Spark can tell from the text alone whether the score is null. A later
         # filter on missing scores would otherwise be pushed down and score every text twice.
@@ -60,7 +71,7 @@ class BatchScorer(Scorer):
         def sentiments(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             score_batch = start()
             for lists in batches:
-                flat = lists.values.fill_null("")
+                flat = readable(lists.values)
                 scores = pc.if_else(pc.equal(flat, ""), None, score_batch(flat))
                 yield pa.ListArray.from_arrays(lists.offsets, scores, mask=lists.is_null())
 

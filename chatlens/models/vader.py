@@ -59,7 +59,8 @@ class VaderScorer(RelationalScorer):
     def score_texts(self, texts: DataFrame) -> DataFrame:
         text = Window.partitionBy(*TEXT_KEY)
         in_order = text.orderBy("position")
-        earlier_hits = F.collect_list(F.when(F.col("valence").isNotNull(), F.col("position")))
+        hit = F.when(F.col("valence").isNotNull(), F.col("position")).otherwise(-1)
+        earlier_hits = F.array(*[F.lag(hit, back, -1).over(in_order) for back in (1, 2, 3)])
         # A repeated spelling is always valued in the context of its first occurrence.
         as_first_seen = F.first("own").over(
             Window.partitionBy(*TEXT_KEY, "spelling").orderBy("position")
@@ -68,9 +69,10 @@ class VaderScorer(RelationalScorer):
             _words_in_context(texts)
             .join(self._valences, "token", "left")
             .where(F.col("valence").isNotNull() | (F.col("token") == rule.CONTRAST_WORD))
-            .withColumn("earlier_hits", earlier_hits.over(in_order.rowsBetween(-3, -1)))
+            .withColumn("earlier_hits", earlier_hits)
+            .withColumn("contrast", rule.contrast_factor(text))
             .transform(_with_own_valence)
-            .withColumn("adjusted", as_first_seen * rule.contrast_factor(text))
+            .withColumn("adjusted", as_first_seen * F.col("contrast"))
             .groupBy(*TEXT_KEY)
             .agg(rule.compound(F.sum("adjusted"), F.max("emphasis")).alias("score"))
         )

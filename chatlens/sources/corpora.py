@@ -25,7 +25,7 @@ class CorpusSource:
 
     The wanted schema is handed to the Parquet reader, which matches nested fields by name. Extra
     fields are therefore never decoded, no list is rebuilt, and a query that needs one leaf of the
-    conformed corpus still reads only that leaf.
+    conformed corpus still reads only that leaf. All files of a source must share one schema.
     """
 
     paths: Sequence[str]

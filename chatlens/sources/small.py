@@ -12,8 +12,8 @@ from chatlens.sources.filesystem import Location
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# One Parquet row group, the least that a task can read, is usually up to this size.
-SMALL_INPUT_BYTES = 128 * 2**20
+# Files this small usually hold one Parquet row group each, which only one task can read.
+SMALL_INPUT_BYTES = 32 * 2**20
 
 
 def collect_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:

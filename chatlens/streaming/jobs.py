@@ -4,12 +4,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from chatlens.schema import CORPUS_SCHEMA, under_source_names
+from chatlens.schema import CORPUS_SCHEMA, require_fields, under_source_names
+
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
 def watch_corpus(
@@ -21,9 +24,15 @@ def watch_corpus(
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, conformed to the schema by the scan.
 
-    Options such as maxBytesPerTrigger go to Spark's file source.
+    Raises SchemaError if the files that are there already cannot supply the schema. Options such
+    as maxBytesPerTrigger go to Spark's file source.
     """
     declared = under_source_names(schema, renames or {})
+    try:
+        require_fields(spark.read.parquet(folder).schema, declared, source=folder)
+    except AnalysisException as error:
+        if error.getCondition() != _NO_FILES_YET:
+            raise
     return spark.readStream.schema(declared).options(**options).parquet(folder).toDF(*schema.names)
 
 

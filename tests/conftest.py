@@ -9,15 +9,17 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows up any job that lets the session's zone leak in.
+    # A zone with daylight saving shows up any job that lets the session's zone leak in, and a
+    # failed task gets a second attempt, as it would on a cluster.
     settings = {
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.maxMetadataStringLength": 10_000,
+        "spark.python.sql.dataFrameDebugging.enabled": False,
     }
-    return SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    return SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
 
 
 @pytest.fixture(scope="session")

@@ -90,6 +90,13 @@ def test_matches_are_the_tokens_with_a_valence(spark, scorer):
     assert_rows(matched.withColumn("matches", F.sort_array("matches")), expected)
 
 
+def test_broken_utf8_is_just_an_unknown_token(spark, scorer):
+    # Deliberately corrupted bytes, made up for the test.
+    raw = small_table(spark, [[b"good \xff\x80 \xe2 na\xc3"]], "text binary")
+    scored = text_sentiment(raw.select(raw.text.cast("string")), scorer)
+    assert scored.drop("text").first()[0] == brute_force.score("good", WORD_LIST)
+
+
 def test_an_empty_lexicon_scores_zero(spark):
     scorer = load_lexicon(samples.lexicon_table(spark, []))
     assert scores_of(spark, scorer, ["good!", ""]) == {"good!": 0.0, "": None}

@@ -47,6 +47,14 @@ def test_replacing_one_language_leaves_its_lookalikes_alone(spark, tmp_path):
     assert store.read_language("").count() == 2
 
 
+def test_reading_one_language_opens_no_other(spark, tmp_path):
+    store = LanguageStore(spark, f"{tmp_path}/store")
+    store.write(deliveries(spark, [chat(), chat(language="German")]))
+    (german,) = tmp_path.glob("store/*=German/*.parquet")
+    german.write_text("corrupted on purpose")
+    assert store.read_language("English").count() == 1
+
+
 def test_loads_add_up_to_one_full_run_and_count_once(spark, lexicon, tmp_path):
     loads = {
         "1": [chat(contents=["bad"], entries=[HATE]), chat(contents=[""]), chat(language="German")],

@@ -6,7 +6,7 @@ import pytest
 
 from chatlens.operators.reports import report_segments, segment_sentiment
 from chatlens.operators.sentiment import conversation_sentiment
-from chatlens.schema import CORPUS_SCHEMA, DELIVERY_SCHEMA
+from chatlens.schema import CORPUS_SCHEMA, DELIVERY_SCHEMA, SchemaError
 from chatlens.streaming.alerts import RepeatFlagAlerts
 from chatlens.streaming.appends import CorpusMerge, MessageScoring
 from chatlens.streaming.jobs import watch_corpus
@@ -48,6 +48,13 @@ def feed(spark, tmp_path):
     return run
 
 
+def test_a_folder_may_be_empty_but_not_hold_unfit_files(spark, tmp_path):
+    assert watch_corpus(spark, str(tmp_path)).schema == CORPUS_SCHEMA
+    deliveries(spark, [chat()]).drop("model").write.parquet(str(tmp_path), mode="append")
+    with pytest.raises(SchemaError, match="model is missing"):
+        watch_corpus(spark, str(tmp_path))
+
+
 def test_the_merge_keeps_every_row_once(spark, feed):
     expected = deliveries(spark, sum(BATCHES, [])).select(CORPUS_SCHEMA.names)
     assert_rows(feed(CorpusMerge, BATCHES).read(), expected.collect())
