@@ -1,23 +1,61 @@
-"""Run the study on any corpora, or a ready-made job on a data folder."""
+"""Run the study, keep its tables up to date, or run a ready-made job on a data folder."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatlens.functions.lists import lookup
-from chatlens.models.lexicon import load_lexicon
+from chatlens.models.lexicon import load_lexicon, read_lexicon_table
 from chatlens.models.vader import VaderScorer
+from chatlens.operators.conform import union_corpora
+from chatlens.plans.incremental_scores import IncrementalScores
+from chatlens.plans.language_store import LanguageStore
+from chatlens.plans.latest_verdicts import LatestVerdicts
 from chatlens.plans.study import STAGES, Study
 from chatlens.queries.catalog import all_jobs
-from chatlens.schema import SchemaError
+from chatlens.schema import CORPUS_SCHEMA, DELIVERY_SCHEMA, SchemaError
 from chatlens.sources.corpora import CorpusSource
-from chatlens.sources.tables import write_parquet
+from chatlens.sources.tables import scan_stage
+from chatlens.streaming.alerts import RepeatFlagAlerts
+from chatlens.streaming.appends import CorpusMerge, MessageScoring
+from chatlens.streaming.jobs import watch_corpus
+from chatlens.streaming.reports import DailyFlags, LiveCategoryReport
+from chatlens.streaming.sessions import UserSessions
 
 _RULES = {"standard": load_lexicon, "vader": VaderScorer}
 
+# Each streaming command's job, the schema that it reads, and its further options.
+_STREAMS = {
+    "stream_merge_corpora": (CorpusMerge, CORPUS_SCHEMA, []),
+    "stream_message_sentiment": (MessageScoring, CORPUS_SCHEMA, ["--lexicon"]),
+    "stream_category_report": (LiveCategoryReport, CORPUS_SCHEMA, ["--lexicon"]),
+    "stream_daily_flags": (DailyFlags, DELIVERY_SCHEMA, []),
+    "stream_user_sessions": (UserSessions, DELIVERY_SCHEMA, []),
+    "stream_repeat_flag_alerts": (RepeatFlagAlerts, DELIVERY_SCHEMA, []),
+}
+
+_REPEATABLE = {"nargs": "+", "action": "append", "required": True}
+_OPTIONS = {
+    "data_dir": {"help": "the folder of input tables"},
+    "--source": {**_REPEATABLE, "help": "the Parquet shards of one corpus; repeat for each"},
+    "--inbox": {**_REPEATABLE, "help": "a folder to watch and its OLD=NEW renames; repeatable"},
+    "--rename": {"nargs": "+", "default": [], "help": "OLD=NEW, in every source that has OLD"},
+    "--lexicon": {"required": True, "help": "a Parquet lexicon table, or a .txt word list"},
+    "--rules": {"choices": _RULES, "default": "standard", "help": "the sentiment rules"},
+    "--stages": {"choices": STAGES, "nargs": "+", "default": list(STAGES)},
+    "--resume": {"action": "store_true", "help": "skip the stages that are finished"},
+    "--batch": {"required": True, "help": "this delivery's name; later ones must sort later"},
+    "--every": {"help": "keep running at an interval such as '5 minutes', instead of just once"},
+    "--output": {"required": True, "help": "the folder for the job's tables"},
+    "--save": {"help": "store the result in this new Parquet folder"},
+    "--show": {"type": int, "default": 20, "help": "how many rows to print"},
+    "--spark-ui": {"action": "store_true", "help": "serve Spark's web page"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -28,63 +66,101 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except SchemaError as error:
         raise SystemExit(f"chatlens: {error}") from error
     if options.save:
-        result = write_parquet(result, options.save)
+        result.write.parquet(options.save)
+        result = scan_stage(spark, options.save)
     result.show(options.show, truncate=80)
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--save", metavar="PATH", help="store the result as Parquet")
-    shared.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
-    shared.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
-
     parser = argparse.ArgumentParser(prog="chatlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    _add_study_options(
-        commands.add_parser("study", parents=[shared], help="Run the study on any corpora.")
-    )
+
+    def add(name: str, run: Callable, job: Callable, *options: str) -> argparse.ArgumentParser:
+        purpose = job.__doc__.splitlines()[0]
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        for option in (*options, "--save", "--show", "--spark-ui"):
+            command.add_argument(option, **_OPTIONS[option])
+        command.set_defaults(run=run, job=job)
+        return command
+
+    for name, run, options in [
+        ("study", _study, ["--lexicon", "--rules", "--stages", "--resume"]),
+        ("score_new_deliveries", _score_new_deliveries, ["--batch", "--lexicon", "--rules"]),
+        ("upsert_latest_verdicts", _upsert_latest_verdicts, ["--batch"]),
+        ("write_corpus_by_language", _write_corpus_by_language, []),
+    ]:
+        add(name, run, run, "--source", "--rename", "--output", *options)
+    for name, (job, schema, options) in _STREAMS.items():
+        command = add(name, _stream, job, "--inbox", "--output", "--every", *options)
+        command.set_defaults(schema=schema)
     for name, job in all_jobs().items():
-        command = commands.add_parser(name, parents=[shared], help=job.__doc__.splitlines()[0])
-        command.add_argument("data_dir", help="the folder of input tables")
+        command = add(name, _ready_made_job, job, "data_dir")
         if "output_dir" in inspect.signature(job).parameters:
-            command.add_argument("--output", metavar="FOLDER", help="where to keep its tables")
-        command.set_defaults(run=_run_job, job=job, output=None)
+            command.add_argument("--output", **_OPTIONS["--output"] | {"required": False})
     return parser
 
 
-def _add_study_options(study: argparse.ArgumentParser) -> None:
-    study.add_argument(
-        "--source",
-        metavar="PATH",
-        nargs="+",
-        action="append",
-        required=True,
-        help="the Parquet shards of one corpus; repeat for each corpus",
-    )
-    study.add_argument(
-        "--rename",
-        metavar=("OLD", "NEW"),
-        nargs=2,
-        action="append",
-        default=[],
-        help="a column to rename in every source that has it",
-    )
-    study.add_argument("--lexicon", metavar="PATH", required=True, help="the lexicon table")
-    study.add_argument("--rules", choices=_RULES, default="standard", help="the sentiment rules")
-    study.add_argument("--output", metavar="FOLDER", required=True, help="where to keep the stages")
-    study.add_argument("--stages", choices=STAGES, nargs="+", default=list(STAGES))
-    study.add_argument("--resume", action="store_true", help="skip stages that are finished")
-    study.set_defaults(run=_run_study)
-
-
-def _run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    sources = [CorpusSource(paths, dict(options.rename)) for paths in options.source]
-    scorer = _RULES[options.rules](spark.read.parquet(options.lexicon))
-    study = Study(spark, sources, options.output, scorer)
+def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run or resume the study on any corpora."""
+    scorer = _RULES[options.rules](read_lexicon_table(spark, options.lexicon))
+    study = Study(spark, _sources(options), options.output, scorer)
     actions = study.run(options.stages, options.resume)
     return study.summary(list(actions)).withColumn("action", lookup(actions, F.col("stage")))
 
 
-def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    destination = {"output_dir": options.output} if options.output else {}
+def _score_new_deliveries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score one more delivery into a growing table, and give the moments so far."""
+    scorer = _RULES[options.rules](read_lexicon_table(spark, options.lexicon))
+    scores = IncrementalScores(spark, options.output, scorer)
+    scores.add_load(options.batch, _corpus(spark, options, CORPUS_SCHEMA))
+    return scores.running_moments()
+
+
+def _upsert_latest_verdicts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge one more delivery into the table of each conversation's newest verdicts."""
+    table = LatestVerdicts(spark, options.output)
+    table.upsert(options.batch, _corpus(spark, options, DELIVERY_SCHEMA))
+    return table.read()
+
+
+def _write_corpus_by_language(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store a corpus with a folder per language, replacing only the languages that it has."""
+    store = LanguageStore(spark, options.output)
+    store.replace_languages(_corpus(spark, options, CORPUS_SCHEMA))
+    return store.summary()
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    arguments = [spark, options.output]
+    if "lexicon" in options:
+        arguments.append(load_lexicon(read_lexicon_table(spark, options.lexicon)))
+    job = options.job(*arguments)
+    inboxes = [
+        watch_corpus(spark, folder, options.schema, _renames(pairs))
+        for folder, *pairs in options.inbox
+    ]
+    if options.every:
+        job.start(union_corpora(*inboxes), processingTime=options.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(union_corpora(*inboxes))
+    return job.read()
+
+
+def _ready_made_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    destination = {"output_dir": options.output} if "output" in options else {}
     return options.job(spark, options.data_dir, **destination)
+
+
+def _corpus(spark: SparkSession, options: argparse.Namespace, schema: StructType) -> DataFrame:
+    return union_corpora(*[source.read(spark, schema) for source in _sources(options)])
+
+
+def _sources(options: argparse.Namespace) -> list[CorpusSource]:
+    return [CorpusSource(paths, _renames(options.rename)) for paths in options.source]
+
+
+def _renames(pairs: Sequence[str]) -> dict[str, str]:
+    if not all("=" in pair for pair in pairs):
+        raise SystemExit(f"chatlens: write renames as OLD=NEW, not {' '.join(pairs)}")
+    return dict(pair.split("=", 1) for pair in pairs)

@@ -1,7 +1,8 @@
 """Training the two topic models from labelled texts.
 
 Both are naive Bayes, so training is a single aggregation by word, and the result is a weights
-table in exactly the form that HeadWeights and PromptWeights take.
+table in exactly the form that HeadWeights and PromptWeights take. Copies of a text count once,
+or a much-repeated one would define its topic.
 """
 
 import math
@@ -73,7 +74,9 @@ def _texts_per_word(labelled: DataFrame, topics: Sequence[str], min_texts: int)
     tokens = F.array_append(F.array_distinct(words(F.col("text"))), INTERCEPT)
     per_topic = F.array(*[F.count_if(F.col("actual_topic") == topic) for topic in topics])
     counts = (
-        labelled.select("actual_topic", F.explode(tokens).alias("token"))
+        labelled.select("actual_topic", "text")
+        .distinct()
+        .select("actual_topic", F.explode(tokens).alias("token"))
         .groupBy("token")
         .agg(F.count("*").alias("texts"), per_topic.alias("inside"))
     )

@@ -4,15 +4,40 @@ The rule itself is described in chatlens.functions.polarity. A lexicon table has
 token (lower-case, unique), kind ('valence', 'booster', 'dampener' or 'negator') and valence.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatlens.models.broadcast_lexicon import BroadcastLexicon
 from chatlens.models.joined_lexicon import JoinedLexicon
-from chatlens.sources.small import MAX_BROADCAST_ROWS, collect_if_small
+from chatlens.models.vader import BOOSTERS, DAMPENERS, NEGATIONS
+from chatlens.sources.small import MAX_BROADCAST_ROWS, collect_if_small, small_table
 
 Lexicon = BroadcastLexicon | JoinedLexicon
 
 
+def read_lexicon_table(spark: SparkSession, path: str) -> DataFrame:
+    """A lexicon table from Parquet, or from a .txt word list in VADER's format.
+
+    Such a list has a token and its valence first on each tab-separated line, the last line of a
+    token counting. It lists no modifiers, so VADER's are added.
+    """
+    if not path.endswith(".txt"):
+        return spark.read.parquet(path)
+    fields = F.split("value", "\t")
+    valences = (
+        spark.read.text(path)
+        .withColumn("line", F.monotonically_increasing_id())
+        .where(F.array_size(fields) > 1)
+        .groupBy(fields[0].alias("token"))
+        .agg(F.max_by(fields[1].cast("double"), "line").alias("valence"))
+    )
+    kinds = {"booster": BOOSTERS, "dampener": DAMPENERS, "negator": NEGATIONS}
+    rows = [(token, kind) for kind, tokens in kinds.items() for token in tokens]
+    modifiers = small_table(spark, rows, "token string, kind string")
+    kind = F.when(F.col("valence").isNotNull(), "valence").otherwise(F.col("kind"))
+    return modifiers.join(valences, "token", "full").withColumn("kind", kind)
+
+
 def load_lexicon(table: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> Lexicon:
     """The scorer for a lexicon table. Both kinds give the same scores."""
     table = table.select("token", "kind", "valence")

@@ -1,9 +1,9 @@
 """VADER's complete rule set, special cases included, as Spark joins and windows.
 
 The everyday rule in chatlens.functions.polarity leaves out idioms, "least", "kind of", "never
-so" and several quirks. This scorer has them, as NLTK's variant of the analyzer applies them, for
-work that must be comparable with scores from that package. It needs only the valences: load
-VADER's own word list as the table to get VADER's scores.
+so" and several quirks. This scorer has them, modelled on NLTK's variant of the analyzer, and takes
+only the valences from its table. It reproduces the well-known example scores but has not been
+compared with that package at large; analyzer_scorer runs the package itself.
 """
 
 import re
@@ -30,9 +30,11 @@ DAMPENERS = """
 """.split()
 DAMPENING_PHRASES = ["just enough", "kind of", "sort of"]
 NEGATIONS = """
-    aint arent cannot cant couldnt darent despite didnt doesnt dont hadnt hasnt havent isnt
-    mightnt mustnt neednt neither never none nope nor not nothing nowhere oughtnt rarely seldom
-    shant shouldnt uh-uh uhuh wasnt werent without wont wouldnt
+    ain't aint aren't arent can't cannot cant couldn't couldnt daren't darent despite didn't didnt
+    doesn't doesnt don't dont hadn't hadnt hasn't hasnt haven't havent isn't isnt mightn't mightnt
+    mustn't mustnt needn't neednt neither never none nope nor not nothing nowhere oughtn't oughtnt
+    rarely seldom shan't shant shouldn't shouldnt uh-uh uhuh wasn't wasnt weren't werent without
+    won't wont wouldn't wouldnt
 """.split()
 IDIOMS = {
     "bad ass": 1.5,
@@ -43,6 +45,7 @@ IDIOMS = {
     "the shit": 3.0,
     "yeah right": -2.0,
 }
+NEVER_SO_FACTOR_BY_DISTANCE = {2: 1.5, 3: 1.25}
 MARKS = """. ! ? , ; : - ' " !! !!! ?? ??? ?!? !?! ?!?! !?!?""".split()
 
 # Where an idiom may lie around a word, as first and last offset; the earlier span wins.
@@ -102,6 +105,7 @@ def _with_own_valence(hits: DataFrame) -> DataFrame:
     steps = [
         F.col("valence") + F.signum("valence") * _stress(0),
         *[F.when(_may_modify(back), _modified(own, back)).otherwise(own) for back in (1, 2, 3)],
+        F.when(_may_modify(3), _in_phrases(own)).otherwise(own),
         F.when(_follows_bare_least(), own * rule.NEGATION_FACTOR).otherwise(own),
         F.when(_is_modifier(), 0.0).otherwise(own),
     ]
@@ -121,15 +125,19 @@ def _modified(valence: Column, back: int) -> Column:
     negates = word.isin(NEGATIONS) | word.contains("n't")
     factor = F.when(negates, rule.NEGATION_FACTOR).otherwise(1.0)
     never_so = _phrase(-back, 1 - back).isin("never so", "never this")
-    if back == 1:
-        return boosted * factor
-    if back == 2:
-        return boosted * F.when(never_so, 1.5).otherwise(factor)
+    if back == 3:
+        never_so |= _spelling(-1).isin("so", "this")
+    if back in NEVER_SO_FACTOR_BY_DISTANCE:
+        factor = F.when(never_so, NEVER_SO_FACTOR_BY_DISTANCE[back]).otherwise(factor)
+    return boosted * factor
 
-    scaled = boosted * F.when(never_so | _spelling(-1).isin("so", "this"), 1.25).otherwise(factor)
+
+def _in_phrases(valence: Column) -> Column:
+    """The valence, replaced by that of an idiom and lowered by a dampening phrase before it."""
     idioms = [lookup(IDIOMS, _phrase(*span)) for span in _IDIOM_SPANS]
     hedged = _phrase(-3, -2).isin(DAMPENING_PHRASES) | _phrase(-2, -1).isin(DAMPENING_PHRASES)
-    return F.coalesce(*idioms, scaled) + F.when(hedged, rule.MODIFIER_STEP["dampener"]).otherwise(0)
+    hedge = F.when(hedged, rule.MODIFIER_STEP["dampener"]).otherwise(0.0)
+    return F.coalesce(*idioms, valence) + hedge
 
 
 def _may_modify(back: int) -> Column:

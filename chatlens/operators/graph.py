@@ -17,24 +17,29 @@ def connected_components(edges: DataFrame, hot_nodes: int = HOT_KEYS) -> DataFra
     """
     links = _stored_links(edges)
     while True:
-        both_ways = links.union(links.select("neighbour", "node"))
-        hubs = _smallest_neighbours(both_ways)
+        hubs = _smallest_neighbours(links.union(links.select("neighbour", "node")))
         # The graph is a set of stars once no node has a smaller neighbour and any other.
-        if hubs.where((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
+        unsettled = (F.col("smallest") < F.col("node")) & (F.col("degree") > 1)
+        nodes, unsettled_nodes = hubs.agg(F.count("*"), F.count_if(unsettled)).first()
+        if not unsettled_nodes:
             return links.select("node", F.col("neighbour").alias("root"))
 
         # Large star: each node hands its larger neighbours to the smallest node that it knows.
-        upward = links.toDF("neighbour", "node")
-        handed = join_skewed(upward, hubs, "node", "degree", hot_nodes)
+        handed = _with_hubs(links.toDF("neighbour", "node"), hubs, nodes, hot_nodes)
         links = _stored_links(handed.select("neighbour", F.least("node", "smallest")))
 
         # Small star: each node ties itself and its smaller neighbours to the smallest of them.
-        hubs = _smallest_neighbours(links)
-        tied = join_skewed(links, hubs, "node", "degree", hot_nodes)
+        tied = _with_hubs(links, _smallest_neighbours(links), nodes, hot_nodes)
         other_end = F.coalesce(F.nullif("neighbour", "smallest"), "node")
         links = _stored_links(tied.select(other_end, "smallest"))
 
 
+def _with_hubs(links: DataFrame, hubs: DataFrame, nodes: int, hot_nodes: int) -> DataFrame:
+    if nodes <= hot_nodes:
+        return links.join(F.broadcast(hubs), "node")
+    return join_skewed(links, hubs, "node", "degree", hot_nodes)
+
+
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(
         F.min("neighbour").alias("smallest"), F.count("*").alias("degree")

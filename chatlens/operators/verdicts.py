@@ -56,6 +56,7 @@ def category_cooccurrence(corpus: DataFrame) -> DataFrame:
 
     a, b = rows_with("category_a"), rows_with("category_b")
     both = rows_with("category_a", "category_b")
+    # An extra pattern with no rows gives even an empty corpus all its pairs.
     return (
         with_all_groups(patterns.select(present.alias("present"), "count"), count=[0])
         .withColumn("pair", F.explode(pairs))

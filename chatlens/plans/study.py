@@ -98,6 +98,7 @@ class Study:
         """
         merged = union_corpora(*[source.read(self._spark) for source in self._sources])
         needed = _with_prerequisites(stages)
+        self._refuse_to_overwrite_sources(needed)
         due = [name for name in needed if not (resume and self.is_finished(name))]
         for reads in dict.fromkeys(STAGES[name].reads for name in due):
             siblings = [name for name in due if STAGES[name].reads == reads]
@@ -132,6 +133,12 @@ class Study:
         }
         return union_labelled(figures, "stage")
 
+    def _refuse_to_overwrite_sources(self, stages: Sequence[str]) -> None:
+        inputs = [Location(self._spark, path) for source in self._sources for path in source.paths]
+        for path in filter(self._folder.contains, inputs):
+            if any((self._folder / stage).contains(path) for stage in stages):
+                raise ValueError(f"the source {path} lies where a stage would be written")
+
     def _run_side_by_side(self, names: Sequence[str], source: DataFrame) -> None:
         """Run stages that read the same table at once, so that one's last tasks idle no cores."""
         with ThreadPoolExecutor() as pool:

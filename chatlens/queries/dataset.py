@@ -62,8 +62,8 @@ class Dataset:
         return spread_if_small(rows, [source.paths[0] for source in self.sources.values()])
 
     def output(self, output_dir: str | None, purpose: str) -> str:
-        """The caller's output folder or, without one, a new scratch folder."""
-        return output_dir or f"{scratch_folder(self._spark, purpose)}/output"
+        """A subfolder of the caller's folder, or of scratch space, for a job to overwrite."""
+        return f"{output_dir or scratch_folder(self._spark, 'output')}/{purpose}"
 
     def stored_stage(self, stage: str, output_dir: str | None, scoring: bool = True) -> DataFrame:
         """Run the study as far as one stage, and return that stage's stored output."""

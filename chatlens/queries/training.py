@@ -25,7 +25,8 @@ def train_topic_head(
     """Train the ten-topic classifier on the hand labels, and label every text with it."""
     data = Dataset(spark, data_dir)
     texts = _with_held_out_fifth(data.table("topic_texts"))
-    stored = write_parquet(train_head_weights(_training(texts)), data.output(output_dir, "model"))
+    weights = train_head_weights(_training(texts))
+    stored = write_parquet(weights, data.output(output_dir, "head"))
     predicted = topic_by_head(texts, HeadWeights(stored, max_tokens=None))
     return predicted.select("id", "actual_topic", "held_out", "predicted_topic", "probability")
 
@@ -36,7 +37,8 @@ def train_prompt_scorer(
     """Train the model that judges whether a topic prompt is true, and score every prompt."""
     data = Dataset(spark, data_dir)
     texts = _with_held_out_fifth(data.table("topic_texts"))
-    stored = write_parquet(train_prompt_weights(_training(texts)), data.output(output_dir, "model"))
+    weights = train_prompt_weights(_training(texts))
+    stored = write_parquet(weights, data.output(output_dir, "prompt"))
     prompts = prompt_probabilities(texts, PromptWeights(stored, max_tokens=None))
     is_match = (F.col("actual_topic") == F.col("topic")).alias("is_match")
     return prompts.select("id", "topic", is_match, "held_out", "probability")
@@ -47,7 +49,8 @@ def train_polarity_model(
 ) -> DataFrame:
     """Learn polarity from hand-labelled opinions, as an alternative to the fixed lexicon."""
     data = Dataset(spark, data_dir)
-    opinions, path = _with_held_out_fifth(data.table("opinions")), data.output(output_dir, "model")
+    opinions = _with_held_out_fifth(data.table("opinions"))
+    path = data.output(output_dir, "polarity")
     has_text = F.col("text") != ""
     POLARITY_CLASSIFIER.train(_training(opinions).where(has_text), "text", "actual_polarity", path)
     likeliest = best_label(F.col("probabilities"), POLARITIES)
@@ -61,7 +64,7 @@ def predict_missing_verdicts(
 ) -> DataFrame:
     """Learn the moderation flag from message text, to estimate it where no verdict was given."""
     data = Dataset(spark, data_dir)
-    path = data.output(output_dir, "model")
+    path = data.output(output_dir, "verdicts")
     # Holding out by id keeps a conversation's messages, and its repeats, on one side.
     held_out = F.right("conversation_id", F.lit(1)).isin(*"0123")
     messages = data.spread(judged_messages(data.english(), ["conversation_id"]))

@@ -23,6 +23,11 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def contains(self, other: "Location") -> bool:
+        """Whether the other path is this one or lies below it."""
+        own, inner = (f"{at._files.makeQualified(at._path).toString()}/" for at in (self, other))
+        return inner.startswith(own)
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()

@@ -83,6 +83,11 @@ def test_previews_score_only_their_rows_and_sort_no_corpus(plan_of, name):
     assert "Exchange" not in plan
 
 
+def test_a_sample_is_drawn_before_it_is_scored(plan_of):
+    plan = plan_of("sampled_category_report")
+    assert plan.rindex("ArrowEvalPython") < plan.index("row_number")
+
+
 @pytest.mark.parametrize("name", ["most_negative_by_category", "review_sample"])
 def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(name))

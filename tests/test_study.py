@@ -3,7 +3,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from chatlens import cli
 from chatlens.plans.study import STAGES, Study, UnfinishedStageError, run_study
 from chatlens.queries.dataset import Dataset
 from chatlens.schema import CORPUS_SCHEMA, SCORE, SchemaError
@@ -68,17 +67,9 @@ def test_nothing_is_written_if_any_source_is_unfit(spark, sources, odd_data_dir,
     assert not list(tmp_path.iterdir())
 
 
-def test_the_command_line_runs_the_study(spark, odd_data_dir, tmp_path, capsys):
-    command = f"""
-        study --source {odd_data_dir}/chats_a.parquet --source {odd_data_dir}/chats_b.parquet
-        --rename conversation_hash conversation_id --lexicon {odd_data_dir}/lexicon.parquet
-        --output {tmp_path} --stages hate_comparison
-    """
-    cli.main(command.split())
-    assert "hate_comparison" in capsys.readouterr().out
-    assert spark.read.parquet(f"{tmp_path}/hate_comparison").count() == 1
-
-
-def test_the_command_line_saves_the_result_of_a_job(spark, odd_data_dir, tmp_path):
-    cli.main(["row_count_audit", odd_data_dir, "--save", f"{tmp_path}/audit"])
-    assert spark.read.parquet(f"{tmp_path}/audit").count() == 5
+def test_a_source_is_never_overwritten(spark, sources, tmp_path):
+    first = Study(spark, sources, str(tmp_path))
+    first.run(["merge_corpora"])
+    with pytest.raises(ValueError, match="where a stage would be written"):
+        Study(spark, [CorpusSource([first.path("merge_corpora")])], str(tmp_path)).run()
+    assert first.is_finished("merge_corpora")

@@ -11,6 +11,7 @@ import pytest
 from chatlens.functions.polarity import POLARITIES
 from chatlens.learning.classifiers import VERDICT_CLASSIFIER
 from chatlens.learning.themes import discover_topics
+from chatlens.learning.topic_weights import train_head_weights
 from chatlens.operators.topics import PROMPT_TOPICS, TOPICS
 from chatlens.queries import training
 from chatlens.sources.small import small_table
@@ -76,6 +77,12 @@ def test_held_out_labels_are_never_learned_from(spark, odd_data_dir, tmp_path):
         assert_rows(job(spark, f"{tmp_path}/data").select("id", "probability"), expected)
 
 
+def test_copies_of_a_text_do_not_move_the_topic_weights(spark, odd_data_dir):
+    texts = spark.read.parquet(f"{odd_data_dir}/topic_texts.parquet")
+    copied = texts.union(texts.where("actual_topic = 'Sports'"))
+    assert_rows(train_head_weights(copied), train_head_weights(texts).collect())
+
+
 def test_topic_models_answer_for_every_text_that_is_not_null(spark, odd_data_dir):
     rows = training.train_topic_head(spark, odd_data_dir).collect()
     predictions = outputs_by_text(rows, odd_data_dir, "topic_texts", lambda row: row[3:])
