@@ -1,12 +1,17 @@
 """Suggesting valences for words that the lexicon lacks, by label propagation."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.conversations import message_contents
-from chatlens.functions.text import words
-from chatlens.models.word_weights import sum_word_weights
+from chatlens.models.word_weights import split_words
 from chatlens.operators.skew import HOT_KEYS
+from chatlens.operators.word_counts import EVERY_TEXT, distinct_words, sum_by_word
 from chatlens.sources.scratch import ROW_ID, materialize, with_row_ids
 
 
@@ -22,60 +27,94 @@ def expand_lexicon(
     Lexicon words keep their valence and all others start at 0. Each iteration gives a message
     the mean value of its distinct words, then each free word the mean value of its messages.
 
-    The values of the `common_words` commonest words are broadcast, and only the uses of the rare
-    rest are shuffled, so the vocabulary may be of any size and no word makes a hot partition.
+    The values of the `common_words` commonest words go to every task, and only the uses of the
+    rare rest are joined, so the vocabulary may be of any size and no word makes a hot partition.
     """
+
+    def commonest(values: DataFrame) -> pa.Table:
+        ranked = values.orderBy(F.desc("message_count"), "token").limit(common_words)
+        return ranked.select("token", "value").toArrow().sort_by("token")
+
+    word_sets = materialize(_word_sets(corpus), "word-sets")
+    counts = sum_by_word(word_sets, F.col("words"), {"message_count": F.col("copies")})
+    vocabulary = counts.where(F.col("token") != EVERY_TEXT).join(lexicon_table, "token", "left")
+    values = materialize(vocabulary.withColumn("value", F.zeroifnull("valence")), "values")
+
     # Keeping the messages partitioned by id spares each iteration from shuffling their words.
-    messages = _distinct_messages(corpus).repartition(ROW_ID).persist()
+    numbered = _number_common_words(word_sets, commonest(values)["token"])
+    messages = with_row_ids(numbered).repartition(ROW_ID).persist()
     try:
-        counts = _uses(messages).groupBy("token").agg(F.sum("copies").alias("message_count"))
-        vocabulary = materialize(counts.join(lexicon_table, "token", "left"), "vocabulary")
-        common = F.broadcast(_commonest(vocabulary, common_words))
-        rare_uses = _uses(messages).join(common, "token", "left_anti").select(ROW_ID, "token")
-        rare_uses = materialize(rare_uses, "rare-uses")
-
-        values = vocabulary.withColumn("value", F.zeroifnull("valence"))
         for _ in range(iterations):
-            means = _message_means(messages, rare_uses, values, common_words)
-            received = _uses(means).groupBy("token").agg(F.sum("mean_of_copies").alias("received"))
+            received = _pass_through_messages(messages, values, commonest(values))
             value = F.coalesce("valence", F.col("received") / F.col("message_count"))
-            updated = vocabulary.join(received, "token").withColumn("value", value)
+            updated = values.join(received, "token").withColumn("value", value).drop("received")
             values = materialize(updated, "values")
     finally:
         messages.unpersist()
+
     unknown = values.where(F.col("kind").isNull() & (F.col("message_count") >= min_messages))
     return unknown.select(
-        F.col("token").alias("word"), "message_count", F.col("value").alias("valence")
+        F.col("token").alias("word"),
+        F.col("message_count").cast("long"),
+        F.col("value").alias("valence"),
     )
 
 
-def _distinct_messages(corpus: DataFrame) -> DataFrame:
-    """Each different message once, as its distinct words joined by spaces, with its copies."""
-    found = F.array_distinct(words(F.col("content")))
-    return with_row_ids(
+def _word_sets(corpus: DataFrame) -> DataFrame:
+    """Each different set of words once, with the number of messages that are copies of it."""
+    return (
         corpus.select(F.explode(message_contents()).alias("content"))
-        .groupBy("content")
+        .select(distinct_words(F.col("content")).alias("words"))
+        .groupBy("words")
         .agg(F.count("*").alias("copies"))
-        .select("copies", found.alias("words"))
-        .withColumns({"size": F.array_size("words"), "words": F.array_join("words", " ")})
     )
 
 
-def _uses(messages: DataFrame) -> DataFrame:
-    return messages.where(F.col("size") > 0).withColumn("token", F.explode(F.split("words", " ")))
+def _number_common_words(word_sets: DataFrame, common: pa.ChunkedArray) -> DataFrame:
+    """Split each set into common, the positions of its common words, and its rare words."""
 
+    @F.arrow_udf("common array<int>, rare array<string>")
+    def split_by_rarity(texts: pa.Array) -> pa.Array:
+        found = split_words(texts)
+        numbers = pc.index_in(found.values, common)
+        common_before = np.append(0, np.cumsum(numbers.is_valid()))[found.offsets.to_numpy()]
+        rare_before = found.offsets.to_numpy() - common_before
+        lists = [
+            pa.ListArray.from_arrays(common_before, numbers.drop_null()),
+            pa.ListArray.from_arrays(rare_before, found.values.filter(numbers.is_null())),
+        ]
+        return pa.StructArray.from_arrays(lists, ["common", "rare"])
 
-def _commonest(vocabulary: DataFrame, how_many: int) -> DataFrame:
-    return vocabulary.orderBy(F.desc("message_count"), "token").limit(how_many)
+    return word_sets.withColumn("parts", split_by_rarity("words")).select("copies", "parts.*")
 
 
-def _message_means(
-    messages: DataFrame, rare_uses: DataFrame, values: DataFrame, common_words: int
-) -> DataFrame:
-    """Add mean_of_copies: the mean value of the message's words, times its number of copies."""
-    common = _commonest(values, common_words).select("token", F.array("value").alias("weights"))
-    rare_sums = rare_uses.join(values, "token").groupBy(ROW_ID).agg(F.sum("value").alias("rare"))
-    with_rare = messages.join(rare_sums.hint("shuffle_hash"), ROW_ID, "left")
-    summed = sum_word_weights(with_rare, F.col("words"), common, "common", width=1)
-    total = F.col("common")[0] + F.zeroifnull("rare")
-    return summed.withColumn("mean_of_copies", F.try_divide(total, "size") * F.col("copies"))
+def _pass_through_messages(messages: DataFrame, values: DataFrame, common: pa.Table) -> DataFrame:
+    """For each token, received: the sum of the mean values of the messages that have it."""
+    common_tokens, common_values = common["token"].combine_chunks(), np.asarray(common["value"])
+
+    def hand_out_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common_received = np.zeros(len(common_values))
+        for batch in batches:
+            numbers, rows = np.asarray(batch["common"].values, dtype=np.intp), len(batch)
+            has_common = np.asarray(pc.list_parent_indices(batch["common"]))
+            has_rare = np.asarray(pc.list_parent_indices(batch["rare"]))
+            total = np.bincount(has_common, common_values[numbers], rows) + batch["rare_sum"]
+            size = np.bincount(has_common, minlength=rows) + np.bincount(has_rare, minlength=rows)
+            given = total / size * batch["copies"]
+            common_received += np.bincount(numbers, given[has_common], len(common_values))
+            yield pa.record_batch({"token": batch["rare"].values, "received": given[has_rare]})
+        yield pa.record_batch({"token": common_tokens, "received": common_received})
+
+    rare_sums = (
+        messages.select(ROW_ID, F.explode("rare").alias("token"))
+        .join(values, "token")
+        .groupBy(ROW_ID)
+        .agg(F.sum("value").alias("rare_sum"))
+    )
+    return (
+        messages.join(rare_sums.hint("shuffle_hash"), ROW_ID, "left")
+        .fillna({"rare_sum": 0.0})
+        .mapInArrow(hand_out_means, "token string, received double")
+        .groupBy("token")
+        .agg(F.sum("received").alias("received"))
+    )

@@ -3,14 +3,14 @@
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chatlens.functions.lists import list_sum, lookup
-from chatlens.functions.text import words
+from chatlens.functions.lists import list_sum
 from chatlens.models.word_weights import sum_word_weights
 from chatlens.operators.skew import top_per_group
+from chatlens.operators.word_counts import EVERY_TEXT, distinct_words, sum_by_word
 from chatlens.sources.scratch import materialize
 from chatlens.sources.small import small_table
 
@@ -31,9 +31,9 @@ def discover_topics(
     Both are null for a text without words. Short texts share too few words to be clustered
     directly, so they are first projected on the leading singular vectors of their TF-IDF matrix.
     """
-    distinct_words = F.array_distinct(words(F.col("text")))
-    every_text = materialize(texts.select("id", distinct_words.alias("words")), "words")
-    has_words = F.coalesce(F.array_size("words"), F.lit(0)) > 0
+    words = distinct_words(F.col("text")).alias("words")
+    every_text = materialize(texts.select("id", words), "words")
+    has_words = F.col("words") != ""
     worded = every_text.where(has_words)
     wordless = every_text.where(~has_words).to(StructType.fromDDL(_RESULT))
     if worded.isEmpty():
@@ -48,17 +48,21 @@ def discover_topics(
         themed = worded.withColumn("theme", F.lit(0))
 
     # One row per theme, so this is safe to broadcast.
-    described = themed.join(F.broadcast(_describe(themed, top_words)), "theme")
+    described = themed.join(F.broadcast(_describe(themed, themes, top_words)), "theme")
     return described.select(wordless.columns).union(wordless)
 
 
 def _vocabulary(worded: DataFrame) -> dict[str, float]:
     """The commonest words that are neither filler nor unique, with inverse document frequency."""
     total = worded.count()
-    frequencies = worded.select(F.explode("words").alias("word")).groupBy("word").count()
-    useful = F.col("count").between(2, max(MAX_TEXT_SHARE * total, NEVER_FILLER_UP_TO))
-    chosen = frequencies.where(useful).orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
-    return dict(chosen.select("word", F.log((total + 1) / F.col("count"))).collect())
+    chosen = (
+        sum_by_word(worded, F.col("words"), {"texts": F.lit(1)})
+        .where(F.col("token") != EVERY_TEXT)
+        .where(F.col("texts").between(2, max(MAX_TEXT_SHARE * total, NEVER_FILLER_UP_TO)))
+        .orderBy(F.desc("texts"), "token")
+        .limit(VOCABULARY_SIZE)
+    )
+    return dict(chosen.select("token", F.log((total + 1) / F.col("texts"))).collect())
 
 
 def _embed(worded: DataFrame, idf: dict[str, float], dimensions: int, seed: int) -> DataFrame:
@@ -75,37 +79,41 @@ def _embed(worded: DataFrame, idf: dict[str, float], dimensions: int, seed: int)
         return small_table(worded.sparkSession, rows, "token string, weights array<double>")
 
     def project(table: DataFrame) -> DataFrame:
-        summed = sum_word_weights(worded, F.array_join("words", " "), table, "point", width)
+        summed = sum_word_weights(worded, F.col("words"), table, "point", width)
         length = F.sqrt(list_sum(F.transform("point", lambda x: x * x)))
         unit = F.transform("point", lambda x: F.zeroifnull(F.try_divide(x, F.col("length"))))
         return summed.withColumn("length", length).withColumn("point", unit).drop("length")
 
     table = table_of(np.random.default_rng(seed).normal(size=(len(idf), width)))
+    coordinates = {f"axis_{k}": F.col("point")[k] for k in range(width)}
     for _ in range(POWER_ITERATIONS):
-        per_word = (
-            project(table)
-            .select(F.explode("words").alias("token"), "point")
-            .join(F.broadcast(table), "token", "left_semi")
-            .groupBy("token")
-            .agg(F.array(*[F.sum(F.col("point")[k]) for k in range(width)]))
-        )
-        sums = dict(per_word.collect())
+        per_word = sum_by_word(project(table), F.col("words"), coordinates)
+        in_vocabulary = per_word.join(F.broadcast(table), "token", "left_semi")
+        sums = {token: totals for token, *totals in in_vocabulary.collect()}
         product = np.array([sums[word] for word in idf]) * scale
         table = table_of(np.linalg.svd(product, full_matrices=False).U)
     return project(table)
 
 
-def _describe(themed: DataFrame, top_words: int) -> DataFrame:
+def _describe(themed: DataFrame, themes: int, top_words: int) -> DataFrame:
     """Each theme's words, ranked by how far their use in it exceeds their use overall."""
-    sizes = dict(themed.groupBy("theme").count().collect())
-    shares = {theme: size / sum(sizes.values()) for theme, size in sizes.items()}
-    counts = themed.withColumn("word", F.explode("words")).groupBy("theme", "word").count()
-    uses = F.col("count")
-    expected = F.sum(uses).over(Window.partitionBy("word")) * lookup(shares, F.col("theme"))
-    weighed = counts.withColumn("excess", (uses - expected) / F.sqrt(expected))
-    ranked = F.sort_array(F.collect_list(F.struct("place", "word")))
+    members = {f"theme_{theme}": F.col("theme") == theme for theme in range(themes)}
+    per_word = sum_by_word(themed, F.col("words"), members)
+    counts = materialize(per_word.select("token", F.array(*members).alias("counts")), "theme-words")
+    sizes = counts.where(F.col("token") == EVERY_TEXT).first().counts
+
+    uses = F.col("uses")
+    expected = F.col("texts") * F.get(F.lit(sizes), "theme") / sum(sizes)
+    weighed = (
+        counts.where(F.col("token") != EVERY_TEXT)
+        .withColumn("texts", list_sum(F.col("counts")))
+        .select("token", "texts", F.posexplode("counts").alias("theme", "uses"))
+        .where(uses > 0)
+        .withColumn("excess", (uses - expected) / F.sqrt(expected))
+    )
+    ranked = F.sort_array(F.collect_list(F.struct("place", "token")))
     return (
-        top_per_group(weighed, top_words, ["theme"], [F.desc("excess"), F.desc(uses), "word"])
+        top_per_group(weighed, top_words, ["theme"], [F.desc("excess"), F.desc(uses), "token"])
         .groupBy("theme")
-        .agg(ranked["word"].alias("top_words"))
+        .agg(ranked["token"].alias("top_words"))
     )

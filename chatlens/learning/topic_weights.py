@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.logits import PROMPT_ENDING
-from chatlens.functions.text import words
 from chatlens.models.topic_models import INTERCEPT
 from chatlens.models.word_weights import words_of
 from chatlens.operators.topics import PROMPT_TOPICS, TOPICS
+from chatlens.operators.word_counts import EVERY_TEXT, sum_by_word
 from chatlens.sources.scratch import materialize
 
 
@@ -71,13 +71,12 @@ def train_prompt_weights(
 
 def _texts_per_word(labelled: DataFrame, topics: Sequence[str], min_texts: int) -> DataFrame:
     """For each word, the texts that have it: in all, and per topic. Every text has INTERCEPT."""
-    tokens = F.array_append(F.array_distinct(words(F.col("text"))), INTERCEPT)
-    per_topic = F.array(*[F.count_if(F.col("actual_topic") == topic) for topic in topics])
+    has_topic = {f"topic_{i}": F.col("actual_topic") == topic for i, topic in enumerate(topics)}
+    different = labelled.select("actual_topic", "text").distinct()
     counts = (
-        labelled.select("actual_topic", "text")
-        .distinct()
-        .select("actual_topic", F.explode(tokens).alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("texts"), per_topic.alias("inside"))
+        sum_by_word(different, F.col("text"), {"texts": F.lit(1)} | has_topic)
+        .where(F.col("texts") >= min_texts)
+        .replace(EVERY_TEXT, INTERCEPT, "token")
+        .select("token", "texts", F.array(*has_topic).alias("inside"))
     )
-    return materialize(counts.where(F.col("texts") >= min_texts), "word-counts")
+    return materialize(counts, "word-counts")

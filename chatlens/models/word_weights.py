@@ -26,6 +26,14 @@ def words_of(phrase: str) -> list[str]:
     return phrase.encode().translate(_WORD_BYTES).decode().split()
 
 
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text in a batch; a text without any gives one empty string."""
+    validity, offsets, data = texts.buffers()
+    buffers = [validity, offsets, pa.py_buffer(data.to_pybytes().translate(_WORD_BYTES))]
+    spaced = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
+
+
 def sum_word_weights(
     df: DataFrame,
     text: Column,
@@ -57,7 +65,7 @@ def _sum_in_place(text: Column, table: pa.Table, width: int, max_words: int | No
 
     @F.arrow_udf("array<double>")
     def word_weight_sums(texts: pa.Array) -> pa.Array:
-        read = _split(texts.fill_null(""))
+        read = split_words(texts.fill_null(""))
         read = read if max_words is None else pc.list_slice(read, 0, max_words)
         found = pc.index_in(read.flatten(), vocabulary)
         text_of = np.asarray(pc.list_parent_indices(read).filter(found.is_valid()))
@@ -69,13 +77,6 @@ def _sum_in_place(text: Column, table: pa.Table, width: int, max_words: int | No
     return word_weight_sums(text)
 
 
-def _split(texts: pa.Array) -> pa.ListArray:
-    validity, offsets, data = texts.buffers()
-    buffers = [validity, offsets, pa.py_buffer(data.to_pybytes().translate(_WORD_BYTES))]
-    spaced = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
-    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
-
-
 def _sum_by_join(
     df: DataFrame, text: Column, table: DataFrame, output: str, width: int, max_words: int | None
 ) -> DataFrame:

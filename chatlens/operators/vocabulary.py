@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.functions.text import words
 from chatlens.models.lexicon import Lexicon, load_lexicon
 from chatlens.operators.selection import judged_messages
+from chatlens.operators.word_counts import EVERY_TEXT, sum_by_word
 from chatlens.sources.scratch import materialize
 
 
@@ -47,23 +47,18 @@ def lexicon_drivers(corpus: DataFrame, lexicon_table: DataFrame) -> DataFrame:
 
 def flagged_words(corpus: DataFrame, min_messages: int = 5) -> DataFrame:
     """Each word's smoothed odds ratio of being in a flagged rather than an unflagged message."""
-    # Every message also gets the empty word, whose counts are thus the totals of messages.
-    own_words = F.array_append(F.array_distinct(words(F.col("content"))), "")
-    flag, word = F.col("flagged"), F.col("word")
-    per_word = (
-        judged_messages(corpus)
-        .where(flag.isNotNull())
-        .select(flag, F.explode(own_words).alias("word"))
-        .groupBy(word)
-        .agg(
-            F.count_if(flag).alias("flagged_messages"),
-            F.count_if(~flag).alias("unflagged_messages"),
-        )
-    )
-    common = F.col("flagged_messages") + F.col("unflagged_messages") >= min_messages
-    counts = materialize(per_word.where(common | (word == "")), "word-counts")
+    flag = F.col("flagged")
+    sides = {"flagged_messages": flag, "unflagged_messages": ~flag}
+    per_word = sum_by_word(judged_messages(corpus).where(flag.isNotNull()), F.col("content"), sides)
+    counts = materialize(per_word.where(sum(map(F.col, sides)) >= min_messages), "word-counts")
+
+    is_total = F.col("token") == EVERY_TEXT
     flagged_odds, unflagged_odds = (
-        (F.col(name) + 0.5) / (counts.agg(F.max(name)).scalar() - F.col(name) + 0.5)
-        for name in ("flagged_messages", "unflagged_messages")
+        (F.col(side) + 0.5) / (counts.where(is_total).select(side).scalar() - F.col(side) + 0.5)
+        for side in sides
+    )
+    return counts.where(~is_total).select(
+        F.col("token").alias("word"),
+        *[F.col(side).cast("long") for side in sides],
+        (flagged_odds / unflagged_odds).alias("odds_ratio"),
     )
-    return counts.where(word != "").withColumn("odds_ratio", flagged_odds / unflagged_odds)

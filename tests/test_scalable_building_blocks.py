@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from chatlens.functions.text import words
 from chatlens.operators.graph import connected_components
 from chatlens.operators.skew import join_skewed, running_totals
+from chatlens.operators.word_counts import EVERY_TEXT, distinct_words, sum_by_word
 from chatlens.sources.small import collect_if_small, small_table
 from tests.comparing import assert_rows
+from tests.samples import odd_text
 
 
 @pytest.fixture
@@ -39,6 +42,18 @@ def test_a_skewed_join_equals_a_plain_one(spark, hot_keys):
     assert_rows(join_skewed(rows, table, "key", "count", hot_keys), expected)
 
 
+def test_word_totals_equal_exploding_and_grouping(spark):
+    rng = random.Random(5)
+    rows = [(odd_text(rng), rng.randrange(9)) for _ in range(400)]
+    texts, text = small_table(spark, rows, "text string, amount int"), F.col("text")
+    own_words = F.sort_array(F.array_distinct(words(text)))
+    tokens = texts.select(F.explode(F.array_append(own_words, EVERY_TEXT)), "amount")
+    expected = tokens.groupBy("col").sum("amount").collect()
+    assert_rows(sum_by_word(texts, text, {"amount": F.col("amount")}), expected)
+    joined = texts.select(text, F.concat_ws(" ", own_words)).collect()
+    assert_rows(texts.select(text, distinct_words(text)), joined)
+
+
 def test_only_small_tables_are_collected(spark):
     assert len(collect_if_small(spark.range(5), max_rows=5)) == 5
     assert collect_if_small(spark.range(6), max_rows=5) is None
