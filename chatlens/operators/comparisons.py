@@ -20,9 +20,10 @@ from chatlens.functions.statistics import (
     two_tailed_p,
     welch_t,
 )
+from chatlens.models.scorers import Scorer
 from chatlens.operators.reshape import with_all_groups
 from chatlens.operators.selection import at_grain
-from chatlens.operators.sentiment import FULL_TEXT, scored_messages
+from chatlens.operators.sentiment import FULL_TEXT, scored_messages, text_sentiment
 from chatlens.schema import CATEGORIES, SCORE, SPEAKERS
 from chatlens.sources.scratch import materialize
 
@@ -128,6 +129,26 @@ def speaker_comparison(conversations: DataFrame) -> DataFrame:
     return compare_sides(messages, by={"role": SPEAKERS})
 
 
+def document_label_comparison(
+    documents: DataFrame,
+    labels: DataFrame,
+    scorer: Scorer,
+    max_broadcast_labels: int = 2_000_000,
+) -> DataFrame:
+    """Per lang, compare the documents labelled toxic 1 with those labelled 0, matched on doc_id.
+
+    No text is ever shuffled: few labels are broadcast so that only their documents are scored,
+    and many are joined to the scores afterwards.
+    """
+    toxic = F.col("toxic")
+    verdicts = labels.where(toxic.isin(0, 1)).select("doc_id", (toxic == 1).alias("flagged"))
+    if labels.count() <= max_broadcast_labels:
+        scored = text_sentiment(documents.join(F.broadcast(verdicts), "doc_id"), scorer)
+    else:
+        scored = text_sentiment(documents, scorer).join(verdicts, "doc_id")
+    return compare_sides(scored, by=["lang"])
+
+
 def category_vs_clean_tests(scored: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Test each category against the non-toxic conversations outside it.
 

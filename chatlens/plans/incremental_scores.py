@@ -63,6 +63,7 @@ class IncrementalScores:
 
 def _pooled_so_far(load: Moments) -> Moments:
     """Merge moments as the spread within the loads plus that between their means."""
+    # The window sees one row per load.
     so_far = Window.orderBy("load")
     n = F.sum(load.n).over(so_far)
     mean = F.try_divide(F.sum(load.n * load.mean).over(so_far), n)

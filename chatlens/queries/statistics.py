@@ -1,11 +1,9 @@
 """Jobs that test and model the link between sentiment and toxicity."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatlens.operators import comparisons, distributions, regression
 from chatlens.operators.selection import flag_conversations
-from chatlens.operators.sentiment import text_sentiment
 from chatlens.operators.volume import with_sizes
 from chatlens.queries.dataset import SOURCES, Dataset
 from chatlens.schema import CATEGORIES
@@ -71,10 +69,8 @@ def length_adjusted_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_label_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the toxicity comparison, per language, on long documents with labels of their own."""
     data = Dataset(spark, data_dir)
-    toxic = F.col("toxic")
-    labels = data.table("labels").where(toxic.isin(0, 1)).withColumn("flagged", toxic == 1)
-    scored = text_sentiment(data.table("documents").join(labels, "doc_id"), data.lexicon())
-    return comparisons.compare_sides(scored, by=["lang"])
+    documents, labels = data.table("documents"), data.table("labels")
+    return comparisons.document_label_comparison(documents, labels, data.lexicon())
 
 
 def rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import pytest
 
+from chatlens.operators.comparisons import document_label_comparison
 from chatlens.queries.catalog import all_jobs
+from chatlens.queries.dataset import Dataset
 from chatlens.queries.sql import expected_sql
 from tests.comparing import assert_matches_sql
 
@@ -12,3 +14,10 @@ STATEMENTS = expected_sql()
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql(spark, any_data_dir, name):
     assert_matches_sql(all_jobs()[name](spark, any_data_dir), STATEMENTS[name], any_data_dir)
+
+
+def test_labels_too_many_to_broadcast_give_the_same_comparison(spark, odd_data_dir):
+    data = Dataset(spark, odd_data_dir)
+    tables = data.table("documents"), data.table("labels")
+    compared = document_label_comparison(*tables, data.lexicon(), max_broadcast_labels=0)
+    assert_matches_sql(compared, STATEMENTS["document_label_comparison"], odd_data_dir)
