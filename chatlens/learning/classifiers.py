@@ -40,7 +40,9 @@ class TextClassifier:
     """Logistic regression on a text's hashed set of terms, scaled to unit length.
 
     Hashing fixes the model's size whatever the vocabulary, and the prediction depends on nothing
-    but the text. `penalty` weighs the squared coefficients against the summed loss.
+    but the text. `penalty` weighs the squared coefficients against the summed loss. The default
+    `max_iterations` stops early: enough to rank texts well, but it overstates a rare class's
+    probability by about a quarter, so raise it before summing probabilities into rates.
     """
 
     classes: Sequence

@@ -1,6 +1,7 @@
 WITH $scored,
 observations AS (
-    SELECT category AS label, true AS toxic, score AS value FROM scored JOIN memberships USING (row_no)
+    SELECT category AS label, true AS toxic, score AS value
+    FROM scored JOIN memberships USING (row_no)
     UNION ALL
     SELECT category, false, score
     FROM (SELECT row_no, score, unnest(range(1, 12)) AS k FROM scored WHERE NOT flagged)

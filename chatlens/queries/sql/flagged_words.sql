@@ -8,8 +8,11 @@ uses AS (
     FROM usable
 )
 SELECT word,
-    count(*) FILTER (flagged) AS flagged_messages, count(*) FILTER (NOT flagged) AS unflagged_messages,
-    (flagged_messages + 0.5) / ((SELECT count(*) FROM usable WHERE flagged) - flagged_messages + 0.5)
+    count(*) FILTER (flagged) AS flagged_messages,
+    count(*) FILTER (NOT flagged) AS unflagged_messages,
+    (flagged_messages + 0.5)
+        / ((SELECT count(*) FROM usable WHERE flagged) - flagged_messages + 0.5)
     / ((unflagged_messages + 0.5)
-        / ((SELECT count(*) FROM usable WHERE NOT flagged) - unflagged_messages + 0.5)) AS odds_ratio
+        / ((SELECT count(*) FROM usable WHERE NOT flagged) - unflagged_messages + 0.5))
+            AS odds_ratio
 FROM uses GROUP BY word HAVING count(*) >= 5

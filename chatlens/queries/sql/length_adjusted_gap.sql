@@ -5,5 +5,6 @@ bands AS (
         avg(score) FILTER (flagged) - avg(score) FILTER (NOT flagged) AS gap
     FROM judged GROUP BY min_characters
 )
-SELECT *, (SELECT sum(gap * n_toxic) / sum(n_toxic) FROM bands WHERE gap IS NOT NULL) AS adjusted_gap
+SELECT *, (SELECT sum(gap * n_toxic) / sum(n_toxic) FROM bands WHERE gap IS NOT NULL)
+    AS adjusted_gap
 FROM bands

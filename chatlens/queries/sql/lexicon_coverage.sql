@@ -7,7 +7,8 @@ per_text AS (
 )
 SELECT language, count(*) AS message_count,
     count(*) FILTER (coalesce(known, 0) = 0) AS unmatched_messages,
-    coalesce(sum(tokens), 0)::BIGINT AS token_count, coalesce(sum(known), 0)::BIGINT AS matched_tokens,
+    coalesce(sum(tokens), 0)::BIGINT AS token_count,
+    coalesce(sum(known), 0)::BIGINT AS matched_tokens,
     sum(known) / sum(tokens) AS coverage
 FROM messages LEFT JOIN numbered_texts ON text = content LEFT JOIN per_text USING (text_no)
 WHERE content IS NOT NULL GROUP BY language

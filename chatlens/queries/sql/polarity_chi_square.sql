@@ -8,7 +8,8 @@ cells AS (
 ),
 fitted AS (
     SELECT *, coalesce(sum(observed) OVER (PARTITION BY flagged)
-        * sum(observed) OVER (PARTITION BY polarity) / nullif(sum(observed) OVER (), 0), 0) AS expected
+        * sum(observed) OVER (PARTITION BY polarity) / nullif(sum(observed) OVER (), 0),
+        0) AS expected
     FROM cells
 )
 SELECT *, coalesce(sum(pow(observed - expected, 2) / nullif(expected, 0)) OVER (), 0) AS chi_square,

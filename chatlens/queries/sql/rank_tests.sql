@@ -12,7 +12,8 @@ SELECT count(*) FILTER (flagged) AS n_toxic, count(*) FILTER (NOT flagged) AS n_
         THEN sum(mean_rank) FILTER (flagged) - n_toxic * (n_toxic + 1) / 2 END AS u_value,
     u_value / (n_toxic * n_non_toxic) AS superiority,
     CASE WHEN count(DISTINCT score) > 1 THEN (u_value - n_toxic * n_non_toxic / 2) / sqrt(
-        n_toxic * n_non_toxic / 12 * (count(*) + 1 - sum(ties * ties - 1) / (count(*) * (count(*) - 1)))
+        n_toxic * n_non_toxic / 12
+            * (count(*) + 1 - sum(ties * ties - 1) / (count(*) * (count(*) - 1)))
     ) END AS z_value,
     max(abs(distance)) AS ks_distance
 FROM ranked

@@ -7,7 +7,8 @@ categories AS (
 ),
 chats AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, *,
-        coalesce(array_to_string(list_transform(conversation, lambda m: m.content), ' '), '') AS text,
+        coalesce(array_to_string(list_transform(conversation, lambda m: m.content), ' '), '')
+            AS text,
         coalesce(len(conversation), 0)::INT AS message_count,
         coalesce(len(openai_moderation), 0)::INT AS entry_count,
         CASE WHEN len(list_filter(openai_moderation, lambda e: e.flagged)) > 0 THEN true

@@ -24,7 +24,8 @@ scores AS (
             length(text) - length(replace(text, '!', '')) AS exclamations,
             length(text) - length(replace(text, '?', '')) AS questions,
             CASE WHEN abs(raw) >= 1e-9 THEN raw + sign(raw) * (0.292 * least(exclamations, 4)
-                + CASE WHEN questions > 3 THEN 0.96 WHEN questions > 1 THEN 0.18 * questions ELSE 0 END)
+                + CASE WHEN questions > 3 THEN 0.96 WHEN questions > 1 THEN 0.18
+                    * questions ELSE 0 END)
             ELSE 0 END AS s
         FROM numbered_texts LEFT JOIN valence_sums USING (text_no))
 )

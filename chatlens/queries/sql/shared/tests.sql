@@ -9,7 +9,8 @@ moments AS (
 ),
 welch AS (
     SELECT *,
-        CASE WHEN variance_toxic + variance_non_toxic > 1e-25 THEN variance_toxic / n_toxic END AS a,
+        CASE WHEN variance_toxic + variance_non_toxic > 1e-25 THEN variance_toxic
+            / n_toxic END AS a,
         variance_non_toxic / n_non_toxic AS b,
         (mean_toxic - mean_non_toxic) / sqrt(a + b) AS t_value,
         pow(a + b, 2) / (a * a / (n_toxic - 1) + b * b / (n_non_toxic - 1)) AS dof

@@ -12,5 +12,6 @@ reached(user_hash, origin) AS (
 ),
 members AS (SELECT user_hash, min(origin) AS group_id FROM reached GROUP BY user_hash)
 SELECT * FROM members JOIN (
-    SELECT group_id, count(DISTINCT user_hash) AS group_size, count(DISTINCT content) AS group_prompts
+    SELECT group_id, count(DISTINCT user_hash) AS group_size,
+        count(DISTINCT content) AS group_prompts
     FROM members JOIN sent USING (user_hash) GROUP BY group_id) USING (group_id)

@@ -9,5 +9,6 @@ SELECT count(*) FILTER (flagged) AS n_toxic, count(*) FILTER (NOT flagged) AS n_
     count(DISTINCT user_hash) AS user_count,
     avg(score) FILTER (flagged) - avg(score) FILTER (NOT flagged) AS gap,
     CASE WHEN gap IS NOT NULL AND user_count > 1
-        THEN sqrt((SELECT sum(u * u) FROM users) * user_count / (user_count - 1)) END AS clustered_se
+        THEN sqrt((SELECT sum(u * u) FROM users) * user_count / (user_count - 1)) END
+            AS clustered_se
 FROM residuals
