@@ -18,6 +18,7 @@ from chatlens.plans.latest_verdicts import LatestVerdicts
 from chatlens.plans.study import STAGES, Study
 from chatlens.queries.catalog import all_jobs
 from chatlens.schema import CORPUS_SCHEMA, DELIVERY_SCHEMA, SchemaError
+from chatlens.session import default_shared_folder
 from chatlens.sources.corpora import CorpusSource
 from chatlens.sources.tables import scan_stage
 from chatlens.streaming.alerts import RepeatFlagAlerts
@@ -61,6 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     builder = SparkSession.builder.appName(f"chatlens {options.command}")
     spark = builder.config("spark.ui.enabled", options.spark_ui).getOrCreate()
+    default_shared_folder(spark)
     try:
         result = options.run(spark, options)
     except SchemaError as error:

@@ -8,6 +8,7 @@ from chatlens.operators.selection import filter_language
 from chatlens.operators.sentiment import conversation_sentiment, with_message_scores
 from chatlens.plans.study import Study
 from chatlens.schema import DELIVERY_SCHEMA
+from chatlens.session import default_shared_folder
 from chatlens.sources.corpora import CorpusSource
 from chatlens.sources.scratch import scratch_folder
 from chatlens.sources.small import spread_if_small
@@ -21,6 +22,7 @@ class Dataset:
     """The tables of one data folder, and the views of them that most jobs start from."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        default_shared_folder(spark)
         self._spark = spark
         self._folder = folder
         self.sources = {

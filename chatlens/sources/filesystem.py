@@ -23,10 +23,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def contains(self, other: "Location") -> bool:
         """Whether the other path is this one or lies below it."""
-        own, inner = (f"{at._files.makeQualified(at._path).toString()}/" for at in (self, other))
-        return inner.startswith(own)
+        return f"{other.qualified()}/".startswith(f"{self.qualified()}/")
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -50,19 +53,28 @@ class Location:
 
     def read_text(self) -> str | None:
         """The content of a small file, or None if there is no such file."""
-        if not self.exists():
-            return None
+        return self.read_bytes().decode() if self.exists() else None
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def new_temporary_folder(self, name: str) -> "Location":
-        """Make a new folder in this one, to be removed when the application ends."""
-        folder = self / name
-        if folder.exists():
-            raise FileExistsError(str(folder))
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder:
+    """A folder that this run makes, and that is removed when the application ends at the latest."""
+
+    def __init__(self, parent: Location, name: str):
+        self._made = parent / name
+        if self._made.exists():
+            raise FileExistsError(str(self._made))
+        self._made._files.mkdirs(self._made._path)
+        self._made._files.deleteOnExit(self._made._path)
+
+    def __str__(self) -> str:
+        return str(self._made)
+
+    def remove(self) -> None:
+        self._made._files.delete(self._made._path, True)

@@ -1,22 +1,30 @@
 """Working space in the shared folder that the cluster names in spark.checkpoint.dir."""
 
-import tempfile
+import itertools
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.sources.filesystem import Location
+from chatlens.sources.filesystem import Location, TemporaryFolder
 from chatlens.sources.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ROW_ID = "_row_id"
 
+Store = Callable[[DataFrame], DataFrame]
+
+
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder that the session says all executors can reach, if it names one."""
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
-    root = Location(spark, _shared_folder(spark))
-    return str(root.new_temporary_folder(f"chatlens-{purpose}-{uuid.uuid4().hex}"))
+    return str(_new_folder(spark, purpose))
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -33,12 +41,40 @@ def with_row_ids(df: DataFrame) -> DataFrame:
     return materialize(df.withColumn(ROW_ID, F.monotonically_increasing_id()), "numbered")
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Like materialize, but as a checkpoint, which Spark's cleaner can remove once it is unused."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_required_shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like materialize, for large tables that are only needed inside the block.
+
+    The tables are removed when the block ends, so its result must be stored some other way.
+    """
+    folder, numbers = _new_folder(spark, purpose), itertools.count()
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        df.write.parquet(path, compression="zstd")
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    root = Location(spark, _required_shared_folder(spark))
+    return TemporaryFolder(root, f"chatlens-{purpose}-{uuid.uuid4().hex}")
+
+
+def _required_shared_folder(spark: SparkSession) -> str:
+    folder = shared_folder(spark)
+    if not folder:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chatlens-"))
-    return context.getCheckpointDir()
+    return folder
