@@ -10,11 +10,13 @@ is queued under a Gumbel draw truncated at the walk's own score.
 All texts of a batch are searched in step, as arrays. Positions are bytes of UTF-8.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from chatlens.llm.arrays import (
     binaries,
@@ -29,8 +31,6 @@ from chatlens.llm.arrays import (
     uniform,
 )
 
-# Gumbel noise made from a 52-bit uniform number lies between -3.7 and 36.8.
-_LARGEST_NOISE = 37.0
 _STEPS_AT_ONCE = 32
 
 
@@ -62,57 +62,65 @@ class Sample(NamedTuple):
 class Lattice:
     """The pieces that can start at each position of some texts, and the chance of taking each.
 
-    No piece reaches from one word into the spaces before the next, so each distinct word is
-    worked out once. A node is a position in a distinct word, and its edges are
-    first_edge[node]:first_edge[node + 1], longest first.
+    No piece reaches from one word into the spaces before the next, so the choices at a position
+    depend only on the rest of its word. Each distinct rest is one node, and node 0 is a word's end.
+    A node's edges are first_edge[node]:first_edge[node + 1], longest first.
     """
 
     def __init__(self, trie: PieceTrie, data: np.ndarray, bounds: np.ndarray):
-        self.bounds = bounds
-        self.is_border = np.ones(len(data) + 1, bool)
-        self.is_border[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
-        self.is_border[bounds] = True
-        self.borders = np.flatnonzero(self.is_border)
-
-        words = binaries(data, self.borders).dictionary_encode()
-        letters, offsets = flat_bytes(words.dictionary)
-        nodes = ranges(offsets[words.indices.to_numpy()], np.diff(self.borders))
-        left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(letters))
-
-        first_edge, self.pieces = _edges(trie, letters, left)
+        is_border = np.ones(len(data) + 1, bool)
+        is_border[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+        is_border[bounds] = True
+        self.bounds, self._borders = bounds, np.flatnonzero(is_border)
+
+        words = binaries(data, self._borders).dictionary_encode()
+        endings = _Endings(*flat_bytes(words.dictionary))
+        self._word_nodes = endings.whole_words[words.indices.to_numpy()]
+        self.first_edge, self.pieces, self.targets = _edges(trie, endings)
+        self.sources = owners(np.diff(self.first_edge))
         self.lengths = trie.lengths[self.pieces]
-        weights = trie.log_weights[self.pieces]
-        self.log_chances = _log_chances(first_edge, self.lengths, weights, left)
-        self._thresholds = _thresholds(first_edge, self.log_chances)
-        self._first_edge, self._nodes = first_edge, nodes
-
-    def edges_at(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first edge and the number of edges at each position."""
-        nodes = self._nodes[positions]
-        return self._first_edge[nodes], self._first_edge[nodes + 1] - self._first_edge[nodes]
-
-    def walk(self, starts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """Walk each text from its start to its end. Gives the edge taken at each position, or -1."""
+        self.log_chances = self._log_chances(trie.log_weights[self.pieces], endings.levels)
+        self._thresholds = _thresholds(self.first_edge[1:], self.log_chances)
+
+    def walk(self, starts: np.ndarray, nodes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """Walk each text from a position and its node to the end, all its words side by side.
+
+        Gives the edge taken at each position, or -1.
+        """
         taken = np.full(self.bounds[-1], -1, np.int32)
-        later = np.searchsorted(self.borders, starts, side="right")
-        words = np.maximum(np.searchsorted(self.borders, self.bounds[1:]) - later, 0)
-        unfinished = np.flatnonzero(starts < self.bounds[1:])
-        positions = np.concatenate([starts[unfinished], self.borders[ranges(later, words)]])
+        later = np.searchsorted(self._borders, starts)
+        counts = np.searchsorted(self._borders, self.bounds[1:]) - later
+        words, within = ranges(later, counts), np.flatnonzero(nodes)
         origins = seeds - self.bounds[:-1].astype(np.uint64)
-        origins = np.concatenate([origins[unfinished], np.repeat(origins, words)])
-        while len(positions):
-            draws = uniform(mix(origins + positions.view(np.uint64)))
-            edges = self._first_edge[self._nodes[positions]]
+        origins = np.concatenate([origins[within], np.repeat(origins, counts)])
+        positions = np.concatenate([starts[within], self._borders[words]])
+        nodes = np.concatenate([nodes[within], self._word_nodes[words]])
+        while len(nodes):
+            draws = mix(origins + positions.view(np.uint64))
+            edges = self.first_edge[nodes]
             further = np.flatnonzero(draws > self._thresholds[edges])
             while len(further):
-                edges[further] += 1
-                further = further[draws[further] > self._thresholds[edges[further]]]
+                edges[further] = moved = edges[further] + 1
+                further = further.compress(draws[further] > self._thresholds[moved])
             taken[positions] = edges
-            positions = positions + self.lengths[edges]
-            inside = np.flatnonzero(~self.is_border[positions])
-            positions, origins = positions[inside], origins[inside]
+            inside = np.flatnonzero(self.targets[edges] > 0)
+            edges, origins = edges[inside], origins[inside]
+            nodes, positions = self.targets[edges], positions[inside] + self.lengths[edges]
         return taken
 
+    def _log_chances(self, log_weights: np.ndarray, levels: list[int]) -> np.ndarray:
+        """Each edge's share of the weight of all paths from its node, shortest endings first."""
+        chances, totals = np.empty(len(log_weights)), np.zeros(levels[-1])
+        for start, stop in itertools.pairwise(levels):
+            edges = slice(self.first_edge[start], self.first_edge[stop])
+            own = self.sources[edges] - start
+            through = log_weights[edges] + totals[self.targets[edges]]
+            peaks = np.full(stop - start, -np.inf)
+            np.maximum.at(peaks, own, through)
+            totals[start:stop] = peaks + np.log(np.bincount(own, np.exp(through - peaks[own])))
+            chances[edges] = through - totals[start:stop][own]
+        return chances
+
 
 def best_perturbed_paths(
     lattice: Lattice, seeds: np.ndarray, k: int
@@ -126,8 +134,10 @@ def best_perturbed_paths(
         turned = np.flatnonzero(live & (popped["edge"] >= 0))
         starts = np.where(live, popped["position"], lattice.bounds[1:])
         starts[turned] += lattice.lengths[popped["edge"][turned]]
+        nodes = np.zeros(len(starts), np.int64)
+        nodes[turned] = lattice.targets[popped["edge"][turned]]
 
-        taken = lattice.walk(starts, derive(seeds, 2 * number + 1))
+        taken = lattice.walk(starts, nodes, derive(seeds, 2 * number + 1))
         taken[popped["position"][turned]] = popped["edge"][turned]
         for parent, earlier in enumerate(paths):
             heirs = turned[popped["parent"][turned] == parent]
@@ -137,12 +147,14 @@ def best_perturbed_paths(
         paths.append(taken)
 
         positions = np.flatnonzero(taken >= 0)
-        edges, texts = taken[positions], np.flatnonzero(live)
-        offsets = np.append(np.searchsorted(positions, lattice.bounds[texts]), len(edges))
+        edges, offsets = taken[positions], np.searchsorted(positions, lattice.bounds)
         totals = list_sums(lattice.log_chances[edges], offsets)
-        samples.append(Sample(texts, lattice.pieces[edges], offsets, totals, popped["score"][texts]))
-        walks = _Walks(lattice, positions, edges, starts, popped, number)
-        walks.queue_turns(queue, derive(seeds, 2 * number + 2))
+        walks = _Walks(lattice, number, positions, edges, totals, derive(seeds, 2 * number + 2))
+        walks.queue_turns(queue, starts, popped)
+
+        texts, ids = np.flatnonzero(live), lattice.pieces[edges]
+        offsets = np.append(offsets[texts], len(edges))
+        samples.append(Sample(texts, ids, offsets, totals[texts], popped["score"][texts]))
     return samples, queue.pop()["score"]
 
 
@@ -182,121 +194,138 @@ class _Queue:
 
 @dataclass(frozen=True)
 class _Walks:
-    """Path `number` of every text: the `popped` prefix, continued at random from `starts`."""
+    """Path `number` of every text, as the edges taken at `positions`, and its log-probability."""
 
     lattice: Lattice
+    number: int
     positions: np.ndarray
     edges: np.ndarray
-    starts: np.ndarray
-    popped: np.ndarray
-    number: int
+    totals: np.ndarray
+    seeds: np.ndarray
+
+    def queue_turns(self, queue: _Queue, starts: np.ndarray, popped: np.ndarray) -> None:
+        """Queue the turns that the walks did not take, a stretch of steps at a time.
 
-    def queue_turns(self, queue: _Queue, seeds: np.ndarray) -> None:
-        """Queue the turns not taken, until the walk is so unlikely that no noise could help one."""
-        steps = np.searchsorted(self.positions, self.starts)
+        All turns beyond a stretch get one score, that of the best of them. They are only told
+        apart, under the condition that the best has this score, if it would enter the queue.
+        """
+        steps = np.searchsorted(self.positions, starts)
         stops = np.searchsorted(self.positions, self.lattice.bounds[1:])
         texts = np.flatnonzero(steps < stops)
-        log_mass = self.popped["log_mass"][texts]
-        while len(texts):
-            grid = steps[texts, None] + np.arange(_STEPS_AT_ONCE)
+        log_mass, ceilings = popped["log_mass"][texts], popped["score"][texts]
+        for stretch in itertools.takewhile(lambda _: len(texts), itertools.count()):
+            grid = steps[texts, None] + stretch * _STEPS_AT_ONCE + np.arange(_STEPS_AT_ONCE)
             real = grid < stops[texts, None]
             gains = self.lattice.log_chances[self.edges.take(grid, mode="clip")]
-            masses = np.cumsum(np.column_stack([log_mass, gains]), axis=1)
-            walkers = texts[np.nonzero(real)[0]]
-            queue.push(*self._turns(walkers, grid[real], masses[:, :-1][real], seeds))
-            steps += _STEPS_AT_ONCE
-            hopeful = masses[:, -1] + _LARGEST_NOISE > queue.least()[texts]
-            going = hopeful & (steps[texts] < stops[texts])
-            texts, log_mass = texts[going], masses[going, -1]
+            masses = np.cumsum(np.column_stack([log_mass, gains * real]), axis=1)
+            rows = np.nonzero(real)[0]
+            at, turns = self._turns(texts[rows], grid[real], masses[:, :-1][real])
+            rows, log_mass = rows[at], masses[:, -1]
+
+            astray = -np.expm1(np.minimum(self.totals[texts] - log_mass, -np.finfo(float).tiny))
+            beyond = log_mass + np.log(astray) + _gumbel(derive(~self.seeds[texts], stretch))
+            beyond[grid[:, -1] + 1 >= stops[texts]] = -np.inf
+            best = beyond.copy() if stretch else np.full(len(texts), np.inf)
+            np.maximum.at(best, rows, turns["score"])
+            turns["score"] = _truncated(turns["score"], best[rows], ceilings[rows])
+            queue.push(texts[rows], turns)
+
+            ceilings = _truncated(beyond, best, ceilings)
+            going = ceilings > queue.least()[texts]
+            texts, log_mass, ceilings = texts[going], log_mass[going], ceilings[going]
 
     def _turns(
-        self, texts: np.ndarray, steps: np.ndarray, log_mass: np.ndarray, seeds: np.ndarray
+        self, texts: np.ndarray, steps: np.ndarray, log_mass: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        first, count = self.lattice.edges_at(self.positions[steps])
-        edges, at = ranges(first, count), owners(count)
-        other = edges != self.edges[steps[at]]
+        """The other edges at these steps, freely perturbed, and the index of each one's step."""
+        lattice, nodes = self.lattice, self.lattice.sources[self.edges[steps]]
+        counts = lattice.first_edge[nodes + 1] - lattice.first_edge[nodes]
+        edges, at = ranges(lattice.first_edge[nodes], counts), owners(counts)
+        other = np.flatnonzero(edges != self.edges[steps[at]])
         edges, at = edges[other], at[other]
         texts, positions = texts[at], self.positions[steps[at]]
 
         turns = np.empty(len(edges), _PREFIX)
         turns["parent"], turns["position"], turns["edge"] = self.number, positions, edges
-        turns["log_mass"] = log_mass[at] + self.lattice.log_chances[edges]
-        places = derive(seeds[texts], positions - self.lattice.bounds[texts])
-        free = turns["log_mass"] + _gumbel(derive(places, self.lattice.pieces[edges]))
-        turns["score"] = -np.logaddexp(-self.popped["score"][texts], -free)
-        return texts, turns
+        turns["log_mass"] = log_mass[at] + lattice.log_chances[edges]
+        places = derive(self.seeds[texts], positions - lattice.bounds[texts])
+        turns["score"] = turns["log_mass"] + _gumbel(derive(places, lattice.pieces[edges]))
+        return at, turns
 
 
 def _gumbel(hashes: np.ndarray) -> np.ndarray:
     return -np.log(-np.log(uniform(hashes)))
 
 
-def _matches(
-    trie: PieceTrie, letters: np.ndarray, left: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For the lengths 1, 2, ..., the nodes where a piece of that length starts, and its id."""
-    nodes, states, length = np.arange(len(letters)), np.zeros(len(letters), np.int64), 0
+def _truncated(scores: np.ndarray, best: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+    """Free Gumbel scores moved below a ceiling, which a score equal to `best` meets exactly."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        moved = -np.logaddexp(-ceilings, np.log1p(-np.exp(scores - best)) - scores)
+    return np.where(np.isfinite(scores), moved, -np.inf)
+
+
+class _Endings:
+    """The distinct endings of some words, numbered by length: levels[n] is the first of n + 1 bytes.
+
+    Each is one of the `letters`, followed by the ending `rests`.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        self.whole_words = np.zeros(len(offsets) - 1, np.int64)
+        self.levels, keys = [1], [np.zeros(1, np.int64)]
+        words, places = np.arange(len(offsets) - 1), offsets[1:] - 1
+        while len(words):
+            longer = pa.array(self.whole_words[words] << 8 | data[places]).dictionary_encode()
+            self.whole_words[words] = longer.indices.to_numpy() + self.levels[-1]
+            keys.append(longer.dictionary.to_numpy())
+            self.levels.append(self.levels[-1] + len(keys[-1]))
+            going = np.flatnonzero(places > offsets[words])
+            words, places = words[going], places[going] - 1
+        self.rests, self.letters = np.divmod(np.concatenate(keys), 256)
+
+
+def _matches(trie: PieceTrie, endings: _Endings) -> Iterator[tuple[np.ndarray, ...]]:
+    """For the lengths 1, 2, ...: the nodes that start with such a piece, its id, and what is left."""
+    nodes = rests = np.arange(1, len(endings.letters))
+    states = np.zeros(len(nodes), np.int64)
     while len(nodes):
-        states = trie.moves.ravel()[states << 8 | letters[nodes + length]].astype(np.int64)
-        length += 1
-        pieces = trie.pieces[states]
+        states = trie.moves.ravel()[states << 8 | endings.letters[rests]].astype(np.int64)
+        rests, pieces = endings.rests[rests], trie.pieces[states]
         found = np.flatnonzero(pieces >= 0)
-        yield nodes[found], pieces[found]
-        going = np.flatnonzero((states > 0) & (left[nodes] > length))
-        nodes, states = nodes[going], states[going]
-
-
-def _edges(trie: PieceTrie, letters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(first_edge, piece of each edge), where `left` counts each node's bytes to its word's end."""
-    matches = list(_matches(trie, letters, left))
-    characters = np.flatnonzero(letters & 0xC0 != 0x80)
-    unmatched_size = np.zeros(len(letters), np.int64)
-    unmatched_size[characters] = np.diff(characters, append=len(letters))
-    for length, (nodes, _) in enumerate(matches[:4], start=1):
-        unmatched_size[nodes[unmatched_size[nodes] == length]] = 0
-    unmatched = np.flatnonzero(unmatched_size)
-    spelled = ranges(unmatched, unmatched_size[unmatched])
-    matches.insert(0, (spelled, trie.fallback[letters[spelled]]))
-
-    counts = np.zeros(len(letters), np.int64)
-    for nodes, _ in matches:
-        counts[nodes] += 1
-    first_edge = offsets_of(counts)
-    pieces, free = np.empty(first_edge[-1], np.int32), first_edge[1:].copy()
-    for nodes, ids in matches:
-        free[nodes] -= 1
-        pieces[free[nodes]] = ids
-    return first_edge, pieces
-
-
-def _log_chances(
-    first_edge: np.ndarray, lengths: np.ndarray, log_weights: np.ndarray, left: np.ndarray
-) -> np.ndarray:
-    """Each edge's share of the weight of all paths from its node, found from the words' ends."""
-    chances, rest = np.empty(len(lengths)), np.zeros(len(left) + 1)
-    nodes, distance = np.flatnonzero(left == 1), 1
-    while len(nodes):
-        counts = first_edge[nodes + 1] - first_edge[nodes]
-        edges, firsts = ranges(first_edge[nodes], counts), offsets_of(counts)[:-1]
-        reach = lengths[edges]
-        through = log_weights[edges] + rest[np.repeat(nodes, counts) + reach] * (reach < distance)
-        peaks = np.maximum.reduceat(through, firsts)
-        sums = np.add.reduceat(np.exp(through - np.repeat(peaks, counts)), firsts)
-        rest[nodes] = totals = peaks + np.log(sums)
-        chances[edges] = through - np.repeat(totals, counts)
-        distance += 1
-        nodes = nodes[left[nodes - 1] == distance] - 1
-    return chances
+        yield nodes[found], pieces[found], rests[found]
+        going = np.flatnonzero((states > 0) & (rests > 0))
+        nodes, states, rests = nodes[going], states[going], rests[going]
+
+
+def _edges(trie: PieceTrie, endings: _Endings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first_edge, piece, target). A byte is spelled out unless it begins a one-character piece."""
+    matches = list(_matches(trie, endings))
+    character_bytes = 1 + sum(endings.letters >= lead for lead in (0xC0, 0xE0, 0xF0))
+    unmatched = np.arange(len(endings.letters)) > 0
+    for length, (nodes, _, _) in enumerate(matches[:4], start=1):
+        unmatched[nodes[character_bytes[nodes] == length]] = False
+    nodes = np.flatnonzero(unmatched)
+    matches.insert(0, (nodes, trie.fallback[endings.letters[nodes]], endings.rests[nodes]))
+
+    sources = np.concatenate([nodes for nodes, _, _ in matches])
+    first_edge = offsets_of(np.bincount(sources, minlength=len(unmatched)))
+    pieces, targets = np.empty((2, len(sources)), np.int32)
+    free = first_edge[1:].copy()
+    for nodes, ids, rests in matches:
+        free[nodes] = edges = free[nodes] - 1
+        pieces[edges], targets[edges] = ids, rests
+    return first_edge, pieces, targets
 
 
 def _thresholds(first_edge: np.ndarray, log_chances: np.ndarray) -> np.ndarray:
-    """The chance of each edge and those before it at its node. The last always has 1."""
-    thresholds, counts = np.exp(log_chances), np.diff(first_edge)
+    """The chance of each edge and those before it at its node, on the scale of a 64-bit hash."""
+    chances, counts = np.exp(log_chances), np.diff(first_edge)
     nodes, slot = np.flatnonzero(counts > 2), 1
     while len(nodes):
         edges = first_edge[nodes] + slot
-        thresholds[edges] += thresholds[edges - 1]
+        chances[edges] += chances[edges - 1]
         slot += 1
         nodes = nodes[counts[nodes] > slot + 1]
-    thresholds[first_edge[1:] - 1] = 1
+    thresholds = (np.minimum(chances, np.nextafter(1, 0)) * 2.0**64).astype(np.uint64)
+    thresholds[first_edge[1:] - 1] = np.iinfo(np.uint64).max
     return thresholds
