@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -12,18 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chatlens.llm.arrays import ID_TYPE, binaries, slices
+from chatlens.llm.arrays import ID_TYPE, binaries, flat_bytes, slices
 from chatlens.sources.filesystem import Location
 from chatlens.sources.small import MAX_BROADCAST_BYTES
 
 T = TypeVar("T")
 
-_REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 5_000
+_REMEMBERED_WORDS = 1_000_000
+_TEXTS_PER_CALL = 500
+_WORDS_PER_LINE = 100
+
+# The splitter that gives contractions, runs of letters, single digits and runs of other marks.
+_LETTER_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 
 # Steps of a tokenizer's definition under which no token reaches across white space or depends on
 # it: normalisers that act within words, and first splitters that discard white space.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "NFD"},
@@ -34,7 +43,7 @@ _WORDWISE_SPLITTERS = [
     {"type": "Whitespace"},
     {"type": "WhitespaceSplit"},
     {"type": "BertPreTokenizer"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    _LETTER_SPLITTER,
 ]
 
 
@@ -77,7 +86,7 @@ def tokenize(
     def encode(batches):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for batch in slices(batches, "text", 4 * 2**20):
+        for batch in slices(batches, "text", 8 * 2**20):
             ids = pc.binary_join_element_wise(load().encode(batch["text"]), ending, b"")
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
@@ -90,20 +99,29 @@ class Encoder:
     """A tokenizer that encodes each distinct word only once, if its definition allows that."""
 
     def __init__(self, definition: bytes, remembered_words: int = _REMEMBERED_WORDS):
-        self.wordwise = _is_wordwise(json.loads(definition))
+        parsed = json.loads(definition)
+        splitter = _wordwise_splitter(parsed)
+        self.wordwise = splitter is not None
+        self._ends_words_at_marks = splitter == _LETTER_SPLITTER
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._limit = remembered_words
         self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], "binary")})
 
+        suffix = parsed["model"].get("end_of_word_suffix")
+        tokens = self._tokenizer.get_vocab().items() if suffix else []
+        self._closing_ids = np.array([i for token, i in tokens if token.endswith(suffix)], ID_TYPE)
+
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self.wordwise:
             return self._encode_each(texts)
-        lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        texts = _with_marks_apart(texts) if self._ends_words_at_marks else texts.cast(pa.string())
+        lists = pc.ascii_split_whitespace(texts)
         words = lists.values.dictionary_encode()
         ids = self._encode_distinct(words.dictionary).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"")
+        data, offsets = flat_bytes(ids)
+        return binaries(data, offsets[lists.offsets.to_numpy()])
 
     def _encode_distinct(self, words: pa.Array) -> pa.Array:
         # Common words turn up early, so the older half of a full memory is the half to keep.
@@ -115,32 +133,62 @@ class Encoder:
         new_places = np.delete(np.arange(len(words)), old_places)
 
         new_words = words.take(new_places)
-        new_ids = self._encode_each(new_words)
+        new_ids = self._encode_new(new_words)
         self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
-        order = np.argsort(np.concatenate([old_places, new_places]))
-        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(order)
+        return _put_back([*old_ids.chunks, new_ids], [old_places, new_places])
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Words of letters alone go to the library in lines, which is twice as fast as singly.
+
+        That needs a model that marks each word's last token, and is checked by counting those.
+        """
+        is_plain = np.asarray(pc.utf8_is_alpha(words), bool) & (len(self._closing_ids) > 0)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        breaks = np.append(np.arange(0, len(plain), _WORDS_PER_LINE), len(plain))
+        lines = pc.binary_join(pa.ListArray.from_arrays(breaks, words.take(plain)), " ")
+        ids = flat_bytes(self._encode_each(lines))[0].view(ID_TYPE)
+        ends = np.flatnonzero(np.isin(ids, self._closing_ids)) + 1
+        if len(ends) != len(plain):
+            return self._encode_each(words)
+        parts = [binaries(ids, np.append(0, ends)), self._encode_each(words.take(others))]
+        return _put_back(parts, [plain, others])
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encoded = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts.slice(start, _WORDS_PER_CALL).to_pylist()
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             encoded += [encoding.ids for encoding in encodings]
         lists = pa.array(encoded, pa.list_(pa.uint32()))
         return binaries(lists.values.to_numpy().astype(ID_TYPE), lists.offsets.to_numpy())
 
 
-def _is_wordwise(definition: dict) -> bool:
+def _put_back(parts: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
+    return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
+
+
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """A space before each comma or full stop that follows a letter, which leaves fewer words."""
+    data, offsets = flat_bytes(texts, after=b" ")
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    cuts = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    spaced = binaries(np.insert(data, cuts, 0x20), offsets + np.searchsorted(cuts, offsets))
+    return spaced.view(pa.string())
+
+
+def _wordwise_splitter(definition: dict) -> dict | None:
+    """The tokenizer's first splitter, if each word's ids depend on that word alone."""
     normalizers = _steps(definition.get("normalizer"), "normalizers")
     first, *later = _steps(definition.get("pre_tokenizer"), "pretokenizers") or [None]
-    added = [token["content"] for token in definition.get("added_tokens", [])]
-    return (
+    added = "".join(token["content"] for token in definition.get("added_tokens", []))
+    wordwise = (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and first in _WORDWISE_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(token.split() == [token] for token in added)
+        and not re.search(r"[\s,.]", added)
         and not definition["model"].get("dropout")
     )
+    return first if wordwise else None
 
 
 def _steps(step: dict | None, sequence_key: str) -> list[dict]:
