@@ -18,7 +18,7 @@ from chatlens.sources.scratch import materialize
 from chatlens.sources.small import small_table
 
 CAPACITY = 2048
-_TOKENS_PER_CELL = 2**19
+_PIECES_PER_CELL = 256
 
 
 class Slots(NamedTuple):
@@ -58,7 +58,7 @@ def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack(
-    pieces: DataFrame, capacity: int = CAPACITY, tokens_per_cell: int = _TOKENS_PER_CELL
+    pieces: DataFrame, capacity: int = CAPACITY, pieces_per_cell: int = _PIECES_PER_CELL
 ) -> DataFrame:
     """Add sequence_id and offset to rows that have a doc_id, a piece number and a length.
 
@@ -81,7 +81,7 @@ def pack(
     plan = small_table(pieces.sparkSession, plan_slots(histogram, capacity), schema)
     rank = F.col("rank")
     placed = (
-        _ranked(rows, histogram, tokens_per_cell)
+        _ranked(rows, histogram, pieces_per_cell)
         .join(F.broadcast(plan), "length")
         .where((rank >= F.col("first_rank")) & (rank < F.col("stop_rank")))
     )
@@ -124,14 +124,12 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> Iterator[Slots]:
                 insort(runs, (room, first + used, available - used))
 
 
-def _ranked(rows: DataFrame, histogram: Mapping[int, int], tokens_per_cell: int) -> DataFrame:
+def _ranked(rows: DataFrame, histogram: Mapping[int, int], pieces_per_cell: int) -> DataFrame:
     """Add each row's `rank` within its length, from 0.
 
     A common length, such as the capacity itself, is split into cells that are ranked apart.
     """
-    splits = [
-        (length, -(-count * length // tokens_per_cell)) for length, count in histogram.items()
-    ]
+    splits = [(length, -(-count // pieces_per_cell)) for length, count in histogram.items()]
     splits = small_table(rows.sparkSession, splits, "length long, cells long")
     celled = rows.join(F.broadcast(splits), "length").withColumn("cell", F.pmod("spread", "cells"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("cell")) - F.col("count")
