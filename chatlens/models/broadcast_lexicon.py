@@ -6,7 +6,7 @@ tokens that carry a valence, which is several times faster.
 """
 
 import string
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions import polarity as rule
 from chatlens.functions.text import SHORTEST_STRIPPED_TOKEN
-from chatlens.models.scorers import BatchScorer, readable
+from chatlens.models.scorers import BatchScorer, digest_of, lower_case, readable
 
 
 class BroadcastLexicon(BatchScorer):
@@ -26,6 +26,10 @@ class BroadcastLexicon(BatchScorer):
         super().__init__(lambda: partial(_score, entries))
         self._entries = entries
 
+    @cached_property
+    def fingerprint(self) -> str:
+        return f"standard {digest_of(self._entries)}"
+
     def match(self, df: DataFrame, text: Column) -> DataFrame:
         """Add token_count, and matches: the text's tokens that have a valence, with repeats."""
         entries = self._entries
@@ -51,7 +55,7 @@ class _Tokens:
         self.starts = pieces.offsets.to_numpy()
         self.spelling = encoded.indices.to_numpy()
         self.cleaned = pc.if_else(too_short, encoded.dictionary, core)
-        self.lowered = pc.utf8_lower(self.cleaned)
+        self.lowered = lower_case(self.cleaned)
         self.entries = lexicon.take(pc.index_in(self.lowered, lexicon["token"]))
 
     def positions(self, wanted_spellings: pa.Array) -> np.ndarray:
@@ -80,11 +84,22 @@ def _score(lexicon: pa.Table, texts: pa.Array) -> pa.Array:
         factor[in_text & negates[earlier]] *= rule.NEGATION_FACTOR
 
     contrasts = tokens.positions(pc.equal(tokens.lowered, rule.CONTRAST_WORD))
-    contrast = np.append(contrasts, len(tokens.spelling))[np.searchsorted(contrasts, text_start)]
-    factor[(hits < contrast) & (contrast < text_end)] *= rule.BEFORE_CONTRAST
-    factor[hits > contrast] *= rule.AFTER_CONTRAST
-
+    factor *= contrast_factors(hits, contrasts, text_start, text_end)
     total = np.bincount(text_of, (valence + np.sign(valence) * outward) * factor, len(texts))
+    return compound_scores(total, texts)
+
+
+def contrast_factors(
+    hits: np.ndarray, contrasts: np.ndarray, text_start: np.ndarray, text_end: np.ndarray
+) -> np.ndarray:
+    """The weight of each hit, by its side of the first contrast word between its text's bounds."""
+    contrast = np.append(contrasts, text_end.max(initial=0))[np.searchsorted(contrasts, text_start)]
+    sides = [(hits < contrast) & (contrast < text_end), hits > contrast]
+    return np.select(sides, [rule.BEFORE_CONTRAST, rule.AFTER_CONTRAST], 1.0)
+
+
+def compound_scores(total: np.ndarray, texts: pa.Array) -> pa.Array:
+    """The scores of the texts, from their punctuation and the sums of their valences."""
     total = np.where(abs(total) < rule.ZERO_TOLERANCE, 0, total + np.sign(total) * _emphasis(texts))
     score = total / np.sqrt(total * total + rule.NORMALISER)
     # Adding zero turns -0.0 into 0.0.

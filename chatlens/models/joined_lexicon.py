@@ -1,32 +1,40 @@
 """The sentiment rule as joins and windows, for a word list of any size and without Python."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions import polarity as rule
 from chatlens.functions.lists import lookup
 from chatlens.functions.text import lexicon_tokens
-from chatlens.models.scorers import TEXT_KEY, RelationalScorer
-from chatlens.sources.scratch import ROW_ID, with_row_ids
+from chatlens.models.scorers import TEXT_KEY, RelationalScorer, digest_of
+from chatlens.operators.skew import look_up_tokens, with_derived
+from chatlens.sources.scratch import ROW_ID
 
 
 class JoinedLexicon(RelationalScorer):
     """Explodes the texts into tokens, joins them to the lexicon and regroups the hits by text.
 
-    The join carries no hint, so Spark chooses its kind by the lexicon's size, and adaptive
-    execution splits the partitions of very common tokens. For batch jobs only.
+    The commonest tokens are looked up by broadcast, so that none makes a hot partition. It stores
+    working tables, so on a stream it must be applied batch by batch.
     """
 
     def __init__(self, table: DataFrame):
         self._table = table
 
+    @cached_property
+    def fingerprint(self) -> str:
+        return f"standard {digest_of(self._table)}"
+
     def score_texts(self, texts: DataFrame) -> DataFrame:
         text = F.col("text")
         return (
             texts.withColumns({"mixed_case": text.rlike("[a-z]"), "emphasis": rule.emphasis(text)})
             .select("*", F.posexplode(lexicon_tokens(text)).alias("position", "spelling"))
             .withColumn("token", F.lower("spelling"))
-            .join(self._table, "token", "left")
+            .drop("text")
+            .transform(look_up_tokens, self._table)
             .where(F.col("kind").isNotNull() | (F.col("token") == rule.CONTRAST_WORD))
             .withColumn("adjusted", _adjusted_valence())
             .groupBy(*TEXT_KEY)
@@ -35,18 +43,20 @@ class JoinedLexicon(RelationalScorer):
 
     def match(self, df: DataFrame, text: Column) -> DataFrame:
         """Add token_count, and matches: the text's tokens that have a valence, with repeats."""
-        rows = with_row_ids(df)
-        tokens = lexicon_tokens(F.coalesce(text, F.lit("")))
-        matches = (
-            rows.select(ROW_ID, F.explode(tokens).alias("token"))
-            .withColumn("token", F.lower("token"))
-            .join(self._table.where(F.col("valence").isNotNull()), "token")
-            .groupBy(ROW_ID)
-            .agg(F.collect_list("token").alias("matches"))
-        )
-        return rows.join(matches, ROW_ID, "left").select(
+
+        def find_matches(texts: DataFrame) -> DataFrame:
+            return (
+                texts.select(ROW_ID, F.explode(lexicon_tokens(F.col("value"))).alias("token"))
+                .withColumn("token", F.lower("token"))
+                .transform(look_up_tokens, self._table)
+                .where(F.col("valence").isNotNull())
+                .groupBy(ROW_ID)
+                .agg(F.collect_list("token").alias("matches"))
+            )
+
+        return with_derived(df, text, find_matches).select(
             *df.columns,
-            F.array_size(tokens).alias("token_count"),
+            F.zeroifnull(F.array_size(lexicon_tokens(text))).alias("token_count"),
             F.coalesce("matches", F.array()).alias("matches"),
         )
 

@@ -1,5 +1,6 @@
 """The interface of a sentiment scorer, and scorers that work on one Arrow batch at a time."""
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 
@@ -8,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.polarity import SCORE_DECIMALS
+from chatlens.operators.skew import with_derived
 from chatlens.schema import SCORE
-from chatlens.sources.scratch import ROW_ID, with_row_ids
+from chatlens.sources.scratch import ROW_ID
 
 BatchFunction = Callable[[pa.Array], pa.Array]
 
@@ -29,9 +30,30 @@ def readable(texts: pa.Array) -> pa.Array:
     return filled
 
 
+def lower_case(strings: pa.Array) -> pa.Array:
+    """Lower case as Spark and Python have it. Arrow's own differs for a dotted I and final sigma."""
+    differs = pc.match_substring_regex(strings, "[İΣ]")
+    mended = pa.array([text.lower() for text in strings.filter(differs).to_pylist()], strings.type)
+    return pc.replace_with_mask(pc.utf8_lower(strings), differs, mended)
+
+
+def digest_of(table: pa.Table | DataFrame) -> str:
+    """A digest of a word list's rows, whatever their order."""
+    if isinstance(table, pa.Table):
+        content = table.sort_by("token").to_pydict()
+    else:
+        content = table.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)"))).first()
+    return hashlib.sha256(repr(content).encode()).hexdigest()
+
+
 class Scorer(ABC):
     """Gives each text a float from -1 to 1 with four decimals; null for null or empty text."""
 
+    @property
+    @abstractmethod
+    def fingerprint(self) -> str:
+        """Names the rules and the word list, so that stored scores can be told to be outdated."""
+
     @abstractmethod
     def score(self, df: DataFrame, text: Column, output: str = SCORE) -> DataFrame:
         """Add the score of one text per row."""
@@ -89,32 +111,13 @@ class RelationalScorer(Scorer):
         return self.score_each(df, F.array(text), output).withColumn(output, F.col(output)[0])
 
     def score_each(self, df: DataFrame, texts: Column, output: str) -> DataFrame:
-        rows = with_row_ids(df)
-        scores = (
-            self.score_texts(rows.select(ROW_ID, F.posexplode(texts).alias("item", "text")))
-            .groupBy(ROW_ID)
-            .agg(F.map_from_entries(F.collect_list(F.struct("item", "score"))).alias("_scores"))
-        )
+        def score_lists(lists: DataFrame) -> DataFrame:
+            items = lists.select(ROW_ID, F.posexplode("value").alias("item", "text"))
+            by_item = F.map_from_entries(F.collect_list(F.struct("item", "score")))
+            return self.score_texts(items).groupBy(ROW_ID).agg(by_item.alias("_scores"))
 
         def score_of(text: Column, item: Column) -> Column:
             return F.when(text != "", F.coalesce(F.col("_scores")[item], F.lit(0.0))).cast("float")
 
-        scored = rows.join(scores, ROW_ID, "left").withColumn(output, F.transform(texts, score_of))
-        return scored.drop(ROW_ID, "_scores")
-
-
-def analyzer_scorer(make_analyzer: Callable[[], object]) -> Scorer:
-    """Score with a third-party analyzer whose polarity_scores(text) has a "compound" value.
-
-    Pass its class, for example nltk.sentiment.SentimentIntensityAnalyzer. It must be installed
-    on the executors, where it is built once per task.
-    """
-
-    def start() -> BatchFunction:
-        analyze = make_analyzer().polarity_scores
-        return lambda texts: pa.array(
-            [round(analyze(text)["compound"], SCORE_DECIMALS) for text in texts.to_pylist()],
-            pa.float32(),
-        )
-
-    return BatchScorer(start)
+        scored = with_derived(df, texts, score_lists)
+        return scored.withColumn(output, F.transform(texts, score_of)).drop("_scores")

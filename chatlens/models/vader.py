@@ -1,20 +1,34 @@
-"""VADER's complete rule set, special cases included, as Spark joins and windows.
+"""VADER's complete rule set, special cases included, on Arrow batches.
 
 The everyday rule in chatlens.functions.polarity leaves out idioms, "least", "kind of", "never
 so" and several quirks. This scorer has them, modelled on NLTK's variant of the analyzer, and takes
 only the valences from its table. It reproduces the well-known example scores but has not been
-compared with that package at large; analyzer_scorer runs the package itself.
+compared with that package at large.
 """
 
 import re
-from functools import reduce
+from collections.abc import Collection
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions import polarity as rule
-from chatlens.functions.lists import lookup
-from chatlens.models.scorers import TEXT_KEY, RelationalScorer
+from chatlens.models.broadcast_lexicon import compound_scores, contrast_factors
+from chatlens.models.scorers import (
+    TEXT_KEY,
+    BatchScorer,
+    RelationalScorer,
+    Scorer,
+    digest_of,
+    lower_case,
+    readable,
+)
+from chatlens.operators.skew import look_up_tokens
+from chatlens.sources.small import MAX_BROADCAST_ROWS, collect_if_small
 
 # VADER's modifier words, negations and idioms, and the marks that it strips from a word.
 BOOSTERS = """
@@ -50,125 +64,167 @@ MARKS = """. ! ? , ; : - ' " !! !!! ?? ??? ?!? !?! ?!?! !?!?""".split()
 
 # Where an idiom may lie around a word, as first and last offset; the earlier span wins.
 _IDIOM_SPANS = [(0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2)]
-_OFFSETS = range(-3, 3)
+_MARK = "|".join(map(re.escape, MARKS))
+_MARKED_WORD = f"^(?:(?:{_MARK})([^[:punct:]]{{2,}})|([^[:punct:]]{{2,}})(?:{_MARK}))$"
 
 
-class VaderScorer(RelationalScorer):
-    """Scores with a table (token, valence) of any size. For batch jobs only."""
+def load_vader(table: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> Scorer:
+    """The scorer for a table (token, valence) of any size. Both kinds run the same rules."""
+    valences = table.select("token", "valence").dropna()
+    entries = collect_if_small(valences, max_broadcast_rows)
+    return _JoinedVader(valences) if entries is None else _BroadcastVader(entries)
 
-    def __init__(self, table: DataFrame):
-        self._valences = table.select("token", "valence").dropna()
-
-    def score_texts(self, texts: DataFrame) -> DataFrame:
-        text = Window.partitionBy(*TEXT_KEY)
-        in_order = text.orderBy("position")
-        hit = F.when(F.col("valence").isNotNull(), F.col("position")).otherwise(-1)
-        earlier_hits = F.array(*[F.lag(hit, back, -1).over(in_order) for back in (1, 2, 3)])
-        # A repeated spelling is always valued in the context of its first occurrence.
-        as_first_seen = F.first("own").over(
-            Window.partitionBy(*TEXT_KEY, "spelling").orderBy("position")
-        )
-        return (
-            _words_in_context(texts)
-            .join(self._valences, "token", "left")
-            .where(F.col("valence").isNotNull() | (F.col("token") == rule.CONTRAST_WORD))
-            .withColumn("earlier_hits", earlier_hits)
-            .withColumn("contrast", rule.contrast_factor(text))
-            .transform(_with_own_valence)
-            .withColumn("adjusted", as_first_seen * F.col("contrast"))
-            .groupBy(*TEXT_KEY)
-            .agg(rule.compound(F.sum("adjusted"), F.max("emphasis")).alias("score"))
-        )
-
-
-def _words_in_context(texts: DataFrame) -> DataFrame:
-    """One row per token of two or more characters, with the spellings around it."""
-    mark = "|".join(map(re.escape, MARKS))
-    marked_word = rf"^(?:(?:{mark})(\P{{Punct}}{{2,}}+)|(\P{{Punct}}{{2,}}+)(?:{mark}))$"
-    pieces = F.regexp_extract_all("text", F.lit(r"(?U)\S{2,}"), 0)
-    stripped = F.transform(pieces, lambda piece: F.regexp_replace(piece, marked_word, "$1$2"))
-    spellings = F.col("spellings")
-    mixed_case = F.exists(spellings, lambda spelling: ~_in_capitals(spelling))
-    nearby = F.array(*[F.get(spellings, F.col("position") + offset) for offset in _OFFSETS])
-    return (
-        texts.withColumn("spellings", stripped)
-        .withColumns({"mixed_case": mixed_case, "emphasis": rule.emphasis(F.col("text"))})
-        .select("*", F.posexplode_outer(spellings).alias("position", "spelling"))
-        .withColumns({"token": F.lower("spelling"), "nearby": nearby})
-        .drop("text", "spellings")
-    )
-
-
-def _with_own_valence(hits: DataFrame) -> DataFrame:
-    """Add own: the valence after each rule in turn. Later rules follow its sign at that point."""
-    own = F.col("own")
-    steps = [
-        F.col("valence") + F.signum("valence") * _stress(0),
-        *[F.when(_may_modify(back), _modified(own, back)).otherwise(own) for back in (1, 2, 3)],
-        F.when(_may_modify(3), _in_phrases(own)).otherwise(own),
-        F.when(_follows_bare_least(), own * rule.NEGATION_FACTOR).otherwise(own),
-        F.when(_is_modifier(), 0.0).otherwise(own),
-    ]
-    valued = reduce(lambda rows, step: rows.withColumn("own", step), steps, hits)
-    return valued.withColumn("own", F.when(F.col("valence").isNotNull(), own))
-
-
-def _modified(valence: Column, back: int) -> Column:
-    """The valence under the influence of the token so many places back."""
-    word = F.lower(_spelling(-back))
-    step = F.when(word.isin(BOOSTERS), rule.MODIFIER_STEP["booster"]).when(
-        word.isin(DAMPENERS), rule.MODIFIER_STEP["dampener"]
-    )
-    outward = F.zeroifnull(step + _stress(-back)) * rule.DECAY_BY_DISTANCE[back - 1]
-    boosted = valence + F.when(valence < 0, -outward).otherwise(outward)
-
-    negates = word.isin(NEGATIONS) | word.contains("n't")
-    factor = F.when(negates, rule.NEGATION_FACTOR).otherwise(1.0)
-    never_so = _phrase(-back, 1 - back).isin("never so", "never this")
-    if back == 3:
-        never_so |= _spelling(-1).isin("so", "this")
-    if back in NEVER_SO_FACTOR_BY_DISTANCE:
-        factor = F.when(never_so, NEVER_SO_FACTOR_BY_DISTANCE[back]).otherwise(factor)
-    return boosted * factor
 
+class _BroadcastVader(BatchScorer):
+    def __init__(self, entries: pa.Table):
+        super().__init__(lambda: partial(_score, entries))
+        self._entries = entries
 
-def _in_phrases(valence: Column) -> Column:
-    """The valence, replaced by that of an idiom and lowered by a dampening phrase before it."""
-    idioms = [lookup(IDIOMS, _phrase(*span)) for span in _IDIOM_SPANS]
-    hedged = _phrase(-3, -2).isin(DAMPENING_PHRASES) | _phrase(-2, -1).isin(DAMPENING_PHRASES)
-    hedge = F.when(hedged, rule.MODIFIER_STEP["dampener"]).otherwise(0.0)
-    return F.coalesce(*idioms, valence) + hedge
+    @cached_property
+    def fingerprint(self) -> str:
+        return f"vader {digest_of(self._entries)}"
 
 
-def _may_modify(back: int) -> Column:
-    """Whether there is a token so far back, and it has no valence of its own."""
-    has_valence = F.array_contains("earlier_hits", F.col("position") - back)
-    return (F.col("position") >= back) & ~has_valence
+class _JoinedVader(RelationalScorer):
+    """Fetches each text's own few entries by a join, and scores it with those."""
 
+    def __init__(self, valences: DataFrame):
+        self._valences = valences
 
-def _follows_bare_least() -> Column:
-    softened = F.lower(_spelling(-2)).isin("at", "very").eqNullSafe(True)
-    return _may_modify(1) & (F.lower(_spelling(-1)) == "least") & ~softened
+    @cached_property
+    def fingerprint(self) -> str:
+        return f"vader {digest_of(self._valences)}"
 
+    def score_texts(self, texts: DataFrame) -> DataFrame:
+        @F.arrow_udf("array<string>")
+        def tokens_of(batch: pa.Array) -> pa.Array:
+            tokens = _Tokens(readable(batch))
+            return pa.ListArray.from_arrays(tokens.starts, tokens.lowered.take(tokens.spelling))
 
-def _is_modifier() -> Column:
-    return F.col("token").isin(BOOSTERS + DAMPENERS) | (F.lower(_phrase(0, 1)) == "kind of")
-
-
-def _stress(offset: int) -> Column:
-    stressed = F.col("mixed_case") & _in_capitals(_spelling(offset))
-    return F.when(stressed, rule.CAPITALS_BOOST).otherwise(0.0)
-
+        @F.arrow_udf("float")
+        def sentiment(batch: pa.Array, entries: pa.Array) -> pa.Array:
+            return _score(pa.Table.from_struct_array(entries.flatten()), readable(batch))
 
-def _in_capitals(spelling: Column) -> Column:
-    return (F.upper(spelling) == spelling) & (F.lower(spelling) != spelling)
+        tokens = texts.select(*TEXT_KEY, F.explode(F.array_distinct(tokens_of("text"))))
+        return (
+            look_up_tokens(tokens.toDF(*TEXT_KEY, "token"), self._valences)
+            .where(F.col("valence").isNotNull())
+            .groupBy(*TEXT_KEY)
+            .agg(F.collect_list(F.struct("token", "valence")).alias("entries"))
+            .join(texts, list(TEXT_KEY))
+            .select(*TEXT_KEY, sentiment("text", "entries").alias("score"))
+        )
 
 
-def _spelling(offset: int) -> Column:
-    return F.col("nearby")[_OFFSETS.index(offset)]
+class _Tokens:
+    """A batch's tokens of two or more characters; text i has those from starts[i] to starts[i + 1].
+
+    `spelling` gives each token's place in `spellings`, `lowered` and `in_capitals`.
+    """
+
+    def __init__(self, texts: pa.Array):
+        pieces = pc.utf8_split_whitespace(texts)
+        raw = pieces.values.dictionary_encode()
+        counted = np.asarray(pc.utf8_length(raw.dictionary))[raw.indices.to_numpy()] > 1
+        bare = pc.replace_substring_regex(raw.dictionary, _MARKED_WORD, r"\1\2").dictionary_encode()
+        self.starts = np.append(0, np.cumsum(counted))[pieces.offsets.to_numpy()]
+        self.spelling = bare.indices.to_numpy()[raw.indices.to_numpy()[counted]]
+        self.spellings = bare.dictionary
+        self.lowered = lower_case(self.spellings)
+        self.in_capitals = np.asarray(pc.utf8_is_upper(self.spellings), bool)
+
+
+class _Hits:
+    """The tokens that have a valence, and tests on the tokens at an offset from each."""
+
+    def __init__(self, tokens: _Tokens, entries: pa.Table):
+        valences = entries["valence"].take(pc.index_in(tokens.lowered, entries["token"]))
+        self.tokens = tokens
+        self.has_valence = np.asarray(valences.is_valid(), bool)
+        self.places = np.flatnonzero(self.has_valence[tokens.spelling])
+        self.valence = np.asarray(valences, float)[tokens.spelling[self.places]]
+        self.text = np.searchsorted(tokens.starts, self.places, side="right") - 1
+        self.text_start, self.text_end = tokens.starts[self.text], tokens.starts[self.text + 1]
+        plain_before = np.append(0, np.cumsum(~tokens.in_capitals[tokens.spelling]))
+        self._mixed_case = plain_before[self.text_end] > plain_before[self.text_start]
+
+    def holds(self, offset: int, by_spelling: np.ndarray | pa.Array) -> np.ndarray:
+        """Whether the text has a token at the offset, and its spelling passes the test."""
+        places = self.places + offset
+        passes = np.asarray(by_spelling, bool)[self.tokens.spelling.take(places, mode="clip")]
+        return passes & (places >= self.text_start) & (places < self.text_end)
+
+    def is_among(self, offset: int, words: Collection[str]) -> np.ndarray:
+        return self.holds(offset, pc.is_in(self.tokens.lowered, pa.array(words)))
+
+    def spells(self, offset: int, *phrases: str) -> np.ndarray:
+        """Whether one of the phrases starts at the offset, in exactly that case."""
+        matches = [
+            [self.holds(at, pc.equal(self.tokens.spellings, word)) for at, word in words]
+            for words in (enumerate(phrase.split(), offset) for phrase in phrases)
+        ]
+        return np.any([np.all(match, axis=0) for match in matches], axis=0)
+
+    def may_modify(self, back: int) -> np.ndarray:
+        """Whether there is a token so far back, and it has no valence of its own."""
+        return self.holds(-back, ~self.has_valence)
+
+    def stress(self, offset: int) -> np.ndarray:
+        stressed = self._mixed_case & self.holds(offset, self.tokens.in_capitals)
+        return rule.CAPITALS_BOOST * stressed
+
+
+def _score(entries: pa.Table, texts: pa.Array) -> pa.Array:
+    tokens = _Tokens(texts)
+    hits = _Hits(tokens, entries)
+
+    # A repeated spelling is always valued in the context of its first occurrence.
+    uses = hits.text * len(tokens.spellings) + tokens.spelling[hits.places]
+    _, firsts, repeats = np.unique(uses, return_index=True, return_inverse=True)
+    valences = _own_valences(hits)[firsts[repeats]]
+
+    is_contrast = np.asarray(pc.equal(tokens.lowered, rule.CONTRAST_WORD), bool)
+    contrasts = np.flatnonzero(is_contrast[tokens.spelling])
+    valences *= contrast_factors(hits.places, contrasts, hits.text_start, hits.text_end)
+    return compound_scores(np.bincount(hits.text, valences, len(texts)), texts)
+
+
+def _own_valences(hits: _Hits) -> np.ndarray:
+    """The valences after each rule in turn. Later rules follow their signs at that point."""
+    own = hits.valence + np.sign(hits.valence) * hits.stress(0)
+    for back in (1, 2, 3):
+        own = np.where(hits.may_modify(back), _modified(hits, own, back), own)
+    own = np.where(hits.may_modify(3), _in_phrases(hits, own), own)
+
+    bare_least = hits.is_among(-1, ["least"]) & ~hits.is_among(-2, ["at", "very"])
+    own[hits.may_modify(1) & bare_least] *= rule.NEGATION_FACTOR
+    kind_of = hits.is_among(0, ["kind"]) & hits.is_among(1, ["of"])
+    own[hits.is_among(0, BOOSTERS + DAMPENERS) | kind_of] = 0
+    return own
+
+
+def _modified(hits: _Hits, valence: np.ndarray, back: int) -> np.ndarray:
+    """The valences under the influence of the tokens so many places back."""
+    kinds = [hits.is_among(-back, BOOSTERS), hits.is_among(-back, DAMPENERS)]
+    steps = [rule.MODIFIER_STEP[kind] + hits.stress(-back) for kind in ("booster", "dampener")]
+    outward = np.select(kinds, steps) * rule.DECAY_BY_DISTANCE[back - 1]
+    boosted = valence + np.where(valence < 0, -outward, outward)
+
+    contracted = hits.holds(-back, pc.match_substring(hits.tokens.lowered, "n't"))
+    factor = np.where(hits.is_among(-back, NEGATIONS) | contracted, rule.NEGATION_FACTOR, 1.0)
+    if back in NEVER_SO_FACTOR_BY_DISTANCE:
+        never_so = hits.spells(-back, "never so", "never this")
+        if back == 3:
+            never_so |= hits.spells(-1, "so", "this")
+        factor[never_so] = NEVER_SO_FACTOR_BY_DISTANCE[back]
+    return boosted * factor
 
 
-def _phrase(first: int, last: int) -> Column:
-    """The spellings at these offsets, joined by spaces; null if the text does not reach so far."""
-    spellings = map(_spelling, range(first, last + 1))
-    return reduce(lambda phrase, spelling: F.concat(phrase, F.lit(" "), spelling), spellings)
+def _in_phrases(hits: _Hits, valence: np.ndarray) -> np.ndarray:
+    """The valences, replaced by that of an idiom and lowered by a dampening phrase before them."""
+    for first, last in reversed(_IDIOM_SPANS):
+        for idiom, value in IDIOMS.items():
+            if len(idiom.split()) == last - first + 1:
+                valence = np.where(hits.spells(first, idiom), value, valence)
+    hedged = hits.spells(-3, *DAMPENING_PHRASES) | hits.spells(-2, *DAMPENING_PHRASES)
+    return valence + hedged * rule.MODIFIER_STEP["dampener"]

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import words
-from chatlens.sources.scratch import ROW_ID, with_row_ids
+from chatlens.operators.skew import look_up_tokens, with_derived
+from chatlens.sources.scratch import ROW_ID
 from chatlens.sources.small import MAX_BROADCAST_ROWS, collect_if_small
 
 # Lower-cases ASCII letters, keeps digits, and makes a space of every other byte.
@@ -80,16 +81,18 @@ def _sum_in_place(text: Column, table: pa.Table, width: int, max_words: int | No
 def _sum_by_join(
     df: DataFrame, text: Column, table: DataFrame, output: str, width: int, max_words: int | None
 ) -> DataFrame:
-    rows = with_row_ids(df)
-    read = words(text) if max_words is None else F.slice(words(text), 1, max_words)
-    sums = (
-        rows.select(ROW_ID, F.explode(read).alias("token"))
-        .join(table, "token")
-        .groupBy(ROW_ID)
-        .agg(F.array(*[F.sum(F.col("weights")[k]) for k in range(width)]).alias(output))
-    )
-    filled = F.when(text.isNotNull(), F.coalesce(output, F.lit([0.0] * width)))
-    return rows.join(sums, ROW_ID, "left").withColumn(output, filled).drop(ROW_ID)
+    def sum_weights(texts: DataFrame) -> DataFrame:
+        read = words(F.col("value"))
+        read = read if max_words is None else F.slice(read, 1, max_words)
+        return (
+            look_up_tokens(texts.select(ROW_ID, F.explode(read).alias("token")), table)
+            .where(F.col("weights").isNotNull())
+            .groupBy(ROW_ID)
+            .agg(F.array(*[F.sum(F.col("weights")[k]) for k in range(width)]).alias("_sums"))
+        )
+
+    filled = F.when(text.isNotNull(), F.coalesce("_sums", F.lit([0.0] * width)))
+    return with_derived(df, text, sum_weights).withColumn(output, filled).drop("_sums")
 
 
 def _require_width(widths: list[int | None], width: int) -> None:

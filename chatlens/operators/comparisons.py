@@ -137,16 +137,14 @@ def document_label_comparison(
 ) -> DataFrame:
     """Per lang, compare the documents labelled toxic 1 with those labelled 0, matched on doc_id.
 
-    No text is ever shuffled: few labels are broadcast so that only their documents are scored,
-    and many are joined to the scores afterwards.
+    Only labelled documents are scored. If the labels are few enough to broadcast, no text is
+    shuffled either.
     """
     toxic = F.col("toxic")
     verdicts = labels.where(toxic.isin(0, 1)).select("doc_id", (toxic == 1).alias("flagged"))
     if labels.count() <= max_broadcast_labels:
-        scored = text_sentiment(documents.join(F.broadcast(verdicts), "doc_id"), scorer)
-    else:
-        scored = text_sentiment(documents, scorer).join(verdicts, "doc_id")
-    return compare_sides(scored, by=["lang"])
+        verdicts = F.broadcast(verdicts)
+    return compare_sides(text_sentiment(documents.join(verdicts, "doc_id"), scorer), by=["lang"])
 
 
 def category_vs_clean_tests(scored: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:

@@ -1,15 +1,19 @@
 """Joins, running totals and top lists that stay parallel when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.sources.scratch import materialize
+from chatlens.sources.scratch import ROW_ID, materialize, with_row_ids
 
 # With this many keys served by broadcast, no other key can hold 1/HOT_KEYS of the rows.
 HOT_KEYS = 100_000
 
+# Fewer keys are broadcast where each comes with a result that is as long as a conversation.
+_HOT_VALUES = 1_000
+_LONGEST_PLAIN_TOKEN = 64
+
 
 def join_skewed(
     rows: DataFrame, table: DataFrame, key: str, weight: str, hot_keys: int = HOT_KEYS
@@ -23,6 +27,33 @@ def join_skewed(
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table, key))
 
 
+def look_up_tokens(rows: DataFrame, table: DataFrame, hot_keys: int = HOT_KEYS) -> DataFrame:
+    """Left-join rows to a table of any size on `token`, without shuffling the common tokens."""
+    # Long tokens go by a digest, which is longer than any other key, so the broadcast is bounded.
+    is_short = F.octet_length("token") < _LONGEST_PLAIN_TOKEN
+    key = F.when(is_short, F.col("token")).otherwise(F.sha2("token", 256)).alias("_key")
+    uses = rows.groupBy(key).agg(F.count("*").alias("_uses"))
+    used = materialize(uses.join(table.select("*", key).drop("token"), "_key", "left"), "tokens")
+    return join_skewed(rows.select("*", key), used, "_key", "_uses", hot_keys).drop("_key", "_uses")
+
+
+def with_derived(
+    df: DataFrame, value: Column, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add columns that take joins or groupings to compute, but depend on one value of a row alone.
+
+    `derive` gets each distinct value once, as (ROW_ID, value), and returns ROW_ID and the new
+    columns, which are null for a value that it leaves out. No other column of `df` is stored.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.array(value)), 256)).alias("_digest")
+    distinct = df.groupBy(digest).agg(F.first(value).alias("value"), F.count("*").alias("_rows"))
+    distinct = with_row_ids(distinct)
+    derived = distinct.drop("value").join(derive(distinct.select(ROW_ID, "value")), ROW_ID, "left")
+    stored = materialize(derived.drop(ROW_ID), "derived")
+    joined = join_skewed(df.select("*", digest), stored, "_digest", "_rows", _HOT_VALUES)
+    return joined.drop("_digest", "_rows")
+
+
 def running_totals(
     df: DataFrame,
     amounts: Sequence[str],

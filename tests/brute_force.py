@@ -78,6 +78,10 @@ def score(text, lexicon):
         if contrast not in (None, position):
             valence *= 0.5 if position < contrast else 1.5
         total += valence
+    return compound(total, text)
+
+
+def compound(total, text):
     if abs(total) < 1e-9:
         return 0.0
     questions = text.count("?")

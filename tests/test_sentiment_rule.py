@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from chatlens.models.broadcast_lexicon import BroadcastLexicon
 from chatlens.models.joined_lexicon import JoinedLexicon
 from chatlens.models.lexicon import load_lexicon
-from chatlens.models.scorers import analyzer_scorer
 from chatlens.operators.sentiment import text_sentiment
 from chatlens.sources.small import small_table
 from tests import brute_force, samples
@@ -102,10 +101,16 @@ def test_an_empty_lexicon_scores_zero(spark):
     assert scores_of(spark, scorer, ["good!", ""]) == {"good!": 0.0, "": None}
 
 
-def test_a_third_party_analyzer_can_stand_in(spark):
-    class ByLength:
-        def polarity_scores(self, text):
-            return {"compound": len(text) / 8}
+@pytest.mark.parametrize("max_broadcast_rows", [1, 9])
+def test_capitals_with_special_lower_case_forms(spark, max_broadcast_rows):
+    rows = [("nice", "valence", 1.8), ("καλός", "valence", 2.0), ("İyi".lower(), "valence", 1.0)]
+    scorer = load_lexicon(samples.lexicon_table(spark, rows), max_broadcast_rows)
+    expected = {"so NİCE": 0, "so ΚΑΛΌΣ": 0.4588, "so İyi": 0.25, "ΣΣ Σ": 0}
+    assert scores_of(spark, scorer, expected) == pytest.approx(expected)
 
-    scores = scores_of(spark, analyzer_scorer(ByLength), ["ab", "", None])
-    assert scores == {"ab": 0.25, "": None, None: None}
+
+def test_a_joined_lexicon_stores_no_other_column(spark):
+    unread = F.raise_error("made-up column that must not be read").cast("string")
+    table = small_table(spark, [["good"]], "text string").coalesce(1).withColumn("wide", unread)
+    scored = text_sentiment(table, JoinedLexicon(samples.lexicon_table(spark)))
+    assert_rows(scored.drop("wide"), [("good", brute_force.score("good", WORD_LIST))])

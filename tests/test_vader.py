@@ -1,14 +1,17 @@
 """VADER's complete rules, on the analyzer's well-known examples and on each special case."""
 
 import math
+import random
+import string
 
 import pytest
 
-from chatlens.models.vader import VaderScorer
+from chatlens.models import vader
 from chatlens.operators.sentiment import text_sentiment
 from chatlens.queries.sentiment import full_analyzer_sentiment
 from chatlens.sources.small import small_table
 from tests import brute_force
+from tests.comparing import assert_rows
 
 VALENCES = {
     "bad": -2.5,
@@ -63,8 +66,60 @@ SPECIAL_SUMS = {
 }
 
 
-def scores_of(spark, texts):
-    scorer = VaderScorer(small_table(spark, VALENCES.items(), "token string, valence double"))
+def token_by_token(text, valences):
+    """The same rules for one text, in plain Python."""
+    if not text:
+        return None
+
+    def bare(piece):
+        core = piece.strip(string.punctuation)
+        marked = any(piece in (mark + core, core + mark) for mark in vader.MARKS)
+        return core if marked and len(core) > 1 and not {*core} & {*string.punctuation} else piece
+
+    tokens = [bare(piece) for piece in text.split() if len(piece) > 1]
+    lowered = [token.lower() for token in tokens]
+    mixed_case = not all(map(str.isupper, tokens))
+
+    def valence_at(at):
+        def phrase(first, last):
+            inside = at + first >= 0 and at + last < len(tokens)
+            return " ".join(tokens[at + first : at + last + 1]) if inside else ""
+
+        if lowered[at] in vader.BOOSTERS + vader.DAMPENERS or phrase(0, 1).lower() == "kind of":
+            return 0
+        value = valences[lowered[at]]
+        value += math.copysign(0.733, value) * (mixed_case and tokens[at].isupper())
+        free = [back for back in (1, 2, 3) if back <= at and lowered[at - back] not in valences]
+        for back in free:
+            word = lowered[at - back]
+            if word in vader.BOOSTERS + vader.DAMPENERS:
+                step = 0.293 if word in vader.BOOSTERS else -0.293
+                step += 0.733 * (mixed_case and tokens[at - back].isupper())
+                value += step * (1, 0.95, 0.9)[back - 1] * (-1 if value < 0 else 1)
+            never_so = phrase(-back, 1 - back) in ("never so", "never this")
+            if back > 1 and (never_so or back == 3 and phrase(-1, -1) in ("so", "this")):
+                value *= 1.5 if back == 2 else 1.25
+            elif word in vader.NEGATIONS or "n't" in word:
+                value *= -0.74
+        if 3 in free:
+            spans = [(0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2)]
+            value = next(filter(None, (vader.IDIOMS.get(phrase(*span)) for span in spans)), value)
+            value -= 0.293 * bool({phrase(-3, -2), phrase(-2, -1)} & {*vader.DAMPENING_PHRASES})
+        after_least = 1 in free and lowered[at - 1] == "least"
+        return value * (-0.74 if after_least and phrase(-2, -2).lower() not in ("at", "very") else 1)
+
+    but = lowered.index("but") if "but" in lowered else None
+    total = sum(
+        valence_at(tokens.index(token)) * (1 if but in (None, at) else 0.5 if at < but else 1.5)
+        for at, token in enumerate(tokens)
+        if lowered[at] in valences
+    )
+    return brute_force.compound(total, text)
+
+
+def scores_of(spark, texts, max_broadcast_rows=100):
+    valences = small_table(spark, VALENCES.items(), "token string, valence double")
+    scorer = vader.load_vader(valences, max_broadcast_rows)
     table = small_table(spark, [[text] for text in texts], "text string")
     return dict(text_sentiment(table, scorer).collect())
 
@@ -78,13 +133,25 @@ def test_special_cases(spark):
     assert scores_of(spark, SPECIAL_SUMS) == pytest.approx(expected)
 
 
-def test_every_conversation_and_message_with_text_gets_a_score(spark, odd_data_dir):
-    shapes = [
-        [score is not None for score in (row.sentiment_score, *(row.message_scores or []))]
-        for row in full_analyzer_sentiment(spark, odd_data_dir).collect()
-    ]
+@pytest.mark.parametrize("max_broadcast_rows", [1, 100])
+def test_random_texts_score_as_they_do_token_by_token(spark, max_broadcast_rows):
+    rng = random.Random(0)
+    pieces = [*VALENCES, *vader.IDIOMS, *vader.DAMPENING_PHRASES, "never so", "at least"]
+    pieces += "GOOD, -bad (good) VERY very barely never this not won't least but a the ?? İ".split()
+    texts = [" ".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(3000)] + [None]
+    expected = {text: token_by_token(text, VALENCES) for text in texts}
+    assert scores_of(spark, texts, max_broadcast_rows) == expected
+
+
+def test_every_conversation_and_message_scores_as_it_does_token_by_token(spark, any_data_dir):
+    lexicon = brute_force.lexicon_of(any_data_dir)
+    valences = {token: valence for token, (_, valence) in lexicon.items() if valence}
     expected = [
-        [bool(text) for text in (brute_force.joined(row), *brute_force.contents(row))]
-        for row in brute_force.english_chats(odd_data_dir)
+        (
+            row.get("conversation_id") or row["conversation_hash"],
+            token_by_token(brute_force.joined(row), valences),
+            [token_by_token(text, valences) for text in brute_force.contents(row)],
+        )
+        for row in brute_force.english_chats(any_data_dir)
     ]
-    assert sorted(shapes) == sorted(expected)
+    assert_rows(full_analyzer_sentiment(spark, any_data_dir), expected)
