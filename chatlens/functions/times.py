@@ -8,17 +8,6 @@ from pyspark.sql import functions as F
 _MICROSECOND = timedelta(microseconds=1)
 
 
-def as_instant(moment: Column) -> Column:
-    """A timestamp_ntz read as UTC. Watermarks only accept this type."""
-    return F.timestamp_micros(_epoch_micros(moment))
-
-
-def utc_date(instant: Column) -> Column:
-    """The calendar date of an instant in UTC."""
-    days = F.floor(F.unix_micros(instant) / (timedelta(days=1) // _MICROSECOND))
-    return F.date_from_unix_date(days.cast("int"))
-
-
 def time_slot(moment: Column, length: timedelta) -> Column:
     """The number of the period of this length, counted from 1970, that holds a timestamp_ntz."""
     return F.floor(_epoch_micros(moment) / (length // _MICROSECOND))

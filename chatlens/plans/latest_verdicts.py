@@ -8,7 +8,7 @@ from chatlens.functions.lists import count_true
 from chatlens.functions.moderation import entry_count, entry_flags
 from chatlens.operators.skew import top_per_group
 from chatlens.schema import CONVERSATION_IDENTITY, DELIVERY_SCHEMA, ENTRIES
-from chatlens.sources.batches import BatchTable
+from chatlens.sources.changes import ChangeTable
 
 _VERDICTS = StructType(
     [DELIVERY_SCHEMA[name] for name in (*CONVERSATION_IDENTITY, "received_at", ENTRIES)]
@@ -25,31 +25,24 @@ def latest_verdicts(deliveries: DataFrame) -> DataFrame:
 class LatestVerdicts:
     """A table with one row per conversation, which batches update in any order.
 
-    It is partitioned by the week in which a conversation started, and an update rewrites only
-    the weeks that it touches, into a new version. Until that version is committed, readers see
-    the previous table.
+    An update stores only its own rows. They replace outdated ones whenever the table is read, and
+    for good when it is compacted. Until an update is complete, readers see the previous table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._verdicts = BatchTable(spark, f"{folder}/verdicts", _VERDICTS)
-        self._rejected = BatchTable(spark, f"{folder}/rejected", DELIVERY_SCHEMA)
+        self._verdicts = ChangeTable(spark, f"{folder}/verdicts", _VERDICTS, latest_verdicts)
+        self._rejected = ChangeTable(spark, f"{folder}/rejected", DELIVERY_SCHEMA)
 
     def upsert(self, batch: str, deliveries: DataFrame) -> None:
-        """Merge in a named batch. Rows without a full identity go to the side table instead."""
+        """Merge in a named batch, once. Rows without a full identity go to the side table."""
         identified = ~F.array_contains(F.array(*map(F.isnull, CONVERSATION_IDENTITY)), True)
-        self._rejected.commit(batch, deliveries.where(~identified))
-
-        week = F.trunc(F.col("started_at").cast("date"), "week").cast("string")
-        incoming = deliveries.where(identified).select(_VERDICTS.names)
-        weeks = {row.week for row in incoming.select(week.alias("week")).distinct().collect()}
-        candidates = self._verdicts.read_last_per_partition(weeks).unionByName(incoming)
-        updated = latest_verdicts(candidates).withColumn("week", week)
-        self._verdicts.commit(len(self._verdicts.batches()), updated, partition_by="week")
+        self._rejected.append(batch, deliveries.where(~identified))
+        self._verdicts.append(batch, deliveries.where(identified).select(_VERDICTS.names))
 
     def read(self) -> DataFrame:
         """The current rows, with their entry_count and flagged_entries."""
         counts = {"entry_count": entry_count(), "flagged_entries": count_true(entry_flags())}
-        return self._verdicts.read_last_per_partition().withColumns(counts)
+        return self._verdicts.read().withColumns(counts)
 
     def rejected(self) -> DataFrame:
         return self._rejected.read()

@@ -12,6 +12,14 @@ from chatlens.sources.small import small_table
 _MARKER = "_COMMITTED"
 
 
+def folder_name(batch: str | int) -> str:
+    """A batch's name or number as the name of a file or folder."""
+    name = f"{batch:012d}" if isinstance(batch, int) else batch
+    if not re.fullmatch("[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+        raise ValueError(f"the batch name {name!r} is not a plain folder name")
+    return name
+
+
 class BatchTable:
     """A folder with one Parquet subfolder per batch, for one writer at a time.
 
@@ -32,11 +40,11 @@ class BatchTable:
     def has(self, batch: str | int) -> bool:
         return (self._subfolder(batch) / _MARKER).exists()
 
-    def commit(self, batch: str | int, rows: DataFrame, partition_by: str | None = None) -> None:
+    def commit(self, batch: str | int, rows: DataFrame) -> None:
         """Store the rows under the batch's name, unless that batch is already committed."""
         if not self.has(batch):
             folder = self._subfolder(batch)
-            rows.write.parquet(str(folder), mode="overwrite", partitionBy=partition_by)
+            rows.write.parquet(str(folder), mode="overwrite")
             (folder / _MARKER).write_text("")
 
     def read(self, batches: Sequence[str | int] | None = None) -> DataFrame:
@@ -44,27 +52,8 @@ class BatchTable:
         names = self.batches() if batches is None else batches
         return self._scan([str(self._subfolder(name)) for name in names])
 
-    def read_last(self) -> DataFrame:
-        """The rows of the last batch, for tables in which each batch replaces the one before."""
-        return self.read(self.batches()[-1:])
-
-    def read_last_per_partition(self, values: Collection[str] | None = None) -> DataFrame:
-        """Each partition as the last batch that holds it stored it, optionally only some.
-
-        This lets a batch replace the partitions it touches without rewriting the others.
-        """
-        newest = {
-            path.rpartition("=")[2]: path
-            for batch in self.batches()
-            for path in self._subfolder(batch).glob("*=*")
-        }
-        return self._scan([p for value, p in newest.items() if values is None or value in values])
-
     def _subfolder(self, batch: str | int) -> Location:
-        name = f"{batch:012d}" if isinstance(batch, int) else batch
-        if not re.fullmatch("[A-Za-z0-9][A-Za-z0-9_.-]*", name):
-            raise ValueError(f"the batch name {name!r} is not a plain folder name")
-        return self._folder / name
+        return self._folder / folder_name(batch)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:

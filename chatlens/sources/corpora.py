@@ -1,5 +1,6 @@
 """Reading differently shaped Parquet corpora in one schema."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chatlens.schema import CORPUS_SCHEMA, require_fields, under_source_names
+from chatlens.sources.filesystem import Location
+from chatlens.sources.footers import require_fields_in_files
 
 
 def scan_shards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -25,7 +28,7 @@ class CorpusSource:
 
     The wanted schema is handed to the Parquet reader, which matches nested fields by name. Extra
     fields are therefore never decoded, no list is rebuilt, and a query that needs one leaf of the
-    conformed corpus still reads only that leaf. All files of a source must share one schema.
+    conformed corpus still reads only that leaf. The files may differ in their extra fields.
     """
 
     paths: Sequence[str]
@@ -36,9 +39,22 @@ class CorpusSource:
         return scan_shards(spark, self.paths)
 
     def read(self, spark: SparkSession, schema: StructType = CORPUS_SCHEMA) -> DataFrame:
-        """The rows in the given schema. Raises SchemaError if the files cannot supply it."""
+        """The rows in the given schema. Raises SchemaError if any file cannot supply it."""
+        wanted = self.validate(spark, schema)
+        return spark.read.schema(wanted).parquet(*self.paths).toDF(*schema.names)
+
+    def validate(self, spark: SparkSession, schema: StructType = CORPUS_SCHEMA) -> StructType:
+        """Check that every file can supply the schema, and return it as this source spells it."""
         stored = self.read_raw(spark).schema
         renames = {old: new for old, new in self.renames.items() if old in stored.names}
         wanted = under_source_names(schema, renames)
-        require_fields(stored, wanted, source=self.paths[0])
-        return spark.read.schema(wanted).parquet(*self.paths).toDF(*schema.names)
+        if len(self.paths) == 1 and Location(spark, self.paths[0]).is_file():
+            require_fields(stored, wanted, source=self.paths[0])
+        else:
+            require_fields_in_files(spark, self.paths, wanted)
+        return wanted
+
+    def fingerprint(self, spark: SparkSession) -> str:
+        """A digest that changes with the renames, and with any file's name, size or time."""
+        files = sorted(file for path in self.paths for file in Location(spark, path).files())
+        return hashlib.sha256(repr((files, sorted(self.renames.items()))).encode()).hexdigest()

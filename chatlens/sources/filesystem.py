@@ -1,7 +1,9 @@
 """Listings and marker files on any file system that Spark can reach (local, HDFS, S3, ...)."""
 
 import copy
+from collections.abc import Iterator
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,20 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The path, size and time of change of this file, or of the visible files below it."""
+        for status in self._files.listStatus(self._path):
+            name = status.getPath().getName()
+            if name.startswith((".", "_")) and "=" not in name:
+                continue
+            if status.isFile():
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+            else:
+                yield from (self / name).files()
+
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
@@ -63,18 +79,28 @@ class Location:
             stream.close()
 
 
-class TemporaryFolder:
-    """A folder that this run makes, and that is removed when the application ends at the latest."""
+class NewFolder:
+    """A folder that this run makes, which is the only kind that it may remove."""
 
     def __init__(self, parent: Location, name: str):
         self._made = parent / name
         if self._made.exists():
             raise FileExistsError(str(self._made))
         self._made._files.mkdirs(self._made._path)
-        self._made._files.deleteOnExit(self._made._path)
 
     def __str__(self) -> str:
         return str(self._made)
 
     def remove(self) -> None:
         self._made._files.delete(self._made._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._made._files.deleteOnExit(self._made._path)
+
+
+def arrow_path(address: str) -> tuple[fs.FileSystem, str]:
+    """How a Python task reaches a qualified path: on a mounted folder, HDFS, S3, GCS or Azure."""
+    scheme, _, rest = address.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else address)

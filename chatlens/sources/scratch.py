@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.sources.filesystem import Location, TemporaryFolder
+from chatlens.sources.filesystem import Location, NewFolder
 from chatlens.sources.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -68,9 +68,11 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         folder.remove()
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+def _new_folder(spark: SparkSession, purpose: str) -> NewFolder:
     root = Location(spark, _required_shared_folder(spark))
-    return TemporaryFolder(root, f"chatlens-{purpose}-{uuid.uuid4().hex}")
+    folder = NewFolder(root, f"chatlens-{purpose}-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    return folder
 
 
 def _required_shared_folder(spark: SparkSession) -> str:

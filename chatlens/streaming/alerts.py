@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,11 +10,13 @@ from chatlens.functions.moderation import is_toxic
 from chatlens.functions.times import time_slot
 from chatlens.operators.skew import running_totals
 from chatlens.schema import CONVERSATION_IDENTITY
-from chatlens.sources.batches import BatchTable
+from chatlens.sources.changes import ChangeTable
+from chatlens.sources.small import MAX_BROADCAST_ROWS
 from chatlens.streaming.jobs import StreamJob
 
 _INCIDENTS = """
-    conversation_id string, user_hash string, started_at timestamp_ntz, incident_at timestamp_ntz
+    conversation_id string, user_hash string, started_at timestamp_ntz, incident_at timestamp_ntz,
+    day date
 """
 _ALERTS = "user_hash string, alert_at timestamp_ntz, incident_count long"
 
@@ -44,8 +46,9 @@ class RepeatFlagAlerts(StreamJob):
 
     A toxic conversation is one incident, timed at its first delivery. It can be delivered again
     at any later date, so no watermark could safely forget it; incidents are kept in a table
-    instead, of which a batch reads only the time range that it can affect. Deliveries must come
-    in order of receipt.
+    instead. It is partitioned by the day of an incident or, if that is later, of its start, and a
+    batch reads only its own users on the days that it can affect. Deliveries must come in order
+    of receipt.
     """
 
     def __init__(
@@ -58,28 +61,39 @@ class RepeatFlagAlerts(StreamJob):
         super().__init__(spark, folder)
         self._threshold = threshold
         self._period = period
-        self._incidents = BatchTable(spark, f"{folder}/incidents", _INCIDENTS)
-        self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERTS)
+        self._incidents = ChangeTable(spark, f"{folder}/incidents", _INCIDENTS, partition_by="day")
+        self._alerts = ChangeTable(spark, f"{folder}/alerts", _ALERTS, _final_alerts)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         toxic = stream.where(is_toxic()).select(*CONVERSATION_IDENTITY, "received_at").dropna()
         return {"alerts": toxic.writeStream.foreachBatch(self._absorb)}
 
     def read(self) -> DataFrame:
-        """All alerts. One whose instant was split over two batches has its later, larger count."""
-        alerts = self._alerts.read().groupBy("user_hash", "alert_at")
-        return alerts.agg(F.max("incident_count").alias("incident_count"))
+        return self._alerts.read()
 
     def _absorb(self, toxic: DataFrame, batch: int) -> None:
-        earliest = toxic.agg(*[F.min(c).cast("string") for c in ("started_at", "received_at")])
-        first_start, first_receipt = (F.lit(at).cast("timestamp_ntz") for at in earliest.first())
+        earliest = [F.min(name).cast("string") for name in ("started_at", "received_at")]
+        size, *moments = toxic.agg(F.count("*"), *earliest).first()
+        first_start, first_receipt = (F.lit(moment).cast("timestamp_ntz") for moment in moments)
+        users = toxic.select("user_hash").distinct()
+        users = F.broadcast(users) if size <= MAX_BROADCAST_ROWS else users
+
+        def incidents_since(moment: Column) -> DataFrame:
+            recent = self._incidents.read().where(F.col("day") >= moment.cast("date"))
+            return recent.join(users, "user_hash", "left_semi")
 
         identity = list(CONVERSATION_IDENTITY)
         delivered = toxic.groupBy(identity).agg(F.min("received_at").alias("incident_at"))
-        known = self._incidents.read().where(F.col("started_at") >= first_start)
-        self._incidents.commit(batch, delivered.join(known, identity, "left_anti"))
+        new = delivered.join(incidents_since(first_start), identity, "left_anti")
+        day = F.greatest("started_at", "incident_at").cast("date")
+        self._incidents.append(batch, new.withColumn("day", day))
 
-        in_reach = F.col("incident_at") > first_receipt - F.lit(self._period)
-        counts = recent_incident_counts(self._incidents.read().where(in_reach), self._period)
+        in_reach = incidents_since(first_receipt - F.lit(self._period))
         due = (F.col("alert_at") >= first_receipt) & (F.col("incident_count") >= self._threshold)
-        self._alerts.commit(batch, counts.where(due))
+        self._alerts.append(batch, recent_incident_counts(in_reach, self._period).where(due))
+
+
+def _final_alerts(alerts: DataFrame) -> DataFrame:
+    """An alert whose instant was split over two batches has its later, larger count."""
+    per_instant = alerts.groupBy("user_hash", "alert_at")
+    return per_instant.agg(F.max("incident_count").alias("incident_count"))

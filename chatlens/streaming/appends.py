@@ -1,11 +1,13 @@
-"""Stateless streaming jobs, which append to a Parquet table through Spark's exactly-once sink."""
+"""Stateless streaming jobs, which append each row to a Parquet table exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from chatlens.models.scorers import BatchScorer
+from chatlens.models.scorers import Scorer
+from chatlens.operators.selection import filter_language
 from chatlens.operators.sentiment import scored_messages, with_message_scores
-from chatlens.schema import CORPUS_SCHEMA, SCORE
+from chatlens.schema import CORPUS_SCHEMA, ENGLISH, ENTRIES, MESSAGES, SCORE
+from chatlens.sources.batches import BatchTable
 from chatlens.streaming.jobs import StreamJob
 
 _MESSAGES = f"""
@@ -25,18 +27,27 @@ class CorpusMerge(StreamJob):
 
 
 class MessageScoring(StreamJob):
-    """Appends each English message's score and its own moderation flag."""
+    """Appends the score and the moderation flag of each message in the language."""
 
-    def __init__(self, spark: SparkSession, folder: str, scorer: BatchScorer):
+    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, language: str = ENGLISH):
         super().__init__(spark, folder)
         self._scorer = scorer
+        self._language = language
+        self._messages = BatchTable(spark, f"{folder}/messages", _MESSAGES)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        messages = scored_messages(with_message_scores(stream, self._scorer), ["conversation_id"])
-        return {"messages": append_to(messages, f"{self.folder}/messages")}
+        needed = ["conversation_id", "language", MESSAGES, ENTRIES]
+        chosen = filter_language(stream, self._language).select(needed)
+        return {"messages": chosen.writeStream.foreachBatch(self._absorb)}
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_MESSAGES).parquet(f"{self.folder}/messages")
+        return self._messages.read()
+
+    def _absorb(self, conversations: DataFrame, batch: int) -> None:
+        # Scoring batch by batch lets a scorer join and store tables, which a stream could not.
+        if not self._messages.has(batch):
+            scored = with_message_scores(conversations, self._scorer, self._language)
+            self._messages.commit(batch, scored_messages(scored, ["conversation_id"]))
 
 
 def append_to(stream: DataFrame, path: str) -> DataStreamWriter:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from chatlens.schema import CORPUS_SCHEMA, require_fields, under_source_names
+from chatlens.sources.footers import file_has_fields
 
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
@@ -24,8 +25,9 @@ def watch_corpus(
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, conformed to the schema by the scan.
 
-    Raises SchemaError if the files that are there already cannot supply the schema. Options such
-    as maxBytesPerTrigger go to Spark's file source.
+    Every file is checked as it is read, and one that lacks a field fails its batch, naming both.
+    A folder that is unfit from the start raises SchemaError at once. Options such as
+    maxBytesPerTrigger go to Spark's file source.
     """
     declared = under_source_names(schema, renames or {})
     try:
@@ -33,7 +35,8 @@ def watch_corpus(
     except AnalysisException as error:
         if error.getCondition() != _NO_FILES_YET:
             raise
-    return spark.readStream.schema(declared).options(**options).parquet(folder).toDF(*schema.names)
+    stream = spark.readStream.schema(declared).options(**options).parquet(folder)
+    return stream.where(file_has_fields(declared)).toDF(*schema.names)
 
 
 def delivered_within(delay: timedelta) -> Column:

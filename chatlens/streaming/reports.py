@@ -1,4 +1,4 @@
-"""Streaming aggregates, whose running totals live in Spark's state store."""
+"""Streaming aggregates: the category report, and the counts of each day."""
 
 from datetime import timedelta
 
@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatlens.functions.moderation import is_toxic
-from chatlens.functions.times import as_instant, utc_date
-from chatlens.models.scorers import BatchScorer
+from chatlens.models.scorers import Scorer
 from chatlens.operators.reports import report_segments, segment_sentiment
+from chatlens.operators.selection import filter_language
 from chatlens.operators.sentiment import conversation_sentiment
-from chatlens.schema import DELIVERY_SCHEMA
-from chatlens.sources.batches import BatchTable
+from chatlens.schema import DELIVERY_SCHEMA, ENGLISH, ENTRIES, MESSAGES
+from chatlens.sources.changes import ChangeTable
 from chatlens.streaming.appends import append_to
 from chatlens.streaming.jobs import StreamJob, delivered_within
 
@@ -21,66 +21,80 @@ _DAILY_COUNTS = "chat_date date, model string, conversation_count long, toxic_co
 
 
 class LiveCategoryReport(StreamJob):
-    """Keeps the fourteen-row category report current. Its whole state is one row of sums."""
+    """Keeps the fourteen-row category report current. The report itself is its whole state."""
 
-    def __init__(self, spark: SparkSession, folder: str, scorer: BatchScorer):
+    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, language: str = ENGLISH):
         super().__init__(spark, folder)
         self._scorer = scorer
-        self._reports = BatchTable(spark, f"{folder}/report", _REPORT)
+        self._language = language
+        self._report = ChangeTable(spark, f"{folder}/report", _REPORT, _pooled)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        report = segment_sentiment(conversation_sentiment(stream, self._scorer), report_segments())
-        return {"report": _commit_to(report, self._reports).outputMode("complete")}
+        chosen = filter_language(stream, self._language).select("language", MESSAGES, ENTRIES)
+        return {"report": chosen.writeStream.foreachBatch(self._absorb)}
 
     def read(self) -> DataFrame:
-        return self._reports.read_last()
+        return self._report.read()
+
+    def _absorb(self, conversations: DataFrame, batch: int) -> None:
+        if not self._report.has(batch):
+            scored = conversation_sentiment(conversations, self._scorer, self._language)
+            report = segment_sentiment(scored, report_segments())
+            self._report.replace(batch, report.unionByName(self._report.read()))
 
 
 class DailyFlags(StreamJob):
     """Counts conversations and toxic ones per start date and model; late rows are set aside.
 
-    Lateness is judged by a row's own two timestamps, so it does not depend on how rows are
-    batched. Given deliveries in order of receipt, the watermark then never drops a row; it only
-    frees the state of finished days.
+    Lateness is judged by a row's own two timestamps, so every row is either counted or set aside,
+    in whatever order the files arrive. There is no watermark, as the state is only days by models.
     """
 
     def __init__(self, spark: SparkSession, folder: str, delay: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self._delay = delay
-        self._updates = BatchTable(spark, f"{folder}/counts", _DAILY_COUNTS)
+        self._counts = ChangeTable(spark, f"{folder}/counts", _DAILY_COUNTS, _newest_counts)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         on_time = delivered_within(self._delay)
         counts = (
             stream.where(on_time)
-            .select(as_instant(F.col("started_at")).alias("at"), "model", is_toxic().alias("toxic"))
-            .withWatermark("at", f"{self._delay.total_seconds()} seconds")
-            .groupBy(F.window("at", "1 day"), "model")
+            .withColumns({"chat_date": F.col("started_at").cast("date"), "toxic": is_toxic()})
+            .groupBy("chat_date", "model")
             .agg(F.count("*").alias("conversation_count"), F.count_if("toxic").alias("toxic_count"))
-            .withColumn("chat_date", utc_date(F.col("window.start")))
-            .drop("window")
         )
         return {
-            "counts": _commit_to(counts, self._updates).outputMode("update"),
+            "counts": counts.writeStream.outputMode("update").foreachBatch(self._store),
             "set_aside": append_to(stream.where(~on_time), f"{self.folder}/set_aside"),
         }
 
     def read(self) -> DataFrame:
-        """The counts of every day, open ones included. They only grow, so the largest is newest."""
-        latest = [F.max(name).alias(name) for name in ("conversation_count", "toxic_count")]
-        return self._updates.read().groupBy("chat_date", "model").agg(*latest)
+        """The counts of every day, open ones included."""
+        return self._counts.read()
 
     def set_aside(self) -> DataFrame:
         """The rows that came late, came before they started or have no start time."""
         return self.spark.read.schema(DELIVERY_SCHEMA).parquet(f"{self.folder}/set_aside")
 
-
-def _commit_to(stream: DataFrame, table: BatchTable) -> DataStreamWriter:
-    def store(rows: DataFrame, batch: int) -> None:
-        if table.has(batch):
+    def _store(self, changed: DataFrame, batch: int) -> None:
+        if self._counts.has(batch):
             # Stored just before a crash. It must still run, to bring the state store up to date.
-            rows.write.format("noop").mode("overwrite").save()
+            changed.write.format("noop").mode("overwrite").save()
         else:
-            table.commit(batch, rows)
+            self._counts.append(batch, changed)
+
+
+def _pooled(reports: DataFrame) -> DataFrame:
+    count = F.col("scored_count")
+    mean = F.try_divide(F.sum(count * F.col("avg_sentiment")), F.sum(count))
+    pooled = reports.groupBy("category").agg(
+        F.sum(count).alias("scored_count"), mean.alias("avg_sentiment")
+    )
+    place = F.array_position(F.lit(list(report_segments())), F.col("category"))
+    return pooled.coalesce(1).sortWithinPartitions(place)
+
 
-    return stream.writeStream.foreachBatch(store)
+def _newest_counts(updates: DataFrame) -> DataFrame:
+    """Counts only grow, so the largest is the newest."""
+    largest = [F.max(name).alias(name) for name in ("conversation_count", "toxic_count")]
+    return updates.groupBy("chat_date", "model").agg(*largest)

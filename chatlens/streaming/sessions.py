@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chatlens.functions.moderation import is_toxic
 from chatlens.functions.times import time_slot
-from chatlens.sources.batches import BatchTable
+from chatlens.sources.changes import ChangeTable
 from chatlens.streaming.jobs import StreamJob, delivered_within
 
 SESSION_GAP = timedelta(minutes=30)
@@ -57,9 +57,9 @@ class UserSessions(StreamJob):
     """Stores every session as soon as it is seen, and corrects it while late rows can still come.
 
     Spark's session_window would withhold a session until the watermark passed it, here for 30
-    days. So the open sessions are a table of their own, which each batch merges with its rows and
-    replaces, while sessions that nothing can reach any more move to an append-only table.
-    Deliveries must come in order of receipt; those later than `delay` are ignored.
+    days. Instead each batch stores the sessions of its own rows, without reading any history.
+    Sessions that touch are joined when the table is read, and for good when it is compacted.
+    Files may arrive in any order. Rows delivered later than `delay` are ignored.
     """
 
     def __init__(
@@ -72,8 +72,9 @@ class UserSessions(StreamJob):
         super().__init__(spark, folder)
         self._gap = gap
         self._delay = delay
-        self._open = BatchTable(spark, f"{folder}/open", _SESSIONS)
-        self._closed = BatchTable(spark, f"{folder}/closed", _SESSIONS)
+        self._sessions = ChangeTable(
+            spark, f"{folder}/sessions", _SESSIONS, lambda pieces: merge_sessions(pieces, gap)
+        )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         usable = stream.where(F.col("user_hash").isNotNull() & delivered_within(self._delay))
@@ -81,18 +82,7 @@ class UserSessions(StreamJob):
         return {"sessions": rows.writeStream.foreachBatch(self._absorb)}
 
     def read(self) -> DataFrame:
-        finished = self._open.batches()
-        return self._closed.read(finished).unionByName(self._open.read(finished[-1:]))
+        return self._sessions.read()
 
     def _absorb(self, rows: DataFrame, batch: int) -> None:
-        if self._open.has(batch):
-            return
-        pieces = session_pieces(rows, self._gap).unionByName(self._open.read_last())
-        sessions = merge_sessions(pieces, self._gap).persist()
-        try:
-            newest = sessions.agg(F.max("last_start")).scalar()
-            closed = F.col("last_start") < newest - F.lit(self._delay + self._gap)
-            self._closed.commit(batch, sessions.where(closed))
-            self._open.commit(batch, sessions.where(~closed))
-        finally:
-            sessions.unpersist()
+        self._sessions.append(batch, session_pieces(rows, self._gap))

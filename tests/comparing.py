@@ -1,9 +1,11 @@
 """Comparing a DataFrame with expected rows, in any order and up to floating-point error."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -31,6 +33,13 @@ def assert_rows(df: DataFrame, expected: list) -> None:
         assert _same(actual, wanted), f"{actual!r:.600} != {wanted!r:.600}"
 
 
+def rows_written(folder: Path, action: Callable[[], object]) -> int:
+    """The rows in the Parquet files that an action adds below a folder."""
+    before = set(folder.rglob("*.parquet"))
+    action()
+    return sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - before)
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

@@ -58,9 +58,7 @@ def test_times_ignore_the_session_zone(spark):
     moments = [datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
     at, hour = F.col("at"), timedelta(hours=1)
     result = small_table(spark, [[m] for m in moments], "at timestamp_ntz").select(
-        times.utc_date(times.as_instant(at)), times.time_slot(at, hour), times.month_of(at)
+        times.time_slot(at, hour), times.month_of(at)
     )
-    expected = [
-        (m.date(), (m - datetime(1970, 1, 1)) // hour, date(m.year, m.month, 1)) for m in moments
-    ]
+    expected = [((m - datetime(1970, 1, 1)) // hour, date(m.year, m.month, 1)) for m in moments]
     assert_rows(result, expected)

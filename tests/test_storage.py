@@ -1,9 +1,18 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from chatlens.session import default_shared_folder
 from chatlens.sources.batches import BatchTable
-from chatlens.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from chatlens.sources.changes import ChangeTable
+from chatlens.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    checkpointed,
+    materialize,
+    scratch_folder,
+    working_tables,
+)
 from chatlens.sources.small import small_table
 from chatlens.sources.tables import scan_stage, write_csv, write_parquet
 from tests.comparing import assert_rows
@@ -31,15 +40,53 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
 
     table.commit(10, spark.range(1, 2))
     assert_rows(table.read(), [(0,), (1,)])
-    assert_rows(table.read_last(), [(1,)])
 
 
-def test_a_batch_replaces_only_the_partitions_that_it_holds(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "id long")
-    table.commit(0, small_table(spark, [(1, "x"), (2, "y")], "id long, part string"), "part")
-    table.commit(1, small_table(spark, [(3, "y")], "id long, part string"), "part")
-    assert_rows(table.read_last_per_partition(), [(1,), (3,)])
-    assert_rows(table.read_last_per_partition({"y"}), [(3,)])
+def totals_table(spark, folder):
+    def add_up(changes):
+        return changes.groupBy("id").sum("n").toDF("id", "n")
+
+    return ChangeTable(spark, str(folder), "id long, n long", add_up)
+
+
+def ones(spark, count):
+    return spark.range(count).selectExpr("id", "1L AS n")
+
+
+def test_small_batches_are_compacted_without_touching_a_long_history(spark, tmp_path):
+    table = totals_table(spark, tmp_path)
+    table.append("history", ones(spark, 5000))
+    history = set(tmp_path.glob("segment-*/*.parquet"))
+    for number in range(20):
+        table.append(f"batch-{number}", ones(spark, 1))
+    for repeated in ("history", "batch-7", "batch-19"):
+        totals_table(spark, tmp_path).append(repeated, ones(spark, 1))
+
+    assert_rows(table.read().where("id < 2"), [(0, 21), (1, 1)])
+    read = {Path(file.removeprefix("file:")) for file in table.read().inputFiles()}
+    assert history <= read and len({file.parent for file in read}) <= 8
+    assert not table.superseded()
+
+
+def test_segments_of_other_runs_are_listed_but_never_removed(spark, tmp_path):
+    totals_table(spark, tmp_path).replace(0, ones(spark, 9))
+    (first,) = tmp_path.glob("segment-*")
+    table = totals_table(spark, tmp_path)
+    for batch in (1, 2, 3):
+        table.replace(batch, ones(spark, batch))
+    assert table.read().count() == 3 and len(list(tmp_path.glob("segment-*"))) == 3
+    assert f"file:{first}" in table.superseded()
+
+
+def test_a_torn_manifest_leaves_the_previous_table(spark, tmp_path):
+    table = totals_table(spark, tmp_path)
+    for batch, count in enumerate([0, 1, 1]):
+        table.append(batch, ones(spark, count))
+    (tmp_path / "._manifest-1.json.crc").unlink()
+    (tmp_path / "_manifest-1.json").write_text('{"cut short on purpose')
+    assert_rows(table.read(), [(0, 1)])
+    table.append(2, ones(spark, 1))
+    assert_rows(table.read(), [(0, 2)])
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden", "10:30"])
@@ -54,7 +101,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_working_tables_go_when_their_block_ends(spark):
+    with working_tables(spark, "numbers") as store:
+        stored = store(spark.range(3))
+        files, result = stored.inputFiles(), checkpointed(stored)
+    assert result.count() == 3
+    assert not any(Path(file.removeprefix("file:")).exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    default_shared_folder(session)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "numbers")
+        scratch_folder(session, "numbers")

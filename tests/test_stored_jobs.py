@@ -1,6 +1,7 @@
 """Batch jobs that keep a table up to date. The conversations are made up."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from chatlens.plans.language_store import LanguageStore
 from chatlens.plans.latest_verdicts import LatestVerdicts
 from chatlens.plans.quarantine import quarantine_conversations
 from chatlens.schema import CORPUS_SCHEMA, ENTRIES
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_written
 from tests.samples import CLEAN, HATE, START, chat, deliveries, entry
 
 
@@ -102,6 +103,18 @@ def test_the_newest_verdicts_win_in_any_order(spark, tmp_path, order):
     assert_rows(table.rejected().select("conversation_id"), [("anonymous",)])
 
 
+def test_an_upsert_writes_only_its_own_rows_and_only_once(spark, tmp_path):
+    table = LatestVerdicts(spark, str(tmp_path))
+    table.upsert("history", deliveries(spark, [chat(str(number)) for number in range(2000)]))
+    for number in range(20):
+        rows = deliveries(spark, [chat(str(number), entries=[HATE], received_at=LATER)])
+        upsert = partial(table.upsert, f"late-{number}", rows)
+        # Now and then a batch also compacts the small batches before it.
+        assert 1 <= rows_written(tmp_path, upsert) <= number + 2
+        assert rows_written(tmp_path, upsert) == 0
+    assert_rows(table.read().groupBy("flagged_entries").count(), [(0, 1980), (1, 20)])
+
+
 def test_a_failed_upsert_leaves_the_previous_table(spark, tmp_path):
     table = LatestVerdicts(spark, f"{tmp_path}/table")
     table.upsert("march", deliveries(spark, VERDICT_BATCHES["march"]))

@@ -2,18 +2,21 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from chatlens.models.lexicon import load_lexicon
 from chatlens.operators.reports import report_segments, segment_sentiment
 from chatlens.operators.sentiment import conversation_sentiment
-from chatlens.schema import CORPUS_SCHEMA, DELIVERY_SCHEMA, SchemaError
+from chatlens.schema import CORPUS_SCHEMA, DELIVERY_SCHEMA, ENTRIES, SchemaError
 from chatlens.streaming.alerts import RepeatFlagAlerts
 from chatlens.streaming.appends import CorpusMerge, MessageScoring
 from chatlens.streaming.jobs import watch_corpus
 from chatlens.streaming.reports import DailyFlags, LiveCategoryReport
 from chatlens.streaming.sessions import UserSessions
-from tests.comparing import assert_rows
-from tests.samples import CLEAN, HATE, START, chat, deliveries
+from tests.comparing import assert_rows, rows_written
+from tests.samples import CLEAN, HATE, START, chat, deliveries, lexicon_table
 
 TICK = timedelta(microseconds=1)
 BATCHES = [
@@ -48,6 +51,41 @@ def feed(spark, tmp_path):
     return run
 
 
+@pytest.fixture(params=[100, 1])
+def lexicon(request, spark):
+    """The same word list, small enough to broadcast and then too large."""
+    return load_lexicon(lexicon_table(spark), max_broadcast_rows=request.param)
+
+
+def test_an_unfit_file_is_refused_when_it_arrives_later(spark, feed, tmp_path):
+    job = feed(CorpusMerge, BATCHES[:1])
+    stream = watch_corpus(spark, f"{tmp_path}/inbox", DELIVERY_SCHEMA)
+    unjudged = F.transform(ENTRIES, lambda entry: entry.dropFields("flagged"))
+    unfit = deliveries(spark, [chat()]).withColumn(ENTRIES, unjudged)
+    pq.write_table(unfit.toArrow(), tmp_path / "inbox/un fit.parquet")
+    with pytest.raises(Exception, match=f"un fit.parquet .* {ENTRIES}.flagged is missing"):
+        job.catch_up(stream)
+    assert job.read().count() == len(BATCHES[0])
+
+
+@pytest.mark.parametrize("job_type", [UserSessions, RepeatFlagAlerts])
+def test_a_batch_writes_only_what_it_touches(spark, tmp_path, job_type):
+    def deliver(rows):
+        deliveries(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/inbox", mode="append")
+
+    def catch_up():
+        inbox = watch_corpus(spark, f"{tmp_path}/inbox", DELIVERY_SCHEMA, maxFilesPerTrigger=1)
+        job.catch_up(inbox)
+
+    job = job_type(spark, f"{tmp_path}/job")
+    deliver([chat(str(n), entries=[HATE], user_hash=str(n // 3)) for n in range(3000)])
+    assert rows_written(tmp_path / "job", catch_up) >= 1000
+    for number in range(20):
+        deliver([chat(entries=[HATE], user_hash=str(number), started_at=at(hours=1))])
+    assert rows_written(tmp_path / "job", catch_up) <= 2 * 20
+    assert job.read().count() == 1020
+
+
 def test_a_folder_may_be_empty_but_not_hold_unfit_files(spark, tmp_path):
     assert watch_corpus(spark, str(tmp_path)).schema == CORPUS_SCHEMA
     deliveries(spark, [chat()]).drop("model").write.parquet(str(tmp_path), mode="append")
@@ -91,6 +129,12 @@ def test_daily_counts_take_rows_up_to_exactly_a_day_late(feed):
     assert_rows(job.set_aside().select("conversation_id"), [("late",), ("early",), ("undated",)])
 
 
+def test_a_backfill_is_counted_like_any_other_file(feed):
+    days = [at(days=n) for n in (30, 60, 0)]
+    job = feed(DailyFlags, [[chat(started_at=day)] for day in days])
+    assert_rows(job.read(), [(day.date(), None, 1, 0) for day in days])
+
+
 def test_a_late_row_joins_two_sessions(feed):
     bridge = at(minutes=30)
     limit = bridge + timedelta(days=30)
