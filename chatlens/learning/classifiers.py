@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from chatlens.functions.polarity import POLARITIES
 from chatlens.functions.text import words
 from chatlens.operators.reshape import with_all_groups
+from chatlens.sources.scratch import materialize
 
 # English negations as words() cuts them; "t" is what is left of "n't".
 NEGATIONS = ("cannot", "neither", "never", "no", "nor", "not", "nothing", "t", "without")
 NEGATION_REACH = 3
 
+_NO_LIMIT = 2**31 - 1
+
 
 def words_with_negation(text: Column) -> Column:
     """The words, each marked with '~' if an odd number of the three before it are negations."""
@@ -40,42 +43,51 @@ class TextClassifier:
     """Logistic regression on a text's hashed set of terms, scaled to unit length.
 
     Hashing fixes the model's size whatever the vocabulary, and the prediction depends on nothing
-    but the text. `penalty` weighs the squared coefficients against the summed loss. The default
-    `max_iterations` stops early: enough to rank texts well, but it overstates a rare class's
-    probability by about a quarter, so raise it before summing probabilities into rates.
+    but the text. The fit runs until the loss stops falling by `tolerance`. Its elastic-net penalty,
+    on standardised features, is `penalty` over the square root of the number of examples.
     """
 
     classes: Sequence
     terms: Callable[[Column], Column] = words
     hash_bits: int = 16
-    penalty: float = 0.2
-    max_iterations: int = 25
+    penalty: float = 4.0
+    lasso_share: float = 0.15
+    tolerance: float = 1e-5
+
+    def prepare(self, df: DataFrame, text: str) -> DataFrame:
+        """Store the rows with features in place of the text, for both train and predict to read."""
+        featured = self._with_features(df, text).withColumn("_has_text", F.col(text).isNotNull())
+        return materialize(featured.drop(text), "features")
 
-    def train(self, df: DataFrame, text: str, label: str, path: str) -> None:
+    def train(self, prepared: DataFrame, label: str, path: str) -> None:
         """Fit to the rows that have a text and one of the classes, and store the model.
 
         Each class also gets one example without words, so that none is ever ruled out entirely.
         """
-        usable = df.where(F.col(text).isNotNull() & F.col(label).isin(*self.classes))
-        labelled = with_all_groups(usable.select(text, label), **{label: self.classes})
+        usable = prepared.where(F.col("_has_text") & F.col(label).isin(*self.classes))
+        blanks = with_all_groups(usable.select(label).limit(0), **{label: self.classes})
+        blanks = self._with_features(blanks.withColumn("_blank", F.lit("")), "_blank")
         number = F.array_position(F.lit(list(self.classes)), F.col(label)) - 1
-        examples = self._with_features(labelled, text).select("_features", number.alias("label"))
+        examples = usable.select("_features", number.alias("label"))
+        examples = examples.union(blanks.select("_features", number))
         learner = LogisticRegression(
             featuresCol="_features",
             probabilityCol="_chances",
             rawPredictionCol="",
             predictionCol="",
-            regParam=self.penalty / labelled.count(),
-            standardization=False,
-            maxIter=self.max_iterations,
+            regParam=self.penalty / examples.count() ** 0.5,
+            elasticNetParam=self.lasso_share,
+            tol=self.tolerance,
+            maxIter=_NO_LIMIT,
         )
         learner.fit(examples).write().overwrite().save(path)
 
-    def predict(self, df: DataFrame, text: str, path: str) -> DataFrame:
+    def predict(self, prepared: DataFrame, path: str) -> DataFrame:
         """Add probabilities, one per class, from the stored model; null for null text."""
-        predicted = LogisticRegressionModel.load(path).transform(self._with_features(df, text))
-        chances = F.when(F.col(text).isNotNull(), vector_to_array(F.col("_chances")))
-        return predicted.select(*df.columns, chances.alias("probabilities"))
+        predicted = LogisticRegressionModel.load(path).transform(prepared)
+        chances = F.when(F.col("_has_text"), vector_to_array(F.col("_chances")))
+        with_chances = predicted.withColumn("probabilities", chances)
+        return with_chances.drop("_features", "_has_text", "_chances")
 
     def _with_features(self, df: DataFrame, text: str) -> DataFrame:
         hashing = HashingTF(
@@ -83,7 +95,7 @@ class TextClassifier:
         )
         with_terms = df.withColumn("_terms", self.terms(F.coalesce(text, F.lit(""))))
         scaling = Normalizer(inputCol="_hashed", outputCol="_features")
-        return scaling.transform(hashing.transform(with_terms))
+        return scaling.transform(hashing.transform(with_terms)).drop("_terms", "_hashed")
 
 
 POLARITY_CLASSIFIER = TextClassifier(POLARITIES, words_with_negation)

@@ -35,14 +35,14 @@ def expand_lexicon(
         ranked = values.orderBy(F.desc("message_count"), "token").limit(common_words)
         return ranked.select("token", "value").toArrow().sort_by("token")
 
-    word_sets = materialize(_word_sets(corpus), "word-sets")
+    word_sets = with_row_ids(_word_sets(corpus))
     counts = sum_by_word(word_sets, F.col("words"), {"message_count": F.col("copies")})
     vocabulary = counts.where(F.col("token") != EVERY_TEXT).join(lexicon_table, "token", "left")
     values = materialize(vocabulary.withColumn("value", F.zeroifnull("valence")), "values")
 
-    # Keeping the messages partitioned by id spares each iteration from shuffling their words.
+    # Keeping the messages in order of id spares each iteration from shuffling their words.
     numbered = _number_common_words(word_sets, commonest(values)["token"])
-    messages = with_row_ids(numbered).repartition(ROW_ID).persist()
+    messages = numbered.repartition(ROW_ID).sortWithinPartitions(ROW_ID).persist()
     try:
         for _ in range(iterations):
             received = _pass_through_messages(messages, values, commonest(values))
@@ -85,7 +85,8 @@ def _number_common_words(word_sets: DataFrame, common: pa.ChunkedArray) -> DataF
         ]
         return pa.StructArray.from_arrays(lists, ["common", "rare"])
 
-    return word_sets.withColumn("parts", split_by_rarity("words")).select("copies", "parts.*")
+    split = word_sets.withColumn("parts", split_by_rarity("words"))
+    return split.select(ROW_ID, "copies", "parts.*")
 
 
 def _pass_through_messages(messages: DataFrame, values: DataFrame, common: pa.Table) -> DataFrame:
@@ -112,7 +113,7 @@ def _pass_through_messages(messages: DataFrame, values: DataFrame, common: pa.Ta
         .agg(F.sum("value").alias("rare_sum"))
     )
     return (
-        messages.join(rare_sums.hint("shuffle_hash"), ROW_ID, "left")
+        messages.join(rare_sums, ROW_ID, "left")
         .fillna({"rare_sum": 0.0})
         .mapInArrow(hand_out_means, "token string, received double")
         .groupBy("token")

@@ -1,24 +1,28 @@
 """Finding themes in unlabelled texts: latent semantic analysis followed by k-means."""
 
+import zlib
+from collections.abc import Iterator
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatlens.functions.lists import list_sum
-from chatlens.models.word_weights import sum_word_weights
+from chatlens.models.word_weights import split_words
 from chatlens.operators.skew import top_per_group
 from chatlens.operators.word_counts import EVERY_TEXT, distinct_words, sum_by_word
 from chatlens.sources.scratch import materialize
-from chatlens.sources.small import small_table
 
-# Words in more than this share of the texts are filler. Small corpora get a floor instead.
-MAX_TEXT_SHARE = 0.06
-NEVER_FILLER_UP_TO = 20
-VOCABULARY_SIZE = 50_000
+# Every word is hashed into one of these slots, which fixes the model's size for any vocabulary.
+WORD_SLOTS = 2**16
 POWER_ITERATIONS = 4
+CLUSTERS_PER_THEME = 2
 
 _RESULT = "id long, theme int, top_words array<string>"
 
@@ -32,67 +36,117 @@ def discover_topics(
     directly, so they are first projected on the leading singular vectors of their TF-IDF matrix.
     """
     words = distinct_words(F.col("text")).alias("words")
-    every_text = materialize(texts.select("id", words), "words")
+    every_text = materialize(texts.select("id", words).withColumn("slots", _slots("words")), "words")
     has_words = F.col("words") != ""
     worded = every_text.where(has_words)
     wordless = every_text.where(~has_words).to(StructType.fromDDL(_RESULT))
     if worded.isEmpty():
         return wordless
 
-    vocabulary = _vocabulary(worded)
-    if vocabulary:
-        points = materialize(_embed(worded, vocabulary, dimensions, seed), "points")
-        points = points.withColumn("features", array_to_vector(F.col("point")))
-        themed = KMeans(k=themes, seed=seed, predictionCol="theme").fit(points).transform(points)
-    else:
-        themed = worded.withColumn("theme", F.lit(0))
+    points = materialize(_embed(worded, dimensions, seed).drop("slots"), "points")
+    themed = _cluster(points, themes, seed)
 
     # One row per theme, so this is safe to broadcast.
     described = themed.join(F.broadcast(_describe(themed, themes, top_words)), "theme")
     return described.select(wordless.columns).union(wordless)
 
 
-def _vocabulary(worded: DataFrame) -> dict[str, float]:
-    """The commonest words that are neither filler nor unique, with inverse document frequency."""
-    total = worded.count()
-    chosen = (
-        sum_by_word(worded, F.col("words"), {"texts": F.lit(1)})
-        .where(F.col("token") != EVERY_TEXT)
-        .where(F.col("texts").between(2, max(MAX_TEXT_SHARE * total, NEVER_FILLER_UP_TO)))
-        .orderBy(F.desc("texts"), "token")
-        .limit(VOCABULARY_SIZE)
-    )
-    return dict(chosen.select("token", F.log((total + 1) / F.col("texts"))).collect())
+def _slots(words: str) -> Column:
+    @F.arrow_udf("array<int>")
+    def word_slots(texts: pa.Array) -> pa.Array:
+        found = split_words(texts)
+        encoded = found.values.dictionary_encode()
+        hashes = [zlib.crc32(word.encode()) % WORD_SLOTS for word in encoded.dictionary.to_pylist()]
+        slots = pa.array(hashes, pa.int32()).take(encoded.indices)
+        return pa.ListArray.from_arrays(found.offsets, slots)
+
+    return word_slots(words)
 
 
-def _embed(worded: DataFrame, idf: dict[str, float], dimensions: int, seed: int) -> DataFrame:
+def _embed(worded: DataFrame, dimensions: int, seed: int) -> DataFrame:
     """Add point: the text's direction in the latent space, by subspace iteration.
 
-    One pass multiplies the current basis by the text-by-word matrix and by its transpose. Only
-    the basis, a row per vocabulary word, is collected to be made orthogonal again.
+    One pass multiplies the current basis by the text-by-slot matrix and by its transpose. A slot
+    weighs the square of its inverse document frequency, since in short texts filler words would
+    otherwise still claim the leading directions.
     """
-    scale = np.array(list(idf.values()))[:, None]
-    width = min(dimensions, len(idf))
+    context = worded.sparkSession.sparkContext
+    counted = worded.select(F.explode("slots").alias("slot")).groupBy("slot").count()
+    texts = np.clip(_by_slot(counted), 1, total := worded.count())
+    scale = np.log((total + 1) / texts) ** 2
 
-    def table_of(basis: np.ndarray) -> DataFrame:
-        rows = zip(idf, (basis * scale).tolist())
-        return small_table(worded.sparkSession, rows, "token string, weights array<double>")
+    basis = np.random.default_rng(seed).normal(size=(WORD_SLOTS, dimensions))
+    for _ in range(POWER_ITERATIONS):
+        basis = np.linalg.qr(_summed_points(worded, basis * scale) * scale).Q
+    weights = context.broadcast(basis * scale)
 
-    def project(table: DataFrame) -> DataFrame:
-        summed = sum_word_weights(worded, F.col("words"), table, "point", width)
-        length = F.sqrt(list_sum(F.transform("point", lambda x: x * x)))
-        unit = F.transform("point", lambda x: F.zeroifnull(F.try_divide(x, F.col("length"))))
-        return summed.withColumn("length", length).withColumn("point", unit).drop("length")
+    @F.arrow_udf("array<double>")
+    def latent_point(slots: pa.Array) -> pa.Array:
+        offsets = np.arange(len(slots) + 1) * dimensions
+        return pa.ListArray.from_arrays(offsets, _points(slots, weights.value).ravel())
 
-    table = table_of(np.random.default_rng(seed).normal(size=(len(idf), width)))
-    coordinates = {f"axis_{k}": F.col("point")[k] for k in range(width)}
-    for _ in range(POWER_ITERATIONS):
-        per_word = sum_by_word(project(table), F.col("words"), coordinates)
-        in_vocabulary = per_word.join(F.broadcast(table), "token", "left_semi")
-        sums = {token: totals for token, *totals in in_vocabulary.collect()}
-        product = np.array([sums[word] for word in idf]) * scale
-        table = table_of(np.linalg.svd(product, full_matrices=False).U)
-    return project(table)
+    return worded.withColumn("point", latent_point("slots"))
+
+
+def _summed_points(worded: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """For each slot, the sum of the points of the texts that use it."""
+    shared = worded.sparkSession.sparkContext.broadcast(weights)
+    axes = [f"axis_{k}" for k in range(weights.shape[1])]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(axes), WORD_SLOTS))
+        for (slots,) in (batch.columns for batch in batches):
+            text_of, slot = np.asarray(pc.list_parent_indices(slots)), np.asarray(slots.flatten())
+            for total, axis in zip(sums, _points(slots, shared.value).T):
+                total += np.bincount(slot, axis[text_of], WORD_SLOTS)
+        used = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([used, *sums[:, used]], ["slot", *axes])
+
+    schema = ", ".join(["slot long", *(f"{axis} double" for axis in axes)])
+    return _by_slot(worded.select("slots").mapInArrow(add_up, schema).groupBy("slot").sum(*axes))
+
+
+def _points(slots: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """For each list of slots, the sum of their weights, scaled to unit length."""
+    text_of, slot = np.asarray(pc.list_parent_indices(slots)), np.asarray(slots.flatten())
+    sums = np.column_stack([np.bincount(text_of, axis[slot], len(slots)) for axis in weights.T])
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
+def _by_slot(rows: DataFrame) -> np.ndarray:
+    """Rows of a slot and some numbers, as a matrix with a row for every slot."""
+    slots, *columns = (column.to_numpy() for column in rows.toArrow().columns)
+    matrix = np.zeros((WORD_SLOTS, len(columns)))
+    matrix[slots] = np.column_stack(columns)
+    return matrix
+
+
+def _cluster(points: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Add theme, the number of the nearest centre.
+
+    K-means often splits one true group and joins two others. So it is asked for spare clusters,
+    and then those whose merging costs least (Ward's criterion) are merged.
+    """
+    means = KMeans(k=CLUSTERS_PER_THEME * themes, seed=seed)
+    model = means.fit(points.select(array_to_vector(F.col("point")).alias("features")))
+    clusters = [(n, c) for n, c in zip(model.summary.clusterSizes, model.clusterCenters()) if n]
+
+    def cost(pair: tuple[int, int]) -> float:
+        (m, a), (n, b) = (clusters[index] for index in pair)
+        return m * n / (m + n) * np.sum((a - b) ** 2)
+
+    while len(clusters) > themes:
+        first, second = min(combinations(range(len(clusters)), 2), key=cost)
+        (m, a), (n, b) = clusters[first], clusters.pop(second)
+        clusters[first] = (m + n, (m * a + n * b) / (m + n))
+    centres = np.array([centre for _, centre in clusters])
+
+    @F.arrow_udf("int")
+    def nearest_centre(batch: pa.Array) -> pa.Array:
+        matrix = np.asarray(batch.flatten()).reshape(len(batch), 1, -1)
+        return pa.array(((matrix - centres) ** 2).sum(axis=2).argmin(axis=1), pa.int32())
+
+    return points.withColumn("theme", nearest_centre("point"))
 
 
 def _describe(themed: DataFrame, themes: int, top_words: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The learned models, judged on rows that they never saw."""
 
+import random
 import shutil
 from collections import Counter, defaultdict
 from statistics import fmean
@@ -14,9 +15,11 @@ from chatlens.learning.themes import discover_topics
 from chatlens.learning.topic_weights import train_head_weights
 from chatlens.operators.topics import PROMPT_TOPICS, TOPICS
 from chatlens.queries import training
+from chatlens.schema import ENTRIES
 from chatlens.sources.small import small_table
 from tests import brute_force as brute
 from tests.comparing import assert_rows
+from tests.samples import HATE
 
 
 def gain_over_commonest_label(pairs):
@@ -49,11 +52,21 @@ def test_the_polarity_model_beats_the_commonest_label(spark, large_data_dir):
     assert gain_over_commonest_label(pairs) > 0.25
 
 
-def test_predicted_verdicts_rank_well_and_have_the_right_level(spark, data_dir):
-    rows = training.predict_missing_verdicts(spark, data_dir).where("held_out").dropna()
-    pairs = rows.select("flagged", "probability").collect()
-    assert brute.area_under_curve(pairs) > 0.8
-    assert fmean(p for _, p in pairs) == pytest.approx(fmean(f for f, _ in pairs), abs=0.03)
+def test_predicted_verdicts_rank_well_and_have_the_right_level(spark, large_data_dir):
+    rows = training.predict_missing_verdicts(spark, large_data_dir).dropna().collect()
+    learned, held_out = ([row for row in rows if row.held_out == side] for side in (False, True))
+    assert brute.area_under_curve([(row.flagged, row.probability) for row in held_out]) > 0.8
+    assert abs(fmean(row.probability - row.flagged for row in learned)) < 0.005
+    assert abs(fmean(row.probability - row.flagged for row in held_out)) < 0.015
+
+
+@pytest.mark.parametrize(("count", "words_per_topic"), [(200, 10), (6000, 10), (200, 6000)])
+def test_separate_topics_stay_separate_at_any_size(spark, count, words_per_topic):
+    rng = random.Random(0)
+    topics = [[f"t{topic}w{word}" for word in range(words_per_topic)] for topic in range(10)]
+    texts = [" ".join(rng.sample(topics[n % 10], words_per_topic * 4 // 5)) for n in range(count)]
+    found = discover_topics(small_table(spark, enumerate(texts), "id long, text string")).collect()
+    assert len({row.theme for row in found}) == len({(r.id % 10, r.theme) for r in found}) == 10
 
 
 def test_themes_follow_the_hand_labels(spark, large_data_dir):
@@ -65,16 +78,29 @@ def test_themes_follow_the_hand_labels(spark, large_data_dir):
     assert gain_over_commonest_label(pairs) > 0.3
 
 
-def test_held_out_labels_are_never_learned_from(spark, odd_data_dir, tmp_path):
-    shutil.copytree(odd_data_dir, tmp_path / "data")
-    relabelled = [
-        row | {"actual_topic": "Politics"} if row["id"] % 5 == 0 else row
-        for row in brute.table(odd_data_dir, "topic_texts")
-    ]
-    pq.write_table(pa.Table.from_pylist(relabelled), tmp_path / "data/topic_texts.parquet")
-    for job in (training.train_topic_head, training.train_prompt_scorer):
-        expected = job(spark, odd_data_dir).select("id", "probability").collect()
-        assert_rows(job(spark, f"{tmp_path}/data").select("id", "probability"), expected)
+def relabelled(row):
+    """The row with a made-up label, if it is held out."""
+    if "id" in row:
+        labels = {"actual_topic": "Politics", "actual_polarity": "neutral"}
+        return row | labels if row["id"] % 5 == 0 else row
+    return row | {ENTRIES: [HATE] * 7} if row["conversation_id"][-1] in "0123" else row
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "prediction"),
+    [
+        (training.train_topic_head, "topic_texts", ["id", "probability"]),
+        (training.train_prompt_scorer, "topic_texts", ["id", "probability"]),
+        (training.train_polarity_model, "opinions", ["id", "predicted_polarity"]),
+        (training.predict_missing_verdicts, "chats_b", ["conversation_id", "probability"]),
+    ],
+)
+def test_held_out_labels_are_never_learned(spark, odd_data_dir, tmp_path, job, table, prediction):
+    changed = shutil.copytree(odd_data_dir, tmp_path / "data") / f"{table}.parquet"
+    rows = list(map(relabelled, brute.table(odd_data_dir, table)))
+    pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(changed)), changed)
+    expected = job(spark, odd_data_dir).select(prediction).collect()
+    assert_rows(job(spark, f"{tmp_path}/data").select(prediction), expected)
 
 
 def test_copies_of_a_text_do_not_move_the_topic_weights(spark, odd_data_dir):
@@ -111,8 +137,9 @@ def test_every_message_with_content_gets_a_verdict(spark, odd_data_dir):
 def test_a_class_without_examples_stays_possible(spark, tmp_path, clean_rows):
     rows = [("fine", False)] * clean_rows + [("unjudged", None)]
     messages = small_table(spark, rows, "content string, flagged boolean")
-    VERDICT_CLASSIFIER.train(messages, "content", "flagged", f"{tmp_path}/model")
-    for row in VERDICT_CLASSIFIER.predict(messages, "content", f"{tmp_path}/model").collect():
+    prepared = VERDICT_CLASSIFIER.prepare(messages, "content")
+    VERDICT_CLASSIFIER.train(prepared, "flagged", f"{tmp_path}/model")
+    for row in VERDICT_CLASSIFIER.predict(prepared, f"{tmp_path}/model").collect():
         assert 0 < row.probabilities[1] <= 0.5
 
 
