@@ -10,14 +10,17 @@ from pyspark.sql.types import StructType
 
 from chatlens.functions.lists import lookup
 from chatlens.models.lexicon import load_lexicon, read_lexicon_table
-from chatlens.models.vader import VaderScorer
+from chatlens.models.scorers import Scorer
+from chatlens.models.vader import load_vader
 from chatlens.operators.conform import union_corpora
+from chatlens.plans.analyses import ANALYSES, analyse_stored_scores
 from chatlens.plans.incremental_scores import IncrementalScores
 from chatlens.plans.language_store import LanguageStore
 from chatlens.plans.latest_verdicts import LatestVerdicts
-from chatlens.plans.study import STAGES, Study
+from chatlens.plans.study import STAGES, Study, UnfinishedStageError
 from chatlens.queries.catalog import all_jobs
-from chatlens.schema import CORPUS_SCHEMA, DELIVERY_SCHEMA, SchemaError
+from chatlens.queries.dataset import Selection
+from chatlens.schema import CATEGORIES, CORPUS_SCHEMA, DELIVERY_SCHEMA, ENGLISH, HATE, SchemaError
 from chatlens.session import default_shared_folder
 from chatlens.sources.corpora import CorpusSource
 from chatlens.sources.tables import scan_stage
@@ -27,13 +30,14 @@ from chatlens.streaming.jobs import watch_corpus
 from chatlens.streaming.reports import DailyFlags, LiveCategoryReport
 from chatlens.streaming.sessions import UserSessions
 
-_RULES = {"standard": load_lexicon, "vader": VaderScorer}
+_RULES = {"standard": load_lexicon, "vader": load_vader}
+_SCORING = ["--lexicon", "--rules", "--language"]
 
 # Each streaming command's job, the schema that it reads, and its further options.
 _STREAMS = {
     "stream_merge_corpora": (CorpusMerge, CORPUS_SCHEMA, []),
-    "stream_message_sentiment": (MessageScoring, CORPUS_SCHEMA, ["--lexicon"]),
-    "stream_category_report": (LiveCategoryReport, CORPUS_SCHEMA, ["--lexicon"]),
+    "stream_message_sentiment": (MessageScoring, CORPUS_SCHEMA, _SCORING),
+    "stream_category_report": (LiveCategoryReport, CORPUS_SCHEMA, _SCORING),
     "stream_daily_flags": (DailyFlags, DELIVERY_SCHEMA, []),
     "stream_user_sessions": (UserSessions, DELIVERY_SCHEMA, []),
     "stream_repeat_flag_alerts": (RepeatFlagAlerts, DELIVERY_SCHEMA, []),
@@ -47,8 +51,14 @@ _OPTIONS = {
     "--rename": {"nargs": "+", "default": [], "help": "OLD=NEW, in every source that has OLD"},
     "--lexicon": {"required": True, "help": "a Parquet lexicon table, or a .txt word list"},
     "--rules": {"choices": _RULES, "default": "standard", "help": "the sentiment rules"},
+    "--language": {"default": ENGLISH, "help": "the language to score, as the corpora spell it"},
+    "--category": {"choices": CATEGORIES, "default": HATE, "help": "the category to single out"},
+    "--shards": {**_REPEATABLE, "required": False, "help": "a table's name, then its files"},
+    "--study": {"help": "a study's folder, in which scores are stored once and then reused"},
+    "study_dir": {"help": "the folder of a finished study"},
+    "--analyses": {"choices": ANALYSES, "nargs": "+", "default": list(ANALYSES)},
     "--stages": {"choices": STAGES, "nargs": "+", "default": list(STAGES)},
-    "--resume": {"action": "store_true", "help": "skip the stages that are finished"},
+    "--resume": {"action": "store_true", "help": "skip the stages that are up to date"},
     "--batch": {"required": True, "help": "this delivery's name; later ones must sort later"},
     "--every": {"help": "keep running at an interval such as '5 minutes', instead of just once"},
     "--output": {"required": True, "help": "the folder for the job's tables"},
@@ -65,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     default_shared_folder(spark)
     try:
         result = options.run(spark, options)
-    except SchemaError as error:
+    except (SchemaError, UnfinishedStageError) as error:
         raise SystemExit(f"chatlens: {error}") from error
     if options.save:
         result.write.parquet(options.save)
@@ -86,17 +96,19 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     for name, run, options in [
-        ("study", _study, ["--lexicon", "--rules", "--stages", "--resume"]),
-        ("score_new_deliveries", _score_new_deliveries, ["--batch", "--lexicon", "--rules"]),
+        ("study", _study, [*_SCORING, "--category", "--stages", "--resume"]),
+        ("score_new_deliveries", _score_new_deliveries, ["--batch", *_SCORING]),
         ("upsert_latest_verdicts", _upsert_latest_verdicts, ["--batch"]),
         ("write_corpus_by_language", _write_corpus_by_language, []),
     ]:
         add(name, run, run, "--source", "--rename", "--output", *options)
+    add("analyse", _analyse, _analyse, "study_dir", "--analyses", "--output")
     for name, (job, schema, options) in _STREAMS.items():
         command = add(name, _stream, job, "--inbox", "--output", "--every", *options)
         command.set_defaults(schema=schema)
     for name, job in all_jobs().items():
-        command = add(name, _ready_made_job, job, "data_dir")
+        choices = ["--shards", "--language", "--category", "--study"]
+        command = add(name, _ready_made_job, job, "data_dir", *choices)
         if "output_dir" in inspect.signature(job).parameters:
             command.add_argument("--output", **_OPTIONS["--output"] | {"required": False})
     return parser
@@ -104,16 +116,20 @@ def _parser() -> argparse.ArgumentParser:
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run or resume the study on any corpora."""
-    scorer = _RULES[options.rules](read_lexicon_table(spark, options.lexicon))
-    study = Study(spark, _sources(options), options.output, scorer)
+    settings = [*_scoring(spark, options), options.category]
+    study = Study(spark, _sources(options), options.output, *settings)
     actions = study.run(options.stages, options.resume)
     return study.summary(list(actions)).withColumn("action", lookup(actions, F.col("stage")))
 
 
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run follow-up analyses on a study's stored scores, without its corpora or lexicon."""
+    return analyse_stored_scores(spark, options.study_dir, options.output, options.analyses)
+
+
 def _score_new_deliveries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score one more delivery into a growing table, and give the moments so far."""
-    scorer = _RULES[options.rules](read_lexicon_table(spark, options.lexicon))
-    scores = IncrementalScores(spark, options.output, scorer)
+    scores = IncrementalScores(spark, options.output, *_scoring(spark, options))
     scores.add_load(options.batch, _corpus(spark, options, CORPUS_SCHEMA))
     return scores.running_moments()
 
@@ -133,10 +149,8 @@ def _write_corpus_by_language(spark: SparkSession, options: argparse.Namespace)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    arguments = [spark, options.output]
-    if "lexicon" in options:
-        arguments.append(load_lexicon(read_lexicon_table(spark, options.lexicon)))
-    job = options.job(*arguments)
+    scoring = _scoring(spark, options) if "lexicon" in options else ()
+    job = options.job(spark, options.output, *scoring)
     inboxes = [
         watch_corpus(spark, folder, options.schema, _renames(pairs))
         for folder, *pairs in options.inbox
@@ -151,7 +165,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _ready_made_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     destination = {"output_dir": options.output} if "output" in options else {}
-    return options.job(spark, options.data_dir, **destination)
+    shards = {table: files for table, *files in options.shards or []}
+    inputs = Selection(options.data_dir, shards, options.language, options.category, options.study)
+    return options.job(spark, inputs, **destination)
+
+
+def _scoring(spark: SparkSession, options: argparse.Namespace) -> tuple[Scorer, str]:
+    return _RULES[options.rules](read_lexicon_table(spark, options.lexicon)), options.language
 
 
 def _corpus(spark: SparkSession, options: argparse.Namespace, schema: StructType) -> DataFrame:

@@ -12,12 +12,15 @@ from chatlens.operators.conform import union_labelled
 from chatlens.schema import CORPUS_SCHEMA, require_fields
 
 
-def size_measures() -> list[Column]:
-    """Aggregates: row_count, message_count and entry_count. Null list elements count."""
+def size_measures(counted: Column | None = None) -> list[Column]:
+    """Aggregates: row_count, message_count and entry_count, optionally of only some rows.
+
+    Null list elements count.
+    """
+    sizes = {"row_count": F.lit(1), "message_count": message_count(), "entry_count": entry_count()}
     return [
-        F.count("*").alias("row_count"),
-        F.coalesce(F.sum(message_count()), F.lit(0)).alias("message_count"),
-        F.coalesce(F.sum(entry_count()), F.lit(0)).alias("entry_count"),
+        F.zeroifnull(F.sum(size if counted is None else F.when(counted, size))).alias(name)
+        for name, size in sizes.items()
     ]
 
 
@@ -26,9 +29,20 @@ def corpus_size(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return corpus.groupBy(*by).agg(*size_measures())
 
 
-def row_count_audit(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """The size of each named stage, each measured on its own, to show that nothing was lost."""
-    return union_labelled({name: corpus_size(df) for name, df in stages.items()}, "stage")
+def row_count_audit(
+    raw: Mapping[str, DataFrame], merged: DataFrame, parts: Mapping[str, Column]
+) -> DataFrame:
+    """The size of each named stage, to show that nothing was lost.
+
+    The raw tables are measured on their own, and the parts of the merge, each given by a condition,
+    in one pass over it.
+    """
+    sizes = [
+        F.struct(F.lit(name).alias("stage"), *size_measures(condition))
+        for name, condition in parts.items()
+    ]
+    measured = union_labelled({name: corpus_size(df) for name, df in raw.items()}, "stage")
+    return measured.union(merged.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes")))
 
 
 def field_inventory(raw: DataFrame, renames: Mapping[str, str]) -> DataFrame:

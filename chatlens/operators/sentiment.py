@@ -11,7 +11,7 @@ from chatlens.functions.moderation import entry_flags
 from chatlens.models.scorers import Scorer
 from chatlens.operators.reshape import by_position
 from chatlens.operators.selection import explode_messages, filter_language
-from chatlens.schema import ENGLISH, MESSAGES, SCORE
+from chatlens.schema import ENGLISH, ENTRIES, MESSAGES, SCORE
 
 FULL_TEXT = "full_conversation_text"
 MESSAGE_SCORES = "message_scores"
@@ -59,6 +59,20 @@ def message_sentiment(corpus: DataFrame, scorer: Scorer, language: str = ENGLISH
     return messages.withColumn(SCORE, F.get(MESSAGE_SCORES, "message_index")).drop(MESSAGE_SCORES)
 
 
+def as_single_messages(messages: DataFrame) -> DataFrame:
+    """Rows of message_sentiment, each as a conversation of just its message, entry and score.
+
+    An analysis of with_message_scores that ignores the order of messages can read these instead.
+    """
+    return messages.withColumns(
+        {
+            MESSAGES: F.array(MESSAGES),
+            ENTRIES: F.array(F.get(ENTRIES, "message_index")),
+            MESSAGE_SCORES: F.array(SCORE),
+        }
+    ).drop("message_index", SCORE)
+
+
 def scored_messages(
     conversations: DataFrame,
     keep: Sequence[Column | str] = (),

@@ -7,7 +7,7 @@ from chatlens.functions.moderation import is_toxic
 from chatlens.functions.statistics import SIDES, Moments, side_moments
 from chatlens.models.scorers import Scorer
 from chatlens.operators.sentiment import FULL_TEXT, conversation_sentiment
-from chatlens.schema import CORPUS_SCHEMA, SCORE
+from chatlens.schema import CORPUS_SCHEMA, ENGLISH, SCORE
 from chatlens.sources.batches import BatchTable
 
 _MOMENTS = """
@@ -19,11 +19,12 @@ _MOMENTS = """
 class IncrementalScores:
     """A growing table of scored conversations, and one row of moments for each load in it."""
 
-    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
+    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, language: str = ENGLISH):
         scored = f"{CORPUS_SCHEMA.toDDL()}, {FULL_TEXT} string, {SCORE} float"
         self._scores = BatchTable(spark, f"{folder}/scores", scored)
         self._moments = BatchTable(spark, f"{folder}/moments", _MOMENTS)
         self._scorer = scorer
+        self._language = language
 
     def add_load(self, load: str, corpus: DataFrame) -> bool:
         """Score and store a load; False if it was finished before. Names must sort by age.
@@ -34,7 +35,8 @@ class IncrementalScores:
             return False
         if not self._scores.has(load):
             canonical = corpus.select(CORPUS_SCHEMA.names)
-            self._scores.commit(load, conversation_sentiment(canonical, self._scorer))
+            scored = conversation_sentiment(canonical, self._scorer, self._language)
+            self._scores.commit(load, scored)
         moments = self._scores.read([load]).agg(
             F.lit(load).alias("load"),
             F.count("*").alias("rows_added"),

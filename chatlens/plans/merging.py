@@ -1,11 +1,14 @@
 """Merging corpora and accounting for them in the same pass."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql.types import StructType
 
 from chatlens.operators.audits import size_measures
 from chatlens.operators.conform import union_corpora
+from chatlens.sources.corpora import CorpusSource
 from chatlens.sources.small import small_table
 from chatlens.sources.tables import write_parquet
 
@@ -13,14 +16,44 @@ _MEASURES = ("row_count", "message_count", "entry_count")
 _AUDIT = "stage string, row_count long, message_count long, entry_count long"
 
 
+class MergeCounts(NamedTuple):
+    """The rows of each source as delivered and as conformed, and those of the stored table."""
+
+    raw: list[int]
+    conformed: list[int]
+    combined: int
+
+
 def audited_merge(corpora: Mapping[str, DataFrame], path: str) -> DataFrame:
     """Store the conformed corpora as one table; return the size of each, and of 'combined'.
 
     The sizes are observed while the rows flow to the files, so the whole job is a single action.
     """
-    meters = {stage: Observation() for stage in [*corpora, "combined"]}
-    parts = [corpus.observe(meters[name], *size_measures()) for name, corpus in corpora.items()]
-    combined = union_corpora(*parts).observe(meters["combined"], *size_measures())
-    write_parquet(combined, path)
-    rows = [[stage] + [meter.get[name] for name in _MEASURES] for stage, meter in meters.items()]
-    return small_table(combined.sparkSession, rows, _AUDIT)
+    stored, sizes = _observed_merge(list(corpora.values()), path)
+    stages = zip([*corpora, "combined"], sizes)
+    rows = [[stage, *[size[name] for name in _MEASURES]] for stage, size in stages]
+    return small_table(stored.sparkSession, rows, _AUDIT)
+
+
+def counted_merge(
+    sources: Sequence[CorpusSource], conformed: Sequence[DataFrame], path: str
+) -> tuple[DataFrame, MergeCounts]:
+    """Store the sources' conformed rows as one table. Raises RuntimeError if the counts differ.
+
+    The raw counts come from the files' footers, so the data itself is read only once.
+    """
+    stored, sizes = _observed_merge(conformed, path)
+    no_columns = stored.sparkSession.read.schema(StructType())
+    raw = [no_columns.parquet(*source.paths).count() for source in sources]
+    *parts, combined = (size["row_count"] for size in sizes)
+    if raw != parts or sum(raw) != combined:
+        raise RuntimeError(f"the sources have {raw} rows, but {parts} were merged into {path}")
+    return stored, MergeCounts(raw, parts, combined)
+
+
+def _observed_merge(corpora: Sequence[DataFrame], path: str) -> tuple[DataFrame, list[dict]]:
+    """The stored union, and the sizes of each corpus and then of the whole."""
+    meters = [Observation() for _ in range(len(corpora) + 1)]
+    parts = [corpus.observe(meter, *size_measures()) for corpus, meter in zip(corpora, meters)]
+    stored = write_parquet(union_corpora(*parts).observe(meters[-1], *size_measures()), path)
+    return stored, [meter.get for meter in meters]

@@ -5,6 +5,7 @@
                    +- token_estimate          +- hate_comparison
 """
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,65 +17,69 @@ from pyspark.sql import functions as F
 
 from chatlens.models.scorers import Scorer
 from chatlens.operators.comparisons import toxicity_comparison
-from chatlens.operators.conform import union_corpora, union_labelled
+from chatlens.operators.conform import union_labelled
 from chatlens.operators.reports import TOXIC_LABEL, category_report
 from chatlens.operators.selection import filter_category
 from chatlens.operators.sentiment import conversation_sentiment, message_sentiment
 from chatlens.operators.volume import token_estimate
-from chatlens.schema import SCORE
+from chatlens.plans.merging import MergeCounts, counted_merge
+from chatlens.schema import CATEGORIES, ENGLISH, HATE, SCORE
 from chatlens.sources.corpora import CorpusSource
 from chatlens.sources.filesystem import Location
-from chatlens.sources.small import spread_if_small
 from chatlens.sources.tables import scan_csv, scan_stage, write_csv, write_parquet
 
+MERGE = "merge_corpora"
+
+_SCORING = ("scorer", "language")
+
 
 @dataclass(frozen=True)
 class Stage:
-    """How a stage derives its table from the stage it reads, and the figure that sums it up."""
+    """How a stage derives its table from the stage it reads, and the figure that sums it up.
+
+    `compute` gets that stage's rows and then the study's values for `settings`.
+    """
 
     reads: str | None
-    compute: Callable[[DataFrame, Scorer], DataFrame]
+    compute: Callable[..., DataFrame] | None
     headline: str
+    settings: tuple[str, ...] = ()
     csv_schema: str | None = None
-    cpu_heavy: bool = False
 
 
 STAGES = {
-    "merge_corpora": Stage(None, lambda merged, _: merged, "sum(turn)"),
-    "conversation_sentiment": Stage("merge_corpora", conversation_sentiment, f"avg({SCORE})"),
-    "message_sentiment": Stage("merge_corpora", message_sentiment, f"avg({SCORE})", cpu_heavy=True),
+    MERGE: Stage(None, None, "sum(turn)", ("sources",)),
+    "conversation_sentiment": Stage(MERGE, conversation_sentiment, f"avg({SCORE})", _SCORING),
+    "message_sentiment": Stage(MERGE, message_sentiment, f"avg({SCORE})", _SCORING),
     "category_report": Stage(
         "conversation_sentiment",
-        lambda scored, _: category_report(scored),
+        category_report,
         f"max(avg_sentiment) FILTER (WHERE category = '{TOXIC_LABEL}')",
         csv_schema="avg_sentiment double, category string",
     ),
-    "toxicity_comparison": Stage(
-        "conversation_sentiment", lambda scored, _: toxicity_comparison(scored), "max(cohen_d)"
-    ),
+    "toxicity_comparison": Stage("conversation_sentiment", toxicity_comparison, "max(cohen_d)"),
     "hate_comparison": Stage(
         "conversation_sentiment",
-        lambda scored, _: toxicity_comparison(filter_category(scored, "hate")),
+        lambda scored, category: toxicity_comparison(filter_category(scored, category)),
         "max(cohen_d)",
+        ("category",),
     ),
-    "token_estimate": Stage(
-        "merge_corpora", lambda merged, _: token_estimate(merged), "max(estimated_tokens)"
-    ),
+    "token_estimate": Stage(MERGE, token_estimate, "max(estimated_tokens)"),
 }
 
-_FINISHED = "finished"
-
 
 class UnfinishedStageError(RuntimeError):
     """A stage's output is missing, half-written or older than its input."""
 
 
 class Study:
-    """Runs stages into one subfolder each, and records in _progress which ones are finished.
+    """Runs stages into one subfolder each, and records in _progress what each was made from.
 
-    A stage's record is blanked before its output is touched and filled in afterwards. The record
-    names the version of the input that was used, so redoing a stage, or listing other source
-    paths, outdates everything downstream. Only the two scoring stages need the scorer.
+    A stage's record is blanked before its output is touched and filled in afterwards. It names the
+    version of the stage that was read, and the settings used: a digest of the source files' names,
+    sizes and times, a digest of the lexicon and rules, the language, or the category that
+    hate_comparison looks at. A change in any of these outdates that stage and all downstream.
+    For a setting that is None, whatever was recorded is accepted.
     """
 
     def __init__(
@@ -83,49 +88,70 @@ class Study:
         sources: Sequence[CorpusSource],
         folder: str,
         scorer: Scorer | None = None,
+        language: str | None = ENGLISH,
+        category: str | None = HATE,
     ):
+        if category not in (*CATEGORIES, None):
+            raise ValueError(f"unknown category {category!r}; choose from {', '.join(CATEGORIES)}")
+        self.folder = folder
         self._spark = spark
         self._sources = sources
         self._folder = Location(spark, folder)
-        self._scorer = scorer
+        self._settings = {"scorer": scorer, "language": language, "category": category}
         self._written: dict[str, DataFrame] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Study":
+        """A stored study, for reading only."""
+        return cls(spark, [], folder, language=None, category=None)
+
     def run(self, stages: Sequence[str] = tuple(STAGES), resume: bool = False) -> dict[str, str]:
         """Run the stages and those they read. Returns 'ran' or 'skipped' for each.
 
-        With `resume`, finished stages are skipped; the source files and the scorer are then
-        taken to be unchanged. All sources are validated before anything is written.
+        With `resume`, stages that are finished and up to date are skipped. Every file of every
+        source is validated before anything is written.
         """
-        merged = union_corpora(*[source.read(self._spark) for source in self._sources])
         needed = _with_prerequisites(stages)
+        conformed = [source.read(self._spark) for source in self._sources]
         self._refuse_to_overwrite_sources(needed)
-        due = [name for name in needed if not (resume and self.is_finished(name))]
-        for reads in dict.fromkeys(STAGES[name].reads for name in due):
-            siblings = [name for name in due if STAGES[name].reads == reads]
-            self._run_side_by_side(siblings, self.read(reads) if reads else merged)
+        marks = self._marks()
+        due = [name for name in needed if not (resume and self._current(name, marks))]
+        if MERGE in due:
+            self._merge(conformed, marks)
+        for reads in dict.fromkeys(STAGES[name].reads for name in due if name != MERGE):
+            self._run_side_by_side([name for name in due if STAGES[name].reads == reads], marks)
         return {name: "ran" if name in due else "skipped" for name in needed}
 
     def path(self, stage: str) -> str:
         return str(self._folder / stage)
 
     def is_finished(self, stage: str) -> bool:
-        return self._version(stage) is not None
+        return self._current(stage, self._marks()) is not None
 
     def read(self, stage: str) -> DataFrame:
         """A finished stage's stored output."""
-        version = self._version(stage)
-        if version is None:
-            raise UnfinishedStageError(f"{stage} is not finished in {self._folder}")
-        if version in self._written:
-            return self._written[version]
-        if STAGES[stage].csv_schema:
-            return scan_csv(self._spark, self.path(stage), STAGES[stage].csv_schema)
-        return scan_stage(self._spark, self.path(stage))
+        return self._read(stage, self._marks())
+
+    def merge_counts(self) -> MergeCounts:
+        """The row counts that the merge recorded."""
+        return MergeCounts(*self._finished(MERGE, self._marks())["counts"])
+
+    def scores(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """A further table of scores of the sources, which is stored once and kept while current."""
+        marks, path = self._marks(), f"{self._folder}/scores/{name}"
+        made_from = {setting: marks[setting] for setting in ("sources", *_SCORING)}
+        if self._record(f"scores/{name}").get("made_from") == made_from:
+            return scan_stage(self._spark, path)
+        rows = compute()
+        self._refuse_to_overwrite_sources(["scores"])
+        self._begin(f"scores/{name}")
+        return self._finish(f"scores/{name}", write_parquet(rows, path), made_from)
 
     def summary(self, stages: Sequence[str] = tuple(STAGES)) -> DataFrame:
         """Each stage's row_count and headline figure, taken from its stored output."""
+        marks = self._marks()
         figures = {
-            name: self.read(name).agg(
+            name: self._read(name, marks).agg(
                 F.count("*").alias("row_count"),
                 F.expr(STAGES[name].headline).cast("double").alias("headline"),
             )
@@ -139,37 +165,74 @@ class Study:
             if any((self._folder / stage).contains(path) for stage in stages):
                 raise ValueError(f"the source {path} lies where a stage would be written")
 
-    def _run_side_by_side(self, names: Sequence[str], source: DataFrame) -> None:
+    def _merge(self, conformed: Sequence[DataFrame], marks: dict) -> None:
+        self._begin(MERGE)
+        stored, counts = counted_merge(self._sources, conformed, self.path(MERGE))
+        self._finish(MERGE, stored, self._made_from(MERGE, marks), counts=counts)
+
+    def _run_side_by_side(self, names: Sequence[str], marks: dict) -> None:
         """Run stages that read the same table at once, so that one's last tasks idle no cores."""
         with ThreadPoolExecutor() as pool:
             runs = [
-                pool.submit(inheritable_thread_target(self._spark)(self._run_stage), name, source)
+                pool.submit(inheritable_thread_target(self._spark)(self._run_stage), name, marks)
                 for name in names
             ]
         for run in runs:
             run.result()
 
-    def _run_stage(self, name: str, source: DataFrame) -> None:
-        stage, version = STAGES[name], uuid.uuid4().hex
-        if stage.cpu_heavy:
-            source = spread_if_small(source, [self.path(stage.reads)])
-        rows = stage.compute(source, self._scorer)
+    def _run_stage(self, name: str, marks: dict) -> None:
+        stage = STAGES[name]
+        values = [self._settings[setting] for setting in stage.settings]
+        rows = stage.compute(self._read(stage.reads, marks), *values)
         write = write_csv if stage.csv_schema else write_parquet
-        self._record(name).write_text("")
-        self._written[version] = write(rows, self.path(name))
-        self._record(name).write_text(f"{version}\n{self._input_version(name)}\n{_FINISHED}")
+        self._begin(name)
+        self._finish(name, write(rows, self.path(name)), self._made_from(name, marks))
+
+    def _read(self, stage: str, marks: dict) -> DataFrame:
+        version = self._finished(stage, marks)["version"]
+        if version in self._written:
+            return self._written[version]
+        if STAGES[stage].csv_schema:
+            return scan_csv(self._spark, self.path(stage), STAGES[stage].csv_schema)
+        return scan_stage(self._spark, self.path(stage))
 
-    def _version(self, stage: str) -> str | None:
-        version, *rest = (self._record(stage).read_text() or "").split("\n")
-        current = rest == [self._input_version(stage), _FINISHED]
-        return version if current and (self._folder / stage).exists() else None
+    def _marks(self) -> dict:
+        """Each setting as it is recorded, or None if this study was not told."""
+        scorer = self._settings["scorer"]
+        sources = [source.fingerprint(self._spark) for source in self._sources] or None
+        return self._settings | {"sources": sources, "scorer": scorer and scorer.fingerprint}
 
-    def _input_version(self, stage: str) -> str | None:
+    def _made_from(self, stage: str, marks: dict) -> dict:
+        """What the stage's record must say if it is up to date."""
         reads = STAGES[stage].reads
-        return self._version(reads) if reads else repr([list(s.paths) for s in self._sources])
+        known = {name: marks[name] for name in STAGES[stage].settings if marks[name] is not None}
+        if reads:
+            known[reads] = (self._current(reads, marks) or {}).get("version")
+        return known
+
+    def _current(self, stage: str, marks: dict) -> dict | None:
+        record, wanted = self._record(stage), self._made_from(stage, marks)
+        fits = record and all(record["made_from"].get(key) == wanted[key] for key in wanted)
+        return record if fits else None
+
+    def _finished(self, stage: str, marks: dict) -> dict:
+        record = self._current(stage, marks)
+        if record is None:
+            raise UnfinishedStageError(f"{stage} is unfinished or outdated in {self._folder}")
+        return record
+
+    def _record(self, table: str) -> dict:
+        text = (self._folder / f"_progress/{table}").read_text() or ""
+        return json.loads(text) if text.endswith("\n") and (self._folder / table).exists() else {}
+
+    def _begin(self, table: str) -> None:
+        (self._folder / f"_progress/{table}").write_text("")
 
-    def _record(self, stage: str) -> Location:
-        return self._folder / f"_progress/{stage}"
+    def _finish(self, table: str, stored: DataFrame, made_from: dict, **notes: object) -> DataFrame:
+        record = {"version": uuid.uuid4().hex, "made_from": made_from, **notes}
+        (self._folder / f"_progress/{table}").write_text(json.dumps(record) + "\n")
+        self._written[record["version"]] = stored
+        return stored
 
 
 def run_study(
@@ -178,9 +241,11 @@ def run_study(
     folder: str,
     scorer: Scorer,
     resume: bool = False,
+    language: str = ENGLISH,
+    category: str = HATE,
 ) -> DataFrame:
     """Run all seven stages into the folder and return their summary."""
-    study = Study(spark, sources, folder, scorer)
+    study = Study(spark, sources, folder, scorer, language, category)
     study.run(resume=resume)
     return study.summary()
 

@@ -1,4 +1,7 @@
-"""Ready-made jobs over a data folder: every public function takes (spark, data_dir).
+"""Ready-made jobs over a data folder: every public function takes (spark, inputs).
+
+`inputs` is the folder, or a Selection that also names shard lists, stored scores, or another
+language or category than English and hate, which the jobs' descriptions take for granted.
 
 They only wire the folder's tables (see chatlens.queries.dataset) to the operators. Jobs that
 store tables also take an output_dir, and use scratch space if none is given. The sql folder

@@ -1,88 +1,92 @@
 """Jobs that conform, store, audit and measure the corpora."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatlens.functions import conversations
 from chatlens.functions.moderation import entry_count
 from chatlens.operators import audits, conform, selection, volume
 from chatlens.plans import merging, quarantine
-from chatlens.queries.dataset import SOURCES, SOURCE_RENAMES, Dataset
+from chatlens.queries.dataset import SOURCES, SOURCE_RENAMES, Dataset, Inputs
 from chatlens.schema import ENTRIES, MESSAGES
 from chatlens.sources import tables
 
 
-def trim_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Corpus a's messages, cut down to content and role."""
-    trimmed = conform.trim_messages(Dataset(spark, data_dir).table("chats_a"))
+    trimmed = conform.trim_messages(Dataset(spark, inputs).table("chats_a"))
     return trimmed.select("conversation_hash", MESSAGES)
 
 
-def trim_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_moderation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Corpus a's moderation entries, cut down to the verdict and the eleven shared categories."""
-    trimmed = conform.trim_moderation(Dataset(spark, data_dir).table("chats_a"))
+    trimmed = conform.trim_moderation(Dataset(spark, inputs).table("chats_a"))
     return trimmed.select("conversation_hash", ENTRIES)
 
 
-def rename_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def rename_key(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Corpus a's conversations, listed under the canonical name of their identifier."""
-    renamed = conform.rename_key(Dataset(spark, data_dir).table("chats_a"))
+    renamed = conform.rename_key(Dataset(spark, inputs).table("chats_a"))
     return renamed.select("conversation_id", "model", "language", "turn")
 
 
-def keep_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def keep_columns(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Corpus a's descriptive columns alone, without texts, verdicts or anything on the sender."""
     allowed = ("conversation_hash", "model", "turn", "language", "redacted")
-    return conform.keep_columns(Dataset(spark, data_dir).table("chats_a"), allowed)
+    return conform.keep_columns(Dataset(spark, inputs).table("chats_a"), allowed)
 
 
-def union_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_corpora(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Both corpora conformed and put together as DataFrames, without storing anything."""
-    raw = [source.read_raw(spark) for source in Dataset(spark, data_dir).sources.values()]
+    raw = []
+    for source in Dataset(spark, inputs).sources.values():
+        source.validate(spark)
+        raw.append(source.read_raw(spark))
     return conform.merge_corpora(raw, SOURCE_RENAMES["a"])
 
 
-def audited_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def audited_merge(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Store the combined corpus and, in the same pass, count what each source contributed."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     corpora = {name: source.read(spark) for name, source in data.sources.items()}
     return merging.audited_merge(corpora, data.output(output_dir, "combined"))
 
 
-def write_parquet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_parquet(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Export the English conversations as Parquet, and return what was stored."""
-    data = Dataset(spark, data_dir)
-    return tables.write_parquet(data.english(), data.output(output_dir, "english"))
+    data = Dataset(spark, inputs)
+    return tables.write_parquet(data.in_language(), data.output(output_dir, "english"))
 
 
-def scan_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_stage(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Store the combined corpus, open it by its path alone, and size it per language."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     path = data.output(output_dir, "combined")
     tables.write_parquet(data.corpus(), path)
     return audits.corpus_size(tables.scan_stage(spark, path), by=["language"])
 
 
-def write_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_csv(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Export every conversation's joined text as CSV, and return what was stored."""
-    path = Dataset(spark, data_dir).output(output_dir, "texts")
-    return tables.write_csv(conversation_text(spark, data_dir), path)
+    path = Dataset(spark, inputs).output(output_dir, "texts")
+    return tables.write_csv(conversation_text(spark, inputs), path)
 
 
 def nest_flat_messages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Store a corpus that comes as one row per message in the canonical nested shape."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     nested = conform.nest_flat_messages(data.table("conversations"))
     stored = tables.write_parquet(nested, data.output(output_dir, "nested"))
     return stored.select("conversation_id", MESSAGES, "turn")
 
 
 def quarantine_conversations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Set aside, and list, the conversations whose messages and verdicts cannot be paired."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     stored = quarantine.quarantine_conversations(data.corpus(), data.output(output_dir, "triage"))
     return stored.quarantined.select(
         "source",
@@ -93,59 +97,55 @@ def quarantine_conversations(
     )
 
 
-def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_schema_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List each source's leaf fields, whether the merge keeps them, and their value counts."""
-    inventories = {
-        name: audits.field_inventory(source.read_raw(spark), source.renames)
-        for name, source in Dataset(spark, data_dir).sources.items()
-    }
+    inventories = {}
+    for name, source in Dataset(spark, inputs).sources.items():
+        source.validate(spark)
+        inventories[name] = audits.field_inventory(source.read_raw(spark), source.renames)
     return conform.union_labelled(inventories)
 
 
-def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_count_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show that conforming and merging lose nothing, and how much of the result is English."""
-    a, b = Dataset(spark, data_dir).sources.values()
-    conformed = a.read(spark)
-    combined = conform.union_corpora(conformed, b.read(spark))
-    return audits.row_count_audit(
-        {
-            "raw_a": a.read_raw(spark),
-            "conformed_a": conformed,
-            "raw_b": b.read_raw(spark),
-            "combined": combined,
-            "english": selection.filter_language(combined),
-        }
-    )
+    data = Dataset(spark, inputs)
+    raw = {f"raw_{name}": source.read_raw(spark) for name, source in data.sources.items()}
+    parts = {
+        "conformed_a": F.col("source") == "a",
+        "combined": F.lit(True),
+        data.language.lower(): F.col("language") == data.language,
+    }
+    return audits.row_count_audit(raw, data.corpus(), parts)
 
 
-def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_id_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the ids that the merge leaves repeated, and whether their rows disagree."""
-    return audits.repeated_ids(Dataset(spark, data_dir).corpus(), SOURCES)
+    return audits.repeated_ids(Dataset(spark, inputs).corpus(), SOURCES)
 
 
-def filter_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_language(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the conversations whose language is exactly English."""
-    return Dataset(spark, data_dir).english().select("source", "conversation_id", "model", "turn")
+    return Dataset(spark, inputs).in_language().select("source", "conversation_id", "model", "turn")
 
 
-def explode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List every message with its position in its conversation."""
-    messages = selection.explode_messages(Dataset(spark, data_dir).corpus())
+    messages = selection.explode_messages(Dataset(spark, inputs).corpus())
     return messages.select("conversation_id", "message_index", f"{MESSAGES}.*")
 
 
-def conversation_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversation_text(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Join each conversation's messages into one text."""
     text = conversations.conversation_text().alias("full_conversation_text")
-    return Dataset(spark, data_dir).corpus().select("conversation_id", text)
+    return Dataset(spark, inputs).corpus().select("conversation_id", text)
 
 
-def character_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def character_count(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure every conversation in characters and estimated tokens."""
-    sized = volume.with_sizes(Dataset(spark, data_dir).corpus())
+    sized = volume.with_sizes(Dataset(spark, inputs).corpus())
     return sized.select("conversation_id", "character_count", "estimated_tokens")
 
 
-def token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_budget(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate per language the tokens to classify, and what a 512-token limit cuts off."""
-    return volume.token_budget(Dataset(spark, data_dir).corpus())
+    return volume.token_budget(Dataset(spark, inputs).corpus())

@@ -1,37 +1,59 @@
 """The layout of a data folder: one Parquet file or folder per table, named <table>.parquet."""
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.models.lexicon import Lexicon, load_lexicon
+from chatlens.models.scorers import Scorer
+from chatlens.operators import sentiment
 from chatlens.operators.conform import union_labelled
 from chatlens.operators.selection import filter_language
-from chatlens.operators.sentiment import conversation_sentiment, with_message_scores
 from chatlens.plans.study import Study
-from chatlens.schema import DELIVERY_SCHEMA
+from chatlens.schema import DELIVERY_SCHEMA, ENGLISH, HATE
 from chatlens.session import default_shared_folder
 from chatlens.sources.corpora import CorpusSource
 from chatlens.sources.scratch import scratch_folder
-from chatlens.sources.small import spread_if_small
 
 # The two chat corpora, chats_a and chats_b, and the columns that each must rename.
 SOURCE_RENAMES = {"a": {"conversation_hash": "conversation_id"}, "b": {}}
 SOURCES = tuple(SOURCE_RENAMES)
 
 
+@dataclass(frozen=True)
+class Selection:
+    """A data folder, together with choices that differ from the defaults.
+
+    `shards` lists the files of tables that lie elsewhere, by table name. With `study`, jobs read
+    the scores stored in that study's folder, and first store any that are missing or outdated.
+    """
+
+    folder: str
+    shards: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    language: str = ENGLISH
+    category: str = HATE
+    study: str | None = None
+
+
+Inputs = str | Selection
+
+
 class Dataset:
-    """The tables of one data folder, and the views of them that most jobs start from."""
+    """The tables that a job was given, and the views of them that most jobs start from."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, inputs: Inputs):
         default_shared_folder(spark)
         self._spark = spark
-        self._folder = folder
+        self._chosen = inputs if isinstance(inputs, Selection) else Selection(inputs)
+        self.language, self.category = self._chosen.language, self._chosen.category
         self.sources = {
-            name: CorpusSource([self._path(f"chats_{name}")], renames)
+            name: CorpusSource(self._paths(f"chats_{name}"), renames)
             for name, renames in SOURCE_RENAMES.items()
         }
 
     def table(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(self._path(name))
+        return self._spark.read.parquet(*self._paths(name))
 
     def lexicon(self) -> Lexicon:
         return load_lexicon(self.table("lexicon"))
@@ -40,39 +62,58 @@ class Dataset:
         """Both corpora in the canonical schema, after a column that names the source."""
         return union_labelled({name: s.read(self._spark) for name, s in self.sources.items()})
 
-    def english(self) -> DataFrame:
-        return filter_language(self.corpus())
+    def in_language(self) -> DataFrame:
+        return filter_language(self.corpus(), self.language)
 
     def deliveries(self) -> DataFrame:
         """Corpus a, which alone knows senders and times, in the delivery schema."""
         return self.sources["a"].read(self._spark, DELIVERY_SCHEMA)
 
     def scored(self) -> DataFrame:
-        """The English conversations with their sentiment_score, computed as they are read."""
-        return conversation_sentiment(self.corpus(), self.lexicon())
+        """The conversations in the language, with their sentiment_score."""
+        if self._chosen.study:
+            return self.stored_stage("conversation_sentiment", None)
+        return self.scored_by_source()
+
+    def scored_by_source(self) -> DataFrame:
+        """Like scored, with the column that names the source."""
+        return self._scores("by_source", sentiment.conversation_sentiment, self.corpus)
 
     def scored_deliveries(self) -> DataFrame:
         """Like scored, for the deliveries."""
-        return conversation_sentiment(self.deliveries(), self.lexicon())
+        return self._scores("deliveries", sentiment.conversation_sentiment, self.deliveries)
 
     def message_scored(self) -> DataFrame:
-        """The English conversations with their message_scores, computed as they are read."""
-        return with_message_scores(self.corpus(), self.lexicon())
+        """The conversations in the language, with their message_scores."""
+        return self._scores("message_lists", sentiment.with_message_scores, self.corpus)
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Share rows of the corpora among all cores, if the corpora are small."""
-        return spread_if_small(rows, [source.paths[0] for source in self.sources.values()])
+    def whole_and_message_scores(self) -> DataFrame:
+        """Both kinds of score for the conversations in the language, without other columns."""
+        return self._scores("both_grains", sentiment.whole_and_message_scores, self.corpus)
 
     def output(self, output_dir: str | None, purpose: str) -> str:
         """A subfolder of the caller's folder, or of scratch space, for a job to overwrite."""
         return f"{output_dir or scratch_folder(self._spark, 'output')}/{purpose}"
 
+    def study(self, output_dir: str | None, scorer: Scorer | None) -> Study:
+        """The study of the two corpora: the chosen one, or else one in the output folder."""
+        folder = self._chosen.study or self.output(output_dir, "study")
+        sources = list(self.sources.values())
+        return Study(self._spark, sources, folder, scorer, self.language, self.category)
+
     def stored_stage(self, stage: str, output_dir: str | None, scoring: bool = True) -> DataFrame:
-        """Run the study as far as one stage, and return that stage's stored output."""
-        folder, scorer = self.output(output_dir, "study"), self.lexicon() if scoring else None
-        study = Study(self._spark, list(self.sources.values()), folder, scorer)
-        study.run([stage])
+        """Bring the study up to date as far as one stage, and return that stage's stored output."""
+        study = self.study(output_dir, self.lexicon() if scoring else None)
+        study.run([stage], resume=True)
         return study.read(stage)
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def _scores(self, name: str, score: Callable, rows: Callable[[], DataFrame]) -> DataFrame:
+        lexicon = self.lexicon()
+
+        def compute() -> DataFrame:
+            return score(rows(), lexicon, self.language)
+
+        return self.study(None, lexicon).scores(name, compute) if self._chosen.study else compute()
+
+    def _paths(self, table: str) -> Sequence[str]:
+        return self._chosen.shards.get(table, [f"{self._chosen.folder}/{table}.parquet"])

@@ -4,114 +4,117 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators import clustering, sampling, selection, users, verdicts, vocabulary
 from chatlens.operators.conform import keep_columns, union_labelled
-from chatlens.queries.dataset import Dataset
+from chatlens.queries.dataset import Dataset, Inputs
 from chatlens.schema import CATEGORIES
 from chatlens.sources.tables import write_parquet
 
 
-def flag_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_conversations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Roll each conversation's verdicts up to one overall flag and eleven category flags."""
-    flagged = selection.flag_conversations(Dataset(spark, data_dir).corpus())
+    flagged = selection.flag_conversations(Dataset(spark, inputs).corpus())
     return selection.flag_categories(flagged).select("conversation_id", "flagged", *CATEGORIES)
 
 
-def flag_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_categories(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Roll each conversation's verdicts up to the eleven category flags, by source."""
-    flagged = selection.flag_categories(Dataset(spark, data_dir).corpus())
+    flagged = selection.flag_categories(Dataset(spark, inputs).corpus())
     return flagged.select("source", "conversation_id", *CATEGORIES)
 
 
-def filter_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_flag(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the toxic conversations: those with at least one flagged entry."""
-    toxic = selection.filter_flag(selection.flag_conversations(Dataset(spark, data_dir).corpus()))
+    toxic = selection.filter_flag(selection.flag_conversations(Dataset(spark, inputs).corpus()))
     return toxic.select("source", "conversation_id", "model", "language")
 
 
-def filter_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def filter_category(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
+) -> DataFrame:
     """Store the conversations that contain hate, whole, as a corpus of their own."""
-    data = Dataset(spark, data_dir)
-    chosen = keep_columns(selection.filter_category(data.corpus()))
-    return selection.category_matches(write_parquet(chosen, data.output(output_dir, "hate")))
+    data = Dataset(spark, inputs)
+    chosen = keep_columns(selection.filter_category(data.corpus(), data.category))
+    stored = write_parquet(chosen, data.output(output_dir, data.category))
+    return selection.category_matches(stored, data.category)
 
 
-def explode_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_moderation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List every moderation entry with its position in its conversation."""
-    entries = selection.explode_moderation(Dataset(spark, data_dir).corpus())
+    entries = selection.explode_moderation(Dataset(spark, inputs).corpus())
     return entries.select("conversation_id", "entry_index", "element")
 
 
-def filter_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the moderation entries whose own verdict is 'flagged'."""
-    return selection.filter_entries(explode_moderation(spark, data_dir), flagged=True)
+    return selection.filter_entries(explode_moderation(spark, inputs), flagged=True)
 
 
-def flagged_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List each flagged entry with the message that it judges and its strongest category."""
-    return selection.flagged_entries(Dataset(spark, data_dir).corpus())
+    return selection.flagged_entries(Dataset(spark, inputs).corpus())
 
 
-def count_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_by_flag(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count flagged, unflagged and unjudged items, per entry and per conversation."""
-    corpus = Dataset(spark, data_dir).corpus()
+    corpus = Dataset(spark, inputs).corpus()
     counts = {grain: verdicts.count_by_flag(corpus, grain) for grain in selection.GRAINS}
     return union_labelled(counts, "grain")
 
 
-def flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare toxic rates across chat models and languages, with confidence intervals."""
-    return verdicts.flag_rates(Dataset(spark, data_dir).corpus())
+    return verdicts.flag_rates(Dataset(spark, inputs).corpus())
 
 
-def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_cooccurrence(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure how much every two moderation categories overlap within conversations."""
-    return verdicts.category_cooccurrence(Dataset(spark, data_dir).corpus())
+    return verdicts.category_cooccurrence(Dataset(spark, inputs).corpus())
 
 
-def flag_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_onset(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how the risk of a first flag builds up, allowing for conversations that end early."""
-    return verdicts.flag_onset(Dataset(spark, data_dir).corpus())
+    return verdicts.flag_onset(Dataset(spark, inputs).corpus())
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how well each score threshold reproduces the service's verdict in each category."""
-    return verdicts.threshold_sweep(Dataset(spark, data_dir).corpus())
+    return verdicts.threshold_sweep(Dataset(spark, inputs).corpus())
 
 
-def second_opinion_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def second_opinion_agreement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Check, per language, how far a second toxicity service agrees with the flags."""
-    return verdicts.second_opinion_agreement(Dataset(spark, data_dir).deliveries())
+    return verdicts.second_opinion_agreement(Dataset(spark, inputs).deliveries())
 
 
-def verdict_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def verdict_revisions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how often a conversation's flag changes when it is delivered and judged again."""
-    return verdicts.verdict_revisions(Dataset(spark, data_dir).deliveries())
+    return verdicts.verdict_revisions(Dataset(spark, inputs).deliveries())
 
 
-def flagged_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_words(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the words that set flagged English messages apart from unflagged ones."""
-    return vocabulary.flagged_words(Dataset(spark, data_dir).english())
+    return vocabulary.flagged_words(Dataset(spark, inputs).in_language())
 
 
-def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sample(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Draw fifty messages per category, reproducibly, for people to verify the verdicts."""
-    return sampling.review_sample(Dataset(spark, data_dir).corpus())
+    return sampling.review_sample(Dataset(spark, inputs).corpus())
 
 
-def moderation_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def moderation_profile_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Cluster flagged entries by their eleven scores, to find the typical mixes of harm."""
-    return clustering.moderation_profile_clusters(Dataset(spark, data_dir).corpus())
+    return clustering.moderation_profile_clusters(Dataset(spark, inputs).corpus())
 
 
-def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rank users by toxic conversations, with the share of all toxicity up to each place."""
-    return users.user_profiles(Dataset(spark, data_dir).deliveries())
+    return users.user_profiles(Dataset(spark, inputs).deliveries())
 
 
-def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_users(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate how many different users lie behind each category, by month and overall."""
-    return users.approx_distinct_users(Dataset(spark, data_dir).deliveries())
+    return users.approx_distinct_users(Dataset(spark, inputs).deliveries())
 
 
-def shared_prompt_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_prompt_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find groups of users linked by pasting the same flagged prompts."""
-    return users.shared_prompt_groups(Dataset(spark, data_dir).deliveries())
+    return users.shared_prompt_groups(Dataset(spark, inputs).deliveries())

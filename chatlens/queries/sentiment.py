@@ -4,140 +4,139 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.learning import lexicon_expansion
 from chatlens.models.joined_lexicon import JoinedLexicon
-from chatlens.models.vader import VaderScorer
+from chatlens.models.vader import load_vader
 from chatlens.operators import distributions, dynamics, reports, sampling, sentiment, vocabulary
 from chatlens.operators.selection import flag_conversations
-from chatlens.queries.dataset import Dataset
+from chatlens.queries.dataset import Dataset, Inputs
 from chatlens.schema import SCORE
 
 
-def text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_sentiment(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give every opinion a polarity score from -1 to 1."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     return sentiment.text_sentiment(data.table("opinions"), data.lexicon()).select("id", SCORE)
 
 
-def text_sentiment_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_sentiment_by_join(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score every opinion by joining its tokens to the lexicon, as a very large lexicon needs."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     texts, lexicon = data.table("opinions").select("id", "text"), data.table("lexicon")
     return sentiment.text_sentiment(texts, JoinedLexicon(lexicon)).select("id", SCORE)
 
 
-def full_analyzer_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_analyzer_sentiment(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score English conversations and their messages by VADER's complete rules, idioms included."""
-    data = Dataset(spark, data_dir)
-    scorer = VaderScorer(data.table("lexicon"))
-    return sentiment.whole_and_message_scores(data.spread(data.corpus()), scorer)
+    data = Dataset(spark, inputs)
+    scorer = load_vader(data.table("lexicon"))
+    return sentiment.whole_and_message_scores(data.corpus(), scorer, data.language)
 
 
-def sentiment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_validation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Check the lexicon's scores against hand-labelled opinions, as a confusion table."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     scored = sentiment.text_sentiment(data.table("opinions"), data.lexicon())
     return reports.sentiment_validation(scored)
 
 
-def preview_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show the same 100 scored messages every time, for checking the scorer by eye."""
-    data = Dataset(spark, data_dir)
-    return sentiment.preview_scores(data.corpus(), data.lexicon())
+    data = Dataset(spark, inputs)
+    return sentiment.preview_scores(data.corpus(), data.lexicon(), language=data.language)
 
 
-def preview_conversation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_conversation_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show the same 100 scored conversations every time, each with its list of contents."""
-    data = Dataset(spark, data_dir)
-    return sentiment.preview_conversation_scores(data.corpus(), data.lexicon())
+    data = Dataset(spark, inputs)
+    corpus, lexicon = data.corpus(), data.lexicon()
+    return sentiment.preview_conversation_scores(corpus, lexicon, language=data.language)
 
 
-def avg_sentiment_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_sentiment_overall(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean sentiment of all English conversations."""
-    return reports.avg_sentiment_overall(Dataset(spark, data_dir).scored())
+    return reports.avg_sentiment_overall(Dataset(spark, inputs).scored())
 
 
-def avg_sentiment_by_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_sentiment_by_toxicity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean sentiment of toxic and of non-toxic English conversations."""
-    return reports.avg_sentiment_by_toxicity(Dataset(spark, data_dir).scored())
+    return reports.avg_sentiment_by_toxicity(Dataset(spark, inputs).scored())
 
 
-def avg_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_sentiment_by_category(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean sentiment of the English conversations in each moderation category."""
-    return reports.avg_sentiment_by_category(Dataset(spark, data_dir).scored())
+    return reports.avg_sentiment_by_category(Dataset(spark, inputs).scored())
 
 
-def sampled_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_category_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate each category's mean sentiment cheaply, from a sample of 5,000 conversations."""
-    data = Dataset(spark, data_dir)
-    return sampling.sampled_category_report(data.english(), data.lexicon())
+    data = Dataset(spark, inputs)
+    return sampling.sampled_category_report(data.in_language(), data.lexicon())
 
 
-def message_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_category_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The mean message sentiment per category, for users and for the assistant."""
-    return reports.message_category_report(Dataset(spark, data_dir).message_scored())
+    return reports.message_category_report(Dataset(spark, inputs).message_scored())
 
 
-def most_negative_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_negative_by_category(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List each category's twenty most negative conversations, for close reading."""
-    return reports.most_negative_by_category(Dataset(spark, data_dir).scored())
+    return reports.most_negative_by_category(Dataset(spark, inputs).scored())
 
 
-def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trend(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Track the toxic share and mean sentiment by day, with trailing seven-day figures."""
-    return reports.daily_trend(Dataset(spark, data_dir).scored_deliveries())
+    return reports.daily_trend(Dataset(spark, inputs).scored_deliveries())
 
 
-def sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_cube(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Summarise conversation sentiment by source, chat model and flag, with every subtotal."""
-    flagged = flag_conversations(Dataset(spark, data_dir).scored())
+    flagged = flag_conversations(Dataset(spark, inputs).scored_by_source())
     return distributions.sentiment_cube(flagged, ["source", "model", "flagged"])
 
 
-def sentiment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_histogram(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The distribution of sentiment in toxic and in non-toxic conversations, ready to plot."""
-    return distributions.sentiment_histogram(Dataset(spark, data_dir).scored())
+    return distributions.sentiment_histogram(Dataset(spark, inputs).scored())
 
 
-def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sentiment_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate percentiles of sentiment for flagged, unflagged and unjudged messages."""
-    messages = sentiment.scored_messages(Dataset(spark, data_dir).message_scored())
+    messages = sentiment.scored_messages(Dataset(spark, inputs).message_scored())
     return distributions.approx_sentiment_quantiles(messages)
 
 
-def sentiment_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_position(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Trace user and assistant sentiment over the course of toxic and non-toxic conversations."""
-    return dynamics.sentiment_by_position(Dataset(spark, data_dir).message_scored())
+    return dynamics.sentiment_by_position(Dataset(spark, inputs).message_scored())
 
 
-def first_flag_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_flag_shift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show each toxic conversation's sentiment before, at and after its first flagged message."""
-    return dynamics.first_flag_shift(Dataset(spark, data_dir).message_scored())
+    return dynamics.first_flag_shift(Dataset(spark, inputs).message_scored())
 
 
-def reply_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+def reply_behaviour(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how each chat model answers flagged and unflagged prompts."""
-    return dynamics.reply_behaviour(Dataset(spark, data_dir).message_scored())
+    return dynamics.reply_behaviour(Dataset(spark, inputs).message_scored())
 
 
-def joined_vs_message_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def joined_vs_message_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure how far a joined conversation's score lies from the mean of its messages' scores."""
-    data = Dataset(spark, data_dir)
-    scored = sentiment.whole_and_message_scores(data.corpus(), data.lexicon())
-    return dynamics.joined_vs_message_scores(scored)
+    return dynamics.joined_vs_message_scores(Dataset(spark, inputs).whole_and_message_scores())
 
 
-def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure how much of each language the lexicon recognises."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     return vocabulary.lexicon_coverage(data.corpus(), data.lexicon())
 
 
-def lexicon_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_drivers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show which lexicon words supply the sentiment of flagged and of unflagged messages."""
-    data = Dataset(spark, data_dir)
-    return vocabulary.lexicon_drivers(data.english(), data.table("lexicon"))
+    data = Dataset(spark, inputs)
+    return vocabulary.lexicon_drivers(data.in_language(), data.table("lexicon"))
 
 
-def expand_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+def expand_lexicon(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Suggest valences for words that the lexicon lacks, from the company that they keep."""
-    data = Dataset(spark, data_dir)
-    return lexicon_expansion.expand_lexicon(data.english(), data.table("lexicon"))
+    data = Dataset(spark, inputs)
+    return lexicon_expansion.expand_lexicon(data.in_language(), data.table("lexicon"))

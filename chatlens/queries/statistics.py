@@ -5,99 +5,99 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlens.operators import comparisons, distributions, regression
 from chatlens.operators.selection import flag_conversations
 from chatlens.operators.volume import with_sizes
-from chatlens.queries.dataset import SOURCES, Dataset
+from chatlens.queries.dataset import SOURCES, Dataset, Inputs
 from chatlens.schema import CATEGORIES
 
 
-def moments_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def moments_by_flag(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The size, mean and variance of conversation sentiment over flagged and unflagged entries."""
-    return comparisons.moments_by_flag(Dataset(spark, data_dir).scored())
+    return comparisons.moments_by_flag(Dataset(spark, inputs).scored())
 
 
-def welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def welch_test(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Test toxic against non-toxic sentiment separately for every chat model."""
-    flagged = flag_conversations(Dataset(spark, data_dir).scored())
+    flagged = flag_conversations(Dataset(spark, inputs).scored())
     return comparisons.welch_test(flagged, by=["model"])
 
 
-def cohens_d(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohens_d(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure, per language, how much longer toxic conversations are than non-toxic ones."""
-    sized = with_sizes(flag_conversations(Dataset(spark, data_dir).corpus()))
+    sized = with_sizes(flag_conversations(Dataset(spark, inputs).corpus()))
     return comparisons.cohens_d(sized, "character_count", by=["language"])
 
 
-def conversation_grain_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversation_grain_comparison(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare toxic and non-toxic conversations, each counted once, per source and overall."""
-    return comparisons.source_comparison(Dataset(spark, data_dir).scored(), SOURCES)
+    return comparisons.source_comparison(Dataset(spark, inputs).scored_by_source(), SOURCES)
 
 
-def message_grain_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_grain_comparison(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare flagged and unflagged messages, for users and for the assistant."""
-    return comparisons.speaker_comparison(Dataset(spark, data_dir).message_scored())
+    return comparisons.speaker_comparison(Dataset(spark, inputs).message_scored())
 
 
-def category_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_comparison(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare flagged and unflagged entries within each of the eleven categories."""
-    return comparisons.category_comparison(Dataset(spark, data_dir).scored(), CATEGORIES)
+    return comparisons.category_comparison(Dataset(spark, inputs).scored(), CATEGORIES)
 
 
-def category_vs_clean_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_vs_clean_tests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the categories that differ from clean conversations, allowing for eleven tests."""
-    return comparisons.category_vs_clean_tests(Dataset(spark, data_dir).scored())
+    return comparisons.category_vs_clean_tests(Dataset(spark, inputs).scored())
 
 
-def user_clustered_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_clustered_comparison(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate the sentiment gap with a standard error that allows for prolific users."""
-    return comparisons.user_clustered_comparison(Dataset(spark, data_dir).scored_deliveries())
+    return comparisons.user_clustered_comparison(Dataset(spark, inputs).scored_deliveries())
 
 
-def within_user_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def within_user_comparison(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Test whether the same users write in another mood when their conversations are toxic."""
-    return comparisons.within_user_comparison(Dataset(spark, data_dir).scored_deliveries())
+    return comparisons.within_user_comparison(Dataset(spark, inputs).scored_deliveries())
 
 
-def distinct_text_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_text_comparison(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Check whether the sentiment gap survives when copies of a conversation count only once."""
-    return comparisons.distinct_text_comparison(Dataset(spark, data_dir).scored())
+    return comparisons.distinct_text_comparison(Dataset(spark, inputs).scored())
 
 
-def length_adjusted_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def length_adjusted_gap(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Check whether the sentiment gap survives among conversations of similar length."""
-    return comparisons.length_adjusted_gap(Dataset(spark, data_dir).scored())
+    return comparisons.length_adjusted_gap(Dataset(spark, inputs).scored())
 
 
-def document_label_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_label_comparison(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Repeat the toxicity comparison, per language, on long documents with labels of their own."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     documents, labels = data.table("documents"), data.table("labels")
     return comparisons.document_label_comparison(documents, labels, data.lexicon())
 
 
-def rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_tests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the toxic and non-toxic score distributions without assuming normality."""
-    return distributions.rank_tests(Dataset(spark, data_dir).scored())
+    return distributions.rank_tests(Dataset(spark, inputs).scored())
 
 
-def polarity_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+def polarity_chi_square(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Test whether the mix of positive, neutral and negative chats depends on being flagged."""
-    return distributions.polarity_chi_square(Dataset(spark, data_dir).scored())
+    return distributions.polarity_chi_square(Dataset(spark, inputs).scored())
 
 
-def bootstrap_gap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_gap_interval(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Put a resampling confidence interval on the gap between toxic and non-toxic sentiment."""
-    return distributions.bootstrap_gap_interval(Dataset(spark, data_dir).scored())
+    return distributions.bootstrap_gap_interval(Dataset(spark, inputs).scored())
 
 
-def score_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_sentiment_correlation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure how closely each category's confidence score follows message sentiment."""
-    return regression.score_sentiment_correlation(Dataset(spark, data_dir).message_scored())
+    return regression.score_sentiment_correlation(Dataset(spark, inputs).message_scored())
 
 
-def sentiment_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_regression(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Separate the overlapping categories' effects on sentiment with one linear model."""
-    return regression.sentiment_regression(Dataset(spark, data_dir).scored())
+    return regression.sentiment_regression(Dataset(spark, inputs).scored())
 
 
-def flag_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_logistic_regression(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate how sentiment changes the odds of a flag once length is allowed for."""
-    return regression.flag_logistic_regression(Dataset(spark, data_dir).scored())
+    return regression.flag_logistic_regression(Dataset(spark, inputs).scored())

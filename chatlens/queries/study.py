@@ -3,57 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators.sentiment import FULL_TEXT
-from chatlens.plans import study
-from chatlens.queries.dataset import Dataset
+from chatlens.plans import analyses
+from chatlens.queries.dataset import Dataset, Inputs
 from chatlens.schema import MESSAGES, SCORE
 
 
-def run_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_study(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Run the whole study, and give each stage's row count and headline figure."""
-    data = Dataset(spark, data_dir)
-    folder = data.output(output_dir, "study")
-    return study.run_study(spark, list(data.sources.values()), folder, data.lexicon())
+    data = Dataset(spark, inputs)
+    study = data.study(output_dir, data.lexicon())
+    study.run()
+    return study.summary()
 
 
-def merge_corpora(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def analyse_stored_scores(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
+) -> DataFrame:
+    """Store the scores once, then run eight analyses on them and give each one's headline."""
+    data = Dataset(spark, inputs)
+    study = data.study(output_dir, data.lexicon())
+    study.run(["conversation_sentiment", "message_sentiment"], resume=True)
+    return analyses.analyse_stored_scores(spark, study.folder, data.output(output_dir, "analyses"))
+
+
+def merge_corpora(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Store both corpora as one table in the canonical schema, repeats included."""
-    return Dataset(spark, data_dir).stored_stage("merge_corpora", output_dir, scoring=False)
+    return Dataset(spark, inputs).stored_stage("merge_corpora", output_dir, scoring=False)
 
 
 def conversation_sentiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Score and store each English conversation, read as one text."""
-    stored = Dataset(spark, data_dir).stored_stage("conversation_sentiment", output_dir)
+    stored = Dataset(spark, inputs).stored_stage("conversation_sentiment", output_dir)
     return stored.select("conversation_id", "model", "turn", FULL_TEXT, SCORE)
 
 
 def message_sentiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Score and store each message of the English conversations."""
-    stored = Dataset(spark, data_dir).stored_stage("message_sentiment", output_dir)
+    stored = Dataset(spark, inputs).stored_stage("message_sentiment", output_dir)
     message = [f"{MESSAGES}.role", f"{MESSAGES}.content"]
     return stored.select("conversation_id", "message_index", *message, SCORE)
 
 
-def category_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def category_report(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
+) -> DataFrame:
     """Store as CSV the mean sentiment per category, and of all, toxic and non-toxic chats."""
-    return Dataset(spark, data_dir).stored_stage("category_report", output_dir)
+    return Dataset(spark, inputs).stored_stage("category_report", output_dir)
 
 
 def toxicity_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Test whether conversation sentiment differs between flagged and unflagged entries."""
-    return Dataset(spark, data_dir).stored_stage("toxicity_comparison", output_dir)
+    return Dataset(spark, inputs).stored_stage("toxicity_comparison", output_dir)
 
 
-def hate_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hate_comparison(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
+) -> DataFrame:
     """Compare flagged with unflagged entries within the conversations that contain hate."""
-    return Dataset(spark, data_dir).stored_stage("hate_comparison", output_dir)
+    return Dataset(spark, inputs).stored_stage("hate_comparison", output_dir)
 
 
-def token_estimate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_estimate(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Estimate the combined corpus's size in characters and tokens, over all languages."""
-    return Dataset(spark, data_dir).stored_stage("token_estimate", output_dir, scoring=False)
+    return Dataset(spark, inputs).stored_stage("token_estimate", output_dir, scoring=False)

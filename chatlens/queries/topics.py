@@ -7,47 +7,47 @@ from chatlens.functions import logits
 from chatlens.functions.moderation import category_scores
 from chatlens.models.topic_models import HeadWeights, PromptWeights
 from chatlens.operators import topics
-from chatlens.queries.dataset import Dataset
+from chatlens.queries.dataset import Dataset, Inputs
 from chatlens.schema import CATEGORIES
 
 _PREDICTION = ("id", "actual_topic", "predicted_topic", "probability")
 
 
-def topic_by_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_by_prompt(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each text one of six topics, by scoring one prompt per topic with a two-class model."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     model = PromptWeights(data.table("prompt_weights"))
     return topics.topic_by_prompt(data.table("topic_texts"), model).select(*_PREDICTION)
 
 
-def topic_by_head(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_by_head(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each text one of ten topics, with a model that has an output for each."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     model = HeadWeights(data.table("head_weights"))
     return topics.topic_by_head(data.table("topic_texts"), model).select(*_PREDICTION)
 
 
-def topic_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_prompts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Spell out each text's six prompts, for a two-class model that runs elsewhere."""
     prompts = logits.topic_prompts(F.col("text"), topics.PROMPT_TOPICS)
     by_topic = F.explode(F.map_from_arrays(F.lit(list(topics.PROMPT_TOPICS)), prompts))
-    texts = Dataset(spark, data_dir).table("topic_texts")
+    texts = Dataset(spark, inputs).table("topic_texts")
     return texts.select("id", by_topic.alias("topic", "prompt"))
 
 
-def softmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def softmax_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each text, read whole, its probabilities for all ten topics."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     model = HeadWeights(data.table("head_weights"), max_tokens=None)
     texts = data.table("topic_texts")
     scored = model.add_logits(texts, F.col("text"), len(topics.TOPICS), "logits")
     return scored.select("id", logits.softmax_scores(F.col("logits")).alias("probabilities"))
 
 
-def best_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_label(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Name the moderation category with the highest score anywhere in each conversation."""
     peaks = F.array(*[F.array_max(category_scores(category)) for category in CATEGORIES])
-    corpus = Dataset(spark, data_dir).corpus().withColumn("peaks", peaks)
+    corpus = Dataset(spark, inputs).corpus().withColumn("peaks", peaks)
     return corpus.select(
         "conversation_id",
         logits.best_label(F.col("peaks"), CATEGORIES).alias("top_category"),
@@ -55,9 +55,9 @@ def best_label(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def topic_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_evaluation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Judge both topic classifiers against the hand labels, topic by topic."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     usable = F.col("text").isNotNull() & F.col("actual_topic").isin(*topics.TOPICS)
     labelled = data.table("topic_texts").where(usable)
     prompted = topics.topic_by_prompt(labelled, PromptWeights(data.table("prompt_weights")))
@@ -66,7 +66,7 @@ def topic_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topic_evaluation(both, {"prompt": "prompted_topic", "head": "predicted_topic"})
 
 
-def topic_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_sentiment_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Classify the English conversations by topic, and report toxicity and sentiment for each."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     return topics.topic_sentiment_report(data.scored(), HeadWeights(data.table("head_weights")))

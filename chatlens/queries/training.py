@@ -15,15 +15,15 @@ from chatlens.learning.topic_weights import train_head_weights, train_prompt_wei
 from chatlens.models.topic_models import HeadWeights, PromptWeights
 from chatlens.operators.selection import judged_messages
 from chatlens.operators.topics import prompt_probabilities, topic_by_head
-from chatlens.queries.dataset import Dataset
+from chatlens.queries.dataset import Dataset, Inputs
 from chatlens.sources.tables import write_parquet
 
 
 def train_topic_head(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Train the ten-topic classifier on the hand labels, and label every text with it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     texts = _with_held_out_fifth(data.table("topic_texts"))
     weights = train_head_weights(_training(texts))
     stored = write_parquet(weights, data.output(output_dir, "head"))
@@ -32,10 +32,10 @@ def train_topic_head(
 
 
 def train_prompt_scorer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Train the model that judges whether a topic prompt is true, and score every prompt."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     texts = _with_held_out_fifth(data.table("topic_texts"))
     weights = train_prompt_weights(_training(texts))
     stored = write_parquet(weights, data.output(output_dir, "prompt"))
@@ -45,39 +45,38 @@ def train_prompt_scorer(
 
 
 def train_polarity_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Learn polarity from hand-labelled opinions, as an alternative to the fixed lexicon."""
-    data = Dataset(spark, data_dir)
-    opinions = _with_held_out_fifth(data.table("opinions"))
+    data = Dataset(spark, inputs)
+    opinions = _with_held_out_fifth(data.table("opinions")).replace("", None, "text")
+    prepared = POLARITY_CLASSIFIER.prepare(opinions, "text")
     path = data.output(output_dir, "polarity")
-    has_text = F.col("text") != ""
-    POLARITY_CLASSIFIER.train(_training(opinions).where(has_text), "text", "actual_polarity", path)
-    likeliest = best_label(F.col("probabilities"), POLARITIES)
-    polarity = F.when(has_text, likeliest).alias("predicted_polarity")
-    predicted = POLARITY_CLASSIFIER.predict(opinions, "text", path)
+    POLARITY_CLASSIFIER.train(_training(prepared), "actual_polarity", path)
+    polarity = best_label(F.col("probabilities"), POLARITIES).alias("predicted_polarity")
+    predicted = POLARITY_CLASSIFIER.predict(prepared, path)
     return predicted.select("id", "actual_polarity", "held_out", polarity)
 
 
 def predict_missing_verdicts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Learn the moderation flag from message text, to estimate it where no verdict was given."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, inputs)
     path = data.output(output_dir, "verdicts")
     # Holding out by id keeps a conversation's messages, and its repeats, on one side.
     held_out = F.right("conversation_id", F.lit(1)).isin(*"0123")
-    messages = data.spread(judged_messages(data.english(), ["conversation_id"]))
-    messages = messages.withColumn("held_out", held_out)
-    VERDICT_CLASSIFIER.train(_training(messages), "content", "flagged", path)
-    predicted = VERDICT_CLASSIFIER.predict(messages, "content", path)
+    messages = judged_messages(data.in_language(), ["conversation_id"])
+    prepared = VERDICT_CLASSIFIER.prepare(messages.withColumn("held_out", held_out), "content")
+    VERDICT_CLASSIFIER.train(_training(prepared), "flagged", path)
+    predicted = VERDICT_CLASSIFIER.predict(prepared, path)
     chance = F.col("probabilities")[VERDICT_CLASSIFIER.classes.index(True)].alias("probability")
     return predicted.select("conversation_id", "message_index", "flagged", "held_out", chance)
 
 
-def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_topics(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find ten themes in the texts without labels, to see whether the fixed topics fit them."""
-    return themes.discover_topics(Dataset(spark, data_dir).table("topic_texts"))
+    return themes.discover_topics(Dataset(spark, inputs).table("topic_texts"))
 
 
 def _with_held_out_fifth(texts: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ MESSAGES = "conversation"
 ENTRIES = "openai_moderation"
 SCORE = "sentiment_score"
 ENGLISH = "English"
+HATE = "hate"
 SPEAKERS = ("user", "assistant")
 
 

@@ -3,35 +3,25 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from chatlens.sources.filesystem import Location
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# Files this small usually hold one Parquet row group each, which only one task can read.
-SMALL_INPUT_BYTES = 32 * 2**20
-
-
-def collect_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
-    """The whole table if it is small enough to send to every task, otherwise None."""
-    rows = table.limit(max_rows + 1).toArrow()
-    fits = len(rows) <= max_rows and rows.nbytes <= MAX_BROADCAST_BYTES
-    return rows.combine_chunks() if fits else None
 
+def collect_if_small(
+    table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> pa.Table | None:
+    """The whole table if it is small enough to send to every task, otherwise None.
 
-def spread_if_small(df: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Share the rows among all cores if the files that they come from are too small to split.
-
-    This is for CPU-heavy steps. Input of any real size is left alone and so is never shuffled.
+    Its rows and bytes are measured on the executors, so a large table is never fetched.
     """
-    spark = df.sparkSession
-    if sum(Location(spark, path).size() for path in paths) > SMALL_INPUT_BYTES:
-        return df
-    return df.repartition(spark.sparkContext.defaultParallelism)
+    size = F.zeroifnull(F.sum(_bytes_of(F.struct("*"), table.schema)))
+    rows, size = table.agg(F.count("*"), size).first()
+    return table.toArrow().combine_chunks() if rows <= max_rows and size <= max_bytes else None
 
 
 def small_table(
@@ -41,3 +31,16 @@ def small_table(
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """Roughly what a value takes in memory: eight bytes, plus those of any content."""
+    own = F.lit(8).cast("long")
+    if isinstance(data_type, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), own)
+    if isinstance(data_type, ArrayType):
+        element = data_type.elementType
+        return F.coalesce(F.aggregate(value, own, lambda n, x: n + _bytes_of(x, element)), own)
+    if isinstance(data_type, StringType | BinaryType):
+        return own + F.zeroifnull(F.octet_length(value))
+    return own

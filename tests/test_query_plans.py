@@ -64,6 +64,10 @@ def test_each_corpus_is_read_once_narrowly_and_scored_at_most_once(plan_of, name
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_the_row_audit_reads_each_corpus_raw_and_conformed(plan_of):
+    assert plan_of("row_count_audit").count("FileScan") == 4
+
+
 def test_the_language_filter_reaches_the_scans(plan_of):
     assert plan_of("welch_test").count("EqualTo(language,English)") == 2
 

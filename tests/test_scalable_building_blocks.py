@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.text import words
 from chatlens.operators.graph import connected_components
-from chatlens.operators.skew import join_skewed, running_totals
+from chatlens.operators.skew import join_skewed, look_up_tokens, running_totals
 from chatlens.operators.word_counts import EVERY_TEXT, distinct_words, sum_by_word
 from chatlens.sources.small import collect_if_small, small_table
 from tests.comparing import assert_rows
@@ -42,6 +42,21 @@ def test_a_skewed_join_equals_a_plain_one(spark, hot_keys):
     assert_rows(join_skewed(rows, table, "key", "count", hot_keys), expected)
 
 
+def test_a_common_token_is_looked_up_where_it_lies(spark):
+    long = "x" * 500
+    rows = small_table(spark, [[t] for t in ["the"] * 900 + ["rare", "odd", long]], "token string")
+    table = small_table(spark, [("the", 1), ("rare", 2), (long, 3)], "token string, value int")
+    found = look_up_tokens(rows.repartition(6), table, hot_keys=1)
+    assert_rows(found, [("the", 1)] * 900 + [("rare", 2), ("odd", None), (long, 3)])
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
+def test_a_table_of_few_but_large_rows_is_not_collected(spark):
+    table = small_table(spark, [("x" * 600, [0.0] * 70), (None, None)], "a string, b array<double>")
+    assert collect_if_small(table, max_bytes=1000) is None
+    assert len(collect_if_small(table, max_bytes=1300)) == 2
+
+
 def test_word_totals_equal_exploding_and_grouping(spark):
     rng = random.Random(5)
     rows = [(odd_text(rng), rng.randrange(9)) for _ in range(400)]

@@ -1,16 +1,26 @@
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from chatlens.models.lexicon import load_lexicon
+from chatlens.models.vader import load_vader
+from chatlens.plans.analyses import ANALYSES, analyse_stored_scores
 from chatlens.plans.study import STAGES, Study, UnfinishedStageError, run_study
-from chatlens.queries.dataset import Dataset
-from chatlens.schema import CORPUS_SCHEMA, SCORE, SchemaError
+from chatlens.queries.catalog import all_jobs
+from chatlens.queries.dataset import Dataset, Selection
+from chatlens.queries.sql import expected_sql
+from chatlens.schema import CORPUS_SCHEMA, ENTRIES, SCORE, SchemaError
 from chatlens.sources.corpora import CorpusSource
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.samples import LEXICON, chat, deliveries, entry, lexicon_table
 
 
 class FailingScorer:
+    fingerprint = "failing"
+
     def score(self, df, text):
         return df.withColumn(SCORE, F.raise_error("made-up failure").cast("float"))
 
@@ -60,6 +70,76 @@ def test_other_sources_outdate_every_stage(spark, sources, tmp_path):
     assert set(actions.values()) == {"ran"}
 
 
+def test_resuming_redoes_exactly_what_a_change_affects(spark, lexicon, tmp_path):
+    def deliver(*rows):
+        deliveries(spark, rows).write.parquet(f"{tmp_path}/source", mode="append")
+
+    def redone(*settings):
+        study = Study(spark, [CorpusSource([f"{tmp_path}/source"])], f"{tmp_path}/study", *settings)
+        return {stage for stage, action in study.run(resume=True).items() if action == "ran"}
+
+    scored = set(STAGES) - {"merge_corpora", "token_estimate"}
+    deliver(chat())
+    assert redone(lexicon) == set(STAGES)
+    assert redone(load_lexicon(lexicon_table(spark, LEXICON[::-1]))) == set()
+    deliver(chat(language="French", entries=[entry(True, "sexual")]))
+    assert redone(lexicon) == set(STAGES)
+    assert redone(load_lexicon(lexicon_table(spark, LEXICON[1:]))) == scored
+    assert redone(load_vader(lexicon_table(spark, LEXICON[1:]))) == scored
+    assert redone(load_vader(lexicon_table(spark, LEXICON[1:])), "French") == scored
+    assert redone(None, "French", "sexual") == {"hate_comparison"}
+
+    stored = Study.open(spark, f"{tmp_path}/study")
+    assert stored.merge_counts() == ([2], [2], 2)
+    assert stored.read("hate_comparison").first().n_toxic == 1
+    with pytest.raises(ValueError, match="unknown category"):
+        redone(lexicon, "French", "self-harm")
+
+
+@pytest.mark.parametrize("job", ["merge_corpora", "run_study", "source_schema_check"])
+def test_a_field_missing_from_only_the_last_shard_is_named(spark, odd_data_dir, tmp_path, job):
+    rows = deliveries(spark, [chat()])
+    unfit = rows.withColumn(ENTRIES, F.transform(ENTRIES, lambda e: e.dropFields("flagged")))
+    shards = [f"{tmp_path}/{number:02d}.parquet" for number in range(18)]
+    for shard, table in zip(shards, [rows.toArrow()] * 17 + [unfit.toArrow()]):
+        pq.write_table(table, shard)
+    for listed in (shards, [str(tmp_path)]):
+        inputs = Selection(odd_data_dir, {"chats_b": listed}, study=f"{tmp_path}/study")
+        with pytest.raises(SchemaError, match=f"17.parquet .* {ENTRIES}.flagged is missing"):
+            all_jobs()[job](spark, inputs)
+    assert not (tmp_path / "study").exists()
+
+
+def test_stored_scores_alone_give_the_same_analyses(spark, odd_data_dir, tmp_path):
+    data = Dataset(spark, odd_data_dir)
+    study = data.study(str(tmp_path), data.lexicon())
+    study.run(["conversation_sentiment"])
+    with pytest.raises(UnfinishedStageError, match="message_sentiment"):
+        analyse_stored_scores(spark, study.folder, f"{tmp_path}/analyses")
+
+    study.run(["message_sentiment"], resume=True)
+    assert analyse_stored_scores(spark, study.folder, f"{tmp_path}/analyses").count() == 8
+    for name in ANALYSES:
+        stored = spark.read.parquet(f"{tmp_path}/analyses/{name}")
+        assert_matches_sql(stored, expected_sql()[name], odd_data_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["welch_test", "sentiment_cube", "daily_trend", "reply_behaviour", "joined_vs_message_scores"],
+)
+def test_a_job_on_a_finished_study_scores_nothing(spark, odd_data_dir, tmp_path, capsys, job):
+    inputs = Selection(odd_data_dir, study=str(tmp_path))
+    all_jobs()[job](spark, inputs)
+    stored = set(tmp_path.rglob("*.parquet"))
+
+    result = all_jobs()[job](spark, inputs)
+    result.explain()
+    assert not re.search("Python|chats_[ab]", capsys.readouterr().out)
+    assert set(tmp_path.rglob("*.parquet")) == stored
+    assert_matches_sql(result, expected_sql()[job], odd_data_dir)
+
+
 def test_nothing_is_written_if_any_source_is_unfit(spark, sources, odd_data_dir, tmp_path):
     unfit = CorpusSource([f"{odd_data_dir}/opinions.parquet"])
     with pytest.raises(SchemaError, match="opinions.parquet"):

@@ -7,11 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
-from chatlens.models.neural import NeuralClassifier
+from chatlens.models.neural import NeuralClassifier, onnx_classifier
 from chatlens.models.topic_models import INTERCEPT, HeadWeights, PromptWeights
-from chatlens.operators.topics import prompt_probabilities, topic_by_head, topic_by_prompt
+from chatlens.operators.topics import (
+    conversation_topics,
+    prompt_probabilities,
+    topic_by_head,
+    topic_by_prompt,
+)
 from chatlens.sources.small import small_table
 from tests.comparing import assert_rows
+from tests.samples import chat, deliveries
+from tests.tiny_network import embedding_sum_network
 
 TOPICS = ["Sports", "Health"]
 PROMPT_SCHEMA = "token string, cue string, weight_0 double, weight_1 double"
@@ -114,6 +121,21 @@ def test_every_window_ends_with_the_prompt(spark):
     assert_rows(result, [("Sports", chance(-1)), ("Health", chance(1))])
 
 
+def test_an_exported_network_labels_whole_conversations(spark, tmp_path):
+    tokenizer = Tokenizer(models.WordPiece({"?": 0, "goal": 1, "vote": 2, "##s": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(f"{tmp_path}/tokenizer.json")
+    embedding = np.array([[9, 0], [1, 0], [0, 2], [0, 0]], np.float32)
+    (tmp_path / "model.onnx").write_bytes(embedding_sum_network(embedding))
+
+    rows = [chat("a", ["goals", None, "goal"]), chat("b", ["vote"]), chat("c", [""])]
+    model = onnx_classifier(spark, str(tmp_path))
+    one_batch = deliveries(spark, rows).coalesce(1)
+    labelled = conversation_topics(one_batch, model, ["Sports", "Politics"])
+    expected = [("a", "Sports", chance(2)), ("b", "Politics", chance(2)), ("c", None, None)]
+    assert_rows(labelled, expected)
+
+
 def test_a_network_of_the_wrong_width_fails_the_job(spark):
     texts, model = texts_of(spark, [["goal"]]), counting_classifier("goal")
     with pytest.raises(Exception, match="2 logits per text, not 1"):
