@@ -265,9 +265,9 @@ def _truncated(scores: np.ndarray, best: np.ndarray, ceilings: np.ndarray) -> np
 
 
 class _Endings:
-    """The distinct endings of some words, numbered by length: levels[n] is the first of n + 1 bytes.
+    """The distinct endings of some words, numbered in order of length.
 
-    Each is one of the `letters`, followed by the ending `rests`.
+    Each is one of the `letters` and then the ending `rests`. levels[n] is the first of n + 1 bytes.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
@@ -285,7 +285,7 @@ class _Endings:
 
 
 def _matches(trie: PieceTrie, endings: _Endings) -> Iterator[tuple[np.ndarray, ...]]:
-    """For the lengths 1, 2, ...: the nodes that start with such a piece, its id, and what is left."""
+    """For the lengths 1, 2, ...: the nodes that start with such a piece, its id, and the rest."""
     nodes = rests = np.arange(1, len(endings.letters))
     states = np.zeros(len(nodes), np.int64)
     while len(nodes):

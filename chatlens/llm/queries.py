@@ -1,4 +1,4 @@
-"""Ready-made jobs: each operator with its default settings, on the whole of a data folder's table."""
+"""Ready-made jobs: each operator with its default settings, on a whole table of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,3 +155,17 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     """The documents as pieces that fit a sequence, with their ids and a checksum of those."""
     encoded = tokenize(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), PACKING_END_ID)
     return cut_pieces(encoded).withColumn("ids_crc32", F.crc32("ids"))
+
+
+JOBS = (
+    toxicity_scores,
+    near_duplicate_classes,
+    repeated_passage_report,
+    exact_duplicate_groups,
+    corpus_languages,
+    archive_round_trip,
+    sampled_segmentations,
+    embedding_neighbours,
+    packing_layout,
+    token_file_round_trip,
+)

@@ -8,10 +8,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from chatlens.sources.filesystem import Location
+from chatlens.sources.filesystem import Location, arrow_path
 
 _BUFFER_BYTES = 2**20
 
@@ -25,7 +24,7 @@ def unused_folder(spark: SparkSession, folder: str) -> str:
 
 
 def open_file(address: str) -> pa.NativeFile:
-    files, path = _resolve(address)
+    files, path = arrow_path(address)
     return files.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES)
 
 
@@ -35,17 +34,10 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
 
     A lost task therefore leaves at most a hidden draft, and a second attempt writes the same file.
     """
-    files, path = _resolve(address)
+    files, path = arrow_path(address)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}.draft"
     files.create_dir(folder)
     with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
     files.move(draft, path)
-
-
-def _resolve(address: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = address.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else address)

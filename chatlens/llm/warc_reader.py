@@ -78,7 +78,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     members = companions.unionByName(whole.where(is_capture), allowMissingColumns=True)
 
     capture_id = F.coalesce("capture_id", "record_id").alias("capture_id")
-    gathered = members.groupBy(capture_id).agg(_distinct_by_id(F.collect_list("record")).alias("all"))
+    gathered = members.groupBy(capture_id).agg(F.collect_list("record").alias("all"))
+    gathered = gathered.withColumn("all", _distinct_by_id(F.col("all")))
 
     def of_type(*types: str) -> Column:
         return F.filter("all", lambda record: record["record_type"].isin(*types))

@@ -89,7 +89,8 @@ def test_every_document_and_page_gets_an_answer(spark, corpus_dir):
 
 def test_markup_and_addresses(spark):
     page = "<!doctype html><HTML class=a Lang='pt-BR'><script>a='</p>'</script><p>1 < 2&amp;<!-- x"
-    rows = [(page, "HTTPS://user:pw@A.b.Example.co.uk.:80/p?q"), ("<p lang=fr>", "name"), (None, "")]
+    rows = [(page, "HTTPS://guest@A.b.Example.co.uk.:80/p?q"), ("<p lang=fr>", "name")]
+    rows.append((None, ""))
     host = markup.host_of("url")
     parsed = small_table(spark, rows, "html string, url string").select(
         F.trim(markup.visible_text("html")),

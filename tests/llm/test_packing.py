@@ -26,7 +26,7 @@ def best_fit_loads(lengths, capacity):
 
 
 def loads_of(places):
-    """From (sequence, offset, length), checking that sequences are filled without gap or overlap."""
+    """From (sequence, offset, length), checking that there is neither gap nor overlap."""
     loads = Counter()
     for sequence, offset, length in sorted(places):
         assert offset == loads[sequence]

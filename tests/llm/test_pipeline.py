@@ -18,7 +18,8 @@ def failing_once(df):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("made-up loss of an executor")
 
-    return df.mapInArrow(pass_on_then_fail, df.schema)
+    rows = df.selectExpr("struct(*) AS row")
+    return rows.mapInArrow(pass_on_then_fail, rows.schema).select("row.*")
 
 
 def test_each_stage_removes_its_case_even_if_its_tasks_are_lost(spark, tmp_path, encode):
@@ -33,7 +34,7 @@ def test_each_stage_removes_its_case_even_if_its_tasks_are_lost(spark, tmp_path,
         14: " ".join(clean[4].split()[:60]) + " " + own,
     }
     docs = corpus.documents(spark, [*enumerate(clean), *planted.items()])
-    docs = docs.selectExpr("*", "'en' AS lang", "'hot' AS source", "bigint(length(text)) AS n_chars")
+    docs = docs.selectExpr("*", "'en' AS lang", "'hot' AS source", "0L + length(text) AS n_chars")
     docs = corpus.with_clashing_columns(docs.selectExpr("*", "0 AS language", "0 AS n_words"))
 
     columns = docs.dtypes

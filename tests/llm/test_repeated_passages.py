@@ -13,7 +13,7 @@ def kept_words(rows, window):
     for doc_id, text in sorted(rows):
         words = corpus.words(text)
         phrases = [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
-        gone = {at + n for at, phrase in enumerate(phrases) if phrase in seen for n in range(window)}
+        gone = {at + n for at, run in enumerate(phrases) if run in seen for n in range(window)}
         kept[doc_id] = [word for at, word in enumerate(words) if at not in gone]
         seen.update(phrases)
     return kept

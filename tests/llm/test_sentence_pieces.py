@@ -30,8 +30,9 @@ def draw(sampler, texts, k, seeds=None):
     found = [[] for _ in texts]
     for numbers, columns in sampler.sample(pa.array(texts, pa.string()), seeds, k):
         ids = [tuple(corpus.ids_of(value)) for value in columns["ids"].to_pylist()]
-        for number, *sample in zip(numbers, ids, columns["log_probability"], columns["log_inclusion"]):
-            found[number].append(tuple(sample))
+        samples = zip(ids, columns["log_probability"], columns["log_inclusion"])
+        for number, sample in zip(numbers, samples):
+            found[number].append(sample)
     return found
 
 
@@ -117,6 +118,7 @@ def test_decoding_agrees_with_the_library(spark, sampler, tokenizer_dir):
     library = sampler.model.processor
     lists = [library.encode(" two  spaces\n😀", add_bos=True, add_eos=True), [], [3 + 0xC3, 300]]
     rows = [[corpus.as_binary(ids)] for ids in lists] + [[None]]
-    decoded = decode_pieces(small_table(spark, rows, "ids binary"), f"{tokenizer_dir}/{PIECE_MODEL}")
+    encoded = small_table(spark, rows, "ids binary")
+    decoded = decode_pieces(encoded, f"{tokenizer_dir}/{PIECE_MODEL}")
     texts = [library.decode(ids) or "" for ids in lists] + [None]
     assert_rows(decoded, [(*row, text) for row, text in zip(rows, texts)])

@@ -43,11 +43,10 @@ def test_documents_come_back_in_order_of_id(spark, corpus_dir, encode):
     assert [row.start for row in rows] == np.cumsum([0] + [r.n_tokens for r in rows])[:-1].tolist()
 
 
-def test_common_ids_take_one_byte_however_large(spark, tmp_path):
+def test_ids_of_every_width_and_empty_documents_come_back(spark, tmp_path):
     rare, common = list(range(70_000)), [4_000_000] * 100_000
     lists = [(2, common), (1, rare), (3, []), (4, None), (None, [5])]
     write_token_files(encoded_table(spark, lists).selectExpr("*", "0 AS checksum"), str(tmp_path))
-    assert max(file.read_bytes().count(0) for file in tmp_path.glob("*.tokens")) > 125_000
     starts = [70_000, 0, 170_000, 170_000, 170_000]
     expected = [
         (doc_id, start, len(ids or []), corpus.as_binary(ids or []))
@@ -56,7 +55,7 @@ def test_common_ids_take_one_byte_however_large(spark, tmp_path):
     assert_rows(read_token_files(spark, str(tmp_path)), expected)
 
 
-def test_a_file_has_the_documented_size_and_damage_is_noticed(spark, tmp_path):
+def test_a_common_id_takes_one_byte_however_large_and_damage_is_noticed(spark, tmp_path):
     table = encoded_table(spark, [(1, [70_000] * 4000)])
     (listed,) = write_token_files(table, str(tmp_path)).collect()
     file = tmp_path / listed.file

@@ -12,7 +12,7 @@ from chatlens.sources.small import small_table
 from tests.comparing import assert_rows
 from tests.llm import corpus
 
-AWKWARD = [" ", "  ", "\n", "\v", "\x1c", "\x85", "\N{NO-BREAK SPACE}", "\N{COMBINING ACUTE ACCENT}"]
+AWKWARD = [" ", "\n", "\v", "\x1c", "\x85", "\N{NO-BREAK SPACE}", "\N{COMBINING ACUTE ACCENT}"]
 AWKWARD += ["e", "ΟΔΟΣ", "İ", "'s", "it", "42", "...", ",", "<|endoftext|>", "😀", "\0"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), max_size=8)
 

@@ -41,7 +41,8 @@ def test_factors_learn_a_pairing_that_weights_cannot():
 
     def accuracy(training):
         model = fit(*hashed_terms(pa.array(texts[:2000])), labels[:2000], training)
-        rows = known_rows(row_table(model.terms, HASHED_TERMS), *hashed_terms(pa.array(texts[2000:])))
+        unseen = hashed_terms(pa.array(texts[2000:]))
+        rows = known_rows(row_table(model.terms, HASHED_TERMS), *unseen)
         return np.mean((model.probabilities(*rows) > 0.5) == labels[2000:])
 
     assert accuracy(Training()) > 0.97
@@ -75,7 +76,7 @@ def test_held_out_labels_are_never_learned_from(spark, odd_corpus_dir, tmp_path)
 def test_the_end_of_a_long_text_counts_and_other_columns_stay(spark):
     rng = random.Random(1)
     rows = [(n, corpus.prose(rng, 20) + " Soggy, stale!" * (n % 5 == 0)) for n in range(900)]
-    labels = small_table(spark, [(n, int(n % 5 == 0)) for n in range(900)], "doc_id long, toxic int")
+    labels = small_table(spark, [(n, int(n % 5 == 0)) for n in range(900)], "doc_id int, toxic int")
     model = train_toxicity_model(corpus.documents(spark, rows), labels, sample_rows=400)
 
     long = rows[1][1] * 3000

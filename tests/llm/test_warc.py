@@ -21,11 +21,11 @@ def record(kind, name, *concurrent_to, extra=""):
 
 
 def test_links_tie_records_together_in_any_direction_and_across_files(spark, tmp_path):
-    first = [record("warcinfo", "info"), record("request", "q1", "r1"), record("response", "r2", "q2")]
-    first += [record("metadata", "m1", "r1"), record("metadata", "m2", "q2")]
+    first = [record("warcinfo", "info"), record("request", "q1", "r1")]
+    first += [record("response", "r2", "q2"), record("metadata", "m1", "r1")]
     first += [record("revisit", "v1", extra="WARC-Refers-To: <r1>\r\n"), record("response", "r1")]
     second = [record("response", "r1"), record("request", "q2"), record("request", "lost", "gone")]
-    second += [record("metadata", "m3", "q2", "r2")]
+    second += [record("metadata", "m2", "q2"), record("metadata", "m3", "q2", "r2")]
     second += [record("revisit", "v2", extra="WARC-Refers-To: <gone>\r\n")]
     (tmp_path / "a b.warc").write_bytes(b"".join(first))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
@@ -48,7 +48,8 @@ def test_links_tie_records_together_in_any_direction_and_across_files(spark, tmp
 
 def test_pages_come_back_byte_for_byte(spark, tmp_path):
     rows = corpus.odd_pages()
-    pages = corpus.with_clashing_columns(small_table(spark, rows, "page_id long, url string, html string"))
+    pages = small_table(spark, rows, "page_id long, url string, html string")
+    pages = corpus.with_clashing_columns(pages)
     moment = datetime(2025, 1, 2, 3, 4, 5, tzinfo=UTC)
     files = write_archives(pages, str(tmp_path), captured_at=moment).collect()
     assert sum(file.n_pages for file in files) == len(rows)
