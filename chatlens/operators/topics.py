@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.conversations import conversation_text
@@ -15,10 +15,13 @@ from chatlens.functions.logits import (
 )
 from chatlens.functions.moderation import is_toxic
 from chatlens.functions.statistics import SIDES, on_side
-from chatlens.models.topic_models import HeadModel, PromptModel
+from chatlens.functions.text import words
+from chatlens.models.topic_models import MODEL_INPUT_TOKENS, HeadModel, PromptModel
 from chatlens.operators.reshape import with_all_groups
 from chatlens.operators.sentiment import FULL_TEXT
+from chatlens.operators.skew import with_derived
 from chatlens.schema import SCORE
+from chatlens.sources.scratch import ROW_ID
 
 # The topics, in the order of a model's outputs. The earlier one wins a tie.
 TOPICS = (
@@ -60,6 +63,49 @@ def conversation_topics(
     return topic_by_head(texts.replace("", None, "text"), model, topics).drop("text")
 
 
+def topic_segments(
+    corpus: DataFrame,
+    model: HeadModel,
+    topics: Sequence[str] = TOPICS,
+    window: int = MODEL_INPUT_TOKENS,
+) -> DataFrame:
+    """One row per stretch of a conversation with one topic, however long the conversation is.
+
+    All its words are classified, `window` at a time. A stretch has its first_token, token_count,
+    predicted_topic and the mean probability of its windows.
+    """
+
+    def segments_of(texts: DataFrame) -> DataFrame:
+        first = F.col("first_token")
+        starts = F.sequence(F.lit(0), F.size("words"), F.lit(window))
+        part = F.slice("words", first + 1, window)
+        windows = (
+            texts.select(ROW_ID, words(F.col("value")).alias("words"))
+            .withColumn("first_token", F.explode(starts))
+            .withColumns({"size": F.size(part), "text": F.array_join(part, " ")})
+            .where(F.col("size") > 0)
+        )
+        # Adjacent windows with one topic lie equally far ahead of their rank within that topic.
+        rank = F.row_number().over(Window.partitionBy(ROW_ID, "predicted_topic").orderBy(first))
+        segment = F.struct(
+            F.min(first).cast("long").alias("first_token"),
+            F.sum("size").alias("token_count"),
+            "predicted_topic",
+            F.avg("probability").alias("probability"),
+        )
+        return (
+            topic_by_head(windows, model, topics)
+            .withColumn("run", first - rank * window)
+            .groupBy(ROW_ID, "predicted_topic", "run")
+            .agg(segment.alias("segment"))
+            .groupBy(ROW_ID)
+            .agg(F.collect_list("segment").alias("_segments"))
+        )
+
+    segmented = with_derived(corpus, conversation_text(), segments_of)
+    return segmented.select("conversation_id", F.inline("_segments"))
+
+
 def topic_by_prompt(
     df: DataFrame,
     model: PromptModel,

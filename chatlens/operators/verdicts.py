@@ -12,7 +12,13 @@ from chatlens.functions.statistics import cohens_kappa, wilson_interval
 from chatlens.operators.reshape import by_position, with_all_groups
 from chatlens.operators.selection import at_grain
 from chatlens.operators.skew import running_totals
-from chatlens.schema import CATEGORIES, CONVERSATION_IDENTITY, ENTRIES, FIELD_OF_CATEGORY
+from chatlens.schema import (
+    CATEGORIES,
+    CATEGORY_FIELDS,
+    CONVERSATION_IDENTITY,
+    ENTRIES,
+    FIELD_OF_CATEGORY,
+)
 
 
 def count_by_flag(corpus: DataFrame, grain: str = "entry") -> DataFrame:
@@ -188,3 +194,35 @@ def second_opinion_agreement(
             F.try_divide(wins, F.sum(yes).cast("double") * F.sum(no)).alias("auc"),
         )
     )
+
+
+def verdict_consistency(raw: DataFrame) -> DataFrame:
+    """Count a source's entries per service version by how their flag and categories fit together.
+
+    It takes the rows as delivered, since a flag may rest on a category that the merge drops.
+    `checker` is null for a source that does not record the version.
+    """
+    entry_type = raw.schema[ENTRIES].dataType.elementType
+    fields = [name for name in ("flagged", "categories", "checker") if name in entry_type.names]
+    entries = by_position(raw, {name: F.col(ENTRIES)[name] for name in fields})
+    checker = F.col("checker") if "checker" in fields else F.lit(None).cast("string")
+
+    extra = sorted(set(entry_type["categories"].dataType.names) - set(CATEGORY_FIELDS))
+    kept, dropped = (
+        F.array(F.lit(False), *[F.col("categories")[name] for name in names])
+        for names in (CATEGORY_FIELDS, extra)
+    )
+    flagged = F.col("flagged")
+    finding = (
+        F.when(flagged.isNull(), "no_flag")
+        .when(F.array_contains(kept, True) & ~flagged, "unflagged_category")
+        .when(F.array_contains(kept, True), "explained_flag")
+        .when(F.array_contains(dropped, True) & flagged, "dropped_category")
+        .when(F.exists(kept, F.isnull), "incomplete")
+        .when(flagged, "unexplained_flag")
+        .otherwise("clean")
+    )
+    # The window sees at most seven rows per version.
+    share = F.col("entry_count") / F.sum("entry_count").over(Window.partitionBy("checker"))
+    groups = entries.groupBy(checker.alias("checker"), finding.alias("finding"))
+    return groups.agg(F.count("*").alias("entry_count")).withColumn("share", share)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from chatlens.functions import conversations
 from chatlens.functions.moderation import entry_count
-from chatlens.operators import audits, conform, selection, volume
+from chatlens.operators import audits, conform, language_audit, selection, volume
 from chatlens.plans import merging, quarantine
 from chatlens.queries.dataset import SOURCES, SOURCE_RENAMES, Dataset, Inputs
-from chatlens.schema import ENTRIES, MESSAGES
+from chatlens.schema import ENTRIES, MESSAGE_LANGUAGE_SCHEMA, MESSAGES
 from chatlens.sources import tables
 
 
@@ -38,11 +38,8 @@ def keep_columns(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def union_corpora(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Both corpora conformed and put together as DataFrames, without storing anything."""
-    raw = []
-    for source in Dataset(spark, inputs).sources.values():
-        source.validate(spark)
-        raw.append(source.read_raw(spark))
-    return conform.merge_corpora(raw, SOURCE_RENAMES["a"])
+    data = Dataset(spark, inputs)
+    return conform.merge_corpora([data.raw(name) for name in SOURCES], SOURCE_RENAMES["a"])
 
 
 def audited_merge(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
@@ -99,10 +96,11 @@ def quarantine_conversations(
 
 def source_schema_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List each source's leaf fields, whether the merge keeps them, and their value counts."""
-    inventories = {}
-    for name, source in Dataset(spark, inputs).sources.items():
-        source.validate(spark)
-        inventories[name] = audits.field_inventory(source.read_raw(spark), source.renames)
+    data = Dataset(spark, inputs)
+    inventories = {
+        name: audits.field_inventory(data.raw(name), renames)
+        for name, renames in SOURCE_RENAMES.items()
+    }
     return conform.union_labelled(inventories)
 
 
@@ -128,6 +126,13 @@ def filter_language(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return Dataset(spark, inputs).in_language().select("source", "conversation_id", "model", "turn")
 
 
+def language_filter_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Show which English messages the language filter misses, and which others it lets in."""
+    data = Dataset(spark, inputs)
+    rows = data.sources["a"].read(spark, MESSAGE_LANGUAGE_SCHEMA)
+    return language_audit.language_filter_audit(rows, data.lexicon(), data.language)
+
+
 def explode_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List every message with its position in its conversation."""
     messages = selection.explode_messages(Dataset(spark, inputs).corpus())

@@ -62,6 +62,11 @@ class Dataset:
         """Both corpora in the canonical schema, after a column that names the source."""
         return union_labelled({name: s.read(self._spark) for name, s in self.sources.items()})
 
+    def raw(self, source: str) -> DataFrame:
+        """One corpus as delivered, after a check that each file has the canonical fields."""
+        self.sources[source].validate(self._spark)
+        return self.sources[source].read_raw(self._spark)
+
     def in_language(self) -> DataFrame:
         return filter_language(self.corpus(), self.language)
 

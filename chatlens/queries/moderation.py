@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators import clustering, sampling, selection, users, verdicts, vocabulary
 from chatlens.operators.conform import keep_columns, union_labelled
-from chatlens.queries.dataset import Dataset, Inputs
+from chatlens.queries.dataset import SOURCES, Dataset, Inputs
 from chatlens.schema import CATEGORIES
 from chatlens.sources.tables import write_parquet
 
@@ -90,6 +90,12 @@ def verdict_revisions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return verdicts.verdict_revisions(Dataset(spark, inputs).deliveries())
 
 
+def verdict_consistency(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Show where overall flags and category verdicts disagree, per source and service version."""
+    data = Dataset(spark, inputs)
+    return union_labelled({name: verdicts.verdict_consistency(data.raw(name)) for name in SOURCES})
+
+
 def flagged_words(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the words that set flagged English messages apart from unflagged ones."""
     return vocabulary.flagged_words(Dataset(spark, inputs).in_language())

@@ -27,6 +27,12 @@ def topic_by_head(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return topics.topic_by_head(data.table("topic_texts"), model).select(*_PREDICTION)
 
 
+def topic_segments(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Label English conversations with topics from start to end, and show where those change."""
+    data = Dataset(spark, inputs)
+    return topics.topic_segments(data.in_language(), HeadWeights(data.table("head_weights")))
+
+
 def topic_prompts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Spell out each text's six prompts, for a two-class model that runs elsewhere."""
     prompts = logits.topic_prompts(F.col("text"), topics.PROMPT_TOPICS)

@@ -80,6 +80,15 @@ DELIVERY_SCHEMA = StructType(
     ]
 )
 
+# What it takes to compare a conversation's language with those of its messages.
+MESSAGE_LANGUAGE_SCHEMA = _struct(
+    {
+        "language": StringType(),
+        MESSAGES: ArrayType(StructType([*MESSAGE_TYPE, StructField("language", StringType())])),
+        ENTRIES: ArrayType(_struct({"flagged": BooleanType()})),
+    }
+)
+
 # The id hashes the text, so it takes the sender and the start time to tell conversations apart.
 CONVERSATION_IDENTITY = ("conversation_id", "user_hash", "started_at")
 

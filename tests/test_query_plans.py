@@ -23,6 +23,7 @@ LEAF_BUDGETS = {
     "flag_onset": 1,
     "flag_rates": 3,
     "joined_vs_message_scores": 2,
+    "language_filter_audit": 4,
     "length_adjusted_gap": 3,
     "lexicon_coverage": 2,
     "lexicon_drivers": 3,
@@ -38,6 +39,7 @@ LEAF_BUDGETS = {
     "sentiment_histogram": 3,
     "token_budget": 2,
     "topic_sentiment_report": 3,
+    "verdict_consistency": 15,
     "verdict_revisions": 5,
     "welch_test": 4,
     "within_user_comparison": 4,

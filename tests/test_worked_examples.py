@@ -3,6 +3,7 @@
 import math
 from datetime import timedelta
 
+from chatlens.models.topic_models import HeadWeights
 from chatlens.operators import (
     comparisons,
     distributions,
@@ -14,6 +15,7 @@ from chatlens.operators import (
     vocabulary,
     volume,
 )
+from chatlens.operators.language_audit import language_filter_audit
 from chatlens.schema import DELIVERY_SCHEMA
 from chatlens.sources.small import small_table
 from tests.comparing import assert_rows
@@ -219,3 +221,37 @@ def test_stored_logits_get_a_label_unless_they_are_malformed(spark):
     labelled = topics.label_logits(small_table(spark, rows, "logits array<double>"), "AB")
     expected = [([0.25, 0.75], "B"), ([0.5, 0.5], "A")] + [(None, None)] * 4
     assert_rows(labelled.select("probabilities", "predicted_topic"), expected)
+
+
+def test_each_entry_gets_the_first_finding_that_applies(spark):
+    partial = entry(True) | {"categories": {"hate": False}}
+    entries = [None, entry(False, "hate"), HATE, partial, entry(True), CLEAN, CLEAN, CLEAN]
+    names = ["no_flag", "unflagged_category", "explained_flag", "incomplete", "unexplained_flag"]
+    expected = [(None, name, 1, 1 / 8) for name in names] + [(None, "clean", 3, 3 / 8)]
+    assert_rows(verdicts.verdict_consistency(deliveries(spark, [chat(entries=entries)])), expected)
+
+
+def test_adjacent_windows_with_one_topic_are_one_segment(spark):
+    weights = [("a", [math.log(3), 0.0]), ("b", [0.0, math.log(3)])]
+    model = HeadWeights(small_table(spark, weights, "token string, weights array<double>"))
+    rows = [chat("twice", ["A a, a x", None, "b b a"])] * 2 + [chat("wordless", ["?"])]
+    segments = topics.topic_segments(deliveries(spark, rows), model, "AB", window=2)
+    expected = [(0, 4, "A", (0.9 + 0.75) / 2), (4, 2, "B", 0.9), (6, 1, "A", 0.75)]
+    assert_rows(segments, [("twice", *segment) for segment in expected] * 2)
+
+
+def test_the_language_audit_counts_rows_that_share_an_id_apart(spark, lexicon):
+    messages = [("", "user", "English"), ("x", "user", "English"), ("y", "user", "English")]
+    rows = [("French", [*messages, ("z", "user", None)], [(True,), (True,)])] * 2
+    rows.append(("English", [messages[1], ("x", "user", "French")], None))
+    schema = "language string, conversation array<struct<content string, role string, "
+    schema += "language string>>, openai_moderation array<struct<flagged boolean>>"
+    assert_rows(
+        language_filter_audit(small_table(spark, rows, schema), lexicon),
+        [
+            ("French", "English", "missed", 4, 2, 2, 0, 0.8),
+            ("French", None, "unlabelled", 2, 2, 0, 0, 1),
+            ("English", "English", "kept", 1, 1, 0, 0, 0.2),
+            ("English", "French", "stray", 1, 1, 0, 0, 1),
+        ],
+    )
