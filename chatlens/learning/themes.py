@@ -35,8 +35,8 @@ def discover_topics(
     Both are null for a text without words. Short texts share too few words to be clustered
     directly, so they are first projected on the leading singular vectors of their TF-IDF matrix.
     """
-    words = distinct_words(F.col("text")).alias("words")
-    every_text = materialize(texts.select("id", words).withColumn("slots", _slots("words")), "words")
+    word_sets = texts.select("id", distinct_words(F.col("text")).alias("words"))
+    every_text = materialize(word_sets.withColumn("slots", _slots("words")), "words")
     has_words = F.col("words") != ""
     worded = every_text.where(has_words)
     wordless = every_text.where(~has_words).to(StructType.fromDDL(_RESULT))

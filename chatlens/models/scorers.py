@@ -31,7 +31,7 @@ def readable(texts: pa.Array) -> pa.Array:
 
 
 def lower_case(strings: pa.Array) -> pa.Array:
-    """Lower case as Spark and Python have it. Arrow's own differs for a dotted I and final sigma."""
+    """Lower case as Spark and Python have it. Arrow's differs for a dotted I and final sigma."""
     differs = pc.match_substring_regex(strings, "[İΣ]")
     mended = pa.array([text.lower() for text in strings.filter(differs).to_pylist()], strings.type)
     return pc.replace_with_mask(pc.utf8_lower(strings), differs, mended)

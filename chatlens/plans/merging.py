@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
 from chatlens.operators.audits import size_measures
-from chatlens.operators.conform import union_corpora
+from chatlens.operators.conform import union_corpora, union_labelled
 from chatlens.sources.corpora import CorpusSource
 from chatlens.sources.small import small_table
 from chatlens.sources.tables import write_parquet
@@ -44,7 +44,9 @@ def counted_merge(
     """
     stored, sizes = _observed_merge(conformed, path)
     no_columns = stored.sparkSession.read.schema(StructType())
-    raw = [no_columns.parquet(*source.paths).count() for source in sources]
+    scans = {str(n): no_columns.parquet(*source.paths) for n, source in enumerate(sources)}
+    counted = dict(union_labelled(scans).groupBy("source").count().collect())
+    raw = [counted.get(number, 0) for number in scans]
     *parts, combined = (size["row_count"] for size in sizes)
     if raw != parts or sum(raw) != combined:
         raise RuntimeError(f"the sources have {raw} rows, but {parts} were merged into {path}")

@@ -20,7 +20,7 @@ def collect_if_small(
     Its rows and bytes are measured on the executors, so a large table is never fetched.
     """
     size = F.zeroifnull(F.sum(_bytes_of(F.struct("*"), table.schema)))
-    rows, size = table.agg(F.count("*"), size).first()
+    rows, size = table.coalesce(1).limit(max_rows + 1).agg(F.count("*"), size).first()
     return table.toArrow().combine_chunks() if rows <= max_rows and size <= max_bytes else None
 
 

@@ -57,7 +57,7 @@ def test_a_job_takes_shards_a_language_and_a_category(run, odd_data_dir, tmp_pat
     chosen = [row for row in rows if "sexual" in brute.categories(row)]
     assert compared.n_non_toxic == sum(brute.flags(row).count(False) for row in chosen) > 0
 
-    assert len(run("analyse {tmp}/study --analyses rank_tests --output {tmp}/ranks", "figures")) == 1
+    assert len(run("analyse {tmp}/study --analyses rank_tests --output {tmp}/ranks", "one")) == 1
     with pytest.raises(SystemExit, match="message_sentiment is unfinished"):
         run("analyse {tmp}/study --output {tmp}/all")
 

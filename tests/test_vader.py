@@ -106,7 +106,8 @@ def token_by_token(text, valences):
             value = next(filter(None, (vader.IDIOMS.get(phrase(*span)) for span in spans)), value)
             value -= 0.293 * bool({phrase(-3, -2), phrase(-2, -1)} & {*vader.DAMPENING_PHRASES})
         after_least = 1 in free and lowered[at - 1] == "least"
-        return value * (-0.74 if after_least and phrase(-2, -2).lower() not in ("at", "very") else 1)
+        softened = phrase(-2, -2).lower() in ("at", "very")
+        return value * (-0.74 if after_least and not softened else 1)
 
     but = lowered.index("but") if "but" in lowered else None
     total = sum(
