@@ -127,9 +127,7 @@ def _cluster(points: DataFrame, themes: int, seed: int) -> DataFrame:
     K-means often splits one true group and joins two others. So it is asked for spare clusters,
     and then those whose merging costs least (Ward's criterion) are merged.
     """
-    means = KMeans(k=CLUSTERS_PER_THEME * themes, seed=seed)
-    model = means.fit(points.select(array_to_vector(F.col("point")).alias("features")))
-    clusters = [(n, c) for n, c in zip(model.summary.clusterSizes, model.clusterCenters()) if n]
+    clusters = _k_means(points, CLUSTERS_PER_THEME * themes, seed)
 
     def cost(pair: tuple[int, int]) -> float:
         (m, a), (n, b) = (clusters[index] for index in pair)
@@ -149,6 +147,17 @@ def _cluster(points: DataFrame, themes: int, seed: int) -> DataFrame:
     return points.withColumn("theme", nearest_centre("point"))
 
 
+def _k_means(points: DataFrame, k: int, seed: int) -> list[tuple[int, np.ndarray]]:
+    """The size and centre of each cluster that has any points."""
+    count, first, last = points.agg(F.count("*"), F.min("point"), F.max("point")).first()
+    if first == last:
+        # MLlib fails if all points are the same.
+        return [(count, np.array(first))]
+    features = points.select(array_to_vector(F.col("point")).alias("features"))
+    model = KMeans(k=k, seed=seed).fit(features)
+    return [(n, c) for n, c in zip(model.summary.clusterSizes, model.clusterCenters()) if n]
+
+
 def _describe(themed: DataFrame, themes: int, top_words: int) -> DataFrame:
     """Each theme's words, ranked by how far their use in it exceeds their use overall."""
     members = {f"theme_{theme}": F.col("theme") == theme for theme in range(themes)}
