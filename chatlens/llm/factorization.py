@@ -40,9 +40,10 @@ class FactorizationMachine:
 
     def probabilities(self, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each list of distinct row numbers."""
-        return self._forward(rows, offsets)[0]
+        return self.forward(rows, offsets)[0]
 
-    def _forward(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def forward(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities, and each list's sum of factors, which the gradient needs."""
         factors = self.factors.take(rows, axis=0)
         sums = list_sums(factors, offsets)
         squares = list_sums(np.einsum("ij,ij->i", factors, factors), offsets)
@@ -58,7 +59,10 @@ def fit(
 
     A term that only one example has could only be memorised, and gets no row.
     """
-    uses = np.bincount(terms)
+    groups = list(stretches(np.ones(len(labels), int), _BATCH_ROWS))
+    uses = np.zeros(terms.max(initial=0) + 1, np.int32)
+    for start, stop in groups:
+        np.add.at(uses, terms[offsets[start] : offsets[stop]], np.int32(1))
     known = np.flatnonzero(uses > 1)
     random = np.random.default_rng(training.seed)
     model = FactorizationMachine(
@@ -70,7 +74,7 @@ def fit(
     row_of = row_table(known, len(uses))
     batches = [
         _Batch(*known_rows(row_of, terms, offsets[start : stop + 1]), labels[start:stop])
-        for start, stop in stretches(np.ones(len(labels), int), _BATCH_ROWS)
+        for start, stop in groups
     ]
     if batches:
         descent = _Descent(model, batches, training)
@@ -131,7 +135,7 @@ class _Descent:
 
     def step(self, batch: _Batch) -> None:
         model, training, rows = self._model, self._training, batch.touched
-        probabilities, sums = model._forward(rows[batch.places], batch.offsets)
+        probabilities, sums = model.forward(rows[batch.places], batch.offsets)
         errors = probabilities - batch.labels
         share = 1 / self._visits[rows]
 

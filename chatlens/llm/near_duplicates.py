@@ -95,7 +95,8 @@ def _classify(docs: DataFrame, id_column: str, text_column: str, rule: Similarit
         nodes = store(_distinct_texts(signed))
         buckets = store(_shared_buckets(nodes, store))
         wanted = nodes.join(buckets.select("node").distinct(), "node").select("node", "key")
-        linker = _Linker(store(texts.join(wanted, "key").drop("key")), rule, store)
+        candidates = texts.join(wanted, "key").dropDuplicates(["key"]).drop("key")
+        linker = _Linker(store(candidates), rule, store)
 
         first_links = connected_components(linker.links_to_pivots(buckets))
         more_links = linker.remaining_links(_with_classes(buckets, first_links))

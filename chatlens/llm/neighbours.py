@@ -1,6 +1,6 @@
 """Nearest neighbours by cosine, from one vantage-point tree per shard of the vectors.
 
-Vectors are dealt to shards by their ids, so shards are even however many vectors are alike. Every
+Rows are dealt to shards by a hash, so shards are even however many vectors or ids are alike. Every
 block of queries visits every shard, and each query's best of the shards' answers are its result.
 """
 
@@ -106,7 +106,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 def _in_parts(rows: DataFrame, part_rows: int):
     """The rows grouped into even parts, each with vectors of one length."""
     parts = max(-(-rows.count() // part_rows), 1)
-    keys = {"part": F.pmod(F.xxhash64("id"), parts), "length": F.size("vector")}
+    keys = {"part": F.pmod(F.xxhash64("id", "vector"), parts), "length": F.size("vector")}
     return rows.withColumns(keys).groupBy(*keys)
 
 

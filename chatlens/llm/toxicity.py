@@ -68,7 +68,7 @@ def train_toxicity_model(
         lots, lengths = (column.to_numpy() for column in sizes.toArrow().columns)
         lots = lots[np.cumsum(lengths) <= sample_terms * _TERM_TYPE.itemsize]
         drawn = F.col("lot") <= int(lots[-1]) if len(lots) else F.lit(False)
-        sample = listed.where(drawn).toArrow().sort_by("lot")
+        sample = listed.where(drawn).orderBy("lot").toArrow().combine_chunks()
     data, offsets = flat_bytes(sample["terms"])
     offsets //= _TERM_TYPE.itemsize
     return fit(data.view(_TERM_TYPE), offsets, sample["label"].to_numpy(), training)
