@@ -10,7 +10,6 @@ from chatlens.functions.lists import first_true
 from chatlens.functions.moderation import category_indicators, entry_flags, is_toxic
 from chatlens.functions.statistics import cohens_kappa, wilson_interval
 from chatlens.operators.reshape import by_position, with_all_groups
-from chatlens.operators.selection import at_grain
 from chatlens.operators.skew import running_totals
 from chatlens.schema import (
     CATEGORIES,
@@ -21,10 +20,12 @@ from chatlens.schema import (
 )
 
 
-def count_by_flag(corpus: DataFrame, grain: str = "entry") -> DataFrame:
-    """How many entries, or conversations, are flagged, unflagged and unjudged (null)."""
-    items = at_grain(corpus, grain).select(F.col("flagged").alias("is_flagged"))
-    return items.groupBy("is_flagged").agg(F.count("*").alias("item_count"))
+def count_by_flag(corpus: DataFrame) -> DataFrame:
+    """How many entries, and how many conversations, are flagged, unflagged and unjudged (null)."""
+    flags = F.array_prepend(F.coalesce(entry_flags(), F.array()), is_toxic())
+    grain = F.when(F.col("position") == 0, "conversation").otherwise("entry").alias("grain")
+    items = by_position(corpus, {"is_flagged": flags}, index="position")
+    return items.groupBy(grain, "is_flagged").agg(F.count("*").alias("item_count"))
 
 
 def flag_rates(corpus: DataFrame, by: Sequence[str] = ("model", "language")) -> DataFrame:

@@ -55,9 +55,7 @@ def flagged_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def count_by_flag(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count flagged, unflagged and unjudged items, per entry and per conversation."""
-    corpus = Dataset(spark, inputs).corpus()
-    counts = {grain: verdicts.count_by_flag(corpus, grain) for grain in selection.GRAINS}
-    return union_labelled(counts, "grain")
+    return verdicts.count_by_flag(Dataset(spark, inputs).corpus())
 
 
 def flag_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:

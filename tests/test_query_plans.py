@@ -17,6 +17,7 @@ LEAF_BUDGETS = {
     "character_count": 2,
     "cohens_d": 3,
     "conversation_grain_comparison": 3,
+    "count_by_flag": 1,
     "daily_trend": 4,
     "distinct_text_comparison": 3,
     "first_flag_shift": 5,
