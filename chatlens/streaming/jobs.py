@@ -26,7 +26,8 @@ def watch_corpus(
     """Stream the Parquet files that arrive in a folder, conformed to the schema by the scan.
 
     Every file is checked as it is read, and one that lacks a field fails its batch, naming both.
-    A folder that is unfit from the start raises SchemaError at once. Options such as
+    For that the folder must lie where Arrow can read it too (see sources.filesystem.arrow_path). A
+    folder that is unfit from the start raises SchemaError at once. Options such as
     maxBytesPerTrigger go to Spark's file source.
     """
     declared = under_source_names(schema, renames or {})

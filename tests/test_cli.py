@@ -51,9 +51,9 @@ def test_a_job_keeps_to_a_subfolder_of_its_output(run, tmp_path):
 def test_a_job_takes_shards_a_language_and_a_category(run, odd_data_dir, tmp_path):
     shutil.copy(f"{odd_data_dir}/chats_b.parquet", tmp_path / "more.parquet")
     choices = " --shards chats_b {data}/chats_b.parquet {tmp}/more.parquet --study {tmp}/study"
-    (compared,) = run("hate_comparison {data} --language n/a --category sexual" + choices)
+    (compared,) = run("hate_comparison {data} --language english --category sexual" + choices)
     rows = brute.all_chats(odd_data_dir) + brute.table(odd_data_dir, "chats_b")
-    rows = [row for row in rows if row["language"] == "n/a" and brute.joined(row)]
+    rows = [row for row in rows if row["language"] == "english" and brute.joined(row)]
     chosen = [row for row in rows if "sexual" in brute.categories(row)]
     assert compared.n_non_toxic == sum(brute.flags(row).count(False) for row in chosen) > 0
 

@@ -81,7 +81,7 @@ def test_expand_lexicon(spark, data_dir):
 
 def test_expand_lexicon_when_most_words_are_not_broadcast(spark, odd_data_dir):
     data = Dataset(spark, odd_data_dir)
-    expanded = expand_lexicon(data.english(), data.table("lexicon"), common_words=4)
+    expanded = expand_lexicon(data.in_language(), data.table("lexicon"), common_words=4)
     assert_rows(expanded, propagated_valences(odd_data_dir))
 
 
@@ -159,7 +159,8 @@ def test_sampled_report_is_exact_when_everything_is_drawn(spark, any_data_dir):
 
 def test_sampled_report_draws_exactly_the_sample_size(spark, large_data_dir):
     data, truth = Dataset(spark, large_data_dir), scores_by_category(large_data_dir)
-    for row in sampled_category_report(data.english(), data.lexicon(), sample_size=50).collect():
+    report = sampled_category_report(data.in_language(), data.lexicon(), sample_size=50)
+    for row in report.collect():
         scores = truth[row.category]
         assert (row.population, row.sample_size) == (len(scores), min(len(scores), 50))
         assert abs(row.est_sentiment - fmean(scores)) < 4 * math.sqrt(variance(scores) / 50)
