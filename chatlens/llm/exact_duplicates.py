@@ -45,7 +45,8 @@ def exact_duplicates(
     Of equal texts exactly one row is kept: that with the smallest id, where a null id comes last
     and a tie goes to either row. A null text equals the empty text. With `ignore_spacing`, each
     run of white space counts as one space. `bucket_bytes` bounds the text that a task holds,
-    except that it always holds two texts, however long. An empty table gives no rows.
+    except that it always holds two texts, however long. An empty table gives no rows. Other columns
+    may be null or have any name, but one named like an added column is replaced.
     """
     grace = _Grace(ignore_spacing, bucket_bytes, traced=True)
     with working_tables(docs.sparkSession, "spill") as store:

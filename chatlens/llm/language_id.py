@@ -62,6 +62,10 @@ class Fusion:
     least_confidence: float = 0.5
     suffix_languages: Mapping[str, str] = field(default_factory=SUFFIX_LANGUAGES.copy)
 
+    def __post_init__(self):
+        if not (0 <= self.declared_trust < 1 and 0 <= self.suffix_trust < 1 and self.smoothing > 0):
+            raise ValueError("a trust must be from 0 to under 1, and the smoothing above 0")
+
 
 def identify_languages(
     docs: DataFrame,
@@ -79,7 +83,8 @@ def identify_languages(
     that the model lacks speaks for "und". That is also the answer for texts without letters, null
     and empty ones included, and for texts unlike every known language. Ties go to "und" and then
     to the first language by name. A row is accepted if it has a language with enough confidence.
-    Texts are read whole, repeated rows each vote, and an empty table gives no rows.
+    Texts are read whole, repeated rows each vote, and an empty table gives no rows. A column named
+    like an added one is replaced. Without `keep_text` the text is dropped, and so never stored.
     """
     nothing = F.lit(None).cast("string")
     host = host_of(F.col(address_column) if address_column else nothing)

@@ -64,7 +64,8 @@ def near_duplicates(
     A class is a set of rows connected by links. Its id is its smallest document id, where null
     comes last, and exactly one row with that id is kept, even if rows repeat. Texts shorter than
     a shingle are linked only if they have the same words, so null, empty and blank texts make one
-    class. Texts of any length are compared whole, and an empty table gives no rows.
+    class. Texts of any length are compared whole, and a pair exactly at the threshold is linked.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     classes = _classify(docs, id_column, text_column, similarity)
     return classes.select(F.col("key.id").alias(id_column), "class_id", "class_size", "kept")

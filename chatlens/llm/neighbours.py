@@ -31,7 +31,7 @@ def build_index(
     """One row per tree, each of about `shard_rows` vectors. It can be stored like any table.
 
     Every usable row is indexed, repeated ones too. A row is not usable if its id is null, or its
-    vector is null, empty or zero, or has a null or non-finite component.
+    vector is null, empty or zero, or has a null or non-finite component. Other columns are ignored.
     """
 
     def build(rows: pa.Table) -> pa.Table:

@@ -65,7 +65,8 @@ def pack(
     Sequences are numbered from 0 and filled from offset 0 without gaps. Every row gets a place of
     its own, whatever its id and even if it is repeated, and other columns are carried along. The
     result does not depend on how the input is partitioned. An empty table gives no rows, and a
-    length that is null or not from 1 to the capacity is an error.
+    length that is null or not from 1 to the capacity is an error. Of equally full sequences the
+    first is taken, and a column named like an added one is replaced.
     """
     spread = F.xxhash64("doc_id", "piece").alias("spread")
     rows = pieces.drop("sequence_id", "offset").select(

@@ -57,6 +57,7 @@ def remove_repeated_passages(
     one in 10**13 with another. Repeats within a document, or among rows with the same id, stay. A
     null id counts as the largest. Texts that lose nothing, null and empty ones among them, come
     back unchanged. A text of any length is handled whole, and an empty table gives no rows.
+    Other columns may be null or have any name, but one named like an added column is replaced.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -42,6 +42,8 @@ def sample_segmentations(
     alone, so a retried task or a repeated row gives the same, and a null key is a key like any
     other. A text with fewer segmentations gives them all, each with an inclusion of 1: a null or
     empty text has one, without ids. Texts are encoded whole, and an empty table gives no rows.
+    The noise decides between equally likely segmentations. A column named like an added one is
+    replaced.
     """
     if samples < 1:
         raise ValueError("ask for at least one sample")

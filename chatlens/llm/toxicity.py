@@ -38,11 +38,12 @@ def train_toxicity_model(
     sample_terms: int = SAMPLE_TERMS,
     training: Training = Training(),
 ) -> FactorizationMachine:
-    """Fit a model, on the driver, to a repeatable random sample of the labelled documents.
+    """Fit a model, in this process, to a repeatable random sample of the labelled documents.
 
     The sample has at most `sample_rows` whole texts, and at most `sample_terms` terms in all.
     Labels other than 0 and 1 and null ids are ignored, and an id with both labels counts as toxic.
-    Without any example the model gives every text 0.5.
+    A repeated row is one example, and other columns are ignored. Without any example the model
+    gives every text 0.5.
     """
     label = F.col(label_column).cast("int")
     chosen = (
@@ -84,6 +85,7 @@ def score_toxicity(
 
     The score depends on the whole text and on nothing else. Null and empty texts get the score of
     a text without known terms. Repeated rows are each scored, and an empty table gives no rows.
+    A score equal to the threshold predicts 1. A column named like an added one is replaced.
     """
     parameters = docs.sparkSession.sparkContext.broadcast(vars(model))
 

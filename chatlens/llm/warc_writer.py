@@ -39,7 +39,8 @@ def write_archives(
     only that of the smallest id is a response, and the others are revisits that refer to it. A
     null id comes last, and of repeated rows exactly one is the response. Null html is an empty
     payload, a null URL is written as about:blank, and characters that a URL may not have are
-    percent-encoded. An empty table gives no archive. The list is stored last, as `manifest`.
+    percent-encoded. Pages of any size are stored whole, and other columns are ignored. An empty
+    table gives no archive. The list is stored last, as `manifest`.
     """
     spark = pages.sparkSession
     folder = unused_folder(spark, folder)
