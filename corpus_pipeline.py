@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that its predecessor kept, and the data folder. All but the
-last return the columns that they were given. The operators' docstrings say what becomes of null
-values, empty and long texts, ties and repeated rows, and every stage turns no rows into no rows.
+last return the columns that they were given, extra ones of any name included. Every stage reads
+texts whole, however long, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,8 @@ from chatlens.sources.tables import scan_stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus's languages, or in no language.
 
-    The languages are learned from `lang`, and each `source` counts as a host.
+    The languages are learned from `lang`, and each `source` counts as a host; either may be null.
+    Null, empty and letterless texts go, and repeated rows share one fate.
     """
     default_shared_folder(spark)
     rows = wrap(docs, "text", source=F.col("source"))
@@ -33,19 +34,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose texts differ in white space at most, keep that with the smallest id."""
+    """Of documents whose texts differ in white space at most, keep that with the smallest id.
+
+    A null text equals an empty one, a null id comes last, and of repeated rows one stays.
+    """
     default_shared_folder(spark)
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the document with the smallest id."""
+    """Of each class of near duplicates, keep the document with the smallest id.
+
+    Texts without words are one class, a null id comes last, and of repeated rows one stays.
+    """
     default_shared_folder(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, and drop documents that lose every word."""
+    """Cut the passages that an earlier document has, and drop documents that lose every word.
+
+    n_chars follows a cut. Null and empty texts stay as they are, rows with the same id take nothing
+    from each other, and a null id comes last.
+    """
     cut = remove_repeated_passages(wrap(docs, "text", doc_id=F.col("doc_id")))
     changed = F.col("n_removed") > 0
     size = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -54,7 +65,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is just the end id. Repeated rows and null ids are packed like any other.
+    """
     default_shared_folder(spark)
     return pack(training_pieces(docs))
 
