@@ -19,6 +19,11 @@ def control_bytes(count: np.ndarray | int) -> np.ndarray | int:
     return (count + 3) // 4
 
 
+def data_bytes(control: np.ndarray) -> np.ndarray:
+    """How many data bytes each control byte stands for."""
+    return _STORED.sum(axis=1).take(control)
+
+
 def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The control bytes and the data bytes. Zeros fill up the last group of four."""
     groups = np.zeros((control_bytes(len(numbers)), 4), ID_TYPE)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens.llm import stream_vbyte
-from chatlens.llm.arrays import ID_TYPE, flat_bytes, offsets_of, slices
+from chatlens.llm.arrays import ID_TYPE, binaries, flat_bytes, offsets_of, slices
 from chatlens.llm.task_files import create_file, open_file, unused_folder
 from chatlens.session import partitions_for
 from chatlens.sources.filesystem import Location
@@ -36,6 +36,8 @@ _MAGIC = b"CLTOKEN1"
 _FILE_HEAD = "<8sI"
 _BLOCK_HEAD = "<QQ"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
+# The order of the documents. The checksum settles it among rows with the same id.
+_ORDER = np.dtype([("is_null", "?"), ("doc_id", "<i8"), ("checksum", "<i8")])
 _FILES = "file string, n_documents long, n_tokens long, n_bytes long"
 
 
@@ -52,13 +54,13 @@ def write_token_files(
     spark = encoded.sparkSession
     folder = unused_folder(spark, folder)
     with working_tables(spark, "tokens") as store:
-        stored = store(encoded.select(F.col("doc_id").cast("long"), "ids"))
+        stored = store(_with_order(encoded))
         vocabulary, total = _ids_by_frequency(stored)
-        by_id = F.asc_nulls_last("doc_id")
+        lasts = _last_keys(stored, partitions_for(spark, total, tokens_per_file))
         ordered = (
-            _coded(stored, vocabulary)
-            .repartitionByRange(partitions_for(spark, total, tokens_per_file), by_id, "checksum")
-            .sortWithinPartitions(by_id, "checksum")
+            _coded(stored, vocabulary, lasts)
+            .repartitionById(max(len(lasts), 1), "file")
+            .sortWithinPartitions(*_ORDER.names)
         )
         files = ordered.mapInArrow(lambda batches: _write_file(batches, folder, vocabulary), _FILES)
         # This window sees one row per file.
@@ -83,6 +85,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _with_order(encoded: DataFrame) -> DataFrame:
+    doc_id = F.col("doc_id").cast("long")
+    keys = [doc_id.isNull(), F.zeroifnull(doc_id), F.xxhash64("ids")]
+    return encoded.select(*keys, "ids").toDF(*_ORDER.names, "ids")
+
+
+def _last_keys(stored: DataFrame, files: int) -> np.ndarray:
+    """Where each file ends. Sorting the keys alone spares a sampling pass over all the tokens."""
+    ranges = stored.select(*_ORDER.names).repartitionByRange(files, *_ORDER.names)
+    lasts = ranges.groupBy(F.spark_partition_id()).agg(F.max(F.struct(*_ORDER.names)))
+    return np.array(sorted(tuple(last) for _, last in lasts.collect()), _ORDER)
+
+
 def _ids_by_frequency(encoded: DataFrame) -> tuple[np.ndarray, int]:
     """The ids that occur, commonest first and then smallest first, and the number of tokens."""
 
@@ -103,28 +118,31 @@ def _ids_by_frequency(encoded: DataFrame) -> tuple[np.ndarray, int]:
     return ids[np.lexsort([ids, -uses])].astype(ID_TYPE), int(uses.sum())
 
 
-def _coded(encoded: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Each document in its final coding, so that the sort moves as few bytes as possible."""
+def _coded(stored: DataFrame, vocabulary: np.ndarray, lasts: np.ndarray) -> DataFrame:
+    """Each document's file and final coding, so that the sort moves as few bytes as possible."""
 
     def code(batches):
         rank_of = np.zeros(vocabulary.max(initial=0) + 1, ID_TYPE)
         rank_of[vocabulary] = np.arange(len(vocabulary))
         for batch in slices(batches, "ids"):
-            data, offsets = flat_bytes(batch["ids"])
-            offsets //= ID_TYPE.itemsize
-            documents = np.split(rank_of[data.view(ID_TYPE)], offsets[1:-1])
-            coded = [stream_vbyte.encode(ranks) for ranks in documents]
-            columns = {
-                "doc_id": batch["doc_id"],
-                "checksum": batch["checksum"],
-                "n_tokens": np.diff(offsets),
-                "control": [control.tobytes() for control, _ in coded],
-                "data": [stored.tobytes() for _, stored in coded],
+            raw, offsets = flat_bytes(batch["ids"])
+            lengths = np.diff(offsets) // ID_TYPE.itemsize
+            padding = np.repeat(np.cumsum(lengths), -lengths % 4)
+            ranks = np.insert(rank_of.take(raw.view(ID_TYPE)), padding, 0)
+            control, data = stream_vbyte.encode(ranks)
+            groups = offsets_of(stream_vbyte.control_bytes(lengths))
+            keys = {name: np.asarray(batch[name]) for name in _ORDER.names}
+            files = np.searchsorted(lasts, np.rec.fromarrays(list(keys.values()), _ORDER))
+            coded = {
+                "file": files.astype(np.int32),
+                "n_tokens": lengths,
+                "control": binaries(control, groups),
+                "data": binaries(data, offsets_of(stream_vbyte.data_bytes(control))[groups]),
             }
-            yield pa.record_batch(columns)
+            yield pa.record_batch(keys | coded)
 
-    schema = "doc_id long, checksum long, n_tokens long, control binary, data binary"
-    return encoded.withColumn("checksum", F.xxhash64("ids")).mapInArrow(code, schema)
+    added = "file int, n_tokens long, control binary, data binary"
+    return stored.mapInArrow(code, f"{stored.drop('ids').schema.toDDL()}, {added}")
 
 
 def _write_file(
@@ -139,9 +157,8 @@ def _write_file(
         stream.write(struct.pack(_FILE_HEAD, _MAGIC, len(vocabulary)) + vocabulary.tobytes())
         for block in itertools.chain([first], blocks):
             entries = np.empty(len(block), _ENTRY)
-            entries["doc_id"] = block["doc_id"].fill_null(0).to_numpy()
-            entries["is_null"] = block["doc_id"].is_null().to_numpy(zero_copy_only=False)
-            entries["n_tokens"] = block["n_tokens"].to_numpy()
+            for field in _ENTRY.names:
+                entries[field] = np.asarray(block[field])
             control, data = flat_bytes(block["control"])[0], flat_bytes(block["data"])[0]
             head = struct.pack(_BLOCK_HEAD, len(block), len(data))
             for part in (head, entries.tobytes(), control, data):
@@ -172,7 +189,7 @@ def _read_file(address: str, listed: dict) -> Iterator[pa.RecordBatch]:
             entries = read(documents, _ENTRY)
             lengths = entries["n_tokens"].astype(np.int64)
             groups = offsets_of(stream_vbyte.control_bytes(lengths))
-            ids = vocabulary[stream_vbyte.decode(read(int(groups[-1])), read(data_bytes))]
+            ids = vocabulary.take(stream_vbyte.decode(read(int(groups[-1])), read(data_bytes)))
             columns = {
                 "doc_id": pa.array(entries["doc_id"].copy(), mask=entries["is_null"].copy()),
                 "start": start + offsets_of(lengths)[:-1],

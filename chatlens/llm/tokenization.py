@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chatlens.llm.arrays import ID_TYPE, binaries, flat_bytes, slices
+from chatlens.llm.words import Words
 from chatlens.sources.filesystem import Location
 from chatlens.sources.small import MAX_BROADCAST_BYTES
 
 T = TypeVar("T")
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_500_000
+_BYTES_PER_WORD = 64
 _TEXTS_PER_CALL = 500
 _WORDS_PER_LINE = 100
 
@@ -31,6 +33,9 @@ _LETTER_SPLITTER = {
     "invert": True,
 }
 
+# Latin-1 letters and then only punctuation, between which that splitter always cuts.
+_STEM_AND_MARKS = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
+
 # Steps of a tokenizer's definition under which no token reaches across white space or depends on
 # it: normalisers that act within words, and first splitters that discard white space.
 _WORDWISE_NORMALIZERS = [
@@ -100,14 +105,12 @@ class Encoder:
 
     def __init__(self, definition: bytes, remembered_words: int = _REMEMBERED_WORDS):
         parsed = json.loads(definition)
-        splitter = _wordwise_splitter(parsed)
-        self.wordwise = splitter is not None
-        self._ends_words_at_marks = splitter == _LETTER_SPLITTER
+        self.wordwise = _is_wordwise(parsed)
+        self._shares_stems = _shares_stems(parsed)
+        self._memory = _Memory(remembered_words)
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._limit = remembered_words
-        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], "binary")})
 
         suffix = parsed["model"].get("end_of_word_suffix")
         tokens = self._tokenizer.get_vocab().items() if suffix else []
@@ -116,28 +119,26 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self.wordwise:
             return self._encode_each(texts)
-        texts = _with_marks_apart(texts) if self._ends_words_at_marks else texts.cast(pa.string())
-        lists = pc.ascii_split_whitespace(texts)
-        words = lists.values.dictionary_encode()
-        ids = self._encode_distinct(words.dictionary).take(words.indices)
+        lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        ids = self._recall(lists.values, self._by_stem if self._shares_stems else self._in_lines)
         data, offsets = flat_bytes(ids)
         return binaries(data, offsets[lists.offsets.to_numpy()])
 
-    def _encode_distinct(self, words: pa.Array) -> pa.Array:
-        # Common words turn up early, so the older half of a full memory is the half to keep.
-        if len(self._known) > self._limit or self._known.nbytes > 64 * self._limit:
-            self._known = self._known.slice(0, len(self._known) // 2)
-        places = pc.index_in(self._known["word"], words)
-        old_ids = self._known["ids"].filter(places.is_valid())
-        old_places = places.drop_null().to_numpy()
-        new_places = np.delete(np.arange(len(words)), old_places)
-
-        new_words = words.take(new_places)
-        new_ids = self._encode_new(new_words)
-        self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
-        return _put_back([*old_ids.chunks, new_ids], [old_places, new_places])
-
-    def _encode_new(self, words: pa.Array) -> pa.Array:
+    def _recall(self, words: pa.Array, encode_new: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each word, from memory as far as possible."""
+        distinct = words.dictionary_encode()
+        return self._memory.complete(distinct.dictionary, encode_new).take(distinct.indices)
+
+    def _by_stem(self, words: pa.Array) -> pa.Array:
+        """A word such as "Hello," has the ids of "hello" and of ",", which are likelier known."""
+        parts = pc.extract_regex(words, _STEM_AND_MARKS)
+        split, others = (np.flatnonzero(mask) for mask in (parts.is_valid(), parts.is_null()))
+        stems, marks = parts.drop_null().flatten()
+        halves = [self._recall(half, self._in_lines) for half in (pc.ascii_lower(stems), marks)]
+        ids = [pc.binary_join_element_wise(*halves, b""), self._in_lines(words.take(others))]
+        return _put_back(ids, [split, others])
+
+    def _in_lines(self, words: pa.Array) -> pa.Array:
         """Words of letters alone go to the library in lines, which is twice as fast as singly.
 
         That needs a model that marks each word's last token, and is checked by counting those.
@@ -163,32 +164,75 @@ class Encoder:
         return binaries(lists.values.to_numpy().astype(ID_TYPE), lists.offsets.to_numpy())
 
 
-def _put_back(parts: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
-    return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
+class _Memory:
+    """The ids of a bounded number of words. They are found by hash, and confirmed by spelling."""
 
+    def __init__(self, limit: int):
+        self._limit = limit
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        # The hashes in ascending order, and the row of the word that each belongs to.
+        self._hashes, self._rows = _hashes_of(self._words), np.zeros(1, np.int64)
 
-def _with_marks_apart(texts: pa.Array) -> pa.Array:
-    """A space before each comma or full stop that follows a letter, which leaves fewer words."""
-    data, offsets = flat_bytes(texts, after=b" ")
-    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-    cuts = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
-    spaced = binaries(np.insert(data, cuts, 0x20), offsets + np.searchsorted(cuts, offsets))
-    return spaced.view(pa.string())
+    def complete(self, words: pa.Array, encode_new: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. Those that are not known are encoded and remembered."""
+        hashes = _hashes_of(words)
+        order = np.argsort(hashes)
+        rows = self._rows.take(np.searchsorted(self._hashes, hashes[order]), mode="clip")
+        known = np.asarray(pc.equal(self._words.take(rows), words.take(order)), bool)
+        old_ids, new = self._ids.take(rows[known]), order[~known]
+        new_ids = encode_new(words.take(new))
+        self._add(words.take(new), hashes[new], new_ids)
+        return _put_back([old_ids, new_ids], [order[known], new])
+
+    def _add(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        # Common words turn up early, so the older half of a full memory is the half to keep.
+        size = self._words.nbytes + self._ids.nbytes
+        if len(self._words) > self._limit or size > _BYTES_PER_WORD * self._limit:
+            half = len(self._words) // 2 + 1
+            self._words, self._ids = self._words[:half], self._ids[:half]
+            older = self._rows < half
+            self._hashes, self._rows = self._hashes[older], self._rows[older]
+        places = np.searchsorted(self._hashes, hashes)
+        fresh = np.flatnonzero(self._hashes.take(places, mode="clip") != hashes)
+        if len(fresh):
+            self._hashes = np.insert(self._hashes, places[fresh], hashes[fresh])
+            rows = len(self._words) + np.arange(len(fresh))
+            self._rows = np.insert(self._rows, places[fresh], rows)
+            self._words = pa.concat_arrays([self._words, words.take(fresh)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(fresh)])
+
+
+def _hashes_of(words: pa.Array) -> np.ndarray:
+    # The prefix makes a word of the empty string too.
+    return Words(pc.binary_join_element_wise("_", words, "")).hashes
 
 
-def _wordwise_splitter(definition: dict) -> dict | None:
-    """The tokenizer's first splitter, if each word's ids depend on that word alone."""
+def _put_back(parts: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
+    order = np.empty(sum(map(len, places)), np.int64)
+    order[np.concatenate(places)] = np.arange(len(order))
+    return pa.concat_arrays(parts).take(order)
+
+
+def _is_wordwise(definition: dict) -> bool:
+    """Whether each word's ids depend on that word alone."""
     normalizers = _steps(definition.get("normalizer"), "normalizers")
     first, *later = _steps(definition.get("pre_tokenizer"), "pretokenizers") or [None]
-    added = "".join(token["content"] for token in definition.get("added_tokens", []))
-    wordwise = (
+    return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and first in _WORDWISE_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
-        and not re.search(r"[\s,.]", added)
+        and not any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
-    return first if wordwise else None
+
+
+def _shares_stems(definition: dict) -> bool:
+    """Whether case and closing punctuation leave a word's own ids alone, added tokens included."""
+    return (
+        {"type": "Lowercase"} in _steps(definition.get("normalizer"), "normalizers")
+        and _LETTER_SPLITTER in _steps(definition.get("pre_tokenizer"), "pretokenizers")
+        and all(re.search(r"\W[A-Za-z]", token["content"]) for token in definition["added_tokens"])
+    )
 
 
 def _steps(step: dict | None, sequence_key: str) -> list[dict]:

@@ -1,3 +1,4 @@
+import string
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from tests.llm import corpus
 
 AWKWARD = [" ", "\n", "\v", "\x1c", "\x85", "\N{NO-BREAK SPACE}", "\N{COMBINING ACUTE ACCENT}"]
 AWKWARD += ["e", "ΟΔΟΣ", "İ", "'s", "it", "42", "...", ",", "<|endoftext|>", "😀", "\0"]
+AWKWARD += ["It", "É", "'", "!?", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), max_size=8)
 
 
@@ -35,6 +37,13 @@ def test_encoding_word_by_word_changes_no_id(encoders, texts):
     assert list(map(corpus.ids_of, encoded)) == expected
 
 
+def test_any_letter_before_any_mark(encoders):
+    encoder, library = encoders
+    texts = [f"A{chr(code)}{mark}" for code in range(0x250) for mark in string.punctuation]
+    expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert list(map(corpus.ids_of, encoder.encode(pa.array(texts)).to_pylist())) == expected
+
+
 def test_broken_utf8_is_replaced(spark, tokenizer_dir, encode):
     # Deliberately corrupted bytes, made up for the test.
     raw = small_table(spark, [(1, b"good \xff")], "doc_id int, text binary")
