@@ -5,10 +5,8 @@ their WARC-Concurrent-To fields. Crawlers differ in which record points to which
 in both directions.
 """
 
-import gzip
 import hashlib
 import io
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -125,9 +123,12 @@ def _memberships(records: DataFrame) -> DataFrame:
     links = pointers.union(pointers.select("other", "record_id"))
     direct = links.join(captures, "other", "left_semi")
     direct = materialize(direct.select("record_id", F.col("other").alias("capture_id")), "members")
-    onward = direct.groupBy(F.col("record_id").alias("other")).agg(F.min("capture_id"))
     unplaced = records.where(~is_capture).join(direct, "record_id", "left_anti").select("record_id")
-    indirect = links.join(materialize(unplaced, "unplaced"), "record_id").join(onward, "other")
+    unplaced = materialize(unplaced, "unplaced")
+    if unplaced.isEmpty():
+        return direct
+    onward = direct.groupBy(F.col("record_id").alias("other")).agg(F.min("capture_id"))
+    indirect = links.join(unplaced, "record_id").join(onward, "other")
     return direct.union(indirect.drop("other"))
 
 
@@ -141,10 +142,10 @@ def _distinct_by_id(records: Column) -> Column:
 
 def _records_of(address: str) -> Iterator[Record]:
     with open_file(address) as raw:
-        stream = gzip.GzipFile(fileobj=raw) if address.endswith(".gz") else raw
+        stream = pa.CompressedInputStream(raw, "gzip") if address.endswith(".gz") else raw
         try:
             yield from read_records(io.BufferedReader(stream, 2**16))
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+        except (ValueError, OSError) as error:
             raise ValueError(f"{address} is damaged: {error}") from error
 
 

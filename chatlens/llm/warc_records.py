@@ -34,7 +34,11 @@ def parse_fields(lines: bytes) -> dict[str, str]:
 def gzipped_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record as a gzip member of its own, so that a reader can start at any record."""
     head = f"WARC/1.1\r\n{format_fields(fields)}Content-Length: {len(block)}\r\n\r\n"
-    return zlib.compress(b"%b%b\r\n\r\n" % (head.encode(), block), level=4, wbits=31)
+    record = b"%b%b\r\n\r\n" % (head.encode(), block)
+    # Most records are tiny, and clearing full-size tables for each would outweigh compressing it.
+    bits = min(max(len(record).bit_length(), 10), zlib.MAX_WBITS)
+    packer = zlib.compressobj(level=4, wbits=16 + bits, memLevel=bits - 7)
+    return packer.compress(record) + packer.flush()
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:

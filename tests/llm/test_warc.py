@@ -87,7 +87,9 @@ def test_each_record_is_a_gzip_member_in_the_standard_layout(spark, tmp_path):
     assert response["WARC-Payload-Digest"] == f"sha256:{digest}"
 
 
-def test_a_damaged_archive_is_named(spark, tmp_path):
-    (tmp_path / "cut.warc").write_bytes(record("response", "a long payload")[:-9])
-    with pytest.raises(Exception, match="cut.warc is damaged"):
+@pytest.mark.parametrize(("name", "pack"), [("cut.warc", bytes), ("cut.warc.gz", gzip.compress)])
+def test_a_damaged_archive_is_named(spark, tmp_path, name, pack):
+    whole = pack(record("response", "a long payload"))
+    (tmp_path / name).write_bytes(whole + whole[: 12 if name.endswith("gz") else -9])
+    with pytest.raises(Exception, match=f"{name} is damaged"):
         read_archives(spark, str(tmp_path)).collect()
