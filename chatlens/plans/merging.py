@@ -1,8 +1,10 @@
 """Merging corpora and accounting for them in the same pass."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
@@ -40,12 +42,16 @@ def counted_merge(
 ) -> tuple[DataFrame, MergeCounts]:
     """Store the sources' conformed rows as one table. Raises RuntimeError if the counts differ.
 
-    The raw counts come from the files' footers, so the data itself is read only once.
+    The raw counts come from the files' footers while the merge runs, so the data is read only once.
     """
-    stored, sizes = _observed_merge(conformed, path)
-    no_columns = stored.sparkSession.read.schema(StructType())
+    spark = conformed[0].sparkSession
+    no_columns = spark.read.schema(StructType())
     scans = {str(n): no_columns.parquet(*source.paths) for n, source in enumerate(sources)}
-    counted = dict(union_labelled(scans).groupBy("source").count().collect())
+    count_raw = union_labelled(scans).groupBy("source").count().collect
+    with ThreadPoolExecutor(1) as pool:
+        counting = pool.submit(inheritable_thread_target(spark)(count_raw))
+        stored, sizes = _observed_merge(conformed, path)
+    counted = dict(counting.result())
     raw = [counted.get(number, 0) for number in scans]
     *parts, combined = (size["row_count"] for size in sizes)
     if raw != parts or sum(raw) != combined:
