@@ -93,6 +93,8 @@ def tokenize(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in slices(batches, "text", 8 * 2**20):
             ids = pc.binary_join_element_wise(load().encode(batch["text"]), ending, b"")
+            # Arrow would otherwise hold on to the space of each outgrown copy of the word memory.
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     text = F.make_valid_utf8(F.coalesce(F.col(text_column), F.lit("")))
