@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from chatlens.llm.arrays import ID_TYPE, binaries, flat_bytes, mix, slices
+from chatlens.llm.arrays import ID_TYPE, binaries, flat_bytes, mix, offsets_of, run_starts, slices
 from chatlens.llm.lattice import Lattice, PieceTrie, best_perturbed_paths
 from chatlens.llm.rows import unwrap, wrap
 from chatlens.llm.tokenization import once_per_worker
@@ -42,8 +42,9 @@ def sample_segmentations(
     alone, so a retried task or a repeated row gives the same, and a null key is a key like any
     other. A text with fewer segmentations gives them all, each with an inclusion of 1: a null or
     empty text has one, without ids. Texts are encoded whole, and an empty table gives no rows.
-    The noise decides between equally likely segmentations. A column named like an added one is
-    replaced.
+    The noise decides between equally likely segmentations. Characters that the model lacks are
+    spelled in bytes if it has those, and otherwise each run of them is one unknown id. A column
+    named like an added one is replaced.
     """
     if samples < 1:
         raise ValueError("ask for at least one sample")
@@ -110,13 +111,26 @@ class PieceModel:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(ids)
-        letters, starts = flat_bytes(self.surfaces.take(data.view(ID_TYPE)))
-        texts = binaries(letters, starts[offsets // ID_TYPE.itemsize])
-        if self.prefix:
+        pieces = data.view(ID_TYPE)
+        letters, starts = flat_bytes(self.surfaces.take(pieces))
+        bounds = starts[offsets // ID_TYPE.itemsize]
+        texts = binaries(letters, bounds)
+        if self.prefix and len(pieces):
+            # The space that opens the sign for an unknown piece is not the prefix.
+            openers = pieces.take(np.searchsorted(starts, bounds[:-1], "right") - 1, mode="clip")
+            known = pa.array(openers != self.processor.unk_id())
             bare = pc.binary_replace_slice(texts, 0, 1, "")
-            texts = pc.if_else(pc.starts_with(texts, self.prefix), bare, texts)
+            texts = pc.if_else(pc.and_(known, pc.starts_with(texts, self.prefix)), bare, texts)
         return pc.if_else(ids.is_valid(), texts, None)
 
+    def id_lists(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Each path's ids as one value, in which a run of unknown bytes is a single id."""
+        if not self.bytes:
+            kept = run_starts(ids) | (ids != self.processor.unk_id())
+            kept[offsets[offsets < len(ids)]] = True
+            ids, offsets = ids[kept], offsets_of(kept)[offsets]
+        return binaries(ids.astype(ID_TYPE), offsets)
+
     def log_probabilities(self) -> np.ndarray:
         """A unigram model's scores, by id. Ids that stand in for other characters get the lowest.
 
@@ -150,7 +164,7 @@ class Sampler:
         for number, drawn in enumerate(samples):
             columns = {
                 "sample": np.full(len(drawn.texts), number, np.int32),
-                "ids": binaries(drawn.ids.astype(ID_TYPE), drawn.offsets),
+                "ids": self.model.id_lists(drawn.ids, drawn.offsets),
                 "log_probability": drawn.log_probabilities,
                 "log_inclusion": _log_survival(drawn.log_probabilities - thresholds[drawn.texts]),
             }
