@@ -64,35 +64,38 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     `metadata` the list of its metadata records. These belong to it if they are linked to it, or to
     a record that is. One that belongs to no capture makes a row of its own with a null response.
     Of several requests that with the smallest id is shown. original_id names the capture that
-    holds the payload. A record that was delivered twice counts once. Records without an id, and
-    those of other types, are left out. No records give no rows.
+    holds the payload. A record counts once however often it was delivered, and its copies merge
+    before any shuffle. Records without an id, and those of other types, are left out. No records
+    give no rows.
     """
     kind = F.col("record_type")
     wanted = F.col("record_id").isNotNull() & kind.isin(*_CAPTURE_TYPES, *_COMPANION_TYPES)
     records = materialize(records.where(wanted), "records")
     whole = records.select("record_id", F.struct("*").alias("record"))
     is_capture = F.col("record.record_type").isin(*_CAPTURE_TYPES)
-    companions = whole.where(~is_capture).join(_memberships(records), "record_id", "left")
-    members = companions.unionByName(whole.where(is_capture), allowMissingColumns=True)
+    companions = whole.where(~is_capture).dropDuplicates(["record_id"])
+    placed = companions.join(_memberships(records), "record_id", "left")
+    members = placed.unionByName(whole.where(is_capture), allowMissingColumns=True)
 
-    capture_id = F.coalesce("capture_id", "record_id").alias("capture_id")
-    gathered = members.groupBy(capture_id).agg(F.collect_list("record").alias("all"))
-    gathered = gathered.withColumn("all", _distinct_by_id(F.col("all")))
+    def where_type(column: str, *types: str) -> Column:
+        return F.when(F.col("record.record_type").isin(*types), F.col(column))
 
-    def of_type(*types: str) -> Column:
-        return F.filter("all", lambda record: record["record_type"].isin(*types))
-
-    response = F.get(of_type(*_CAPTURE_TYPES), 0)
-    lead = F.coalesce(response, F.col("all")[0])
+    gathered = members.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id")).agg(
+        F.min_by("record", where_type("record_id", "request")).alias("request"),
+        F.first(where_type("record", *_CAPTURE_TYPES), ignorenulls=True).alias("response"),
+        F.collect_list(where_type("record", "metadata")).alias("metadata"),
+    )
+    response, metadata = F.col("response"), _sorted_by_id(F.col("metadata"))
+    lead = F.coalesce(response, "request", F.get(metadata, 0))
     is_revisit = response["record_type"] == "revisit"
     original = F.when(is_revisit, response["refers_to"]).otherwise(response["record_id"])
     return gathered.select(
         "capture_id",
         lead["target_uri"].alias("target_uri"),
         lead["date"].try_cast("timestamp").alias("date"),
-        F.get(of_type("request"), 0).alias("request"),
-        response.alias("response"),
-        of_type("metadata").alias("metadata"),
+        "request",
+        "response",
+        metadata.alias("metadata"),
         original.alias("original_id"),
     )
 
@@ -116,28 +119,28 @@ def with_originals(captures: DataFrame, *columns: str) -> DataFrame:
 
 
 def _memberships(records: DataFrame) -> DataFrame:
-    """(record_id, capture_id) for the records that are one or two links away from a capture."""
+    """Distinct (record_id, capture_id) of the records one or two links away from a capture."""
     is_capture = F.col("record_type").isin(*_CAPTURE_TYPES)
-    captures = records.where(is_capture).select(F.col("record_id").alias("other"))
-    pointers = records.select("record_id", F.explode("concurrent_to").alias("other"))
+    captures = records.where(is_capture).select(F.col("record_id").alias("other")).distinct()
+    pointers = records.select("record_id", F.explode("concurrent_to").alias("other")).distinct()
     links = pointers.union(pointers.select("other", "record_id"))
-    direct = links.join(captures, "other", "left_semi")
+    direct = links.join(captures, "other", "left_semi").distinct()
     direct = materialize(direct.select("record_id", F.col("other").alias("capture_id")), "members")
-    unplaced = records.where(~is_capture).join(direct, "record_id", "left_anti").select("record_id")
-    unplaced = materialize(unplaced, "unplaced")
+    companions = records.where(~is_capture).select("record_id").distinct()
+    unplaced = materialize(companions.join(direct, "record_id", "left_anti"), "unplaced")
     if unplaced.isEmpty():
         return direct
     onward = direct.groupBy(F.col("record_id").alias("other")).agg(F.min("capture_id"))
     indirect = links.join(unplaced, "record_id").join(onward, "other")
-    return direct.union(indirect.drop("other"))
+    return direct.union(indirect.drop("other").distinct())
 
 
-def _distinct_by_id(records: Column) -> Column:
-    ids = records["record_id"]
-    return F.transform(
-        F.array_sort(F.array_distinct(ids)),
-        lambda record_id: F.element_at(records, F.array_position(ids, record_id).cast("int")),
-    )
+def _sorted_by_id(records: Column) -> Column:
+    def compare(a: Column, b: Column) -> Column:
+        first, second = a["record_id"], b["record_id"]
+        return F.when(first < second, -1).when(first > second, 1).otherwise(0)
+
+    return F.array_sort(records, compare)
 
 
 def _records_of(address: str) -> Iterator[Record]:

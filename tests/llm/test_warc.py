@@ -46,6 +46,16 @@ def test_links_tie_records_together_in_any_direction_and_across_files(spark, tmp
     )
 
 
+def test_a_capture_delivered_very_often_is_one_small_row(spark, tmp_path):
+    """Pairing each copy of a record with each copy of its links would give billions of rows."""
+    capture = [record("request", "q", "r"), record("response", "r", "q")]
+    capture += [record("metadata", "m2", "q"), record("metadata", "m1", "r")]
+    (tmp_path / "a.warc").write_bytes(b"".join(capture) * 30_000)
+    captures = assemble_captures(read_archives(spark, str(tmp_path)))
+    ids = captures.select("response.record_id", "request.record_id", "metadata.record_id")
+    assert_rows(ids, [("<r>", "<q>", ["<m1>", "<m2>"])])
+
+
 def test_pages_come_back_byte_for_byte(spark, tmp_path):
     rows = corpus.odd_pages()
     pages = small_table(spark, rows, "page_id long, url string, html string")
