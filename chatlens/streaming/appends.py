@@ -7,7 +7,7 @@ from chatlens.models.scorers import Scorer
 from chatlens.operators.selection import filter_language
 from chatlens.operators.sentiment import scored_messages, with_message_scores
 from chatlens.schema import CORPUS_SCHEMA, ENGLISH, ENTRIES, MESSAGES, SCORE
-from chatlens.sources.batches import BatchTable
+from chatlens.sources.changes import ChangeTable
 from chatlens.streaming.jobs import StreamJob
 
 _MESSAGES = f"""
@@ -27,13 +27,16 @@ class CorpusMerge(StreamJob):
 
 
 class MessageScoring(StreamJob):
-    """Appends the score and the moderation flag of each message in the language."""
+    """Appends the score and the moderation flag of each message in the language.
+
+    Small batches are compacted, so a read opens few folders however long the stream has run.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, language: str = ENGLISH):
         super().__init__(spark, folder)
         self._scorer = scorer
         self._language = language
-        self._messages = BatchTable(spark, f"{folder}/messages", _MESSAGES)
+        self._messages = ChangeTable(spark, f"{folder}/messages", _MESSAGES)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         needed = ["conversation_id", "language", MESSAGES, ENTRIES]
@@ -47,7 +50,7 @@ class MessageScoring(StreamJob):
         # Scoring batch by batch lets a scorer join and store tables, which a stream could not.
         if not self._messages.has(batch):
             scored = with_message_scores(conversations, self._scorer, self._language)
-            self._messages.commit(batch, scored_messages(scored, ["conversation_id"]))
+            self._messages.append(batch, scored_messages(scored, ["conversation_id"]))
 
 
 def append_to(stream: DataFrame, path: str) -> DataStreamWriter:

@@ -105,6 +105,16 @@ def test_messages_get_their_own_score_and_flag(feed, lexicon):
     assert_rows(result, [*repeated, *repeated, (0, "user", -1, False)])
 
 
+def test_many_batches_of_messages_are_read_from_few_folders(spark, tmp_path):
+    names = [str(number) for number in range(9)]
+    arriving = deliveries(spark, [chat(name, ["good"]) for name in names]).coalesce(1)
+    arriving.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/inbox")
+    job = MessageScoring(spark, f"{tmp_path}/job", load_lexicon(lexicon_table(spark)))
+    job.catch_up(watch_corpus(spark, f"{tmp_path}/inbox", DELIVERY_SCHEMA, maxFilesPerTrigger=1))
+    assert_rows(job.read().select("conversation_id"), [(name,) for name in names])
+    assert len({file.rpartition("/")[0] for file in job.read().inputFiles()}) == 2
+
+
 def test_the_live_report_equals_the_batch_report(spark, feed, lexicon):
     scored = conversation_sentiment(deliveries(spark, sum(BATCHES, [])), lexicon)
     expected = segment_sentiment(scored, report_segments()).collect()
