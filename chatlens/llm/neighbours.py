@@ -1,7 +1,7 @@
 """Nearest neighbours by cosine, from one vantage-point tree per shard of the vectors.
 
-Rows are dealt to shards by a hash, so shards are even however many vectors or ids are alike. Every
-block of queries visits every shard, and each query's best of the shards' answers are its result.
+Rows are dealt to shards by a hash of id and vector, so only rows equal in both must share a shard.
+Every block of queries visits every shard, and each query's best of their answers are its result.
 """
 
 import numpy as np
